@@ -16,11 +16,9 @@ from pricetide.functions.times import (
     next_boundary_ms,
     slot_no,
 )
-from pricetide.operators.averages import with_row_averages
 from pricetide.operators.candles import CANDLE_PRICES, merge_candles, tick_candles
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.prices import ticks, usable_points
-from pricetide.operators.series import hot_keys
 from pricetide.operators.time_frames import with_elapsed_averages
 
 # How long a quote stands in for the price when no newer one arrives.
@@ -29,11 +27,6 @@ QUOTE_LIFE_MS = 48 * HOUR_MS
 RATE_LIFE_MS = 2 * HOUR_MS
 
 
-def tick_averages(points: DataFrame) -> DataFrame:
-    """Every tick with the short and long moving averages, counted in ticks."""
-    return with_row_averages(ticks(points), order=["epoch_ms"], hot=hot_keys(points, "coin_id"))
-
-
 def elapsed_time_averages(points: DataFrame, lengths: tuple[int, ...] = (5, 20)) -> DataFrame:
     """Every tick with the mean and the number of ticks in the last so many times 24 hours."""
     return with_elapsed_averages(ticks(points), lengths)

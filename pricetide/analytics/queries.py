@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.analytics import coins, intraday, market, strategy, trend, watchlists
 from pricetide.defaults import FROM_DATE, LEAD_COIN_ID, TO_DATE
+from pricetide.operators.averages import ticks_with_averages
 from pricetide.operators.prices import daily_prices, first_tick_per_day
 from pricetide.plans.runs import watchlist_members
 from pricetide.sources.datasets import Datasets
@@ -74,6 +75,11 @@ def crossover_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.sweep_average_lengths(_daily(spark, data_dir))
 
 
+def crossover_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value of following the signals, after fees, next to that of holding."""
+    return strategy.equity_curves(_daily(spark, data_dir))
+
+
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved 1, 5 and 20 days after the signals."""
     return strategy.forward_returns(_daily(spark, data_dir))
@@ -112,7 +118,7 @@ def daily_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short and long moving averages at every tick."""
-    return intraday.tick_averages(Datasets(spark, data_dir).points)
+    return ticks_with_averages(Datasets(spark, data_dir).points)
 
 
 def tick_time_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,19 @@ SELECT coin_id, short_preceding, long_preceding, count(*) FILTER (turn = 1) AS t
     max_by(price, price_date) / min_by(price, price_date) AS hold_growth
 FROM held GROUP BY ALL"""
 
+EQUITY_CURVES = f"""
+WITH {DAILY}, {SIGNALS},
+accounts AS (
+    SELECT *, count(*) FILTER (signal = 'BUY') OVER ({_BY_DATE}) > 0 AS has_bought FROM signals
+)
+SELECT coin_id, price_date, coalesce(last(signal IGNORE NULLS) OVER w = 'BUY', false) AS invested,
+    product(CASE
+        WHEN signal = 'BUY' THEN 0.999 / price
+        WHEN signal = 'SELL' AND has_bought THEN 0.999 * price
+        ELSE 1 END) OVER w * if(invested, price, 1) AS strategy_value,
+    price / first(price) OVER w AS hold_value
+FROM accounts WINDOW w AS ({_BY_DATE})"""
+
 FORWARD_RETURNS = f"""
 WITH {DAILY}, {SIGNALS}
 SELECT signal, horizon_days, count(*) AS signal_count,

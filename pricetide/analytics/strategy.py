@@ -102,3 +102,26 @@ def forward_returns(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> D
     )
     medians = exact_median(outcomes, keys, "growth").withColumnRenamed("median", "median_growth")
     return totals.join(medians, keys)
+
+
+def equity_curves(daily: DataFrame, fee: float = 0.001) -> DataFrame:
+    """The daily value of one dollar traded on a coin's signals, and of one dollar left in it.
+
+    Trades are made at the signal day's price, and each costs ``fee`` of the amount traded.
+    """
+    last_signal = F.last("signal", ignorenulls=True).over(by_date())
+    was_invested = F.lag("invested", 1, False).over(by_date())
+    after_fee = F.when(was_invested != F.col("invested"), 1 - fee).otherwise(1)
+    move = F.when(was_invested, F.col("price") / F.lag("price").over(by_date())).otherwise(1)
+    return (
+        with_signals(daily)
+        .withColumn("invested", last_signal.eqNullSafe("BUY"))
+        .withColumn("day_growth", move * after_fee)
+        .select(
+            "coin_id",
+            "price_date",
+            "invested",
+            F.product("day_growth").over(by_date()).alias("strategy_value"),
+            (F.col("price") / F.first("price").over(by_date())).alias("hold_value"),
+        )
+    )

@@ -76,3 +76,8 @@ def catalog_items(body: str) -> Column:
         transform(
             {_document(body, "array<variant>")},
             item -> try_variant_get(item, '$', '{CATALOG_ENTRY_SCHEMA}')))""")
+
+
+def entry_id(item: str) -> Column:
+    """The id of one of :func:`catalog_items`; null unless the page gives it as text."""
+    return F.expr(f"if(schema_of_variant({item}.id) = 'STRING', string({item}.id), NULL)")

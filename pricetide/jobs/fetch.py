@@ -58,8 +58,12 @@ def fetch_prices(
     responses = lake["responses"]
     calls = _wanted_calls(lake, runs, requests)
 
+    # Ids rise over time, so their range lets the scan skip nearly all earlier responses.
+    ids = calls.selectExpr("min(run_id)", "max(run_id)", "min(request_id)", "max(request_id)").first()
+    in_range = F.col("run_id").between(*ids[:2]) | F.col("request_id").between(*ids[2:])
+
     def landed() -> DataFrame:
-        keyed = responses.read().withColumn("caller", F.expr(_CALLER))
+        keyed = responses.read().where(in_range).withColumn("caller", F.expr(_CALLER))
         return lookup_join(keyed, calls.select(*_CALL_KEY), _CALL_KEY, "left_semi")
 
     pending = calls.withColumn("resource", price_range_resource())

@@ -16,10 +16,11 @@ from pricetide.jobs.intake import (
 )
 from pricetide.jobs.silver import refresh_daily_silver
 from pricetide.operators.joins import lookup_join
-from pricetide.operators.merge import DAY_KEY, TICK_KEY, insert_missing
+from pricetide.operators.merge import DAY_KEY, TICK_KEY, insert_missing, missing_from
 from pricetide.plans.runs import run_requests
 from pricetide.sources.lake import Lake
 from pricetide.sources.tables import Table
+from pricetide.workspace import materialize
 
 _CALL_KEY = ("run_id", "coin_id")
 _LANDED_COLUMNS = ("run_id", "started_at", "epoch_ms", "price_date", "price", "coin_id")
@@ -61,8 +62,9 @@ def load_by_date(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
         .agg(first_by("started_at", "run_id").alias("run"))
         .select(*DAY_KEY, "run.run_id")
     )
-    rows = lookup_join(landed, winners, [*DAY_KEY, "run_id"], "left_semi")
-    insert_missing(lake["warehouse"], rows.select("price_date", "price", "coin_id"), DAY_KEY)
+    new_keys = missing_from(lake["warehouse"], materialize(winners, "first-runs"), DAY_KEY)
+    rows = lookup_join(landed, new_keys, [*DAY_KEY, "run_id"], "left_semi")
+    lake["warehouse"].append(rows.select("price_date", "price", "coin_id"))
     lake["landing"].truncate()
     return lake["warehouse"].read()
 

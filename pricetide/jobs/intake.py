@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 def set_aside(lake: Lake, table: str, rows: DataFrame, key: str) -> None:
     """Record rows that cannot be loaded, once each, for someone to look at."""
     insert_missing(lake[table], rows, [key])
-    log.info("Recorded any %s in %s", table.replace("_", " "), lake[table])
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d rows are set aside in %s", lake[table].read().count(), lake[table])
 
 
 def report_invalid_runs(lake: Lake, runs: DataFrame) -> None:

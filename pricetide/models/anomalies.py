@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import HOUR_MS, slot_no
 from pricetide.operators.joins import lookup_join
-from pricetide.operators.prices import ticks
-from pricetide.operators.series import hot_keys, over_series
+from pricetide.operators.series import over_ticks
 from pricetide.workspace import materialize
 
 ANOMALY_SCORE = 8.0
@@ -64,15 +63,7 @@ def _excursions(points: DataFrame) -> DataFrame:
         far = f"coalesce({far}, if({middle} IS NULL, NULL, price))"
         return f"greatest(least({near}, {middle}), least(greatest({near}, {middle}), {far}))"
 
-    surrounded = over_series(
-        ticks(points),
-        surroundings,
-        key="coin_id",
-        order=["epoch_ms"],
-        hot=hot_keys(points, "coin_id"),
-        before=_SIDE_TICKS,
-        after=_SIDE_TICKS,
-    )
+    surrounded = over_ticks(points, surroundings, before=_SIDE_TICKS, after=_SIDE_TICKS)
     sides = f"{level('before')}, {level('after')}"
     return surrounded.withColumn("hour", slot_no("epoch_ms", HOUR_MS)).selectExpr(
         "coin_id",

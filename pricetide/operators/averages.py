@@ -1,12 +1,13 @@
 """The short and long moving averages, and the crossover signals that they give."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.operators.prices import by_date
-from pricetide.operators.series import hot_keys, over_series
+from pricetide.operators.series import over_rows, over_ticks
 
 # Rows before the current one in each frame, so the averages span 6 and 21 prices.
 SHORT_PRECEDING = 5
@@ -27,24 +28,22 @@ def with_daily_averages(
 
 
 def with_row_averages(
-    prices: DataFrame,
-    averages: Mapping[str, int] = MOVING_AVERAGES,
-    order: Sequence[str] = ("price_date", "price"),
-    hot: Sequence[str] | None = None,
+    prices: DataFrame, averages: Mapping[str, int] = MOVING_AVERAGES
 ) -> DataFrame:
-    """Add trailing averages to every row, when a coin may have any number of rows.
+    """Add trailing averages to every stored row, repeats included, ordered by date and price.
 
-    A null price takes a place in a frame but is left out of the mean. ``hot`` names the coins
-    whose series are split among tasks; by default ``prices`` is counted to find them.
+    A null price takes a place in a frame but is left out of the mean.
     """
-    return over_series(
-        prices,
-        lambda window: _trailing_means(window, averages),
-        key="coin_id",
-        order=order,
-        hot=hot_keys(prices, "coin_id") if hot is None else hot,
-        before=max(averages.values()),
-    )
+    means = partial(_trailing_means, averages=averages)
+    return over_rows(prices, ["price_date", "price"], means, before=max(averages.values()))
+
+
+def ticks_with_averages(
+    points: DataFrame, averages: Mapping[str, int] = MOVING_AVERAGES
+) -> DataFrame:
+    """The feed's ticks with trailing averages that run on across days and gaps."""
+    means = partial(_trailing_means, averages=averages)
+    return over_ticks(points, means, before=max(averages.values()))
 
 
 def _trailing_means(window: WindowSpec, averages: Mapping[str, int]) -> dict[str, Column]:

@@ -23,11 +23,16 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str])
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
+def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key a table lacks; all of them if the table does not exist yet."""
+    if not table.exists():
+        return rows
+    return without_stored_keys(rows, table.read_partitions_of(rows), keys)
+
+
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table lacks, creating it if needed. Stored rows stay as is."""
-    if table.exists():
-        rows = without_stored_keys(rows, table.read_partitions_of(rows), keys)
-    table.append(rows)
+    table.append(missing_from(table, rows, keys))
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:

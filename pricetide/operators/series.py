@@ -1,8 +1,11 @@
-"""Row-frame windows over series of any length.
+"""Row-frame windows over coins' series of any length.
 
-A plain window sorts a whole series in one task. Here a series that holds more than one task's
+A plain window sorts a whole series in one task. Here a coin that holds more than one task's
 share of the rows is cut into consecutive blocks instead. Each block borrows the few rows that
 its frames need from its neighbours, so the results equal those of the plain window.
+
+Callers pass a function from the ordered window to new columns, and say how many rows ``before``
+and ``after`` the current one those columns may look at.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,24 +13,59 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import DAY_MS, slot_no
+from pricetide.operators.prices import ticks
 from pricetide.workspace import materialize
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 BLOCK = "_block"
 # A series shorter than this is sorted faster than it could be split.
-MIN_HOT_ROWS = 20_000
+MIN_SPLIT_ROWS_SETTING = "spark.pricetide.minSplitRows"
+_MIN_SPLIT_ROWS = 20_000
 _COPIES_PER_CHUNK = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
-    """The keys that each hold more rows than an even share of a shuffle.
+def over_ticks(
+    points: DataFrame, columns: WindowColumns, before: int = 0, after: int = 0
+) -> DataFrame:
+    """The feed's ticks with window columns in time order. A hot coin's blocks are its days."""
+    hot = hot_coins(points)
+    whole = ticks(points.where(~hot) if hot is not None else points)
+    whole = whole.withColumns(columns(Window.partitionBy("coin_id").orderBy("epoch_ms")))
+    if hot is None:
+        return whole
+    blocks = ticks(points.where(hot)).withColumn(BLOCK, slot_no("epoch_ms", DAY_MS))
+    return whole.unionByName(_over_blocks(blocks, ["epoch_ms"], columns, before, after))
+
+
+def over_rows(
+    rows: DataFrame, order: Sequence[str], columns: WindowColumns, before: int = 0, after: int = 0
+) -> DataFrame:
+    """Rows with window columns in any order per coin; rows that tie on it must be identical.
+
+    Nothing bounds how many rows share a date or even all their values, so a hot coin's blocks
+    are ranges of about equal size, and identical rows are numbered to let a range end among them.
+    """
+    hot = hot_coins(rows)
+    whole = rows.where(~hot) if hot is not None else rows
+    whole = whole.withColumns(columns(Window.partitionBy("coin_id").orderBy(*order)))
+    if hot is None:
+        return whole
+    order = [*order, "_copy"]
+    blocks = range_blocks(_number_copies(rows.where(hot)), ["coin_id", *order])
+    return whole.unionByName(_over_blocks(blocks, order, columns, before, after).drop("_copy"))
+
+
+def hot_coins(rows: DataFrame) -> Column | None:
+    """A test for the coins that each hold more than an even share of a shuffle, if any do.
 
     There are fewer of them than shuffle partitions, whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = rows.selectExpr(f"count(*) / {partitions}").scalar()
-    counts = rows.groupBy(key).count()
-    hot = counts.where(F.col("count") > F.greatest(even_share, F.lit(min_rows)))
-    return [row[key] for row in hot.collect()]
+    min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
+    share = rows.selectExpr(f"greatest(count(*) / {_shuffle_partitions(rows)}, {min_rows})")
+    hot = rows.groupBy("coin_id").count().where(F.col("count") > share.scalar()).collect()
+    return F.col("coin_id").isin([row.coin_id for row in hot]) if hot else None
 
 
 def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -40,71 +78,60 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(numbered, "blocks")
 
 
-def over_series(
-    rows: DataFrame,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    *,
-    key: str,
-    order: Sequence[str],
-    hot: Sequence,
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add window columns per series, splitting the series whose keys are in ``hot``.
-
-    ``columns`` gets the ordered window and may look at most ``before`` rows back and ``after``
-    rows ahead. The key is never null, and rows that tie on ``order`` are identical.
-    """
-    whole_series = Window.partitionBy(key).orderBy(*order)
-    if not hot:
-        return rows.withColumns(columns(whole_series))
-
-    is_hot = F.col(key).isin(list(hot))
-    strict_order = [*order, "_copy"]
-    blocks = range_blocks(_number_copies(rows.where(is_hot)), [key, *strict_order])
-    padded = blocks.withColumn("_own", F.lit(True))
-    for count, towards_block in ((before, F.desc), (after, F.asc)):
-        if count:
-            borrowed = _borrowed_rows(blocks, key, strict_order, count, towards_block)
-            padded = padded.unionByName(borrowed.withColumn("_own", F.lit(False)))
-
-    one_block = Window.partitionBy(key, BLOCK).orderBy(*strict_order)
-    split = padded.withColumns(columns(one_block)).where("_own").drop(BLOCK, "_copy", "_own")
-    return rows.where(~is_hot).withColumns(columns(whole_series)).unionByName(split)
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:
-    """Number identical rows in ``_copy``, so that even a flood of one row spans many blocks."""
+    """Number identical rows in ``_copy``, sharing the work on a flood of one row among tasks."""
     chunks = (
         rows.groupBy(*rows.columns)
         .agg(F.expr("count(*) AS _copies"))
         .selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first")
-        .repartition(*rows.columns, "_first")
+        .repartition(_shuffle_partitions(rows), *rows.columns, "_first")
     )
     last = f"least(_first + {_COPIES_PER_CHUNK - 1}, _copies)"
     return chunks.select(*rows.columns, F.expr(f"explode(sequence(_first, {last})) AS _copy"))
 
 
+def _over_blocks(
+    blocks: DataFrame, order: Sequence[str], columns: WindowColumns, before: int, after: int
+) -> DataFrame:
+    padded = blocks.withColumn("_own", F.lit(True))
+    for count, direction in ((before, F.desc), (after, F.asc)):
+        if count:
+            borrowed = _borrowed_rows(blocks, order, count, direction)
+            padded = padded.unionByName(borrowed.withColumn("_own", F.lit(False)))
+
+    # Dealing blocks out in turn fills the tasks more evenly than hashing so few keys would.
+    partitions = _shuffle_partitions(blocks)
+    turn = F.expr(f"int(pmod(hash(coin_id) + bigint({BLOCK}), {partitions}))")
+    one_block = Window.partitionBy(BLOCK, "coin_id", "_turn").orderBy(*order)
+    return (
+        padded.withColumn("_turn", turn)
+        .repartitionById(partitions, "_turn")
+        .withColumns(columns(one_block))
+        .where("_own")
+        .drop(BLOCK, "_turn", "_own")
+    )
+
+
 def _borrowed_rows(
-    blocks: DataFrame,
-    key: str,
-    order: Sequence[str],
-    count: int,
-    direction: Callable[[str], Column],
+    blocks: DataFrame, order: Sequence[str], count: int, direction: Callable[[str], Column]
 ) -> DataFrame:
-    """Copies of the rows next to each block on one side, labelled with that block's number.
+    """Copies of the ``count`` rows on one side of each block, labelled with that block's number.
 
-    ``direction`` sorts away from the borrowing block. A neighbour may be shorter than ``count``
-    rows, so a block borrows the near edge of each of its ``count`` nearest neighbours.
+    ``direction`` sorts away from the borrowing block. Neighbours can be as short as one row, so
+    the rows are taken from the near edges of up to ``count`` of them.
     """
-    row = F.struct(*(name for name in blocks.columns if name != BLOCK))
-    nearest_first = Window.partitionBy(key, BLOCK).orderBy(*map(direction, order))
+    row = F.struct("_place", *(name for name in blocks.columns if name != BLOCK))
+    nearest_first = Window.partitionBy(BLOCK, "coin_id").orderBy(*map(direction, order))
     edges = (
         blocks.withColumn("_place", F.row_number().over(nearest_first))
         .where(f"_place <= {count}")
-        .groupBy(key, BLOCK)
-        .agg(F.collect_list(row).alias("_edge"))
+        .groupBy(BLOCK, "coin_id")
+        .agg(F.sort_array(F.collect_list(row)).alias("_edge"))
     )
-    neighbours = Window.partitionBy(key).orderBy(direction(BLOCK)).rowsBetween(1, count)
+    neighbours = Window.partitionBy("coin_id").orderBy(direction(BLOCK)).rowsBetween(1, count)
     lent = edges.select(BLOCK, F.collect_list("_edge").over(neighbours).alias("_edges"))
-    return lent.selectExpr(BLOCK, "inline(flatten(_edges))")
+    return lent.selectExpr(BLOCK, f"inline(slice(flatten(_edges), 1, {count}))").drop("_place")

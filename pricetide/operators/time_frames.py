@@ -27,7 +27,7 @@ def with_elapsed_averages(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame
         .unionByName(_whole_days(timed, lengths))
     )
 
-    one_day = Window.partitionBy("coin_id", "day")
+    one_day = Window.partitionBy("day", "coin_id").rowsBetween(Window.unboundedPreceding, 0)
     still_inside = one_day.orderBy(F.desc("clock_ms"), "length")
     so_far = one_day.orderBy("clock_ms")
     older_parts, results = {}, []

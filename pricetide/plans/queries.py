@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans import backfills
+from pricetide.plans import backfills, retries, runs
 from pricetide.sources.datasets import Datasets
 
 
@@ -26,3 +26,14 @@ def requested_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges missing from the warehouse, and which of them need a backfill."""
     return backfills.missing_ranges(Datasets(spark, data_dir).warehouse)
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted coin ranges that still lack a good response, and what to do about each."""
+    data = Datasets(spark, data_dir)
+    return retries.unanswered_ranges(data.runs, data.requests, data.responses)
+
+
+def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a watchlist was not loaded, and whether the lookback made up for them."""
+    return runs.skipped_hours(Datasets(spark, data_dir).runs)

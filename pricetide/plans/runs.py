@@ -1,10 +1,10 @@
 """From the text parameters of hourly runs to price requests and watchlists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.text import listed_coins, real_date
-from pricetide.functions.times import midnight_s
+from pricetide.functions.times import HOUR_MS, midnight_s, slot_no, utc_date
 
 # A run asks again for two past days, to pick up prices that came late, and for all of its own.
 LOOKBACK_DAYS = 2
@@ -51,3 +51,29 @@ def watchlist_members(runs: DataFrame) -> DataFrame:
         .agg(F.expr("max_by(coins, struct(started_at, run_id)) AS coins"))
         .selectExpr("watchlist_id", "explode(coins) AS coin_id")
     )
+
+
+def skipped_hours(runs: DataFrame) -> DataFrame:
+    """The pauses in each watchlist's hourly schedule, and how many dates no run then asked for.
+
+    An invalid run loads nothing, so it counts as skipped.
+    """
+    hours = (
+        checked_runs(runs)
+        .where("problem IS NULL")
+        .groupBy("watchlist_id", slot_no("unix_millis(started_at)", HOUR_MS).alias("hour"))
+        .agg(F.expr(f"date_sub(min(run_day), {LOOKBACK_DAYS}) AS asked_from"))
+    )
+    last_hour = F.lag("hour").over(Window.partitionBy("watchlist_id").orderBy("hour"))
+    return (
+        hours.withColumn("last_hour", last_hour)
+        .where("hour > last_hour + 1")
+        .withColumn("paused_on", utc_date(f"(last_hour + 1) * {HOUR_MS}"))
+        .selectExpr(
+            "watchlist_id",
+            f"timestamp_millis((last_hour + 1) * {HOUR_MS}) AS paused_at",
+            f"timestamp_millis(hour * {HOUR_MS}) AS resumed_at",
+            "int(hour - last_hour - 1) AS skipped_hours",
+            "greatest(datediff(asked_from, paused_on), 0) AS unrecovered_days",
+        )
+    )

@@ -1,5 +1,7 @@
 """What the fetch plans must return, stated in DuckDB SQL."""
 
+from pricetide.sources.sql import JUDGED_RESPONSES
+
 
 def _real_date(text: str) -> str:
     form = r"\d{4}-\d{1,2}-\d{1,2}"
@@ -91,3 +93,33 @@ SELECT coin_id, min(price_date) AS from_date, max(price_date) + 1 AS to_date,
     count(*)::INT AS missing_days, max(price_date) = newest AS still_open,
     newest - min(price_date) > 2 AS needs_backfill
 FROM missing GROUP BY coin_id, gap, newest"""
+
+UNANSWERED_RANGES = f"""
+WITH {RUNS}, {REQUESTS}, {JUDGED_RESPONSES},
+wanted AS (
+    SELECT coin_id, epoch(from_date)::BIGINT AS from_s, epoch(to_date)::BIGINT AS to_s,
+        count(*) AS wanted_by
+    FROM (FROM run_coins UNION ALL BY NAME FROM valid_requests) GROUP BY ALL
+)
+SELECT *, CASE
+    WHEN attempts = 0 THEN 'fetch'
+    WHEN last_status // 100 = 4 AND last_status NOT IN (408, 429) THEN 'give_up'
+    ELSE 'retry' END AS action
+FROM (
+    SELECT coin_id, from_s, to_s, wanted_by, count(response_id) AS attempts,
+        last(http_status ORDER BY fetched_at, response_id) AS last_status
+    FROM wanted LEFT JOIN judged USING (coin_id, from_s, to_s)
+    GROUP BY ALL HAVING count(response_id) = count(reason)
+)"""
+
+SKIPPED_HOURS = f"""
+WITH {RUNS},
+hours AS (
+    SELECT watchlist_id, floor(epoch(started_at) / 3600)::BIGINT AS hour, min(run_day) AS run_day
+    FROM runs WHERE run_day IS NOT NULL AND coins IS NOT NULL GROUP BY ALL
+)
+SELECT a.watchlist_id, to_timestamp((a.hour + 1) * 3600) AS paused_at,
+    to_timestamp(b.hour * 3600) AS resumed_at, (b.hour - a.hour - 1)::INT AS skipped_hours,
+    greatest(b.run_day - 2 - epoch_ms((a.hour + 1) * 3600000)::DATE, 0)::INT AS unrecovered_days
+FROM hours a ASOF JOIN hours b ON a.watchlist_id = b.watchlist_id AND a.hour < b.hour
+WHERE b.hour > a.hour + 1"""

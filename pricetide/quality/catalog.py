@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.payloads import catalog_items, entry_id
 from pricetide.functions.text import folded, listed_coins
 from pricetide.operators.joins import lookup_join
 
@@ -34,3 +35,20 @@ def unknown_watchlist_ids(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     keyed = unknown.withColumn("id_key", folded("listed_id"))
     return lookup_join(keyed, suggestions, ["id_key"], "left").drop("id_key")
+
+
+def audit_snapshots(pages: DataFrame) -> DataFrame:
+    """Per snapshot, what its pages held. Coins on a lost page would otherwise look delisted."""
+    items = pages.select("snapshot_date", F.explode(F.array(catalog_items("body"))).alias("items"))
+    return (
+        items.selectExpr("snapshot_date", "items IS NULL AS unreadable", "posexplode_outer(items)")
+        .withColumn("coin_id", entry_id("col"))
+        .groupBy("snapshot_date")
+        .agg(
+            F.expr("count_if(pos IS NULL OR pos = 0) AS page_count"),
+            F.expr("count_if(unreadable) AS unreadable_pages"),
+            F.expr("count(pos) - count(coin_id) AS items_without_id"),
+            F.expr("count(coin_id) - count(DISTINCT coin_id) AS repeated_entries"),
+            F.expr("count(DISTINCT coin_id) AS coin_count"),
+        )
+    )

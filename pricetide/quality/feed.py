@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.aggregates import first_by, sorted_median
 from pricetide.functions.times import DAY_MS, HOUR_MS, calendar_periods, slot_no, utc_date
 from pricetide.operators.prices import by_date, ticks, usable_points
-from pricetide.operators.series import hot_keys, over_series
+from pricetide.operators.series import over_ticks
 from pricetide.plans.runs import LOOKBACK_DAYS
 
 STUCK_TICKS = 24
@@ -143,15 +143,7 @@ def spikes(points: DataFrame) -> DataFrame:
         offsets = [*range(-SPIKE_NEIGHBOURS, 0), *range(1, SPIKE_NEIGHBOURS + 1)]
         return {"neighbours": F.array(*(F.lead("price", step).over(window) for step in offsets))}
 
-    surrounded = over_series(
-        ticks(points),
-        neighbours,
-        key="coin_id",
-        order=["epoch_ms"],
-        hot=hot_keys(points, "coin_id"),
-        before=SPIKE_NEIGHBOURS,
-        after=SPIKE_NEIGHBOURS,
-    )
+    surrounded = over_ticks(points, neighbours, before=SPIKE_NEIGHBOURS, after=SPIKE_NEIGHBOURS)
     # The median lies between the extremes, which rules out nearly all ticks without sorting.
     return (
         surrounded.where(

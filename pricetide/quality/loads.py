@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import HOUR_MS, slot_no
-from pricetide.plans.runs import checked_runs
+from pricetide.operators.joins import lookup_join
+from pricetide.plans.runs import checked_runs, run_requests
 from pricetide.sources.responses import parse_responses
 
 
@@ -66,3 +67,26 @@ def fetch_overlap(responses: DataFrame) -> DataFrame:
         F.expr("sum(pairs) AS pair_count"),
         F.expr("count(epoch_ms) AS new_points"),
     )
+
+
+def shifted_bounds(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The calls whose bounds are not their run's UTC midnights, as when local time crept in.
+
+    ``stray_pairs`` counts the prices that came back outside the run's range and are not loaded.
+    """
+    planned = run_requests(runs).selectExpr(
+        "run_id", "coin_id", "from_s AS planned_from_s", "to_s AS planned_to_s"
+    )
+    calls = lookup_join(responses.drop("body"), planned, ["run_id", "coin_id"])
+    shifted = calls.where("from_s <> planned_from_s OR to_s <> planned_to_s")
+    # Few calls are shifted, so bodies are joined in and parsed only for those.
+    with_bodies = shifted.join(responses.select("response_id", "body"), "response_id")
+    outside = "pair[0] < planned_from_s * 1000 OR pair[0] > planned_to_s * 1000"
+    return parse_responses(with_bodies).selectExpr(
+        "response_id",
+        "run_id",
+        "coin_id",
+        "from_s - planned_from_s AS from_shift_s",
+        "to_s - planned_to_s AS to_shift_s",
+        f"array_size(filter(pairs, pair -> {outside})) AS stray_pairs",
+    )

@@ -92,3 +92,19 @@ def watchlist_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist ids that the catalog does not know, with suggestions."""
     data = Datasets(spark, data_dir)
     return catalog.unknown_watchlist_ids(data.runs, data.catalog)
+
+
+def catalog_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each snapshot of the coin list is."""
+    return catalog.audit_snapshots(Datasets(spark, data_dir).catalog_pages)
+
+
+def request_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that asked for another time range than their run meant."""
+    data = Datasets(spark, data_dir)
+    return loads.shifted_bounds(data.runs, data.read("price_responses"))
+
+
+def silver_distortion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins whose moving averages are bent by surplus rows in bronze."""
+    return stored.average_distortion(Datasets(spark, data_dir).bronze)

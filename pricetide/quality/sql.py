@@ -2,9 +2,10 @@
 
 import string
 
-from pricetide.operators.sql import DAILY, TICKS
+from pricetide.jobs.sql import SILVER
+from pricetide.operators.sql import DAILY, TICKS, averaged
 from pricetide.plans.sql import RUNS
-from pricetide.sources.sql import JUDGED_RESPONSES, PAIRS
+from pricetide.sources.sql import ENTRIES, JUDGED_RESPONSES, PAIRS
 
 NEWEST_ROWS = """
 SELECT (row_number() OVER (
@@ -190,3 +191,38 @@ SELECT listed_id, count(DISTINCT run_id) AS run_count,
 FROM (SELECT run_id, watchlist_id, unnest(coins) AS listed_id FROM runs)
 LEFT JOIN coin_catalog ON {_folded("coin_id")} = {_folded("listed_id")}
 WHERE listed_id NOT IN (SELECT coin_id FROM coin_catalog) GROUP BY ALL"""
+
+SNAPSHOT_AUDIT = f"""
+WITH {ENTRIES},
+page_totals AS (
+    SELECT snapshot_date, count(*) AS page_count,
+        count(*) FILTER (json_type(doc) IS DISTINCT FROM 'ARRAY') AS unreadable_pages,
+        coalesce(sum(json_array_length(doc)), 0)::BIGINT AS items
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM catalog_pages)
+    GROUP BY ALL
+)
+SELECT snapshot_date, page_count, unreadable_pages, items - count(coin_id) AS items_without_id,
+    count(coin_id) - count(DISTINCT coin_id) AS repeated_entries,
+    count(DISTINCT coin_id) AS coin_count
+FROM page_totals LEFT JOIN entries USING (snapshot_date)
+GROUP BY snapshot_date, page_count, unreadable_pages, items"""
+
+SHIFTED_BOUNDS = f"""
+WITH {RUNS}, {PAIRS}
+SELECT response_id, run_id, coin_id, from_s - epoch(from_date)::BIGINT AS from_shift_s,
+    to_s - epoch(to_date)::BIGINT AS to_shift_s,
+    CASE WHEN count(reason) = 0 THEN (count(*) FILTER (
+        epoch_ms NOT BETWEEN epoch_ms(from_date) AND epoch_ms(to_date)))::INT END AS stray_pairs
+FROM run_coins JOIN judged USING (run_id, coin_id) LEFT JOIN pairs USING (response_id, coin_id)
+WHERE from_shift_s <> 0 OR to_shift_s <> 0 GROUP BY ALL"""
+
+AVERAGE_DISTORTION = f"""
+WITH {DAILY}, {averaged("daily")},
+errors AS (
+    SELECT coin_id, price_date, abs(s.moving_avg_20 / d.moving_avg_20 - 1) AS error
+    FROM ({SILVER}) s JOIN averaged d USING (coin_id, price_date)
+)
+SELECT coin_id, count(DISTINCT price_date) AS day_count, count(*) - day_count AS surplus_rows,
+    count(DISTINCT price_date) FILTER (error > 0.005) AS distorted_days,
+    max(error) FILTER (error > 0.005) AS worst_error
+FROM errors GROUP BY coin_id"""

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.operators.averages import LONG_PRECEDING, with_daily_averages, with_row_averages
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.merge import DAY_KEY
 from pricetide.operators.prices import usable_prices
@@ -130,3 +131,34 @@ def reconcile(
         *(F.expr(f"count_if(outcome = '{outcome}') AS {outcome}_days") for outcome in outcomes),
         F.expr("min(price_date) FILTER (WHERE outcome = 'differing') AS first_differing_date"),
     )
+
+
+def average_distortion(bronze: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+    """Per coin, how far surplus rows pull silver's long average from that of its daily prices.
+
+    Silver's frames count rows, so reruns and hourly backfills shorten them in days. A date is
+    distorted if any of its silver rows is off by more than the tolerance.
+    """
+    long_average = {"moving_avg_20": LONG_PRECEDING}
+    in_silver = (
+        with_row_averages(bronze, long_average)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.expr("min(price) FILTER (WHERE price > 0) AS price"),
+            F.expr("count(*) AS row_count"),
+            F.expr("min(moving_avg_20) AS lowest"),
+            F.expr("max(moving_avg_20) AS highest"),
+        )
+    )
+    error = F.expr("greatest(highest / moving_avg_20 - 1, 1 - lowest / moving_avg_20)")
+    return (
+        with_daily_averages(usable_prices(in_silver), long_average)
+        .withColumn("error", F.when(error > tolerance, error))
+        .groupBy("coin_id")
+        .agg(
+            F.expr("count(*) AS day_count"),
+            F.expr("sum(row_count - 1) AS surplus_rows"),
+            F.expr("count(error) AS distorted_days"),
+            F.expr("max(error) AS worst_error"),
+        )
+    )

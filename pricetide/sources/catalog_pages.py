@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.payloads import catalog_items
+from pricetide.functions.payloads import catalog_items, entry_id
 
 
 def catalog_entries(pages: DataFrame) -> DataFrame:
@@ -11,13 +11,10 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
     items = pages.select(
         "snapshot_date", "page_id", F.posexplode(catalog_items("body")).alias("position", "item")
     )
-    return items.where("schema_of_variant(item.id) = 'STRING'").selectExpr(
-        "snapshot_date",
-        "page_id",
-        "position",
-        "string(item.id) AS coin_id",
-        "item.symbol",
-        "item.name AS coin_name",
+    return (
+        items.withColumn("coin_id", entry_id("item"))
+        .where("coin_id IS NOT NULL")
+        .selectExpr("* EXCEPT (item)", "item.symbol", "item.name AS coin_name")
     )
 
 

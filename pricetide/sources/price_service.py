@@ -5,7 +5,6 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from http import HTTPStatus
 from http.client import HTTPException
 from typing import NamedTuple
 
@@ -20,6 +19,9 @@ COIN_LIST_PATH = "/coins/list"
 PRICE_RANGE_PATH = "/coins/%s/market_chart/range"
 QUOTE_CURRENCY = "USD"
 
+# "Request timeout" and "too many requests": the only 4xx statuses that a retry can cure.
+TRANSIENT_CLIENT_ERRORS = (408, 429)
+
 _CALLS_PER_BATCH = 200
 _OUTCOME = pa.schema([("fetched_us", pa.int64()), ("http_status", pa.int32()), ("body", pa.utf8())])
 
@@ -103,8 +105,7 @@ class PacedCaller:
 
 
 def _is_transient(status: int | None) -> bool:
-    worth_repeating = (None, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
-    return status in worth_repeating or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+    return status is None or status in TRANSIENT_CLIENT_ERRORS or status >= 500
 
 
 def price_range_resource() -> Column:

@@ -20,6 +20,8 @@ STATED_QUERIES = {
     plans.request_coalescing: plans_sql.COALESCED_REQUESTS,
     plans.requested_range_extract: plans_sql.REQUESTED_POINTS,
     plans.gap_backfill_plan: plans_sql.MISSING_RANGES,
+    plans.refetch_plan: plans_sql.UNANSWERED_RANGES,
+    plans.run_schedule_gaps: plans_sql.SKIPPED_HOURS,
     jobs.catalog_load: jobs_sql.NEWEST_CATALOG,
     jobs.catalog_upsert: jobs_sql.UPDATED_CATALOG,
     jobs.run_request_plan: jobs_sql.RUN_CALLS,
@@ -48,6 +50,7 @@ STATED_QUERIES = {
     analytics.max_drawdown: analytics_sql.DEEPEST_FALLS,
     analytics.crossover_trades: analytics_sql.TRADES,
     analytics.crossover_window_sweep: analytics_sql.STRATEGY_SWEEP,
+    analytics.crossover_equity_curve: analytics_sql.EQUITY_CURVES,
     analytics.signal_forward_returns: analytics_sql.FORWARD_RETURNS,
     analytics.unified_daily_history: analytics_sql.UNIFIED_HISTORY,
     analytics.market_breadth: analytics_sql.BREADTH,
@@ -80,6 +83,9 @@ STATED_QUERIES = {
     quality.bronze_warehouse_reconcile: quality_sql.RECONCILIATION,
     quality.catalog_name_collisions: quality_sql.NAME_COLLISIONS,
     quality.watchlist_catalog_check: quality_sql.UNKNOWN_WATCHLIST_IDS,
+    quality.catalog_snapshot_audit: quality_sql.SNAPSHOT_AUDIT,
+    quality.request_bounds_audit: quality_sql.SHIFTED_BOUNDS,
+    quality.silver_distortion_audit: quality_sql.AVERAGE_DISTORTION,
     streaming.stream_response_ingest: sources_sql.DECODED_PRICES,
     streaming.stream_tick_dedup: streaming_sql.FIRST_SEEN_TICKS,
     streaming.stream_warehouse_merge: streaming_sql.FILLED_WAREHOUSE,
