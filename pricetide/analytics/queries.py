@@ -147,7 +147,9 @@ def time_weighted_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.time_weighted_prices(Datasets(spark, data_dir).points)
 
 
-def price_in_lead_coin(spark: SparkSession, data_dir: str, coin_id: str = LEAD_COIN_ID) -> DataFrame:
+def price_in_lead_coin(
+    spark: SparkSession, data_dir: str, coin_id: str = LEAD_COIN_ID
+) -> DataFrame:
     """Every other coin's ticks in units of one coin."""
     return intraday.in_units_of(Datasets(spark, data_dir).points, coin_id)
 

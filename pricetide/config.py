@@ -41,6 +41,6 @@ class Config:
         headers = dict(settings.pop("headers", {}))
         for header, variable in settings.pop("secret_headers", {}).items():
             if variable not in os.environ:
-                raise ValueError(f"Set the environment variable {variable} for the {header} header.")
+                raise ValueError(f"Header {header} needs the environment variable {variable}.")
             headers[header] = os.environ[variable]
         return PriceService(headers=headers, **settings)

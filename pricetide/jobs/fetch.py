@@ -59,8 +59,10 @@ def fetch_prices(
     calls = _wanted_calls(lake, runs, requests)
 
     # Ids rise over time, so their range lets the scan skip nearly all earlier responses.
-    ids = calls.selectExpr("min(run_id)", "max(run_id)", "min(request_id)", "max(request_id)").first()
-    in_range = F.col("run_id").between(*ids[:2]) | F.col("request_id").between(*ids[2:])
+    run_ids, request_ids = calls.selectExpr(
+        "array(min(run_id), max(run_id))", "array(min(request_id), max(request_id))"
+    ).first()
+    in_range = F.col("run_id").between(*run_ids) | F.col("request_id").between(*request_ids)
 
     def landed() -> DataFrame:
         keyed = responses.read().where(in_range).withColumn("caller", F.expr(_CALLER))

@@ -52,7 +52,7 @@ def good_responses(lake: Lake, responses: DataFrame) -> Iterator[DataFrame]:
 def one_response_per(good: DataFrame, keys: Sequence[str], *preference: Column | str) -> DataFrame:
     """Of the responses that share a key, the one that sorts first."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*preference))
-    return good.dropna(subset=list(keys)).withColumn("place", place).where("place = 1").drop("place")
+    return good.withColumn("place", place).where("place = 1").drop("place")
 
 
 def requested_prices(requests: DataFrame, good: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,10 +34,10 @@ def coin_profiles(daily: DataFrame) -> DataFrame:
 def cluster_coins(daily: DataFrame, clusters: int = CLUSTERS, seed: int = 1) -> DataFrame:
     """Each coin's profile with its ``cluster_no`` from k-means on the standardised profiles."""
     profiles = materialize(coin_profiles(daily), "coin-profiles")
-    moments = profiles.selectExpr(*(f"struct(avg({f}), stddev_pop({f}))" for f in _FEATURES)).first()
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES))
     standardised = [
         (F.col(name) - mean) / deviation
-        for name, (mean, deviation) in zip(_FEATURES, moments)
+        for name, (mean, deviation) in zip(_FEATURES, moments.first())
         if deviation
     ]
     if not standardised:

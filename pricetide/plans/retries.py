@@ -17,7 +17,7 @@ def unanswered_ranges(runs: DataFrame, requests: DataFrame, responses: DataFrame
     ``action`` is ``fetch`` if the range was never asked for, ``give_up`` if the service's last
     answer refused it, and ``retry`` after any other failure.
     """
-    wanted = run_requests(runs).select(*_RANGE).unionByName(valid_requests(requests).select(*_RANGE))
+    wanted = run_requests(runs).unionByName(valid_requests(requests), allowMissingColumns=True)
     attempts = parse_responses(responses).selectExpr(
         *_RANGE, "pairs IS NOT NULL AS good", "struct(fetched_at, response_id, http_status) attempt"
     )

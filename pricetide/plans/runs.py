@@ -13,8 +13,8 @@ LOOKAHEAD_DAYS = 1
 
 def checked_runs(runs: DataFrame) -> DataFrame:
     """Add the parsed ``run_day`` and ``coins``, and a ``problem`` that is null for a valid run."""
-    parsed = runs.withColumns({"run_day": real_date("run_date"), "coins": listed_coins("coin_list")})
-    return parsed.selectExpr(
+    parsed = {"run_day": real_date("run_date"), "coins": listed_coins("coin_list")}
+    return runs.withColumns(parsed).selectExpr(
         "*",
         "CASE WHEN run_day IS NULL THEN 'bad_date' WHEN coins IS NULL THEN 'bad_coin_list' END"
         " AS problem",

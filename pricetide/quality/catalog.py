@@ -27,7 +27,10 @@ def unknown_watchlist_ids(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = (
         runs.select("watchlist_id", F.explode(listed_coins("coin_list")).alias("listed_id"))
         .groupBy("listed_id")
-        .agg(F.expr("count(*) AS run_count"), F.expr("count(DISTINCT watchlist_id) watchlist_count"))
+        .agg(
+            F.expr("count(*) AS run_count"),
+            F.expr("count(DISTINCT watchlist_id) AS watchlist_count"),
+        )
     )
     unknown = listed.join(catalog.selectExpr("coin_id AS listed_id"), "listed_id", "left_anti")
     suggestions = catalog.groupBy(folded("coin_id").alias("id_key")).agg(

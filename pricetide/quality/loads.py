@@ -54,7 +54,9 @@ def fetch_overlap(responses: DataFrame) -> DataFrame:
         "explode_outer(array_prepend(pairs, NULL)) AS pair",
     )
     merged = entries.groupBy(
-        F.expr("bigint(pair[0]) AS epoch_ms"), "coin_id", F.expr("if(pair IS NULL, hour, NULL) call")
+        F.expr("bigint(pair[0]) AS epoch_ms"),
+        "coin_id",
+        F.expr("if(pair IS NULL, hour, NULL) AS response_hour"),
     ).agg(
         F.expr("min(hour) AS hour"),
         F.expr("count_if(pair IS NULL) AS responses"),

@@ -80,9 +80,10 @@ def merge_losses(landing: DataFrame, warehouse: DataFrame) -> DataFrame:
             F.expr("sum(copies) AS landed_rows"),
             F.expr("count_if(copies > 0 AND price IS NOT NULL) AS landed_prices"),
             F.expr("bool_or(stored) AS blocked"),
-            F.expr("if(bool_or(stored), count_if(NOT stored AND price IS NOT NULL), 0) lost_prices"),
+            F.expr("count_if(NOT stored AND price IS NOT NULL) AS new_prices"),
         )
         .where("landed_rows > 0")
+        .selectExpr("* EXCEPT (new_prices)", "if(blocked, new_prices, 0) AS lost_prices")
     )
 
 

@@ -102,8 +102,8 @@ class Table:
         elif self.name:
             location = _VERSION_SUFFIX.sub(f".v{uuid.uuid4().hex}", self._location(), count=1)
             self._writer(rows).save(location)
-            if added := rows.drop(*self._scan().columns).schema:
-                self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toNullable().toDDL()})")
+            if added := rows.drop(*self._scan().columns).schema.toNullable():
+                self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
             self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location=location)
             self.spark.catalog.refreshTable(self.name)
         else:

@@ -13,7 +13,9 @@ from pricetide.sources.tables import no_rows
 from pricetide.streaming.base import StreamJob
 
 ANSWER_WITHIN = datetime.timedelta(hours=1)
-_CLOCK_SCHEMA = "now timestamp"
+# Clock rows store their dummy key. Were it a literal in the plan, the optimizer would apply it
+# as a filter to the responses in any batch without new runs.
+_CLOCK_SCHEMA = "run_id bigint, coin_id string, now timestamp"
 _WATERMARK_DELAY = "1 second"
 # A listed id holds no quote, so this marks clock rows without ever matching a request.
 _CLOCK_MARK = "'"
@@ -35,7 +37,9 @@ class UnansweredRequests(StreamJob):
 
     def declare_complete(self, until: datetime.datetime) -> None:
         """State that everything up to an instant has arrived, so time passes on quiet streams."""
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(until).alias("now"))
+        tick = self.spark.range(1, numPartitions=1).select(
+            F.expr("id AS run_id"), F.lit(_CLOCK_MARK).alias("coin_id"), F.lit(until).alias("now")
+        )
         tick.write.mode("append").parquet(self._clock_inbox)
 
     def stream(self) -> DataFrame:
@@ -72,10 +76,7 @@ class UnansweredRequests(StreamJob):
         """Events together with the clock's rows, watermarked by the time of either."""
         nothing = no_rows(self.spark, StructType.fromDDL(_CLOCK_SCHEMA))
         nothing.write.mode("ignore").parquet(self._clock_inbox)
-        clock = self.arrivals(_CLOCK_SCHEMA, self._clock_inbox).select(
-            F.lit(0).alias("run_id"),
-            F.lit(_CLOCK_MARK).alias("coin_id"),
-            F.col("now").alias(time_column),
-        )
+        clock = self.arrivals(_CLOCK_SCHEMA, self._clock_inbox)
+        clock = clock.withColumnRenamed("now", time_column)
         with_clock = events.unionByName(clock, allowMissingColumns=True)
         return with_clock.withWatermark(time_column, _WATERMARK_DELAY)

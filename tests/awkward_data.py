@@ -93,7 +93,7 @@ def _runs(rng: random.Random) -> list[tuple]:
         return rng.choice(odd if rng.random() < 0.2 else tidy)
 
     hours = [48, 49, 49, 50, 53, 72, 97, 220]
-    return [(run, run % 4, at(rng.choice(hours)), _date_text(rng), coin_list()) for run in range(40)]
+    return [(n, n % 4, at(rng.choice(hours)), _date_text(rng), coin_list()) for n in range(40)]
 
 
 def _requests(rng: random.Random) -> list[tuple]:

@@ -67,7 +67,8 @@ def test_a_coin_is_found_in_the_fetched_catalog(run, lake, capsys):
 
 
 def test_a_range_is_loaded_into_silver_and_a_named_table(run, lake, spark):
-    wanted, name = ("a", "nothing", "--from", "2024-6-1", "--to", "2024-6-2"), unused_table_name("t")
+    wanted = ("a", "nothing", "--from", "2024-6-1", "--to", "2024-6-2")
+    name = unused_table_name("history")
     run("backfill", *wanted)
     assert_rows(lake["silver"].read(), [(day(n), 2.0, "a", 2.0, 2.0) for n in (1, 2)])
     run("load-history", *wanted, "--table", name)
@@ -93,6 +94,6 @@ def test_a_stream_maintains_its_lake_table(run, lake, spark, tmp_path):
 
 
 def test_a_missing_secret_is_named():
-    service = {"base_url": "https://prices.invalid", "secret_headers": {"x-key": "NOT_SET_ANYWHERE"}}
-    with pytest.raises(ValueError, match="NOT_SET_ANYWHERE"):
+    service = {"base_url": "https://prices.invalid", "secret_headers": {"x-key": "NOT_SET_HERE"}}
+    with pytest.raises(ValueError, match="NOT_SET_HERE"):
         Config("anywhere", service=service).price_service()

@@ -73,7 +73,7 @@ def test_loading_runs_together_equals_loading_them_in_turn(lake, hourly_runs):
         (hourly.load_by_time, "hourly_ticks", [24, 24, 24, 24]),
     ],
 )
-def test_a_cycle_survives_stops_before_and_after_its_merge(lake, hourly_runs, load, store, expected):
+def test_a_cycle_survives_stops_around_its_merge(lake, hourly_runs, load, store, expected):
     for stop in (stop_at("append", lake[store]), stop_at("truncate", lake["landing"])):
         with stop, pytest.raises(Stopped):
             load(lake, *hourly_runs)
@@ -83,7 +83,8 @@ def test_a_cycle_survives_stops_before_and_after_its_merge(lake, hourly_runs, lo
     assert lake["landing"].read().isEmpty()
     reported = lake["invalid_runs"].read().select("run_id", "problem")
     assert_rows(reported, [(1, "bad_date"), (2, "bad_coin_list")])
-    assert_rows(lake["rejected_responses"].read().select("body", "reason"), [(CUT_OFF, "malformed")])
+    quarantined = lake["rejected_responses"].read().select("body", "reason")
+    assert_rows(quarantined, [(CUT_OFF, "malformed")])
 
 
 def test_landing_is_kept_when_the_merge_fails(spark, lake):

@@ -34,8 +34,8 @@ def test_crossovers_are_ranked_well_on_held_out_days(spark, sample_dir):
 
 def test_price_forecasts_match_no_change_and_their_intervals_hold(spark, sample_dir):
     days = queries.next_day_price_forecast(spark, sample_dir).toPandas()
-    error, plain = (np.log(days[c] / days.price).abs().mean() for c in ("forecast", "previous_price"))
-    assert error <= 1.03 * plain
+    errors = np.log(days[["forecast", "previous_price"]].div(days.price, axis=0)).abs().mean()
+    assert errors.forecast <= 1.03 * errors.previous_price
     assert 0.83 <= days.price.between(days.forecast_low, days.forecast_high).mean() <= 0.97
 
 

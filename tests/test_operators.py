@@ -52,7 +52,7 @@ def test_a_flood_of_one_row_is_shared_among_tasks(spread_out):
 def test_elapsed_averages_stay_exact_after_a_huge_spike(spark):
     rng = random.Random(2)
     times = sorted({ms(rng.randrange(0, 400, 3)) + rng.choice([-1, 0, 1]) for _ in range(200)})
-    ticks = [(time, 1e15 if place == 20 else rng.random() * 1e-6) for place, time in enumerate(times)]
+    ticks = [(time, 1e15 if n == 20 else rng.random() * 1e-6) for n, time in enumerate(times)]
     expected = []
     for time, price in ticks:
         inside = [other for then, other in ticks if time - 2 * DAY_MS < then <= time]

@@ -22,7 +22,7 @@ OK = Reply(200, "fine")
 def call_times(monkeypatch):
     """Makes calls against scripted outcomes on a clock that moves only by sleeping."""
     now = [0.0]
-    clock = mock.Mock(monotonic=lambda: now[-1], sleep=lambda seconds: now.append(now[-1] + seconds))
+    clock = mock.Mock(monotonic=lambda: now[-1], sleep=lambda pause: now.append(now[-1] + pause))
     monkeypatch.setattr(price_service, "time", clock)
 
     def run(calls: int, outcomes: list, **settings) -> tuple[list[Reply], list[float]]:
@@ -89,7 +89,8 @@ def test_each_question_is_asked_once_and_a_rerun_asks_only_what_failed(spark, la
     service = PriceService(BASE_URL, calls_per_second=1000, attempts=1, transport=transport)
     runs = [(1, 1, at(0), "2024-03-01", "['a', 'down']"), (2, 2, at(0), "2024-3-1", "['a']")]
     runs = frame(spark, schemas.LOAD_RUNS, [*runs, (3, 2, at(0), "today", "['a']")])
-    requests = frame(spark, schemas.BACKFILL_REQUESTS, [(1, "b /?", "2024-2-28", "2024-3-2", at(0))])
+    request = (1, "b /?", "2024-2-28", "2024-3-2", at(0))
+    requests = frame(spark, schemas.BACKFILL_REQUESTS, [request])
     for _ in range(2):
         landed = fetch_prices(lake, service, runs, requests)
 

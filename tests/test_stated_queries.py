@@ -42,7 +42,8 @@ def outcomes(request, spark, sample_dir, as_if_large, tmp_path_factory) -> Itera
             session.conf.set(key, value)
         return query(session, data_dir).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = (test.callspec.params for test in tests)
     selected = [case["query"] for case in cases if case["outcomes"] == request.param]
     pool = ThreadPoolExecutor(4)
     yield Outcomes(request.param, data_dir, {query: pool.submit(run, query) for query in selected})

@@ -159,8 +159,8 @@ def test_a_request_is_reported_once_and_only_after_its_hour(spark, folders, tmp_
     job = UnansweredRequests(spark, *folders, str(tmp_path / "responses"))
 
     def respond(coin: str, hour: float, body: str) -> None:
-        rows = frame(spark, schemas.PRICE_RESPONSES, [(0, 1, None, coin, 0, 0, at(hour), 200, body)])
-        rows.write.mode("append").parquet(job.responses_inbox)
+        row = (0, 1, None, coin, 0, 0, at(hour), 200, body)
+        frame(spark, schemas.PRICE_RESPONSES, [row]).write.mode("append").parquet(job.responses_inbox)
 
     respond("b", 0.1, "{}")
     deliver(job, [(1, 1, at(0), "2024-06-01", "['a', 'b', 'c']")], schemas.LOAD_RUNS)

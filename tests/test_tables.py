@@ -77,7 +77,8 @@ def test_other_formats_and_their_options(spark, tmp_path, file_format):
 def test_insert_only_merge(spark, lake):
     stored = [(day(1), 100.0, "a")]
     warehouse = lake.fill(warehouse=frame(spark, DATED_PRICES, stored))["warehouse"]
-    new, undated = [(day(1), 5.0, "b"), (day(2), 101.0, "a"), (day(2), 102.0, "a")], (None, 7.0, "a")
+    new = [(day(1), 5.0, "b"), (day(2), 101.0, "a"), (day(2), 102.0, "a")]
+    undated = (None, 7.0, "a")
     batch = frame(spark, DATED_PRICES, [(day(1), 999.0, "a"), *new, undated])
 
     insert_missing(warehouse, batch, DAY_KEY)
