@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import closing_tick
-from pricetide.functions.times import DAY_MS, HOUR_MS
+from pricetide.functions.times import DAY_MS, HOUR_MS, slot_no
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.prices import usable_points, with_growth
 from pricetide.operators.vectors import Tile, compare_in_tiles, daily_vectors
+from pricetide.workspace import materialize
 
 STALE_AFTER_MS = 3 * HOUR_MS
 INDEX_BASE = 100
@@ -22,10 +23,10 @@ BLOCK_MEMBERS = 500
 def dashboard(members: DataFrame, points: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each member's name, latest price and growth over 24 hours, and whether it has gone quiet."""
     usable = usable_points(points)
-    latest_times = usable.groupBy("coin_id").agg(F.expr("max(epoch_ms) AS latest_ms"))
+    times = materialize(_quote_times(usable), "quote-times")
     quotes = (
-        lookup_join(usable, latest_times, ["coin_id"])
-        .where(f"epoch_ms = latest_ms OR epoch_ms <= latest_ms - {DAY_MS}")
+        lookup_join(usable, times, ["coin_id"])
+        .where(f"epoch_ms = latest_ms OR epoch_ms BETWEEN search_from_ms AND latest_ms - {DAY_MS}")
         .groupBy("coin_id", "latest_ms", F.expr("epoch_ms = latest_ms AS is_latest"))
         .agg(closing_tick().alias("tick"))
         .groupBy("coin_id", "latest_ms")
@@ -37,7 +38,7 @@ def dashboard(members: DataFrame, points: DataFrame, catalog: DataFrame) -> Data
     named = lookup_join(members, catalog.select("coin_id", "coin_name"), ["coin_id"], "left")
     return (
         lookup_join(named, quotes, ["coin_id"], "left")
-        .withColumn("feed_ms", usable.agg(F.max("epoch_ms")).scalar())
+        .withColumn("feed_ms", times.agg(F.max("latest_ms")).scalar())
         .selectExpr(
             "* EXCEPT (earlier_price, feed_ms)",
             "latest_price / earlier_price AS growth_24h",
@@ -46,6 +47,19 @@ def dashboard(members: DataFrame, points: DataFrame, catalog: DataFrame) -> Data
     )
 
 
+def _quote_times(usable: DataFrame) -> DataFrame:
+    """Per coin, its latest time and from when on to look for the tick 24 hours before that."""
+    closes = usable.groupBy("coin_id", slot_no("epoch_ms", DAY_MS).alias("day")).agg(
+        F.expr("min(epoch_ms) AS open_ms"), F.expr("max(epoch_ms) AS close_ms")
+    )
+    last_old_close = f"max(close_ms) FILTER (WHERE close_ms <= latest_ms - {DAY_MS})"
+    return (
+        closes.withColumn("latest_ms", F.max("close_ms").over(Window.partitionBy("coin_id")))
+        .groupBy("coin_id", "latest_ms")
+        .agg(F.expr(f"coalesce({last_old_close}, min(open_ms)) AS search_from_ms"))
+    )
+
+
 def equal_weight_index(members: DataFrame, daily: DataFrame) -> DataFrame:
     """Each watchlist as an index that spreads its value evenly over its coins every day."""
     growths = daily_vectors(with_growth(daily).where("growth IS NOT NULL"), "growth")

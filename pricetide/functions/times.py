@@ -19,8 +19,8 @@ def next_boundary_ms(epoch_ms: str, slot_ms: int) -> Column:
 
 
 def utc_date(epoch_ms: str) -> Column:
-    """UTC date of an instant in epoch milliseconds."""
-    return F.date_from_unix_date(slot_no(epoch_ms, DAY_MS))
+    """UTC date of an instant in epoch milliseconds; null if it is millions of years away."""
+    return F.date_from_unix_date(slot_no(epoch_ms, DAY_MS).try_cast("int"))
 
 
 def midnight_s(date: str) -> Column:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
 from pricetide.jobs.intake import (
+    all_answer_prices,
+    first_answer_prices,
     good_responses,
-    one_response_per,
     report_invalid_requests,
-    requested_prices,
 )
 from pricetide.jobs.silver import refresh_silver
 from pricetide.operators.merge import DAY_KEY, insert_missing
@@ -27,8 +27,7 @@ def append_backfill(lake: Lake, requests: DataFrame, responses: DataFrame) -> Da
     """
     report_invalid_requests(lake, requests)
     with good_responses(lake, responses.where("request_id IS NOT NULL")) as good:
-        first = one_response_per(good, _REQUEST_KEY, "response_id")
-        prices = requested_prices(valid_requests(requests), first, _REQUEST_KEY)
+        prices = first_answer_prices(valid_requests(requests), good, _REQUEST_KEY)
         lake["bronze"].append(prices.select("price_date", "price", "coin_id"))
     return lake["bronze"].read()
 
@@ -38,7 +37,7 @@ def backfill_unseen_days(lake: Lake, requests: DataFrame, responses: DataFrame)
     report_invalid_requests(lake, requests)
     with good_responses(lake, responses.where("request_id IS NOT NULL")) as good:
         days = (
-            requested_prices(valid_requests(requests), good, _REQUEST_KEY)
+            all_answer_prices(valid_requests(requests), good, _REQUEST_KEY)
             .where("price IS NOT NULL")
             .groupBy(*DAY_KEY)
             .agg(first_by("epoch_ms", "price").alias("earliest"))

@@ -56,7 +56,7 @@ def fetch_prices(
     A call with a good landed response is not made again, so a rerun fetches only what failed.
     """
     responses = lake["responses"]
-    calls = _wanted_calls(lake, runs, requests)
+    calls = materialize(_wanted_calls(lake, runs, requests), "calls")
 
     # Ids rise over time, so their range lets the scan skip nearly all earlier responses.
     run_ids, request_ids = calls.selectExpr(
@@ -94,7 +94,7 @@ def fetch_coin_list(lake: Lake, service: PriceService, snapshot_date: datetime.d
 
 
 def _wanted_calls(lake: Lake, runs: DataFrame | None, requests: DataFrame | None) -> DataFrame:
-    calls = no_rows(lake.spark, StructType.fromDDL(schemas.PRICE_RESPONSES))
+    calls = no_rows(lake.spark, schemas.PRICE_RESPONSES)
     if runs is not None:
         report_invalid_runs(lake, runs)
         calls = calls.unionByName(run_requests(runs), allowMissingColumns=True)

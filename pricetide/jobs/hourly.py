@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
-from pricetide.jobs.intake import (
-    good_responses,
-    one_response_per,
-    report_invalid_runs,
-    requested_prices,
-)
+from pricetide.jobs.intake import first_answer_prices, good_responses, report_invalid_runs
 from pricetide.jobs.silver import refresh_daily_silver
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.merge import DAY_KEY, TICK_KEY, insert_missing, missing_from
@@ -34,8 +29,7 @@ def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """
     report_invalid_runs(lake, runs)
     with good_responses(lake, responses.where("run_id IS NOT NULL")) as good:
-        first = one_response_per(good, _CALL_KEY, "response_id")
-        prices = requested_prices(run_requests(runs), first, _CALL_KEY)
+        prices = first_answer_prices(run_requests(runs), good, _CALL_KEY)
         insert_missing(lake["landing"], prices.select(*_LANDED_COLUMNS), _CALL_KEY)
     return lake["landing"].read()
 

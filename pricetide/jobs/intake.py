@@ -55,7 +55,18 @@ def one_response_per(good: DataFrame, keys: Sequence[str], *preference: Column |
     return good.withColumn("place", place).where("place = 1").drop("place")
 
 
-def requested_prices(requests: DataFrame, good: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs that answer each request and lie within the request's own bounds, inclusive."""
-    answers = lookup_join(good.select(*keys, "pairs"), requests, keys)
+def first_answer_prices(requests: DataFrame, good: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The prices in each request's first good response that lie within the request's bounds."""
+    first = one_response_per(good, keys, "response_id").select(*keys, "pairs")
+    # Requests can be far more rows than their files suggest, so they must not be broadcast. A
+    # merge join also reuses the shuffle and the sort that picked the responses.
+    return _within_bounds(first.join(requests.hint("merge"), list(keys)))
+
+
+def all_answer_prices(requests: DataFrame, good: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The prices in any good response to a request that lie within the request's bounds."""
+    return _within_bounds(lookup_join(good.select(*keys, "pairs"), requests, keys))
+
+
+def _within_bounds(answers: DataFrame) -> DataFrame:
     return price_rows(answers).where("epoch_ms BETWEEN from_s * 1000 AND to_s * 1000")

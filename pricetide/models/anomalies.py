@@ -29,7 +29,7 @@ def score_ticks(points: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
     observed = materialize(_excursions(points), "tick-excursions")
     with_model = lookup_join(
         lookup_join(observed, _hourly_steps(observed), ["coin_id"]),
-        _market_swings(observed),
+        materialize(_market_swings(observed), "market-swings"),
         ["hour"],
         "left",
     )

@@ -23,7 +23,7 @@ BLOCK = "_block"
 # A series shorter than this is sorted faster than it could be split.
 MIN_SPLIT_ROWS_SETTING = "spark.pricetide.minSplitRows"
 _MIN_SPLIT_ROWS = 20_000
-_COPIES_PER_CHUNK = 10_000
+_COPIES_PER_CHUNK = 100_000
 
 
 def over_ticks(

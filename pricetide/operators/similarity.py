@@ -1,4 +1,7 @@
-"""Cosine similarity search over coins' daily series, exact or by hashing."""
+"""Cosine similarity search over coins' daily series.
+
+Functions read ``vectors`` more than once, and need every series to have a non-zero value.
+"""
 
 import math
 from collections.abc import Iterator
@@ -17,21 +20,57 @@ from pricetide.workspace import materialize, ship_library
 BLOCK_COINS = 16_000
 # Hash buckets aim at this size: comparing within one costs about as much as shuffling it.
 BUCKET_COINS = 2_000
-MIN_BAND_BITS = 3
+# Up to this many coins, multiplying all blocks is cheaper than hashing with near certainty.
+EXHAUSTIVE_COINS = 2_000_000
+NEGLIGIBLE_MISS_RATE = 1e-15
+
+_BUCKET = ("band", "bucket")
+_BAND_BITS = range(3, 25)
 _PRODUCT_ROWS = 256
 
 
+def similar_pairs(
+    vectors: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.005,
+    block_coins: int = BLOCK_COINS,
+) -> DataFrame:
+    """Pairs ``coin_a, coin_b`` that reach the threshold, with their exact ``similarity``.
+
+    Only series that share a hash bucket are compared. A pair right at the threshold is missed
+    with probability ``miss_rate``, and closer pairs less often.
+    """
+
+    def verify(tile: Tile) -> Iterator[dict]:
+        buckets = pc.list_flatten(tile.rows["buckets"]).to_numpy().reshape(len(tile.values), -1)
+        earlier = buckets[:, : tile.rows["band"][0].as_py()]
+        for first, second, similarity in _similar_positions(tile, threshold):
+            # A pair is reported by the first band in which it meets, so it comes out once.
+            new = (earlier[first] != earlier[second]).all(axis=1)
+            yield {
+                "coin_a": tile.coin_ids(first[new]),
+                "coin_b": tile.coin_ids(second[new]),
+                "similarity": similarity[new],
+            }
+
+    members = _bucket_members(vectors, threshold, miss_rate, block_coins)
+    schema = "coin_a string, coin_b string, similarity double"
+    return compare_in_tiles(members, _BUCKET, verify, schema)
+
+
 def connecting_links(
-    vectors: DataFrame, threshold: float, block_coins: int = BLOCK_COINS
+    vectors: DataFrame,
+    threshold: float,
+    block_coins: int = BLOCK_COINS,
+    exhaustive_coins: float = EXHAUSTIVE_COINS,
 ) -> DataFrame:
-    """Links ``coin_a, coin_b`` that connect exactly the coins that similar pairs connect.
+    """Links ``coin_a, coin_b`` that connect the same coins as all similar pairs would.
 
-    No pair is missed, so the arithmetic grows with the square of the number of coins. The output
-    does not: a tile reports at most one link per coin, however many of its coins are alike.
-    ``vectors`` is read twice and must have no all-zero series.
+    A tile reports at most one link per coin, however many of its coins are alike. No index can
+    rule out pairs of long, noisy series for certain, so up to ``exhaustive_coins`` every block
+    meets every other. Beyond that, series are hashed so many times over that the chance of
+    missing a link is :data:`NEGLIGIBLE_MISS_RATE`, and the work no longer grows with the square.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    block_count = max(math.ceil(vectors.count() / block_coins), math.isqrt(2 * cores))
 
     def link(tile: Tile) -> Iterator[dict]:
         roots = np.arange(len(tile.values))
@@ -40,72 +79,81 @@ def connecting_links(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"coin_a": tile.coin_ids(roots[linked]), "coin_b": tile.coin_ids(linked)}
 
-    blocked = vectors.withColumn("block_count", F.lit(block_count))
-    return compare_in_tiles(blocked, [], link, "coin_a string, coin_b string")
+    coins, schema = vectors.count(), "coin_a string, coin_b string"
+    if coins > exhaustive_coins:
+        members = _bucket_members(vectors, threshold, NEGLIGIBLE_MISS_RATE, block_coins)
+        return compare_in_tiles(members.drop("buckets"), _BUCKET, link, schema)
 
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_count = max(math.ceil(coins / block_coins), math.isqrt(2 * cores))
+    return compare_in_tiles(vectors.withColumn("block_count", F.lit(block_count)), [], link, schema)
 
-def similar_pairs(
-    vectors: DataFrame,
-    threshold: float,
-    miss_rate: float = 0.005,
-    block_coins: int = BLOCK_COINS,
-) -> DataFrame:
-    """Pairs ``coin_a, coin_b`` with their exact ``similarity``, found by hashing.
 
-    Random hyperplanes (Charikar, 2002) sort the series into buckets, once per band, and only
-    series in one bucket are compared. Buckets multiply as coins do, and there are enough bands
-    that a pair right at the threshold is missed with probability ``miss_rate``. Closer pairs are
-    missed less often. ``vectors`` is read twice and must have no all-zero series.
+def band_shape(coins: int, usual: float, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """How many bands of how many hyperplanes to hash with.
+
+    Bands get enough hyperplanes to keep buckets small when unrelated coins have the ``usual``
+    cosine, and there are enough bands to find pairs at the threshold.
     """
-    bits = max(MIN_BAND_BITS, (vectors.count() // BUCKET_COINS).bit_length())
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
+    def same_side(cosine: float) -> float:
+        return 1 - math.acos(min(cosine, 1)) / math.pi
+
+    small_enough = (bits for bits in _BAND_BITS if coins * same_side(usual) ** bits <= BUCKET_COINS)
+    # Coins that are mostly alike cannot be hashed apart, so more hyperplanes would only add bands.
+    bits = next(small_enough, _BAND_BITS[0] if usual > threshold**2 else _BAND_BITS[-1])
+    same_bucket = same_side(threshold) ** bits
+    return math.ceil(math.log(miss_rate) / math.log(max(1 - same_bucket, miss_rate))), bits
+
+
+def _bucket_members(
+    vectors: DataFrame, threshold: float, miss_rate: float, block_coins: int
+) -> DataFrame:
+    """Each series once per ``band`` in which it shares its ``bucket`` with another."""
+    coins = vectors.count()
+    bands, bits = band_shape(coins, _usual_cosine(vectors, coins), threshold, miss_rate)
     hashed = materialize(_with_buckets(vectors, bands, bits), "buckets")
     members = hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
-    shared_buckets = (
-        members.groupBy("band", "bucket")
+    shared = (
+        members.groupBy(*_BUCKET)
         .count()
         .where("count > 1")
-        .selectExpr("band", "bucket", f"ceil(count / {block_coins}) AS block_count")
+        .selectExpr(*_BUCKET, f"ceil(count / {block_coins}) AS block_count")
     )
-
-    def verify(tile: Tile) -> Iterator[dict]:
-        band = tile.rows["band"][0].as_py()
-        earlier = pc.list_flatten(tile.rows["buckets"]).to_numpy().reshape(-1, bands)[:, :band]
-        for first, second, similarity in _similar_positions(tile, threshold):
-            # A pair is reported by the first band in which it meets, so it comes out once.
-            new = (earlier[first] != earlier[second]).all(axis=1)
-            yield {
-                "coin_a": tile.coin_ids(first[new]),
-                "coin_b": tile.coin_ids(second[new]),
-                "similarity": similarity[new],
-            }
-
-    return compare_in_tiles(
-        lookup_join(members, shared_buckets, ["band", "bucket"]),
-        ["band", "bucket"],
-        verify,
-        "coin_a string, coin_b string, similarity double",
+    return lookup_join(members, shared, _BUCKET)
+
+
+def _usual_cosine(vectors: DataFrame, coins: int) -> float:
+    """The mean cosine over all pairs, which is the squared length of the mean unit vector."""
+    if coins <= BUCKET_COINS:
+        return 0.0
+    return (
+        vectors.withColumn("norm", F.expr("sqrt(aggregate(values, 0D, (sum, x) -> sum + x * x))"))
+        .selectExpr("norm", "inline(arrays_zip(days, values)) AS (day, value)")
+        .groupBy("day")
+        .agg(F.expr(f"sum(value / norm) / {coins} AS mean"))
+        .selectExpr("sum(mean * mean)")
+        .first()[0]
     )
 
 
 def _with_buckets(vectors: DataFrame, bands: int, bits: int) -> DataFrame:
-    """Add ``buckets``: per band, which side of each of its hyperplanes a series lies on."""
+    """Add ``buckets``: per band, the sides of its random hyperplanes (Charikar, 2002)."""
     ship_library()
 
+    def hyperplanes(day: int) -> np.ndarray:
+        # Seeding by the day gives every task the same hyperplanes without sharing them.
+        return np.random.default_rng(day % 2**32).normal(size=bands * bits)
+
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             days, values, _ = dense_matrix(batch)
-            # Seeding by the day gives every task the same hyperplanes without sharing them.
-            planes = [np.random.default_rng(int(day) % 2**32).normal(size=bands * bits)
-                      for day in days]
-            above = (values @ np.array(planes) > 0).reshape(-1, bands, bits)
-            buckets = above @ (1 << np.arange(bits))
+            planes = np.hsplit(np.array([hyperplanes(day) for day in days.tolist()]), bands)
+            bit_values = 1 << np.arange(bits)
+            buckets = np.column_stack([(values @ band > 0) @ bit_values for band in planes])
             yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
-    schema = f"{vectors.schema.toDDL()}, buckets array<bigint>"
-    return vectors.mapInArrow(hash_batches, schema)
+    return vectors.mapInArrow(hash_batches, f"{vectors.schema.toDDL()}, buckets array<bigint>")
 
 
 def _similar_positions(

@@ -79,7 +79,8 @@ def shifted_bounds(runs: DataFrame, responses: DataFrame) -> DataFrame:
     planned = run_requests(runs).selectExpr(
         "run_id", "coin_id", "from_s AS planned_from_s", "to_s AS planned_to_s"
     )
-    calls = lookup_join(responses.drop("body"), planned, ["run_id", "coin_id"])
+    # Coin lists unfold into far more rows than their files suggest, so they are not broadcast.
+    calls = lookup_join(responses.drop("body"), planned.hint("merge"), ["run_id", "coin_id"])
     shifted = calls.where("from_s <> planned_from_s OR to_s <> planned_to_s")
     # Few calls are shifted, so bodies are joined in and parsed only for those.
     with_bodies = shifted.join(responses.select("response_id", "body"), "response_id")

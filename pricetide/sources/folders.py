@@ -1,0 +1,27 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    return _file_system(spark, path).exists(_location(spark, path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    _file_system(spark, path).mkdirs(_location(spark, path))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to an unused path on the same file system."""
+    if not _file_system(spark, source).rename(_location(spark, source), _location(spark, target)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def _location(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _location(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -15,7 +15,9 @@ from pricetide.workspace import new_folder
 
 BY_MONTH = Partitioning("price_month", "date", "trunc(price_date, 'month')")
 BY_WEEK = Partitioning(
-    "price_week", "date", f"trunc(date_from_unix_date(floor(epoch_ms / {DAY_MS})), 'week')"
+    "price_week",
+    "date",
+    f"trunc(date_from_unix_date(try_cast(floor(epoch_ms / {DAY_MS}) AS int)), 'week')",
 )
 BY_COIN_BUCKET = Partitioning("coin_bucket", "int", "pmod(hash(coin_id), 8)")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.session import session_settings
+from pricetide.sources.folders import path_exists
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _VERSION_SUFFIX = re.compile(r"(\.v[0-9a-f]{32})?/?$")
@@ -60,9 +61,10 @@ class Table:
         """The stored rows in just those partitions that ``rows`` would be written to."""
         if not self.partitioning:
             return self.read()
-        touched = rows.selectExpr(self.partitioning.expression).distinct()
-        values = [row[0] for row in touched.collect()]
-        partition = F.col(self.partitioning.column)
+        # There are only as many values as the table has folders.
+        touched = rows.selectExpr(f"{self.partitioning.expression} AS value").distinct()
+        values = [row[0] for row in touched.selectExpr("string(value)").collect()]
+        partition = F.col(self.partitioning.column).cast("string")
         wanted = partition.isin([value for value in values if value is not None])
         if None in values:
             wanted |= partition.isNull()
@@ -75,9 +77,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema with ``rows``, which must not read this table."""
         writer = self._writer(rows).mode("overwrite").option("overwriteSchema", "true")
-        if self.partitioning and not self.name:
-            writer = writer.option("partitionOverwriteMode", "static")
-        self._save(writer)
+        if self.partitioning and self.name:
+            with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
+                self._save(writer)
+        elif self.partitioning:
+            self._save(writer.option("partitionOverwriteMode", "static"))
+        else:
+            self._save(writer)
 
     def truncate(self) -> None:
         """Remove all rows and keep the table and its schema."""
@@ -148,7 +154,7 @@ class Table:
 
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         in_table_order = self._with_partition(rows).select(*self._scan().columns)
-        with session_settings(self.spark, {_OVERWRITE_MODE: mode}):
+        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
             in_table_order.write.insertInto(self.name, overwrite=True)
 
     def _location(self) -> str:
@@ -159,13 +165,7 @@ class Table:
         return self.spark.sql(statement, args={"name": self.name, **arguments})
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on any file system that Spark can reach."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(*columns).limit(0)
+    columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")

@@ -8,7 +8,7 @@ from pricetide.functions.aggregates import opening_tick
 from pricetide.functions.times import HOUR_MS, slot_no, utc_date
 from pricetide.operators.averages import LONG_PRECEDING, side, signal, with_daily_averages
 from pricetide.operators.prices import by_date, usable_points
-from pricetide.streaming.base import RollingJob
+from pricetide.streaming.base import Progress, RollingJob
 from pricetide.streaming.feed import TIMELY_MS, first_open_date, timely
 
 LONGEST_NORMAL_SILENCE_MS = 3 * HOUR_MS
@@ -57,7 +57,7 @@ class CrossoverAlerts(RollingJob):
             )
         )
 
-    def divide(self, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def divide(self, current: DataFrame) -> Progress:
         is_open = F.col("price_date") >= first_open_date(current, "price_date")
         alerts = current.where("signal IS NOT NULL AND NOT settled")
         carry = (
@@ -65,7 +65,7 @@ class CrossoverAlerts(RollingJob):
             .withColumn("spent", F.lead("settled", LONG_PRECEDING, False).over(by_date()))
             .where("NOT spent")
         )
-        return alerts.where(~is_open), alerts.where(is_open), carry
+        return Progress(alerts.where(~is_open), carry, provisional=alerts.where(is_open))
 
 
 class FeedOutages(RollingJob):
@@ -102,10 +102,14 @@ class FeedOutages(RollingJob):
             .withColumn("resumed_ms", F.lead("first_seen_ms").over(in_order))
         )
 
-    def divide(self, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def divide(self, current: DataFrame) -> Progress:
         now_ms = current.agg(F.max("last_seen_ms")).first()[0] or 0
         is_final = F.expr(f"(resumed_ms <= {now_ms - TIMELY_MS}) IS TRUE")
         silences = current.withColumn(
             "silent_ms", F.expr(f"coalesce(resumed_ms, {now_ms}) - last_seen_ms")
         ).where(f"silent_ms > {LONGEST_NORMAL_SILENCE_MS}")
-        return silences.where(is_final), silences.where(~is_final), current.where(~is_final)
+        return Progress(
+            final=silences.where(is_final),
+            carry=current.where(~is_final),
+            provisional=silences.where(~is_final),
+        )

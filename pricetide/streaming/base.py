@@ -1,15 +1,21 @@
 """What all streaming jobs share: starting, resuming, and writing a batch so it can be replayed."""
 
 from abc import ABC, abstractmethod
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricetide.session import run_together, session_settings
-from pricetide.sources.tables import no_rows, path_exists
+from pricetide.sources.folders import path_exists
+from pricetide.sources.tables import no_rows
 from pricetide.workspace import cached
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream of the files arriving in ``inbox``, with its checkpoint and output in ``home``.
@@ -21,6 +27,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether the watermark alone can release rows. If not, batches without data are skipped.
     emits_on_watermark = False
+    # Whether state grows with the feed. It is then kept off the heap, unless the session chooses.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, inbox: str, home: str) -> None:
         self.spark = spark
@@ -51,6 +59,8 @@ class StreamJob(ABC):
         )
         idle_batches = str(self.emits_on_watermark).lower()
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches}
+        if self.has_large_state and not self.spark.conf.get(_STATE_STORE, None):
+            settings[_STATE_STORE] = _ROCKSDB
         with session_settings(self.spark, settings):
             return writer.start()
 
@@ -59,8 +69,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def arrivals(self, schema: str, inbox: str | None = None) -> DataFrame:
-        """The Parquet files of the job's inbox, or of another, as a stream."""
-        return self.spark.readStream.schema(schema).parquet(inbox or self.inbox)
+        """The Parquet files in and below the job's inbox, or another, as a stream."""
+        reader = self.spark.readStream.schema(schema)
+        return reader.parquet(inbox or self.inbox, recursiveFileLookup=True)
 
     def write_part(self, output: str, part: int | str, rows: DataFrame) -> None:
         """Write one partition of an output table, replacing what an earlier attempt left of it."""
@@ -74,12 +85,20 @@ class StreamJob(ABC):
         return self.spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
+class Progress(NamedTuple):
+    """Where a :class:`RollingJob` stands after a batch."""
+
+    final: DataFrame
+    carry: DataFrame
+    provisional: DataFrame | None = None
+
+
 class RollingJob(StreamJob):
-    """A stream whose recent results can still be changed, or withdrawn, by late rows.
+    """A stream whose recent results can still be changed, or withdrawn, by later rows.
 
-    Results that are final go into a partition of their batch and are never touched again. The
-    rest fill one ``provisional`` partition that each batch replaces. What the next batch needs
-    to revise them is carried over in a table, so a batch never reads the whole history.
+    Results that have become final go into a partition of their batch and are never touched
+    again. The rest fill one ``provisional`` partition that each batch replaces. What the next
+    batch needs to revise them is carried over in a table, so no batch reads the whole history.
     """
 
     carry_schema: str
@@ -90,27 +109,28 @@ class RollingJob(StreamJob):
         """Combine the rows carried over with a new batch."""
 
     @abstractmethod
-    def divide(self, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """From the combined rows: the final results, the provisional ones, and what to carry."""
+    def divide(self, current: DataFrame) -> Progress:
+        """Derive the results and the next carry from the combined rows."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Two carry slots take turns, so a repeated batch still finds its input unchanged.
         spark = batch.sparkSession
         if batch_id == 0:
-            carried = no_rows(spark, StructType.fromDDL(self.carry_schema))
+            carried = no_rows(spark, self.carry_schema)
         else:
             last_slot = f"{self.home}/carry/part={(batch_id - 1) % 2}"
             carried = spark.read.schema(self.carry_schema).parquet(last_slot)
 
+        columns = StructType.fromDDL(self.result_schema).names
         with cached(self.advance(carried, batch)) as current:
-            final, provisional, carry = self.divide(current)
-            columns = StructType.fromDDL(self.result_schema).names
-            run_together(
-                spark,
-                lambda: self.write_part("result", batch_id, final.select(*columns)),
-                lambda: self.write_part("result", "provisional", provisional.select(*columns)),
-                lambda: self.write_part("carry", batch_id % 2, carry.select(*carried.columns)),
-            )
+            final, carry, provisional = self.divide(current)
+            parts = [
+                ("result", batch_id, final.select(*columns)),
+                ("carry", batch_id % 2, carry.select(*carried.columns)),
+            ]
+            if provisional is not None:
+                parts.append(("result", "provisional", provisional.select(*columns)))
+            run_together(spark, *(partial(self.write_part, *part) for part in parts))
 
     def result(self) -> DataFrame:
         return self.read_output("result", self.result_schema)

@@ -11,7 +11,7 @@ from pricetide.operators.prices import usable_points
 from pricetide.session import run_together
 from pricetide.sources.datasets import spread_responses
 from pricetide.sources.responses import DECODED_COLUMNS, parse_responses, price_rows, rejected
-from pricetide.sources.tables import Table
+from pricetide.sources.tables import Table, no_rows
 from pricetide.streaming.base import StreamJob
 from pricetide.streaming.feed import first_seen, untimely_reason
 from pricetide.workspace import cached
@@ -44,6 +44,7 @@ class TickDeduplication(StreamJob):
     """Appends the first price seen for each coin and instant, and sets untimely rows aside."""
 
     output_mode = "update"
+    has_large_state = True
 
     def stream(self) -> DataFrame:
         points = self.arrivals(schemas.PRICE_POINTS)
@@ -67,12 +68,14 @@ class TickDeduplication(StreamJob):
 class TableJob(StreamJob):
     """A stream of the price feed that maintains a stored table."""
 
+    result_schema: str
+
     def __init__(self, spark: SparkSession, inbox: str, home: str, table: Table) -> None:
         super().__init__(spark, inbox, home)
         self.table = table
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read() if self.table.exists() else no_rows(self.spark, self.result_schema)
 
 
 class WarehouseMerge(TableJob):
@@ -81,6 +84,8 @@ class WarehouseMerge(TableJob):
     The warehouse itself is the state: a repeated batch finds its keys there and adds nothing.
     """
 
+    result_schema = schemas.DATED_PRICES
+
     def stream(self) -> DataFrame:
         return usable_points(self.arrivals(schemas.PRICE_POINTS))
 
@@ -98,6 +103,7 @@ class LatestPrice(TableJob):
     """Upserts each coin's newest price, whatever order rows and corrections arrive in."""
 
     output_mode = "update"
+    result_schema = schemas.PRICE_POINTS
 
     def stream(self) -> DataFrame:
         return (

@@ -1,14 +1,17 @@
 """Runs stored history through a streaming job, as when its output is first built or rebuilt."""
 
 import datetime
-import itertools
+import posixpath
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.sources.folders import make_folder, move_folder, path_exists
 from pricetide.streaming.base import StreamJob
+from pricetide.workspace import new_folder
 
 
 class Recording(NamedTuple):
@@ -27,24 +30,28 @@ def replay(
 ) -> None:
     """Deliver the rows in consecutive spans of time, running the job to a stop after each.
 
-    ``at_end`` is told when the recordings end, once they are all delivered.
+    All spans are written in one pass, and each then moves into its inbox whole. ``at_end`` is
+    told when the recordings end, once they are all delivered.
     """
-    spans = (
-        recording.rows.select(F.unix_micros(recording.arrived_at).alias("us"))
-        .selectExpr("min(us)", "max(us)")
-        .first()
-        for recording in recordings
+    spark = job.spark
+    times = (rows.selectExpr(f"unix_micros({column}) AS us") for rows, column, _ in recordings)
+    first_us, last_us = (
+        reduce(DataFrame.union, times).selectExpr("nvl(min(us), 0)", "nvl(max(us), 0)").first()
     )
-    ends = [instant for span in spans for instant in span if instant is not None] or [0]
-    first, length = min(ends), max(ends) - min(ends) + 1
-    cuts = (first + length * number // deliveries for number in range(deliveries + 1))
-    for start, stop in itertools.pairwise(cuts):
-        for rows, arrived_at, inbox in recordings:
-            due = rows.where(
-                f"{arrived_at} >= timestamp_micros({start})"
-                f" AND {arrived_at} < timestamp_micros({stop})"
-            )
-            due.write.mode("append").parquet(inbox)
-        if at_end and stop > max(ends):
-            at_end(datetime.datetime.fromtimestamp(stop / 1e6, datetime.UTC))
+    span_us = (last_us - first_us) // deliveries + 1
+
+    staged = {}
+    for rows, column, inbox in recordings:
+        staged[inbox] = new_folder(spark, "replay")
+        delivery = F.expr(f"(unix_micros({column}) - {first_us}) div {span_us}")
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged[inbox])
+        make_folder(spark, inbox)
+
+    for number in range(deliveries):
+        for inbox, folder in staged.items():
+            due = f"{folder}/delivery={number}"
+            if path_exists(spark, due):
+                move_folder(spark, due, f"{inbox}/{posixpath.basename(folder)}-{number}")
+        if at_end and number == deliveries - 1:
+            at_end(datetime.datetime.fromtimestamp(last_us / 1e6, datetime.UTC))
         job.catch_up()

@@ -7,7 +7,7 @@ from pricetide import schemas
 from pricetide.functions.times import utc_date
 from pricetide.operators.candles import merge_candles, tick_candles
 from pricetide.operators.prices import usable_points
-from pricetide.streaming.base import RollingJob
+from pricetide.streaming.base import Progress, RollingJob
 from pricetide.streaming.feed import first_open_date, first_seen
 
 WINDOW_DAYS = 5
@@ -17,6 +17,7 @@ class DailyCandles(RollingJob):
     """Each coin's daily open, high, low and close."""
 
     output_mode = "update"
+    has_large_state = True
     result_schema = (
         "coin_id string, price_date date, open_price double, high_price double, "
         "low_price double, close_price double, tick_count bigint"
@@ -29,16 +30,17 @@ class DailyCandles(RollingJob):
     def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         return merge_candles(tick_candles(batch).unionByName(carried), "coin_id", "price_date")
 
-    def divide(self, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def divide(self, current: DataFrame) -> Progress:
         is_open = F.col("price_date") >= first_open_date(current, "price_date")
         still_open = current.where(is_open)
-        return current.where(~is_open), still_open, still_open
+        return Progress(final=current.where(~is_open), carry=still_open, provisional=still_open)
 
 
 class SlidingAverage(RollingJob):
     """Each coin's mean price over five dates, for windows that start on every date."""
 
     output_mode = "update"
+    has_large_state = True
     result_schema = (
         "coin_id string, first_date date, last_date date, tick_count bigint, mean_price double"
     )
@@ -64,7 +66,7 @@ class SlidingAverage(RollingJob):
             )
         )
 
-    def divide(self, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def divide(self, current: DataFrame) -> Progress:
         is_open = F.col("last_date") >= first_open_date(current, "first_date")
         still_open = current.where(is_open)
-        return current.where(~is_open), still_open, still_open
+        return Progress(final=current.where(~is_open), carry=still_open, provisional=still_open)

@@ -4,79 +4,85 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricetide import schemas
+from pricetide.operators.joins import lookup_join
 from pricetide.plans.runs import run_requests
+from pricetide.sources.folders import make_folder
 from pricetide.sources.responses import parse_responses
-from pricetide.sources.tables import no_rows
-from pricetide.streaming.base import StreamJob
+from pricetide.streaming.base import Progress, RollingJob
 
 ANSWER_WITHIN = datetime.timedelta(hours=1)
-# Clock rows store their dummy key. Were it a literal in the plan, the optimizer would apply it
-# as a filter to the responses in any batch without new runs.
-_CLOCK_SCHEMA = "run_id bigint, coin_id string, now timestamp"
-_WATERMARK_DELAY = "1 second"
-# A listed id holds no quote, so this marks clock rows without ever matching a request.
-_CLOCK_MARK = "'"
 
+_ALLOWED = f"INTERVAL {ANSWER_WITHIN.total_seconds()} SECONDS"
+_CALL_KEY = ("run_id", "coin_id")
+_CLOCK_SCHEMA = "started_at timestamp, fetched_at timestamp"
 
-class UnansweredRequests(StreamJob):
+
+class UnansweredRequests(RollingJob):
     """Writes each requested coin that got no good response within its run's hour, once.
 
     Runs arrive in ``inbox`` in the order they started, and responses in ``responses_inbox`` in
-    the order they were fetched. An hour has passed when both streams have moved beyond it.
+    the order they were fetched. Either stream may be ahead of the other.
+
+    Three kinds of row flow through the job. A request has a ``started_at``, and an attempt a
+    ``fetched_at``. A clock row has no key, and its two times say how far each stream has come.
     """
 
-    emits_on_watermark = True
+    result_schema = "run_id bigint, coin_id string, started_at timestamp, attempt_count int"
+    carry_schema = f"run_id bigint, coin_id string, {_CLOCK_SCHEMA}, good boolean"
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, responses_inbox: str) -> None:
         super().__init__(spark, inbox, home)
         self.responses_inbox = responses_inbox
         self._clock_inbox = f"{home}/clock"
+        make_folder(spark, self._clock_inbox)
 
     def declare_complete(self, until: datetime.datetime) -> None:
         """State that everything up to an instant has arrived, so time passes on quiet streams."""
-        tick = self.spark.range(1, numPartitions=1).select(
-            F.expr("id AS run_id"), F.lit(_CLOCK_MARK).alias("coin_id"), F.lit(until).alias("now")
-        )
-        tick.write.mode("append").parquet(self._clock_inbox)
+        clock = self.spark.range(1, numPartitions=1).select(F.lit(until), F.lit(until))
+        clock.toDF("started_at", "fetched_at").write.mode("append").parquet(self._clock_inbox)
 
     def stream(self) -> DataFrame:
-        requests = run_requests(self.arrivals(schemas.LOAD_RUNS))
+        requests = run_requests(self.arrivals(schemas.LOAD_RUNS)).select(*_CALL_KEY, "started_at")
         responses = self.arrivals(schemas.PRICE_RESPONSES, self.responses_inbox)
         attempts = parse_responses(responses.where("run_id IS NOT NULL")).selectExpr(
-            "run_id", "coin_id", "fetched_at", "pairs IS NOT NULL AS good"
+            *_CALL_KEY, "fetched_at", "pairs IS NOT NULL AS good"
         )
-        in_time = F.expr(f"""
-            request.run_id = attempt.run_id AND request.coin_id = attempt.coin_id
-            AND fetched_at >= started_at
-            AND fetched_at <= started_at + INTERVAL {ANSWER_WITHIN.seconds} SECONDS""")
-        return (
-            self._clocked(requests.select("run_id", "coin_id", "started_at"), "started_at")
-            .alias("request")
-            .join(self._clocked(attempts, "fetched_at").alias("attempt"), in_time, "left")
-            .select("request.*", "good")
-            .groupBy("run_id", "coin_id", "started_at")
-            .agg(F.expr("int(count(good)) AS attempt_count"), F.expr("bool_or(good) AS answered"))
-            .where("answered IS NOT TRUE")
-            .drop("answered")
+        return requests.unionByName(attempts, allowMissingColumns=True).unionByName(
+            self.arrivals(_CLOCK_SCHEMA, self._clock_inbox), allowMissingColumns=True
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Dropped any earlier, clock rows would be filtered out before they move the watermark.
-        self.write_part("result", batch_id, batch.where(F.col("coin_id") != _CLOCK_MARK))
+    def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
+        return carried.unionByName(batch)
 
-    def result(self) -> DataFrame:
-        return self.read_output(
-            "result", "run_id bigint, coin_id string, started_at timestamp, attempt_count int"
+    def divide(self, current: DataFrame) -> Progress:
+        clock = current.selectExpr("max(started_at) AS started_at", "max(fetched_at) AS fetched_at")
+        runs_until, responses_until = (
+            F.timestamp_micros(F.lit(instant).cast("bigint"))
+            for instant in clock.select(*map(F.unix_micros, clock.columns)).first()
         )
+        # Whatever started by this instant has had its full hour of responses.
+        decided_until = responses_until - F.expr(_ALLOWED)
+        is_due = F.col("started_at") <= decided_until
+        is_spent = (F.col("fetched_at") <= decided_until) & (F.col("fetched_at") <= runs_until)
+
+        keyed = current.where("run_id IS NOT NULL")
+        waiting = keyed.where(~(is_due | is_spent).eqNullSafe(True))
+        return Progress(
+            final=_unanswered(keyed.where(is_due), keyed.where("fetched_at IS NOT NULL")),
+            carry=waiting.unionByName(clock, allowMissingColumns=True),
+        )
+
 
-    def _clocked(self, events: DataFrame, time_column: str) -> DataFrame:
-        """Events together with the clock's rows, watermarked by the time of either."""
-        nothing = no_rows(self.spark, StructType.fromDDL(_CLOCK_SCHEMA))
-        nothing.write.mode("ignore").parquet(self._clock_inbox)
-        clock = self.arrivals(_CLOCK_SCHEMA, self._clock_inbox)
-        clock = clock.withColumnRenamed("now", time_column)
-        with_clock = events.unionByName(clock, allowMissingColumns=True)
-        return with_clock.withWatermark(time_column, _WATERMARK_DELAY)
+def _unanswered(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    starts = requests.select(*_CALL_KEY, "started_at")
+    return (
+        lookup_join(attempts.drop("started_at"), starts, _CALL_KEY)
+        .where(f"fetched_at BETWEEN started_at AND started_at + {_ALLOWED}")
+        .unionByName(requests)
+        .groupBy(*_CALL_KEY, "started_at")
+        .agg(F.expr("int(count(good)) AS attempt_count"), F.expr("bool_or(good) AS answered"))
+        .where("answered IS NOT TRUE")
+        .drop("answered")
+    )

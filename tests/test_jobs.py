@@ -192,6 +192,15 @@ def test_only_later_fetches_correct_a_price_and_only_once(spark, lake):
         )
 
 
+def test_times_in_the_wrong_unit_do_not_stop_corrections(spark, lake):
+    times = [ms(0) // 1000, ms(0) * 1000, -ms(0) * 1000]
+    points = [("a", time, 1.0, at(0)) for time in [*times, ms(0) * 10**6]]
+    corrections.start_store(lake, frame(spark, schemas.PRICE_POINTS, points))
+    later = response(1, "a", [[time, 2.0] for time in times], hour=1)
+    store = corrections.apply_corrections(lake, frame(spark, schemas.PRICE_RESPONSES, [later]))
+    assert_rows(store.select("price"), [(2.0,), (2.0,), (2.0,), (1.0,)])
+
+
 def test_the_catalog_follows_snapshots_and_reports_unreadable_pages(spark, lake):
     pages = [(1, day(1), '[{"id":"a"},{"id":"b","name":"B"},{"id":"c","name":"C"}]')]
     catalog.update_catalog(lake, frame(spark, schemas.CATALOG_PAGES, pages))

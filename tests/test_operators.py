@@ -12,7 +12,7 @@ from pricetide.analytics.watchlists import correlations
 from pricetide.operators.components import coin_groups
 from pricetide.operators.median import exact_median
 from pricetide.operators.series import hot_coins, over_rows, over_ticks
-from pricetide.operators.similarity import connecting_links, similar_pairs
+from pricetide.operators.similarity import band_shape, connecting_links, similar_pairs
 from pricetide.operators.time_frames import with_elapsed_averages
 from pricetide.schemas import DATED_PRICES, PRICE_POINTS
 from tests.support import DAY_MS, assert_rows, at, day, frame, ms, rows_of
@@ -36,7 +36,8 @@ def test_ticks_of_a_hot_coin_see_across_short_and_missing_days(spread_out):
     assert_rows(over_ticks(points, surroundings, 4, 2), [*expected, ("cold", 0, 9.0, [9.0])])
 
 
-def test_a_flood_of_one_row_is_shared_among_tasks(spread_out):
+def test_a_flood_of_one_row_is_shared_among_tasks(spread_out, monkeypatch):
+    monkeypatch.setattr("pricetide.operators.series._COPIES_PER_CHUNK", 10_000)
     prices = [1.0, 2.0, *[3.0] * 25_000, 4.0, 5.0]
     rows = frame(spread_out, DATED_PRICES, [(day(1), price, "hot") for price in prices])
     result = over_rows(rows, ["price_date", "price"], surroundings, 4, 2)
@@ -122,6 +123,21 @@ def test_connecting_links_give_the_groups_of_all_similar_pairs(spread_out, marke
     assert len(links) < len(true_pairs) / 3
 
 
+def test_a_market_too_large_to_multiply_out_gets_the_same_groups(spark, market, monkeypatch):
+    monkeypatch.setattr("pricetide.operators.similarity.BUCKET_COINS", 10)
+    rows, true_pairs = market
+    links = rows_of(connecting_links(frame(spark, VECTORS, rows), 0.9, exhaustive_coins=0))
+    coins = [row[0] for row in rows]
+    assert groups_by_search(coins, links) == groups_by_search(coins, true_pairs)
+
+
+def test_hashing_work_grows_far_slower_than_the_market():
+    (few_bands, few_bits), (bands, bits) = (band_shape(n, 0.1, 0.9, 0.005) for n in (10**5, 10**8))
+    assert bits > few_bits and bands < 10 * few_bands
+    assert band_shape(10**5, 0.5, 0.9, 0.005)[1] > few_bits
+    assert band_shape(10**8, 1.0, 0.9, 0.005)[0] < few_bands
+
+
 def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spread_out, market):
     rows, true_pairs = market
     found = rows_of(similar_pairs(frame(spread_out, VECTORS, rows), 0.9, block_coins=25))

@@ -77,7 +77,8 @@ def crashed_runs(spark, tmp_path_factory):
         written = crash_once_after_writing(job, batch_to_repeat=1)
         rows = data.responses if job_type is ResponseIngest else data.points
         replay(job, Recording(rows, "fetched_at", job.inbox), deliveries=5)
-        assert written == [0, 1, 1, 2, 3, 4]
+        # Responses come in bursts, so two of their five deliveries are empty.
+        assert written == ([0, 1, 1, 2] if job_type is ResponseIngest else [0, 1, 1, 2, 3, 4])
         return job.result()
 
     with ThreadPoolExecutor(4) as pool:
@@ -160,7 +161,7 @@ def test_a_request_is_reported_once_and_only_after_its_hour(spark, folders, tmp_
 
     def respond(coin: str, hour: float, body: str) -> None:
         row = (0, 1, None, coin, 0, 0, at(hour), 200, body)
-        frame(spark, schemas.PRICE_RESPONSES, [row]).write.mode("append").parquet(job.responses_inbox)
+        frame(spark, schemas.PRICE_RESPONSES, [row]).write.parquet(job.responses_inbox, "append")
 
     respond("b", 0.1, "{}")
     deliver(job, [(1, 1, at(0), "2024-06-01", "['a', 'b', 'c']")], schemas.LOAD_RUNS)
@@ -172,3 +173,12 @@ def test_a_request_is_reported_once_and_only_after_its_hour(spark, folders, tmp_
         job.declare_complete(at(hour))
         job.catch_up()
         assert_rows(job.result(), [(1, "b", at(0), 1), (1, "c", at(0), 0)])
+
+
+def test_responses_wait_for_a_run_that_arrives_after_them(spark, folders, tmp_path):
+    job = UnansweredRequests(spark, *folders, str(tmp_path / "responses"))
+    answers = [(n, n, None, "a", 0, 0, at(10 * n), 200, '{"prices":[]}') for n in (1, 2, 3)]
+    frame(spark, schemas.PRICE_RESPONSES, answers).write.parquet(job.responses_inbox)
+    for run in (1, 2):
+        deliver(job, [(run, 1, at(10 * run), "2024-06-01", "['a', 'b']")], schemas.LOAD_RUNS)
+    assert_rows(job.result(), [(1, "b", at(10), 0), (2, "b", at(20), 0)])
