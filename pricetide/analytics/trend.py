@@ -57,9 +57,11 @@ def chart(daily: DataFrame, from_date: datetime.date, to_date: datetime.date) ->
     """Prices and averages within a date range, ordered by coin and date.
 
     Earlier days are cut only after averaging, because the first frames of the range need them.
+    One shuffle into ranges of coins serves both the averages and the final order.
     """
+    by_coin = daily.where(F.col("price_date") <= to_date).repartitionByRange("coin_id")
     return (
-        with_daily_averages(daily.where(F.col("price_date") <= to_date))
+        with_daily_averages(by_coin)
         .where(F.col("price_date") >= from_date)
         .withColumn("point_no", F.row_number().over(by_date()))
         .select("coin_id", "price_date", "point_no", "price", *MOVING_AVERAGES)

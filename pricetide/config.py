@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from pricetide.sources.lake import Lake
 from pricetide.sources.price_service import PriceService
+from pricetide.sources.tables import Partitioning
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,11 @@ class Config:
 
     def open_lake(self, spark: SparkSession) -> Lake:
         """The configured tables."""
-        return Lake(spark, self.lake, self.tables)
+        tables = {table: dict(settings) for table, settings in self.tables.items()}
+        for settings in tables.values():
+            if "partitioning" in settings:
+                settings["partitioning"] = Partitioning(**settings["partitioning"])
+        return Lake(spark, self.lake, tables)
 
     def price_service(self) -> PriceService:
         """The configured service.

@@ -11,6 +11,7 @@ from pricetide.workspace import materialize
 
 CLUSTERS = 5
 MIN_DAYS = 21
+_STARTS = 3
 _FEATURES = ("volatility", "log_growth", "max_drawdown")
 
 
@@ -44,5 +45,10 @@ def cluster_coins(daily: DataFrame, clusters: int = CLUSTERS, seed: int = 1) ->
         return profiles.withColumn("cluster_no", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
-    return model.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    # An unlucky start can leave a cluster empty, so others are tried until none is.
+    for start in range(_STARTS):
+        model = k_means.setSeed(seed + start).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(points).drop("features")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import DAY_MS, slot_no
 from pricetide.operators.prices import ticks
+from pricetide.session import shuffle_partitions
 from pricetide.workspace import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -62,8 +63,9 @@ def hot_coins(rows: DataFrame) -> Column | None:
 
     There are fewer of them than shuffle partitions, whatever the size of the data.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
-    share = rows.selectExpr(f"greatest(count(*) / {_shuffle_partitions(rows)}, {min_rows})")
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
+    share = rows.selectExpr(f"greatest(count(*) / {shuffle_partitions(spark)}, {min_rows})")
     hot = rows.groupBy("coin_id").count().where(F.col("count") > share.scalar()).collect()
     return F.col("coin_id").isin([row.coin_id for row in hot]) if hot else None
 
@@ -78,17 +80,13 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(numbered, "blocks")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Number identical rows in ``_copy``, sharing the work on a flood of one row among tasks."""
     chunks = (
         rows.groupBy(*rows.columns)
         .agg(F.expr("count(*) AS _copies"))
         .selectExpr("*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first")
-        .repartition(_shuffle_partitions(rows), *rows.columns, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
     )
     last = f"least(_first + {_COPIES_PER_CHUNK - 1}, _copies)"
     return chunks.select(*rows.columns, F.expr(f"explode(sequence(_first, {last})) AS _copy"))
@@ -104,7 +102,7 @@ def _over_blocks(
             padded = padded.unionByName(borrowed.withColumn("_own", F.lit(False)))
 
     # Dealing blocks out in turn fills the tasks more evenly than hashing so few keys would.
-    partitions = _shuffle_partitions(blocks)
+    partitions = shuffle_partitions(blocks.sparkSession)
     turn = F.expr(f"int(pmod(hash(coin_id) + bigint({BLOCK}), {partitions}))")
     one_block = Window.partitionBy(BLOCK, "coin_id", "_turn").orderBy(*order)
     return (

@@ -5,6 +5,7 @@ Functions read ``vectors`` more than once, and need every series to have a non-z
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pricetide.operators.joins import lookup_join
 from pricetide.operators.vectors import Tile, compare_in_tiles, dense_matrix
 from pricetide.workspace import materialize, ship_library
 
-# Two blocks of year-long series take about 100 MB as a matrix.
-BLOCK_COINS = 16_000
+# Coins times days in a block. The two blocks of a tile then take about 100 MB as a matrix.
+BLOCK_CELLS = 6_000_000
 # Hash buckets aim at this size: comparing within one costs about as much as shuffling it.
 BUCKET_COINS = 2_000
 # Up to this many coins, multiplying all blocks is cheaper than hashing with near certainty.
@@ -29,11 +30,17 @@ _BAND_BITS = range(3, 25)
 _PRODUCT_ROWS = 256
 
 
+class _Market(NamedTuple):
+    coins: int
+    block_coins: int
+    usual_cosine: float
+
+
 def similar_pairs(
     vectors: DataFrame,
     threshold: float,
     miss_rate: float = 0.005,
-    block_coins: int = BLOCK_COINS,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Pairs ``coin_a, coin_b`` that reach the threshold, with their exact ``similarity``.
 
@@ -53,7 +60,7 @@ def similar_pairs(
                 "similarity": similarity[new],
             }
 
-    members = _bucket_members(vectors, threshold, miss_rate, block_coins)
+    members = _bucket_members(vectors, _measure(vectors, block_cells), threshold, miss_rate)
     schema = "coin_a string, coin_b string, similarity double"
     return compare_in_tiles(members, _BUCKET, verify, schema)
 
@@ -61,7 +68,7 @@ def similar_pairs(
 def connecting_links(
     vectors: DataFrame,
     threshold: float,
-    block_coins: int = BLOCK_COINS,
+    block_cells: int = BLOCK_CELLS,
     exhaustive_coins: float = EXHAUSTIVE_COINS,
 ) -> DataFrame:
     """Links ``coin_a, coin_b`` that connect the same coins as all similar pairs would.
@@ -79,13 +86,13 @@ def connecting_links(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"coin_a": tile.coin_ids(roots[linked]), "coin_b": tile.coin_ids(linked)}
 
-    coins, schema = vectors.count(), "coin_a string, coin_b string"
-    if coins > exhaustive_coins:
-        members = _bucket_members(vectors, threshold, NEGLIGIBLE_MISS_RATE, block_coins)
+    market, schema = _measure(vectors, block_cells), "coin_a string, coin_b string"
+    if market.coins > exhaustive_coins:
+        members = _bucket_members(vectors, market, threshold, NEGLIGIBLE_MISS_RATE)
         return compare_in_tiles(members.drop("buckets"), _BUCKET, link, schema)
 
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    block_count = max(math.ceil(coins / block_coins), math.isqrt(2 * cores))
+    block_count = max(math.ceil(market.coins / market.block_coins), math.isqrt(2 * cores))
     return compare_in_tiles(vectors.withColumn("block_count", F.lit(block_count)), [], link, schema)
 
 
@@ -107,34 +114,34 @@ def band_shape(coins: int, usual: float, threshold: float, miss_rate: float) ->
 
 
 def _bucket_members(
-    vectors: DataFrame, threshold: float, miss_rate: float, block_coins: int
+    vectors: DataFrame, market: _Market, threshold: float, miss_rate: float
 ) -> DataFrame:
     """Each series once per ``band`` in which it shares its ``bucket`` with another."""
-    coins = vectors.count()
-    bands, bits = band_shape(coins, _usual_cosine(vectors, coins), threshold, miss_rate)
+    bands, bits = band_shape(market.coins, market.usual_cosine, threshold, miss_rate)
     hashed = materialize(_with_buckets(vectors, bands, bits), "buckets")
     members = hashed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
     shared = (
         members.groupBy(*_BUCKET)
         .count()
         .where("count > 1")
-        .selectExpr(*_BUCKET, f"ceil(count / {block_coins}) AS block_count")
+        .selectExpr(*_BUCKET, f"ceil(count / {market.block_coins}) AS block_count")
     )
     return lookup_join(members, shared, _BUCKET)
 
 
-def _usual_cosine(vectors: DataFrame, coins: int) -> float:
-    """The mean cosine over all pairs, which is the squared length of the mean unit vector."""
-    if coins <= BUCKET_COINS:
-        return 0.0
-    return (
+def _measure(vectors: DataFrame, block_cells: int) -> _Market:
+    """Size up the search. The mean cosine of all pairs is the mean unit vector's squared length."""
+    coins, days, usual_cosine = (
         vectors.withColumn("norm", F.expr("sqrt(aggregate(values, 0D, (sum, x) -> sum + x * x))"))
-        .selectExpr("norm", "inline(arrays_zip(days, values)) AS (day, value)")
-        .groupBy("day")
-        .agg(F.expr(f"sum(value / norm) / {coins} AS mean"))
-        .selectExpr("sum(mean * mean)")
-        .first()[0]
+        .selectExpr("norm", "posexplode(arrays_zip(days, values)) AS (place, cell)")
+        .groupBy("cell.days")
+        .agg(F.expr("count_if(place = 0) AS coins"), F.expr("sum(cell.values / norm) AS total"))
+        .selectExpr("sum(coins)", "count(*)", "sum(total * total) / pow(sum(coins), 2)")
+        .first()
     )
+    if not coins:
+        return _Market(0, 1, 0.0)
+    return _Market(coins, max(block_cells // days, 1), usual_cosine)
 
 
 def _with_buckets(vectors: DataFrame, bands: int, bits: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricetide.folders import path_exists
 from pricetide.session import session_settings
-from pricetide.sources.folders import path_exists
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _VERSION_SUFFIX = re.compile(r"(\.v[0-9a-f]{32})?/?$")

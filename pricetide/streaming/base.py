@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pricetide.session import run_together, session_settings
-from pricetide.sources.folders import path_exists
+from pricetide.folders import path_exists
+from pricetide.session import (
+    SHUFFLE_PARTITIONS,
+    on_one_machine,
+    run_together,
+    session_settings,
+    shuffle_partitions,
+)
 from pricetide.sources.tables import no_rows
 from pricetide.workspace import cached
 
@@ -25,8 +31,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Whether the watermark alone can release rows. If not, batches without data are skipped.
-    emits_on_watermark = False
     # Whether state grows with the feed. It is then kept off the heap, unless the session chooses.
     has_large_state = False
 
@@ -57,11 +61,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        idle_batches = str(self.emits_on_watermark).lower()
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches}
-        if self.has_large_state and not self.spark.conf.get(_STATE_STORE, None):
-            settings[_STATE_STORE] = _ROCKSDB
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._stream_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -84,6 +84,17 @@ class StreamJob(ABC):
             return no_rows(self.spark, columns)
         return self.spark.read.schema(columns).parquet(path).select(*columns.names)
 
+    def _stream_settings(self) -> dict[str, str]:
+        # Watermarks only expire state here and release no rows, which can wait for more data.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.has_large_state and not self.spark.conf.get(_STATE_STORE, None):
+            settings[_STATE_STORE] = _ROCKSDB
+        if on_one_machine(self.spark):
+            # Every state partition writes files in every batch, and Spark cannot merge them.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(self.spark), cores))
+        return settings
+
 
 class Progress(NamedTuple):
     """Where a :class:`RollingJob` stands after a batch."""

@@ -17,11 +17,11 @@ from pricetide.streaming.loading import (
 from pricetide.streaming.replay import Recording, replay
 from pricetide.streaming.summaries import DailyCandles, SlidingAverage
 from pricetide.streaming.unanswered import ANSWER_WITHIN, UnansweredRequests
-from pricetide.workspace import new_folder
+from pricetide.workspace import new_folder, working_folder
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
-    return new_folder(spark, "inbox"), new_folder(spark, "stream")
+    return working_folder(spark, "inbox"), new_folder(spark, "stream")
 
 
 def _fed(job: StreamJob, data_dir: str, dataset: str = "price_points") -> DataFrame:
@@ -74,7 +74,7 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that got no good response within their run's hour."""
     data = Datasets(spark, data_dir)
-    job = UnansweredRequests(spark, *_folders(spark), new_folder(spark, "inbox"))
+    job = UnansweredRequests(spark, *_folders(spark), working_folder(spark, "inbox"))
 
     def close(last_arrival: datetime.datetime) -> None:
         job.declare_complete(last_arrival + 2 * ANSWER_WITHIN)

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.sources.folders import make_folder, move_folder, path_exists
+from pricetide.folders import make_folder, move_folder, path_exists
 from pricetide.streaming.base import StreamJob
-from pricetide.workspace import new_folder
+from pricetide.workspace import working_folder
 
 
 class Recording(NamedTuple):
@@ -42,9 +42,10 @@ def replay(
 
     staged = {}
     for rows, column, inbox in recordings:
-        staged[inbox] = new_folder(spark, "replay")
+        staged[inbox] = working_folder(spark, "replay")
         delivery = F.expr(f"(unix_micros({column}) - {first_us}) div {span_us}")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged[inbox])
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.mode("append").parquet(staged[inbox])
         make_folder(spark, inbox)
 
     for number in range(deliveries):

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import schemas
+from pricetide.folders import make_folder
 from pricetide.operators.joins import lookup_join
 from pricetide.plans.runs import run_requests
-from pricetide.sources.folders import make_folder
 from pricetide.sources.responses import parse_responses
 from pricetide.streaming.base import Progress, RollingJob
 

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.folders import locate
+from pricetide.session import on_one_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetide-"))
     return context.getCheckpointDir()
@@ -32,10 +35,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/pricetide-{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and return a plan that only reads them back."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{working_folder(spark, purpose)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

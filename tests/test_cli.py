@@ -93,6 +93,14 @@ def test_a_stream_maintains_its_lake_table(run, lake, spark, tmp_path):
     assert_rows(lake["current_prices"].read(), points[:1])
 
 
+def test_a_table_can_be_configured_elsewhere(spark):
+    by_year = {"column": "year", "data_type": "int", "expression": "year(price_date)"}
+    config = Config("root", tables={"silver": {"name": "reports.silver", "partitioning": by_year}})
+    lake = config.open_lake(spark)
+    assert (lake["silver"].name, lake["silver"].partitioning.column) == ("reports.silver", "year")
+    assert lake["bronze"].path == "root/bronze"
+
+
 def test_a_missing_secret_is_named():
     service = {"base_url": "https://prices.invalid", "secret_headers": {"x-key": "NOT_SET_HERE"}}
     with pytest.raises(ValueError, match="NOT_SET_HERE"):

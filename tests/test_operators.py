@@ -117,7 +117,7 @@ def market() -> tuple[list[tuple], dict[tuple[str, str], float]]:
 
 def test_connecting_links_give_the_groups_of_all_similar_pairs(spread_out, market):
     rows, true_pairs = market
-    links = rows_of(connecting_links(frame(spread_out, VECTORS, rows), 0.9, block_coins=40))
+    links = rows_of(connecting_links(frame(spread_out, VECTORS, rows), 0.9, block_cells=40 * 120))
     coins = [row[0] for row in rows]
     assert groups_by_search(coins, links) == groups_by_search(coins, true_pairs)
     assert len(links) < len(true_pairs) / 3
@@ -140,7 +140,7 @@ def test_hashing_work_grows_far_slower_than_the_market():
 
 def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spread_out, market):
     rows, true_pairs = market
-    found = rows_of(similar_pairs(frame(spread_out, VECTORS, rows), 0.9, block_coins=25))
+    found = rows_of(similar_pairs(frame(spread_out, VECTORS, rows), 0.9, block_cells=25 * 120))
     similarities = {(a, b): similarity for a, b, similarity in found}
     assert len(similarities) == len(found)
     assert similarities == pytest.approx({pair: true_pairs[pair] for pair in similarities})

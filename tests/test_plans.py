@@ -21,6 +21,7 @@ def plan_of(result: DataFrame) -> str:
 @pytest.mark.parametrize(
     "query",
     [
+        analytics.chart_series,
         analytics.crossover_signals,
         analytics.crossover_trades,
         analytics.crossover_window_sweep,
