@@ -13,8 +13,8 @@ from pricetide.operators.merge import without_stored_keys
 from pricetide.plans.backfills import valid_requests
 from pricetide.plans.runs import run_requests
 from pricetide.sources.lake import Lake
+from pricetide.sources.live import coin_list_page
 from pricetide.sources.price_service import (
-    COIN_LIST_PATH,
     PRICE_RANGE_PATH,
     QUOTE_CURRENCY,
     PriceService,
@@ -84,12 +84,7 @@ def fetch_prices(
 def fetch_coin_list(lake: Lake, service: PriceService, snapshot_date: datetime.date) -> DataFrame:
     """Land the service's coin list as a new catalog page; return all landed pages."""
     pages = lake["catalog_pages"]
-    call = lake.spark.range(1).select(
-        F.lit(_next_id(pages, "page_id")).cast("bigint").alias("page_id"),
-        F.lit(snapshot_date).alias("snapshot_date"),
-        F.lit(COIN_LIST_PATH).alias("resource"),
-    )
-    pages.append(call_service(call, service).select("page_id", "snapshot_date", "body"))
+    pages.append(coin_list_page(lake.spark, service, snapshot_date, _next_id(pages, "page_id")))
     return pages.read()
 
 

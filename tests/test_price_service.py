@@ -10,9 +10,9 @@ import pytest
 
 from pricetide import schemas
 from pricetide.jobs.fetch import fetch_prices
-from pricetide.sources import price_service
+from pricetide.sources import live, price_service
 from pricetide.sources.price_service import PacedCaller, PriceService, Reply, http_get
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, day, frame, ms
 
 BASE_URL = "https://prices.invalid"
 OK = Reply(200, "fine")
@@ -103,3 +103,19 @@ def test_each_question_is_asked_once_and_a_rerun_asks_only_what_failed(spark, la
         + [(1, None, "down", None)] * 2,
     )
     assert landed.select("response_id").distinct().count() == 5
+
+
+def test_the_service_can_be_read_without_a_lake(spark):
+    def transport(url, headers, timeout_s):
+        if url.endswith("/coins/list"):
+            return Reply(200, '[{"id":"a","name":"Coin A"}]')
+        if url.endswith("/a/market_chart/range?vs_currency=USD&from=1717200000&to=1717286400"):
+            return Reply(200, '{"prices":[[1717200000000,1.5]]}')
+        return Reply(404, '{"error":"no such coin"}')
+
+    service = PriceService(BASE_URL, calls_per_second=1000, transport=transport)
+    assert_rows(live.coin_list(spark, service), [("a", None, "Coin A")])
+    history = live.price_history(spark, service, ["a", "a"], day(1), day(2))
+    assert_rows(history, [("a", ms(0), day(1), 1.5)])
+    with pytest.raises(live.UnusableAnswer, match="b: no_prices, HTTP status 404"):
+        live.price_history(spark, service, ["a", "b"], day(1), day(2))
