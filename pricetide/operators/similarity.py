@@ -28,6 +28,9 @@ NEGLIGIBLE_MISS_RATE = 1e-15
 _BUCKET = ("band", "bucket")
 _BAND_BITS = range(3, 25)
 _PRODUCT_ROWS = 256
+_OUTLINE_STRETCHES = 16
+# Well above the rounding error of a single-precision product of unit vectors.
+_OUTLINE_SLACK = 1e-3
 
 
 class _Market(NamedTuple):
@@ -166,20 +169,39 @@ def _with_buckets(vectors: DataFrame, bands: int, bits: int) -> DataFrame:
 def _similar_positions(
     tile: Tile, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of the tile's similar pairs as lower position, higher position and similarity."""
+    """Batches of the tile's similar pairs as lower position, higher position and similarity.
+
+    A cheap upper bound rules out nearly all series, and only the others are multiplied in full.
+    """
     units = tile.values / np.linalg.norm(tile.values, axis=1, keepdims=True)
+    outlines = _outlines(units)
     firsts, seconds = np.flatnonzero(tile.in_first_block), np.flatnonzero(tile.in_second_block)
     on_diagonal = np.array_equal(firsts, seconds)
-    second_units = units[seconds]
+    second_outlines = outlines[seconds]
     for start in range(0, len(firsts), _PRODUCT_ROWS):
-        skipped = start if on_diagonal else 0
-        cosines = units[firsts[start : start + _PRODUCT_ROWS]] @ second_units[skipped:].T
+        ones, skipped = firsts[start : start + _PRODUCT_ROWS], start if on_diagonal else 0
+        possible = outlines[ones] @ second_outlines[skipped:].T >= threshold - _OUTLINE_SLACK
+        ones, others = ones[possible.any(axis=1)], seconds[skipped:][possible.any(axis=0)]
+
+        cosines = units[ones] @ units[others].T
         similar = cosines >= threshold
-        row, column = np.nonzero(np.triu(similar, 1) if on_diagonal else similar)
-        one, other = firsts[start + row], seconds[skipped + column]
+        row, column = np.nonzero(similar & (ones[:, None] < others) if on_diagonal else similar)
+        one, other = ones[row], others[column]
         yield np.minimum(one, other), np.maximum(one, other), np.minimum(cosines[row, column], 1)
 
 
+def _outlines(units: np.ndarray) -> np.ndarray:
+    """Short vectors whose products are at least those of the full ones.
+
+    Every fourth day is kept. The other days are reduced to their length per stretch, which by
+    the Cauchy-Schwarz inequality can only raise a product.
+    """
+    kept = np.arange(units.shape[1]) % 4 == 0
+    stretches = np.array_split(units[:, ~kept], _OUTLINE_STRETCHES, axis=1)
+    lengths = (np.linalg.norm(stretch, axis=1) for stretch in stretches)
+    return np.column_stack([units[:, kept], *lengths]).astype(np.float32)
+
+
 def _join_trees(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Update each position's lowest connected position for further pairs."""
     while True:
