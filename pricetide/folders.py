@@ -16,6 +16,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with more in it than a failed write leaves behind."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)

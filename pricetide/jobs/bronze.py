@@ -43,7 +43,7 @@ def backfill_unseen_days(lake: Lake, requests: DataFrame, responses: DataFrame)
             .agg(first_by("epoch_ms", "price").alias("earliest"))
             .select("price_date", "earliest.price", "coin_id")
         )
-        insert_missing(lake["bronze"], days, DAY_KEY)
+        insert_missing(lake["bronze"], days, DAY_KEY, one_per_key=True)
 
 
 def backfill_and_refresh(lake: Lake, requests: DataFrame, responses: DataFrame) -> DataFrame:

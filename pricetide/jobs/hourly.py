@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
+from pricetide.functions.times import utc_date
 from pricetide.jobs.intake import first_answer_prices, good_responses, report_invalid_runs
 from pricetide.jobs.silver import refresh_daily_silver
 from pricetide.operators.joins import lookup_join
@@ -56,8 +57,8 @@ def load_by_date(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
         .agg(first_by("started_at", "run_id").alias("run"))
         .select(*DAY_KEY, "run.run_id")
     )
-    new_keys = missing_from(lake["warehouse"], materialize(winners, "first-runs"), DAY_KEY)
-    rows = lookup_join(landed, new_keys, [*DAY_KEY, "run_id"], "left_semi")
+    new_keys = missing_from(lake["warehouse"], winners, DAY_KEY, one_per_key=True)
+    rows = lookup_join(landed, materialize(new_keys, "new-keys"), [*DAY_KEY, "run_id"], "left_semi")
     lake["warehouse"].append(rows.select("price_date", "price", "coin_id"))
     lake["landing"].truncate()
     return lake["warehouse"].read()
@@ -67,11 +68,12 @@ def load_by_time(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
     """Run the whole cycle keyed on coin and time, storing each price once; return the store."""
     ticks = (
         land_runs(lake, runs, responses)
-        .groupBy(*TICK_KEY, "price_date")
+        .groupBy(*TICK_KEY)
         .agg(first_by("started_at", "run_id", "price IS NULL", "price").alias("first"))
+        .withColumn("price_date", utc_date("epoch_ms"))
         .select("coin_id", "epoch_ms", "price_date", "first.price", "first.run_id")
     )
-    insert_missing(lake["hourly_ticks"], ticks, TICK_KEY)
+    insert_missing(lake["hourly_ticks"], ticks, TICK_KEY, one_per_key=True)
     lake["landing"].truncate()
     return lake["hourly_ticks"].read()
 
@@ -91,8 +93,9 @@ def merge_leftovers(lake: Lake) -> None:
 
 def recover(lake: Lake) -> DataFrame:
     """Finish stopped runs; return the warehouse. It may itself be stopped and restarted."""
-    merge_leftovers(lake)
-    lake["landing"].truncate()
+    if lake["landing"].exists():
+        merge_leftovers(lake)
+        lake["landing"].truncate()
     return lake["warehouse"].read()
 
 

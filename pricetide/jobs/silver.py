@@ -30,7 +30,7 @@ def add_late_prices(prices: DataFrame, silver: Table) -> DataFrame:
     replaced, and only the partitions that hold them are rewritten.
     """
     stored = silver.read().select(*DAY_KEY, "price")
-    new = without_stored_keys(daily_prices(prices), stored, DAY_KEY)
+    new = without_stored_keys(daily_prices(prices), stored, DAY_KEY, one_per_key=True)
     touched = lookup_join(stored, prices.select("coin_id").distinct(), ["coin_id"], "left_semi")
     series = new.withColumn("is_new", F.lit(True)).unionByName(
         touched.withColumn("is_new", F.lit(False))

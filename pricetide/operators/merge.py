@@ -2,6 +2,9 @@
 
 In a partitioned table, the keys must determine the partition. Only the partitions that a batch
 falls into are read, so the cost follows the batch and not the table's history.
+
+Pass ``one_per_key`` for rows that were aggregated by the keys. They cannot be skewed, so the
+join can reuse that aggregation's shuffle.
 """
 
 from collections.abc import Sequence
@@ -15,33 +18,42 @@ DAY_KEY = ("coin_id", "price_date")
 TICK_KEY = ("epoch_ms", "coin_id")
 
 
-def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_stored_keys(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
+) -> DataFrame:
     """The rows whose key no stored row has.
 
     Rows are not compared with each other, and a key with a null in it matches nothing.
     """
-    return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
+    stored_keys = stored.select(*keys).distinct()
+    if one_per_key:
+        return rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
+    return lookup_join(rows, stored_keys, keys, "left_anti")
 
 
-def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def missing_from(
+    table: Table, rows: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
+) -> DataFrame:
     """The rows whose key a table lacks; all of them if the table does not exist yet."""
     if not table.exists():
         return rows
-    return without_stored_keys(rows, table.read_partitions_of(rows), keys)
+    return without_stored_keys(rows, table.read_partitions_of(rows), keys, one_per_key=one_per_key)
 
 
-def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+def insert_missing(
+    table: Table, rows: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
+) -> None:
     """Append the rows whose key the table lacks, creating it if needed. Stored rows stay as is."""
-    table.append(missing_from(table, rows, keys))
+    table.append(missing_from(table, rows, keys, one_per_key=one_per_key))
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Store ``changes`` in place of the rows with the same keys, and keep all other rows.
+    """Store ``changes`` in a table with one row per key, in place of the rows with their keys.
 
-    ``changes`` is read several times, so pass it persisted or materialized.
+    ``changes`` is read several times, so pass it cached or materialized.
     """
     if not table.exists():
         table.append(changes)
         return
-    kept = without_stored_keys(table.read_partitions_of(changes), changes, keys)
+    kept = without_stored_keys(table.read_partitions_of(changes), changes, keys, one_per_key=True)
     table.rewrite(kept.unionByName(changes))

@@ -80,7 +80,7 @@ class Lake:
         return Lake(self.spark, self.root, {**self._overrides, table: {**settings, "name": name}})
 
     def fill(self, **tables: DataFrame) -> "Lake":
-        """Overwrite the named tables with the given rows, and return this lake."""
+        """Overwrite tables with the rows given for them, and return this lake."""
         writes = (partial(self[table].overwrite, rows) for table, rows in tables.items())
         run_together(self.spark, *writes)
         return self

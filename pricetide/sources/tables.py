@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.folders import path_exists
+from pricetide.folders import holds_data, path_exists
 from pricetide.session import session_settings
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Ends the location of a table that has been rewritten.
 _VERSION_SUFFIX = re.compile(r"(\.v[0-9a-f]{32})?/?$")
 
 
@@ -48,10 +49,14 @@ class Table:
         return self.name or self.path or f"a {self.format} table"
 
     def exists(self) -> bool:
-        """Whether the table has been created. A connector's table is taken to exist."""
+        """Whether the table can be read. A connector's table is taken to exist."""
         if self.name:
             return self.spark.catalog.tableExists(self.name)
-        return self.path is None or path_exists(self.spark, self.path)
+        if self.path is None:
+            return True
+        if self.schema:
+            return path_exists(self.spark, self.path)
+        return holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""

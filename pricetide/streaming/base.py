@@ -19,6 +19,7 @@ from pricetide.session import (
 from pricetide.sources.tables import no_rows
 from pricetide.workspace import cached
 
+_FILES_PER_BATCH = 20_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,6 +34,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether state grows with the feed. It is then kept off the heap, unless the session chooses.
     has_large_state = False
+    # Whether the order of files is of no concern, so that a backlog can be cut anywhere.
+    takes_any_order = False
 
     def __init__(self, spark: SparkSession, inbox: str, home: str) -> None:
         self.spark = spark
@@ -71,6 +74,8 @@ class StreamJob(ABC):
     def arrivals(self, schema: str, inbox: str | None = None) -> DataFrame:
         """The Parquet files in and below the job's inbox, or another, as a stream."""
         reader = self.spark.readStream.schema(schema)
+        if self.takes_any_order:
+            reader = reader.option("maxFilesPerTrigger", _FILES_PER_BATCH)
         return reader.parquet(inbox or self.inbox, recursiveFileLookup=True)
 
     def write_part(self, output: str, part: int | str, rows: DataFrame) -> None:

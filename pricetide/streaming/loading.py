@@ -20,6 +20,8 @@ from pricetide.workspace import cached
 class ResponseIngest(StreamJob):
     """Decodes each arriving response once, and quarantines those with bad bodies."""
 
+    takes_any_order = True
+
     def stream(self) -> DataFrame:
         return self.arrivals(schemas.PRICE_RESPONSES)
 
@@ -96,13 +98,14 @@ class WarehouseMerge(TableJob):
             .select("price_date", "first.price", "coin_id")
         )
         with cached(days):
-            insert_missing(self.table, days, DAY_KEY)
+            insert_missing(self.table, days, DAY_KEY, one_per_key=True)
 
 
 class LatestPrice(TableJob):
     """Upserts each coin's newest price, whatever order rows and corrections arrive in."""
 
     output_mode = "update"
+    takes_any_order = True
     result_schema = schemas.PRICE_POINTS
 
     def stream(self) -> DataFrame:

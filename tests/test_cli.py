@@ -2,6 +2,8 @@
 
 import dataclasses
 import json
+import re
+from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -59,6 +61,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert len(lines) == len(cli.QUERIES) and all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^### `(\w+)`", guide, re.MULTILINE)) == sorted(cli.QUERIES)
+
+
 def test_a_coin_is_found_in_the_fetched_catalog(run, lake, capsys):
     run("update-catalog")
     run("find-coin", "Coin A")

@@ -74,6 +74,15 @@ def test_other_formats_and_their_options(spark, tmp_path, file_format):
     assert_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize("name", ["landing", "warehouse"])
+def test_a_first_write_that_fails_can_be_repeated(spark, lake, name):
+    rows = frame(spark, DATED_PRICES, ROWS)
+    with pytest.raises(Exception, match="stopped"):
+        lake[name].append(rows.coalesce(1).withColumn("price", F.raise_error("stopped") + 1.0))
+    insert_missing(lake[name], rows, DAY_KEY)
+    assert_rows(lake[name].read(), ROWS)
+
+
 def test_insert_only_merge(spark, lake):
     stored = [(day(1), 100.0, "a")]
     warehouse = lake.fill(warehouse=frame(spark, DATED_PRICES, stored))["warehouse"]
