@@ -21,12 +21,19 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BUY and SELL signals where a coin's moving averages cross."""
+    """BUY and SELL signals where a coin's moving averages cross.
+
+    Days on which the averages are level are skipped, and the first side that a coin takes is not a
+    crossing.
+    """
     return trend.crossovers(_daily(spark, data_dir))
 
 
 def latest_stance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each coin's averages stand now, and whether they are closing in."""
+    """Where each coin's averages stand now, and whether they are closing in.
+
+    A shrinking spread is an early warning: ``expected_signal`` is what a crossing would give.
+    """
     return trend.stance(_daily(spark, data_dir))
 
 
@@ -36,150 +43,249 @@ def chart_series(
     from_date: datetime.date = FROM_DATE,
     to_date: datetime.date = TO_DATE,
 ) -> DataFrame:
-    """Prices and moving averages over a date range, in the order a chart draws them."""
+    """Prices and moving averages over a date range, in the order a chart draws them.
+
+    The averages also draw on days before the range, so zooming in does not change them.
+    """
     return trend.chart(_daily(spark, data_dir), from_date, to_date)
 
 
 def calendar_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averages over 5 and 20 calendar days."""
+    """Averages over 5 and 20 calendar days.
+
+    The usual averages count rows and reach further back over gaps. These never do, and report how
+    many days they found.
+    """
     return trend.calendar_averages(_daily(spark, data_dir))
 
 
 def exponential_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short and long exponential averages."""
+    """Short and long exponential averages.
+
+    They weigh recent prices most, so they turn sooner than the plain averages.
+    """
     return trend.exponential_averages(_daily(spark, data_dir))
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily returns and their trailing volatility."""
+    """Daily returns and their trailing volatility.
+
+    A return needs the previous calendar day's price. Volatility is the sample standard deviation
+    over 20 days and is not annualised.
+    """
     return trend.volatility(_daily(spark, data_dir))
 
 
 def moving_avg_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatility bands around the long average, and the days that break out of them."""
+    """Volatility bands around the long average, and the days that break out of them.
+
+    The bands lie two standard deviations of the average's own prices to either side of it.
+    """
     return trend.bands(_daily(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's deepest fall from a peak, and its recovery."""
+    """Each coin's deepest fall from a peak, and its recovery.
+
+    It is the worst loss that a holder could have sat through. A coin that never fell has no dates.
+    """
     return trend.deepest_falls(_daily(spark, data_dir))
 
 
 def crossover_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that following the signals would have made."""
+    """The trades that following the signals would have made.
+
+    Each BUY is closed by the next SELL, or valued at the coin's last price. Fees are left out.
+    """
     return strategy.trades(_daily(spark, data_dir))
 
 
 def crossover_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine crossover strategies per coin against holding it."""
+    """Nine crossover strategies per coin against holding it.
+
+    It shows whether a result depends on the particular lengths of the two averages.
+    """
     return strategy.sweep_average_lengths(_daily(spark, data_dir))
 
 
 def crossover_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily value of following the signals, after fees, next to that of holding."""
+    """The daily value of following the signals, after fees, next to that of holding.
+
+    Both start at one dollar, and each purchase and sale costs 0.1 percent.
+    """
     return strategy.equity_curves(_daily(spark, data_dir))
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How prices moved 1, 5 and 20 days after the signals."""
+    """How prices moved 1, 5 and 20 days after the signals.
+
+    It tests the signals across the market. A hit is a rise after BUY or a fall after SELL, and the
+    median is exact.
+    """
     return strategy.forward_returns(_daily(spark, data_dir))
 
 
 def unified_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One daily history from the feed, bronze and the warehouse, with each price's source."""
+    """One daily history from the feed, bronze and the warehouse, with each price's source.
+
+    The sources are preferred in that order, so each fills only the gaps of those before it.
+    """
     data = Datasets(spark, data_dir)
     return market.unified_history(data.points, data.bronze, data.warehouse)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, the number of rising, falling and turning coins."""
+    """Per date, the number of rising, falling and turning coins.
+
+    It tells a move of the whole market from that of a few coins.
+    """
     return market.breadth(_daily(spark, data_dir))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's ten biggest gainers and losers."""
+    """Each date's ten biggest gainers and losers.
+
+    Coins are ranked by growth since the previous calendar day, with ties going to the lower id.
+    """
     return market.top_movers(_daily(spark, data_dir), Datasets(spark, data_dir).catalog)
 
 
 def approx_similar_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of coins with nearly the same daily moves, found by hashing."""
+    """Pairs of coins with nearly the same daily moves, found by hashing.
+
+    Every pair has a cosine of at least 0.9 between its log returns, computed exactly. A few pairs
+    near that limit may be missed.
+    """
     return market.similar_coins(_daily(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of coins that move almost as one."""
+    """Groups of coins that move almost as one.
+
+    Their signals are one bet, not several. Coins belong together if a chain of pairs with a cosine
+    of at least 0.9 between their log returns connects them.
+    """
     return market.comoving_groups(_daily(spark, data_dir))
 
 
 def daily_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's first price of each day."""
+    """Each coin's first price of each day.
+
+    It brings the feed to the one price per day that the daily averages assume.
+    """
     return first_tick_per_day(Datasets(spark, data_dir).points)
 
 
 def tick_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The short and long moving averages at every tick."""
+    """The short and long moving averages at every tick.
+
+    They span 6 and 21 ticks, however far apart those lie.
+    """
     return ticks_with_averages(Datasets(spark, data_dir).points)
 
 
 def tick_time_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averages over the last 120 and 480 hours at every tick."""
+    """Averages over the last 120 and 480 hours at every tick.
+
+    Frames of equal duration make coins comparable that are quoted at very different rates.
+    """
     return intraday.elapsed_time_averages(Datasets(spark, data_dir).points)
 
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly open, high, low and close."""
+    """Daily, weekly and monthly open, high, low and close.
+
+    Weeks start on Monday. A period without ticks has no candle.
+    """
     return intraday.candles(Datasets(spark, data_dir).points)
 
 
 def hourly_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices on a regular hourly grid."""
+    """Prices on a regular hourly grid.
+
+    It lines coins up for comparison. Each hour takes the latest earlier tick, unless that is more
+    than 48 hours old.
+    """
     return intraday.hourly_grid(Datasets(spark, data_dir).points)
 
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's price at the start of each date that has an outside quote."""
+    """The feed's price at the start of each date that has an outside quote.
+
+    Only a tick at or up to 48 hours before midnight counts. A ``quote_ratio`` far from 1 points to
+    an error on one side.
+    """
     data = Datasets(spark, data_dir)
     return intraday.prices_at_day_start(data.known_prices, data.points)
 
 
 def time_weighted_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mean prices weighted by how long each quote stood."""
+    """Daily mean prices weighted by how long each quote stood.
+
+    A burst of quotes would dominate a plain mean. Here a quote counts until the next one, for at
+    most 48 hours.
+    """
     return intraday.time_weighted_prices(Datasets(spark, data_dir).points)
 
 
 def price_in_lead_coin(
     spark: SparkSession, data_dir: str, coin_id: str = LEAD_COIN_ID
 ) -> DataFrame:
-    """Every other coin's ticks in units of one coin."""
+    """Every other coin's ticks in units of one coin.
+
+    It removes the move that the market shares. A tick has no converted price if that coin has not
+    been quoted for over two hours.
+    """
     return intraday.in_units_of(Datasets(spark, data_dir).points, coin_id)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most 400 ticks per coin that draw the same line as all of them."""
+    """At most 400 ticks per coin that draw the same line as all of them.
+
+    The series is cut into 100 slices of time, each of which keeps its ends and its extremes.
+    """
     return intraday.downsample(Datasets(spark, data_dir).points)
 
 
 def watchlist_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every watchlist's coins with name, latest price and 24-hour growth."""
+    """Every watchlist's coins with name, latest price and 24-hour growth.
+
+    A coin is ``stale`` if it has no price or lags the feed by more than three hours.
+    """
     data = Datasets(spark, data_dir)
     return watchlists.dashboard(_members(spark, data_dir), data.points, data.catalog)
 
 
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watchlist as an equal-weighted index."""
+    """Each watchlist as an equal-weighted index.
+
+    It starts from 100 and grows each day by the mean growth of the current members that have one.
+    """
     return watchlists.equal_weight_index(_members(spark, data_dir), _daily(spark, data_dir))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the coins within each watchlist move together."""
+    """How closely the coins within each watchlist move together.
+
+    High correlations mean that a list is less diversified than its length suggests. A pair needs
+    20 shared days.
+    """
     return watchlists.correlations(_members(spark, data_dir), _daily(spark, data_dir))
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's symbols and names with the dates they were valid."""
+    """Each coin's symbols and names with the dates they were valid.
+
+    ``valid_to`` is the first snapshot in which a version no longer holds, and null for a current
+    one.
+    """
     return coins.name_history(Datasets(spark, data_dir).catalog_pages)
 
 
 def coin_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of ids that are probably one coin, renamed or moved."""
+    """Groups of ids that are probably one coin, renamed or moved.
+
+    A change of id splits a coin's price history. Ids are linked when they have carried the same
+    symbol and name.
+    """
     return coins.identity_groups(Datasets(spark, data_dir).catalog_pages)

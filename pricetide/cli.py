@@ -68,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def list_queries(args: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in QUERIES.items():
-        print(f"{name:28} {query.__doc__}")
+        print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
 def run_query(args: argparse.Namespace) -> None:

@@ -15,24 +15,40 @@ from pricetide.sources.lake import Lake, unused_table_name
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins of the newest coin list."""
+    """The coins of the newest coin list.
+
+    A coin that is listed twice keeps the entry that was delivered last. Unreadable pages are
+    reported and give no coins.
+    """
     return catalog.load_catalog(Lake.scratch(spark), Datasets(spark, data_dir).catalog_pages)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalog after it is brought up to date."""
+    """The stored catalog after it is brought up to date.
+
+    Coins that have left the list stay, marked ``delisted``, because stored prices still point to
+    them.
+    """
     data = Datasets(spark, data_dir)
     lake = Lake.scratch(spark).with_named("catalog").fill(catalog=data.catalog)
     return catalog.update_catalog(lake, data.catalog_pages)
 
 
 def run_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call that each hourly run makes for each of its coins."""
+    """The call that each hourly run makes for each of its coins.
+
+    It shows what a run will cost before anything is fetched. Runs with an unreadable date or coin
+    list are reported instead.
+    """
     return fetch.plan_run_calls(Lake.scratch(spark), Datasets(spark, data_dir).runs)
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined responses and why they were refused."""
+    """The quarantined responses and why they were refused.
+
+    The body alone decides, as the service also sends errors with status 200. The reasons are
+    ``no_body``, ``malformed``, ``no_prices`` and ``bad_pair``.
+    """
     quarantine = intake.screen_responses(Lake.scratch(spark), Datasets(spark, data_dir).responses)
     return quarantine.select("response_id", "coin_id", "http_status", "reason")
 
@@ -43,13 +59,20 @@ def history_table_overwrite(
     from_date: datetime.date = FROM_DATE,
     to_date: datetime.date = TO_DATE,
 ) -> DataFrame:
-    """A named history table after it is replaced with one date range."""
+    """A named history table after it is replaced with one date range.
+
+    Each coin contributes its latest good answer for exactly that range, so running it again gives
+    the same table.
+    """
     responses, name = Datasets(spark, data_dir).responses, unused_table_name("history")
     return history.overwrite_history(Lake.scratch(spark), responses, from_date, to_date, name)
 
 
 def labelled_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze read by name, with display names and the short moving average."""
+    """Bronze read by name, with display names and the short moving average.
+
+    A coin without a name is labelled with its id. Coins that share a label keep separate averages.
+    """
     data, name = Datasets(spark, data_dir), unused_table_name("history")
     data.bronze.createTempView(name)
     try:
@@ -59,79 +82,125 @@ def labelled_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the answers to all backfill requests are appended."""
+    """Bronze after the answers to all backfill requests are appended.
+
+    Every price of a request's first good answer is added, including those that bronze already has.
+    """
     data = Datasets(spark, data_dir)
     lake = Lake.scratch(spark).fill(bronze=data.bronze)
     return bronze.append_backfill(lake, data.requests, data.responses)
 
 
 def backfill_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after bronze has gained the requested days that it lacked."""
+    """Silver after bronze has gained the requested days that it lacked.
+
+    Only a day's earliest price is added, and only for a day without rows, which makes the job safe
+    to repeat.
+    """
     data = Datasets(spark, data_dir)
     lake = Lake.scratch(spark).fill(bronze=data.bronze)
     return bronze.backfill_and_refresh(lake, data.requests, data.responses)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that bronze is reduced to, with how many copies each had."""
+    """The rows that bronze is reduced to, with how many copies each had.
+
+    Repeated backfills pile up identical rows, which crowd real days out of the moving averages.
+    Rows that differ in any way all stay.
+    """
     lake = Lake.scratch(spark).with_named("bronze").fill(bronze=Datasets(spark, data_dir).bronze)
     return bronze.compact(lake["bronze"])
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt from all of bronze."""
+    """Silver rebuilt from all of bronze.
+
+    Every bronze row gets both moving averages, in the order of date and then price, with nulls
+    first.
+    """
     source = Datasets(spark, data_dir).table("bronze_prices")
     return silver.refresh_silver(source, Lake.scratch(spark)["silver"])
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a daily silver table that the warehouse's further days add or change."""
+    """The rows of a daily silver table that the warehouse's further days add or change.
+
+    A late day affects itself and the twenty rows after it, so this writes far less than a full
+    refresh.
+    """
     data, table = Datasets(spark, data_dir), Lake.scratch(spark)["silver"]
     silver.refresh_daily_silver(data.bronze, table)
     return silver.add_late_prices(data.warehouse, table)
 
 
 def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing after all hourly runs, before any merge."""
+    """Landing after all hourly runs, before any merge.
+
+    Each run lands the first good answer for each of its coins, cut to its lookback range. Runs
+    overlap, so prices repeat.
+    """
     data = Datasets(spark, data_dir)
     landed = hourly.land_runs(Lake.scratch(spark), data.runs, data.responses)
     return landed.select("run_id", "price_date", "price", "coin_id")
 
 
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after landing is merged into it."""
+    """The warehouse after landing is merged into it.
+
+    A coin and date that is already stored takes no further rows. A new one takes all that were
+    landed for it.
+    """
     lake = _landing_and_warehouse(spark, data_dir)
     return hourly.merge_landing(lake["landing"], lake["warehouse"])
 
 
 def warehouse_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt from the warehouse after landing is merged into it."""
+    """Silver rebuilt from the warehouse after landing is merged into it.
+
+    The warehouse is first reduced to daily prices, so that a day with many rows weighs no more
+    than the others.
+    """
     refreshed = hourly.merge_and_refresh(_landing_and_warehouse(spark, data_dir))
     return refreshed.select("coin_id", "price_date", "price", "moving_avg_5", "moving_avg_20")
 
 
 def hourly_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after all hourly runs, merged on coin and date."""
+    """The warehouse after all hourly runs, merged on coin and date.
+
+    The earliest run to bring a date supplies all of its rows, and later runs add nothing to it.
+    """
     data = Datasets(spark, data_dir)
     lake = Lake.scratch(spark).fill(warehouse=data.warehouse)
     return hourly.load_by_date(lake, data.runs, data.responses)
 
 
 def hourly_tick_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new tick store after all hourly runs, merged on coin and time."""
+    """A new tick store after all hourly runs, merged on coin and time.
+
+    Unlike the merge on dates, this keeps every hour. Each price is stored once, with the run that
+    first brought it.
+    """
     data = Datasets(spark, data_dir)
     return hourly.load_by_time(Lake.scratch(spark), data.runs, data.responses)
 
 
 def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after a recovery that stops right after its merge and is started again."""
+    """The warehouse after a recovery that stops right after its merge and is started again.
+
+    Stopped runs leave the same rows in landing several times over. Each is stored once, and rows
+    without a date are quarantined.
+    """
     lake = _landing_and_warehouse(spark, data_dir)
     hourly.merge_leftovers(lake)
     return hourly.recover(lake)
 
 
 def price_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A store of the feed's prices after the responses have corrected and extended it."""
+    """A store of the feed's prices after the responses have corrected and extended it.
+
+    The service revises prices, which an insert-only load never learns of. Here the later fetch
+    wins.
+    """
     data, lake = Datasets(spark, data_dir), Lake.scratch(spark)
     corrections.start_store(lake, data.points)
     return corrections.apply_corrections(lake, data.responses)

@@ -11,20 +11,35 @@ from pricetide.sources.datasets import Datasets
 
 
 def crossover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the newest 30 days, the chance of a crossover within three daily prices."""
+    """For the newest 30 days, the chance of a crossover within three daily prices.
+
+    The model is trained on earlier days only, so ``crossed`` gives an honest test of it.
+    """
     return forecast_crossovers(daily_prices(Datasets(spark, data_dir).bronze))
 
 
 def next_day_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the newest 30 days, each price as forecast the day before, with a 90 percent interval."""
+    """For the newest 30 days, each price as forecast the day before, with a 90 percent interval.
+
+    The model is trained on earlier days only. Prices are close to a random walk, so the interval
+    says more than the forecast.
+    """
     return forecast_prices(daily_prices(Datasets(spark, data_dir).bronze))
 
 
 def coin_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five clusters of coins by volatility, growth and drawdown."""
+    """Five clusters of coins by volatility, growth and drawdown.
+
+    They separate pegged, calm and wild coins, which call for different thresholds. A coin needs 21
+    daily prices.
+    """
     return cluster_coins(daily_prices(Datasets(spark, data_dir).bronze))
 
 
 def tick_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick with a score for being a feed error."""
+    """Every tick with a score for being a feed error.
+
+    Unlike a fixed screen, it learns how far each coin normally moves, and excuses moves that last
+    or that the whole market shares.
+    """
     return score_ticks(Datasets(spark, data_dir).points)

@@ -7,33 +7,55 @@ from pricetide.sources.datasets import Datasets
 
 
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each backfill request's epoch bounds, and whether it is worth a call."""
+    """Each backfill request's epoch bounds, and whether it is worth a call.
+
+    Calls are rationed, so typing errors, reversed or expired ranges and unknown coins are caught
+    first.
+    """
     data = Datasets(spark, data_dir)
     return backfills.review_requests(data.requests, data.catalog)
 
 
 def request_coalescing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's requested ranges with the overlaps joined, so that none is fetched twice."""
+    """Each coin's requested ranges with the overlaps joined, so that none is fetched twice.
+
+    Ranges join when they have a date in common, also by way of other ranges. Ranges that only
+    adjoin stay apart.
+    """
     return backfills.coalesce_requests(Datasets(spark, data_dir).requests)
 
 
 def requested_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows that already answer a backfill request."""
+    """The feed rows that already answer a backfill request.
+
+    A range runs from midnight to midnight, and a row comes out once however many requests cover
+    it.
+    """
     data = Datasets(spark, data_dir)
     return backfills.requested_points(data.requests, data.points)
 
 
 def gap_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date ranges missing from the warehouse, and which of them need a backfill."""
+    """The date ranges missing from the warehouse, and which of them need a backfill.
+
+    The hourly load looks back only two days, so an older gap never closes by itself. ``to_date``
+    is the day after the gap, as a request would give it.
+    """
     return backfills.missing_ranges(Datasets(spark, data_dir).warehouse)
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wanted coin ranges that still lack a good response, and what to do about each."""
+    """The wanted coin ranges that still lack a good response, and what to do about each.
+
+    A range counts as answered whichever run or request the answer was for.
+    """
     data = Datasets(spark, data_dir)
     return retries.unanswered_ranges(data.runs, data.requests, data.responses)
 
 
 def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a watchlist was not loaded, and whether the lookback made up for them."""
+    """The hours in which a watchlist was not loaded, and whether the lookback made up for them.
+
+    ``unrecovered_days`` counts the dates of a pause that the next run no longer asked for.
+    """
     return runs.skipped_hours(Datasets(spark, data_dir).runs)

@@ -61,7 +61,7 @@ def revisions(points: DataFrame) -> DataFrame:
 
 
 def coverage(points: DataFrame) -> DataFrame:
-    """Per coin and date, which share of the clock hours has a tick. Empty days are included."""
+    """Per coin and date, how many clock hours have a tick. Empty days are included."""
     days = (
         usable_points(points)
         .select("epoch_ms", "coin_id")

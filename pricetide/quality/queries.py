@@ -8,103 +8,170 @@ from pricetide.sources.datasets import Datasets
 
 
 def newest_points_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's 20 most recently fetched rows."""
+    """The feed's 20 most recently fetched rows.
+
+    Ties are broken on every column, so two looks at the same data agree.
+    """
     return feed.newest_rows(Datasets(spark, data_dir).points)
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices that the service changed between fetches."""
+    """Prices that the service changed between fetches.
+
+    An insert-only load keeps the first version, so these are the prices that it may hold wrongly.
+    """
     return feed.revisions(Datasets(spark, data_dir).points)
 
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hours of each coin's days have a price."""
+    """How many hours of each coin's days have a price.
+
+    Days without any price are listed too, from a coin's first day to its last.
+    """
     return feed.coverage(Datasets(spark, data_dir).points)
 
 
 def flat_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long stretches in which a quote was stuck."""
+    """Long stretches in which a quote was stuck.
+
+    A price that is identical for 24 ticks in a row belongs to a pegged coin or to a feed that has
+    frozen.
+    """
     return feed.stuck_quotes(Datasets(spark, data_dir).points)
 
 
 def price_spike_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolated prices at over twice or under half their neighbours' median."""
+    """Isolated prices at over twice or under half their neighbours' median.
+
+    One such price bends the long average for 21 rows. The neighbours are up to five ticks on each
+    side.
+    """
     return feed.spikes(Datasets(spark, data_dir).points)
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct coins and points per day, week and month."""
+    """Estimated distinct coins and points per day, week and month.
+
+    It sizes the feed in a single scan. The estimates are typically within one percent;
+    ``row_count`` is exact.
+    """
     return feed.cardinality(Datasets(spark, data_dir).points)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's estimated median and usual price range per month."""
+    """Each coin's estimated median and usual price range per month.
+
+    The range runs from the 5th to the 95th percentile of the raw rows, so spikes do not stretch
+    it.
+    """
     return feed.monthly_price_ranges(Datasets(spark, data_dir).points)
 
 
 def approx_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delays with which each date's prices first arrived."""
+    """Estimated delays with which each date's prices first arrived.
+
+    ``late_points`` is exact, and counts the prices that a two-day lookback would have missed.
+    """
     return feed.arrival_delays(Datasets(spark, data_dir).points)
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How completely each hourly run was answered."""
+    """How completely each hourly run was answered.
+
+    A run carries on past failed coins, so its success alone does not show that everything was
+    loaded.
+    """
     data = Datasets(spark, data_dir)
     return loads.audit_runs(data.runs, data.responses)
 
 
 def fetch_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the failed calls and the share of fetched prices that was new."""
+    """Per hour, the failed calls and how many of the fetched prices were new.
+
+    Runs ask for the same days again and again; this shows what that buys.
+    """
     return loads.fetch_overlap(Datasets(spark, data_dir).responses)
 
 
 def known_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze's daily prices against prices known from another source."""
+    """Bronze's daily prices against prices known from another source.
+
+    A check is ``ok`` within half a percent, and otherwise ``mismatch``, ``missing`` or
+    ``invalid``.
+    """
     data = Datasets(spark, data_dir)
     return stored.check_known_prices(data.known_prices, daily_prices(data.bronze))
 
 
 def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, impossible prices and repeats in bronze, landing and the warehouse."""
+    """Nulls, impossible prices and repeats in bronze, landing and the warehouse.
+
+    The tables enforce no key, so this is where a faulty load first shows.
+    """
     data = Datasets(spark, data_dir)
     names = ("bronze_prices", "landing_prices", "warehouse_prices")
     return stored.profile_tables({name: data.read(name) for name in names})
 
 
 def merge_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed prices that a merge on coin and date would discard."""
+    """The landed prices that a merge on coin and date would discard.
+
+    Once a date is in the warehouse, its later hours are turned away. Nothing is merged here.
+    """
     data = Datasets(spark, data_dir)
     return stored.merge_losses(data.landing, data.warehouse)
 
 
 def bronze_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the backfilled and the hourly-loaded history agree and differ."""
+    """Where the backfilled and the hourly-loaded history agree and differ.
+
+    The two are loaded independently. A date agrees if any two of its prices are within half a
+    percent.
+    """
     data = Datasets(spark, data_dir)
     return stored.reconcile(data.bronze, data.warehouse)
 
 
 def catalog_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coins that a lookup by name could confuse."""
+    """Coins that a lookup by name could confuse.
+
+    Names collide when they are equal apart from outer spaces and the case of A to Z.
+    """
     return catalog.name_collisions(Datasets(spark, data_dir).catalog)
 
 
 def watchlist_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watchlist ids that the catalog does not know, with suggestions."""
+    """Watchlist ids that the catalog does not know, with suggestions.
+
+    Such an id wastes a call in every run. The suggestion is an id that differs only in case or
+    outer spaces.
+    """
     data = Datasets(spark, data_dir)
     return catalog.unknown_watchlist_ids(data.runs, data.catalog)
 
 
 def catalog_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each snapshot of the coin list is."""
+    """How complete each snapshot of the coin list is.
+
+    Check it before trusting a delisting: the coins of an unreadable page are missing from their
+    snapshot.
+    """
     return catalog.audit_snapshots(Datasets(spark, data_dir).catalog_pages)
 
 
 def request_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that asked for another time range than their run meant."""
+    """The calls that asked for another time range than their run meant.
+
+    A shift of whole hours points to a machine that took midnight in its own time zone.
+    """
     data = Datasets(spark, data_dir)
     return loads.shifted_bounds(data.runs, data.read("price_responses"))
 
 
 def silver_distortion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins whose moving averages are bent by surplus rows in bronze."""
+    """The coins whose moving averages are bent by surplus rows in bronze.
+
+    It compares silver's long average with that of one price per day, to show where compaction
+    would matter.
+    """
     return stored.average_distortion(Datasets(spark, data_dir).bronze)

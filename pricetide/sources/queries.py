@@ -9,10 +9,18 @@ from pricetide.sources.responses import decode_responses
 
 
 def coin_id_lookup(spark: SparkSession, data_dir: str, name: str = LEAD_COIN_NAME) -> DataFrame:
-    """The ids that the newest coin list has under a display name."""
+    """The ids that the newest coin list has under a display name.
+
+    Price requests need an id, while people know names. The match is exact, and a name can have no
+    id or several.
+    """
     return find_coin_ids(Datasets(spark, data_dir).catalog_pages, name)
 
 
 def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price in every good response."""
+    """Every price in every good response.
+
+    Nothing is filtered or merged, so each row can be traced to its call and its place in the
+    answer.
+    """
     return decode_responses(Datasets(spark, data_dir).responses)

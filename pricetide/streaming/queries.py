@@ -30,49 +30,80 @@ def _fed(job: StreamJob, data_dir: str, dataset: str = "price_points") -> DataFr
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices decoded from responses as they land."""
+    """The prices decoded from responses as they land.
+
+    Each file is decoded once, in whatever order files come, and bad bodies go to a quarantine.
+    """
     return _fed(ResponseIngest(spark, *_folders(spark)), data_dir, "price_responses")
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without the overlap of repeated fetches."""
+    """The feed without the overlap of repeated fetches.
+
+    The first price seen for a coin and instant is kept. Untimely rows are set aside, which lets
+    old keys be forgotten.
+    """
     return _fed(TickDeduplication(spark, *_folders(spark)), data_dir)
 
 
 def stream_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the warehouse after the feed has filled in the days it lacked."""
+    """A copy of the warehouse after the feed has filled in the days it lacked.
+
+    Each new coin and date gets the first price that arrives for it, however late. Stored rows
+    never change.
+    """
     lake = Lake.scratch(spark).fill(warehouse=Datasets(spark, data_dir).warehouse)
     return _fed(WarehouseMerge(spark, *_folders(spark), lake["warehouse"]), data_dir)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's current price."""
+    """Each coin's current price.
+
+    A correction of the newest price replaces it; a late row for an earlier time does not.
+    """
     table = Lake.scratch(spark)["current_prices"]
     return _fed(LatestPrice(spark, *_folders(spark), table), data_dir)
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily candles kept current from the feed."""
+    """Daily candles kept current from the feed.
+
+    Repeated fetches count once, and a day stays open for as long as timely rows can reach it.
+    """
     return _fed(DailyCandles(spark, *_folders(spark)), data_dir)
 
 
 def stream_sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-day averages kept current from the feed."""
+    """Five-day averages kept current from the feed.
+
+    A window starts on every date, so each tick counts in five of them.
+    """
     return _fed(SlidingAverage(spark, *_folders(spark)), data_dir)
 
 
 def stream_crossover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The BUY and SELL alerts that stand at the end of the feed."""
+    """The BUY and SELL alerts that stand at the end of the feed.
+
+    An alert is raised as soon as a day's first price makes the averages cross, and withdrawn if a
+    late row undoes that.
+    """
     return _fed(CrossoverAlerts(spark, *_folders(spark)), data_dir)
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of more than three hours in each coin's prices."""
+    """The silences of more than three hours in each coin's prices.
+
+    A silence that has not ended is measured up to the newest time of any coin. Late rows shorten
+    or remove a silence.
+    """
     return _fed(FeedOutages(spark, *_folders(spark)), data_dir)
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coins that got no good response within their run's hour."""
+    """The coins that got no good response within their run's hour.
+
+    ``attempt_count`` tells calls that failed from calls that were never made.
+    """
     data = Datasets(spark, data_dir)
     job = UnansweredRequests(spark, *_folders(spark), working_folder(spark, "inbox"))
 
