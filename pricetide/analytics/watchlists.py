@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import closing_tick
 from pricetide.functions.times import DAY_MS, HOUR_MS, slot_no
-from pricetide.operators.joins import lookup_join
+from pricetide.operators.joins import lookup_join, salted_join
 from pricetide.operators.prices import usable_points, with_growth
 from pricetide.operators.vectors import Tile, compare_in_tiles, daily_vectors
 from pricetide.workspace import materialize
@@ -65,7 +65,7 @@ def equal_weight_index(members: DataFrame, daily: DataFrame) -> DataFrame:
     growths = daily_vectors(with_growth(daily).where("growth IS NOT NULL"), "growth")
     so_far = Window.partitionBy("watchlist_id").orderBy("price_date")
     return (
-        lookup_join(members, growths, ["coin_id"])
+        salted_join(members, growths, "coin_id")
         .selectExpr("watchlist_id", "inline(arrays_zip(days, values)) AS (day, growth)")
         .groupBy("watchlist_id", F.expr("date_from_unix_date(day) AS price_date"))
         .agg(F.expr("int(count(*)) AS coin_count"), F.expr("avg(growth) AS mean_growth"))
@@ -87,7 +87,7 @@ def correlations(
         F.expr(f"ceil(count(*) / {block_members}) AS block_count")
     )
     return compare_in_tiles(
-        lookup_join(lookup_join(members, blocks, ["watchlist_id"]), returns, ["coin_id"]),
+        salted_join(lookup_join(members, blocks, ["watchlist_id"]), returns, "coin_id"),
         ["watchlist_id"],
         _correlate,
         "watchlist_id bigint, coin_a string, coin_b string, shared_days int, correlation double",

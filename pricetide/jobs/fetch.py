@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from pricetide import schemas
 from pricetide.jobs.intake import report_invalid_requests, report_invalid_runs
-from pricetide.operators.joins import lookup_join
+from pricetide.operators.joins import lookup_join, salted_join
 from pricetide.operators.merge import without_stored_keys
 from pricetide.plans.backfills import valid_requests
 from pricetide.plans.runs import run_requests
@@ -76,7 +76,7 @@ def fetch_prices(
     # Watchlists overlap, so many calls ask the same question. The service hears it once.
     answers = materialize(call_service(pending.select("resource").distinct(), service), "answers")
     response_id = F.monotonically_increasing_id() + _next_id(responses, "response_id")
-    new_rows = lookup_join(pending, answers, ["resource"]).withColumn("response_id", response_id)
+    new_rows = salted_join(pending, answers, "resource").withColumn("response_id", response_id)
     responses.append(new_rows.select(*StructType.fromDDL(schemas.PRICE_RESPONSES).names))
     return landed().drop("caller")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.session import shuffle_partitions
+
 _KEY_HASH = "_key_hash"
 
 
@@ -24,3 +26,23 @@ def lookup_join(
     )
     added = [name for name in joined.columns if name != _KEY_HASH and name not in rows.columns]
     return joined.select(*rows.columns, *added)
+
+
+def salted_join(
+    rows: DataFrame, bulky: DataFrame, key: str, rows_per_salt: int = 1_000
+) -> DataFrame:
+    """Inner join that attaches one bulky row per key to any number of narrow, distinct rows.
+
+    Spark judges skew by a join's input, and here it is the output that is large. So each key
+    gets as many salts as its number of rows calls for, and its bulky row is copied to each.
+    """
+    salts = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+    salted = lookup_join(rows, salts, [key]).select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt")
+    )
+    copies = bulky.join(salts, key).select(
+        *bulky.columns, F.expr("explode(sequence(0, _salts - 1)) AS _salt")
+    )
+    # The number of partitions is fixed, or Spark would merge them for their small input.
+    spread = salted.repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

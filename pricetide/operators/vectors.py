@@ -5,7 +5,7 @@ into blocks, and each pair of blocks is a tile that one task compares with matri
 Candidate pairs are never turned into rows, and a crowded group just becomes more tiles.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,9 +58,9 @@ def compare_in_tiles(
     ship_library()
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def compare_tile(rows: pa.Table) -> pa.Table:
-        parts = [pa.table(part, schema=result_schema) for part in compare(_read_tile(rows))]
-        return pa.concat_tables([result_schema.empty_table(), *parts]).combine_chunks()
+    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in compare(_read_tile(pa.Table.from_batches(batches))):
+            yield from pa.table(part, schema=result_schema).to_batches()
 
     return (
         vectors.selectExpr(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pricetide.models import queries, sql
 from pricetide.models.anomalies import score_ticks
+from pricetide.models.clusters import cluster_coins
 from pricetide.models.crossovers import forecast_crossovers
 from pricetide.models.next_day import forecast_prices
 from pricetide.operators.prices import daily_prices
-from pricetide.schemas import PRICE_POINTS
+from pricetide.schemas import DATED_PRICES, PRICE_POINTS
 from pricetide.sources.datasets import Datasets
 from tests.awkward_data import write_awkward_datasets
 from tests.support import assert_matches_sql, at, day, frame, ms, write_datasets
@@ -26,6 +27,12 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def relative_error(days: pd.DataFrame) -> float:
+    """The forecast's mean absolute log error over that of predicting no change."""
+    errors = np.log(days[["forecast", "previous_price"]].div(days.price, axis=0)).abs().mean()
+    return errors.forecast / errors.previous_price
+
+
 def test_crossovers_are_ranked_well_on_held_out_days(spark, sample_dir):
     known = queries.crossover_forecast(spark, sample_dir).dropna().toPandas()
     assert min(known.crossed.sum(), (~known.crossed).sum()) >= 100
@@ -34,8 +41,7 @@ def test_crossovers_are_ranked_well_on_held_out_days(spark, sample_dir):
 
 def test_price_forecasts_match_no_change_and_their_intervals_hold(spark, sample_dir):
     days = queries.next_day_price_forecast(spark, sample_dir).toPandas()
-    errors = np.log(days[["forecast", "previous_price"]].div(days.price, axis=0)).abs().mean()
-    assert errors.forecast <= 1.03 * errors.previous_price
+    assert relative_error(days) <= 1.03
     assert 0.83 <= days.price.between(days.forecast_low, days.forecast_high).mean() <= 0.97
 
 
@@ -67,6 +73,48 @@ def test_clusters_are_all_used_and_tight(spark, sample_dir):
     assert distances[coins.index, coins.cluster_no].sum() <= (points**2).to_numpy().sum() / 2
 
 
+def stored_rows(spark, log_prices: dict[str, np.ndarray]):
+    """The series as daily prices of a table that also has gaps, repeats and unusable rows."""
+    rows = [
+        (day(number), float(price), coin)
+        for coin, series in log_prices.items()
+        for number, price in enumerate(np.exp(series))
+        if number % 40 != 39
+    ]
+    rows += rows[:200] + [(date, None, coin) for date, _, coin in rows[:50]]
+    rows += [(None, 1.0, "undated"), (day(1), 0.0, "worthless"), (day(1), 1.0, "single")]
+    return daily_prices(frame(spark, DATED_PRICES, rows))
+
+
+def test_planted_momentum_is_learned(spark):
+    moves = np.random.default_rng(9).normal(0, 0.02, (40, 200))
+    for today in range(1, 200):
+        moves[:, today] += 0.7 * moves[:, today - 1]
+    daily = stored_rows(spark, {f"c{n}": series for n, series in enumerate(moves.cumsum(axis=1))})
+
+    days = forecast_prices(daily).toPandas()
+    assert relative_error(days) < 0.8
+    assert 0.85 <= days.price.between(days.forecast_low, days.forecast_high).mean() <= 0.95
+    known = forecast_crossovers(daily).dropna().toPandas()
+    assert area_under_curve(known.probability, known.crossed) >= 0.9
+    assert known.probability.mean() == pytest.approx(known.crossed.mean(), abs=0.03)
+
+
+def test_planted_kinds_of_coin_become_the_clusters(spark):
+    rng, days = np.random.default_rng(10), np.arange(60)
+    kinds = {
+        "pegged": 0.0 * days,
+        "rising": 0.05 * days,
+        "falling": -0.05 * days,
+        "jumpy": 0.4 * (days % 2),
+        "wild": 1.5 * (days % 2),
+    }
+    coins = {f"{k}{n}": kinds[k] + rng.normal(0, 1e-3, 60) for k in kinds for n in range(9)}
+    result = cluster_coins(stored_rows(spark, coins)).toPandas()
+    assert len(set(zip(result.coin_id.str[:-1], result.cluster_no))) == 5
+    assert result.cluster_no.nunique() == 5
+
+
 def test_planted_errors_are_flagged_and_real_moves_are_not(spread_out):
     rng = np.random.default_rng(8)
     sizes = {"wild": 0.05, "pegged": 0.0002} | {f"calm{number}": 0.005 for number in range(6)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide.analytics.watchlists import correlations
 from pricetide.operators.components import coin_groups
+from pricetide.operators.joins import salted_join
 from pricetide.operators.median import exact_median
 from pricetide.operators.series import hot_coins, over_rows, over_ticks
 from pricetide.operators.similarity import band_shape, connecting_links, similar_pairs
@@ -62,6 +63,15 @@ def test_elapsed_averages_stay_exact_after_a_huge_spike(spark):
     assert_rows(with_elapsed_averages(rows, [2]), expected)
 
 
+def test_a_salted_join_spreads_the_output_of_a_hot_key(spark):
+    rows = [("hot", number) for number in range(2_000)] + [("cold", 0), ("unmatched", 0)]
+    bulky = frame(spark, "key string, value string", [("hot", "HOT"), ("cold", "COLD"), ("x", "")])
+    joined = salted_join(frame(spark, "key string, number int", rows), bulky, "key", 20)
+    assert_rows(joined, [(key, number, key.upper()) for key, number in rows[:-1]])
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) < len(rows) / 4
+
+
 def test_exact_median(spread_out):
     rng = random.Random(3)
     groups = {
