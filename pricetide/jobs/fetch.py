@@ -1,6 +1,7 @@
 """Fetch prices and the coin list from the service, and land the answers as they came."""
 
 import datetime
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from pricetide.sources.responses import parse_responses
 from pricetide.sources.tables import Table, no_rows
 from pricetide.workspace import materialize
 
+# About how long the job fetches before it lands what it has.
+WAVE_S = 600
+
 # One of the two ids is null. As a struct they still make a key that can be joined on.
 _CALLER = "struct(run_id, request_id)"
 _CALL_KEY = ("caller", "coin_id")
@@ -72,12 +76,7 @@ def fetch_prices(
     if responses.exists():
         answered = parse_responses(landed()).where("pairs IS NOT NULL")
         pending = without_stored_keys(pending, answered, _CALL_KEY)
-
-    # Watchlists overlap, so many calls ask the same question. The service hears it once.
-    answers = materialize(call_service(pending.select("resource").distinct(), service), "answers")
-    response_id = F.monotonically_increasing_id() + _next_id(responses, "response_id")
-    new_rows = salted_join(pending, answers, "resource").withColumn("response_id", response_id)
-    responses.append(new_rows.select(*StructType.fromDDL(schemas.PRICE_RESPONSES).names))
+    _land_answers(responses, materialize(pending, "pending-calls"), service)
     return landed().drop("caller")
 
 
@@ -100,6 +99,20 @@ def _wanted_calls(lake: Lake, runs: DataFrame | None, requests: DataFrame | None
     return calls.selectExpr(*columns, f"{_CALLER} AS caller")
 
 
+def _land_answers(responses: Table, calls: DataFrame, service: PriceService) -> None:
+    """Make the calls in waves and land each before the next, so that a stop loses little."""
+    columns = StructType.fromDDL(schemas.PRICE_RESPONSES).names
+    # Watchlists overlap, so many calls ask the same question. The service hears it once.
+    questions = calls.select("resource").distinct()
+    waves = max(math.ceil(questions.count() / (service.calls_per_second * WAVE_S)), 1)
+    for wave in range(waves):
+        asked = questions.where(f"pmod(xxhash64(resource), {waves}) = {wave}")
+        answers = materialize(call_service(asked, service), "answers")
+        response_id = F.monotonically_increasing_id() + _next_id(responses, "response_id")
+        answered = salted_join(calls, answers, "resource").withColumn("response_id", response_id)
+        responses.append(answered.select(*columns))
+
+
 def _next_id(table: Table, column: str) -> int:
     highest = table.read().agg(F.max(column)).first()[0] if table.exists() else None
     return (highest or 0) + 1

@@ -88,6 +88,14 @@ def test_an_hourly_run_reaches_silver(run, lake):
     assert_rows(lake["silver"].read(), [(day(n), 2.0, "a", 2.0, 2.0) for n in (1, 2, 3, 4)])
 
 
+def test_leftovers_are_recovered_and_added_to_silver(run, lake, spark):
+    first, second = (frame(spark, schemas.DATED_PRICES, [(day(n), n, "a")] * 2) for n in (1, 3))
+    lake.fill(bronze=first, landing=second)
+    for command in ("compact-bronze", "refresh-silver", "recover", "extend-silver"):
+        run(command)
+    assert_rows(lake["silver"].read(), [(day(1), 1.0, "a", 1.0, 1.0), (day(3), 3.0, "a", 2.0, 2.0)])
+
+
 def test_an_invalid_run_fails_the_command(run):
     with pytest.raises(SystemExit, match="invalid"):
         run("load-hour", "--run-date", "today", "--coin-list", "['a']", "--into", "hourly_ticks")
@@ -100,6 +108,16 @@ def test_a_stream_maintains_its_lake_table(run, lake, spark, tmp_path):
     assert_rows(lake["current_prices"].read(), points[:1])
 
 
+def test_requests_are_watched_up_to_a_given_time(run, lake, spark, tmp_path):
+    runs, responses = tmp_path / "runs", tmp_path / "responses"
+    frame(spark, schemas.LOAD_RUNS, [(1, 1, at(0), "2024-06-01", "['a']")]).write.parquet(str(runs))
+    responses.mkdir()
+    folders = ("--runs", str(runs), "--responses", str(responses))
+    run("watch-requests", *folders, "--complete-until", "2024-06-01T01:00")
+    result = spark.read.parquet(f"{lake.root}/streams/unanswered/result")
+    assert_rows(result.drop("part"), [(1, "a", at(0), 0)])
+
+
 def test_a_table_can_be_configured_elsewhere(spark):
     by_year = {"column": "year", "data_type": "int", "expression": "year(price_date)"}
     config = Config("root", tables={"silver": {"name": "reports.silver", "partitioning": by_year}})

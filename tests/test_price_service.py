@@ -76,7 +76,11 @@ def test_http_get_sends_headers_and_turns_error_statuses_into_replies():
     assert urlopen.call_args.kwargs == {"timeout": 5}
 
 
-def test_each_question_is_asked_once_and_a_rerun_asks_only_what_failed(spark, lake, tmp_path):
+@pytest.mark.parametrize("wave_s", [600, 0.001])
+def test_each_question_is_asked_once_and_a_rerun_asks_only_what_failed(
+    spark, lake, tmp_path, monkeypatch, wave_s
+):
+    monkeypatch.setattr("pricetide.jobs.fetch.WAVE_S", wave_s)
     journal = tmp_path / "calls.txt"
 
     def transport(url, headers, timeout_s):
