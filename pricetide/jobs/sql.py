@@ -2,7 +2,7 @@
 
 from pricetide.operators.sql import DAILY, averaged, daily_prices
 from pricetide.plans.sql import REQUESTS, RUNS
-from pricetide.sources.sql import ENTRIES, JUDGED_RESPONSES, PAIRS
+from pricetide.sources.sql import ENTRIES, SCREENED_RESPONSES, PAIRS
 
 _ROW_ORDER = "price_date NULLS FIRST, price NULLS FIRST"
 _WITHIN_BOUNDS = "epoch_ms BETWEEN epoch_ms(from_date) AND epoch_ms(to_date)"
@@ -42,8 +42,8 @@ SELECT run_id, coin_id, 'USD' AS vs_currency, from_date, to_date,
 FROM run_coins"""
 
 REJECTED_RESPONSES = f"""
-WITH {JUDGED_RESPONSES}
-SELECT response_id, coin_id, http_status, reason FROM judged WHERE reason IS NOT NULL"""
+WITH {SCREENED_RESPONSES}
+SELECT response_id, coin_id, http_status, reason FROM screened WHERE reason IS NOT NULL"""
 
 RANGE_HISTORY = f"""
 WITH {PAIRS}

@@ -24,7 +24,7 @@ def score_ticks(points: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
     A real move lasts, so the price agrees with the ticks before it or with those after it. An
     error stands apart from both. The score is that excursion, less any swing that the whole
     market made in the same hour, in units of the step that the coin has been seen to make over
-    such a time gap. A series' first and last tick have only one side to be judged by.
+    such a time gap. A series' first and last tick have only one side to be compared with.
     """
     observed = materialize(_excursions(points), "tick-excursions")
     with_model = lookup_join(

@@ -24,7 +24,7 @@ _FEATURES = ["margin_now", "margin_next", "margin_at_horizon", "closest_margin"]
 def forecast_crossovers(daily: DataFrame) -> DataFrame:
     """Fit a logistic regression on the past and give a ``probability`` for each held-out day.
 
-    ``crossed`` is what then happened, for judging the model; it is null until that is known.
+    ``crossed`` is what then happened, for testing the model; it is null until that is known.
     """
     held_out_from = first_held_out_date(daily)
     examples = materialize(_examples(daily), "crossover-examples")

@@ -1,4 +1,11 @@
-"""A forecast of each coin's next daily price, with an interval."""
+"""A forecast of each coin's next daily price, with an interval.
+
+One ridge regression for all coins predicts the next move in units of the coin's typical move.
+The interval is where most of its past errors fell, in the same units, so it is wide for a wild
+coin and narrow for a pegged one.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,67 +25,75 @@ _FEATURES = {
     "long_trend": "ln(moving_avg_5 / moving_avg_20)",
 }
 # Moves are capped at this many typical ones for fitting, so that bad prices cannot steer it.
-_LARGEST_MOVE = 4
+_LARGEST_MOVE = 4.0
 # The weights are pulled towards "no change" as if this many examples had shown none.
 _PRIOR_EXAMPLES = 500
 
 
 def forecast_prices(daily: DataFrame, coverage: float = INTERVAL_COVERAGE) -> DataFrame:
-    """Forecast each held-out day from the days before it.
+    """Learn from the days before the held-out ones, and forecast each of those a day ahead."""
+    held_out = F.col("price_date") >= first_held_out_date(daily)
+    examples = materialize(_examples(daily).where("price IS NOT NULL"), "price-examples")
+    model = _fit(examples.where(~held_out), coverage)
+    return examples.where(held_out).selectExpr(
+        "coin_id", "price_date", "previous_price", "price", *model.forecasts()
+    )
 
-    One ridge regression for all coins predicts the next move in units of the coin's typical
-    move. The interval is where that share of its past errors fell, in the same units, so it is
-    wide for a wild coin and narrow for a pegged one.
-    """
-    held_out_from = first_held_out_date(daily)
-    examples = materialize(_examples(daily), "price-examples")
-    training = examples.where(F.col("price_date") < held_out_from)
 
-    expected = _fit_move(training)
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    errors = training.agg(F.percentile_approx(F.expr(f"move - ({expected})"), tails, 1000))
-    low, high = errors.first()[0] or (-_LARGEST_MOVE, _LARGEST_MOVE)
-
-    offsets = {"forecast": 0.0, "forecast_low": min(low, 0.0), "forecast_high": max(high, 0.0)}
-    return examples.where(F.col("price_date") >= held_out_from).selectExpr(
-        "coin_id",
-        "price_date",
-        "previous_price",
-        "price",
-        *(
-            f"previous_price * exp(typical_move * ({expected} + {offset!r}D)) AS {name}"
-            for name, offset in offsets.items()
-        ),
+def price_outlook(daily: DataFrame, coverage: float = INTERVAL_COVERAGE) -> DataFrame:
+    """Learn from all days, and forecast the day after each coin's latest price."""
+    examples = materialize(_examples(daily), "price-examples")
+    model = _fit(examples.where("price IS NOT NULL"), coverage)
+    return examples.where("is_latest").selectExpr(
+        "coin_id", "price_date", "previous_price", *model.forecasts()
     )
 
 
+@dataclass(frozen=True)
+class _Model:
+    """SQL for the expected move, and the errors at which the interval ends."""
+
+    expected_move: str
+    low_error: float
+    high_error: float
+
+    def forecasts(self) -> list[str]:
+        errors = {"forecast": 0.0, "forecast_low": self.low_error, "forecast_high": self.high_error}
+        return [
+            f"previous_price * exp(typical_move * ({self.expected_move} + {error!r}D)) AS {name}"
+            for name, error in errors.items()
+        ]
+
+
 def _capped(move: str) -> str:
     return f"greatest(-{_LARGEST_MOVE}, least({_LARGEST_MOVE}, {move}))"
 
 
 def _examples(daily: DataFrame) -> DataFrame:
-    """Each price that has one on the calendar day before, with the features of that day."""
+    """The day after each daily price, with that price's features and its own price if known."""
     return (
         with_daily_averages(with_moves(daily))
         .withColumn("next", F.lead(F.struct("price_date", "price")).over(by_date()))
-        .where("next.price_date = date_add(price_date, 1)")
+        .withColumn("outcome", F.expr("if(next.price_date = price_date + 1, next.price, NULL)"))
         .selectExpr(
             "coin_id",
-            "next.price_date",
+            "price_date + 1 AS price_date",
             "price AS previous_price",
-            "next.price",
+            "outcome AS price",
+            "next IS NULL AS is_latest",
             "typical_move",
-            "ln(next.price / price) / typical_move AS move",
+            "ln(outcome / price) / typical_move AS move",
             *(f"{_capped(f'{raw} / typical_move')} AS {name}" for name, raw in _FEATURES.items()),
         )
     )
 
 
-def _fit_move(training: DataFrame) -> str:
-    """SQL for the expected move; no change if there is nothing to learn from."""
+def _fit(training: DataFrame, coverage: float) -> _Model:
+    """Fit the regression and its interval. With nothing to learn from, expect no change."""
     count, variance = training.selectExpr("count(*)", f"var_pop({_capped('move')})").first()
     if not variance:
-        return weighted_sum([], [])
+        return _Model("0", -_LARGEST_MOVE, _LARGEST_MOVE)
+
     labelled = training.select(
         F.expr(f"{_capped('move')} AS label"),
         array_to_vector(F.array(*_FEATURES)).alias("features"),
@@ -86,4 +101,9 @@ def _fit_move(training: DataFrame) -> str:
     ridge = LinearRegression(
         regParam=_PRIOR_EXAMPLES / count, fitIntercept=False, standardization=False, solver="normal"
     )
-    return weighted_sum(list(_FEATURES), list(ridge.fit(labelled).coefficients))
+    expected = weighted_sum(list(_FEATURES), list(ridge.fit(labelled).coefficients))
+
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    errors = training.agg(F.percentile_approx(F.expr(f"move - ({expected})"), tails, 1000))
+    low, high = errors.first()[0]
+    return _Model(expected, min(low, 0.0), max(high, 0.0))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.models.anomalies import score_ticks
 from pricetide.models.clusters import cluster_coins
 from pricetide.models.crossovers import forecast_crossovers
-from pricetide.models.next_day import forecast_prices
+from pricetide.models.next_day import forecast_prices, price_outlook
 from pricetide.operators.prices import daily_prices
 from pricetide.sources.datasets import Datasets
 
@@ -27,6 +27,14 @@ def next_day_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_prices(daily_prices(Datasets(spark, data_dir).bronze))
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's forecast and 90 percent interval for the day after its latest price.
+
+    It is the model that ``next_day_price_forecast`` tests, trained on the whole history.
+    """
+    return price_outlook(daily_prices(Datasets(spark, data_dir).bronze))
+
+
 def coin_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters of coins by volatility, growth and drawdown.
 

@@ -23,6 +23,12 @@ JOIN (SELECT coin_id, price_date + 1 AS price_date, price AS previous_price FROM
     USING (coin_id, price_date)
 WHERE {_HELD_OUT}"""
 
+DAYS_AFTER_LATEST_PRICES = f"""
+WITH {DAILY}
+SELECT coin_id, max(daily.price_date) + 1 AS price_date,
+    max_by(price, daily.price_date) AS previous_price
+FROM daily GROUP BY coin_id"""
+
 COIN_PROFILES = f"""
 WITH {DAILY}
 SELECT coin_id, stddev_samp(move) AS volatility, sum(move) AS log_growth, max(fall) AS max_drawdown

@@ -36,7 +36,7 @@ def _stars(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        edges = materialize(edges.mapInPandas(_contract_batches, edges.schema), "links")
+        edges = materialize(edges.mapInPandas(_collapse_batches, edges.schema), "links")
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -73,7 +73,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn each batch of edges into stars that connect the same nodes, which saves passes."""
     for batch in batches:
         parents: dict[str, str] = {}

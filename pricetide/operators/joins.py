@@ -20,9 +20,10 @@ def lookup_join(
     later step relies on the join's partitioning. A lookup that was just aggregated by the keys
     breaks the first condition. Joining on a hash of the keys as well meets both.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
+    # Equal values of different types, such as int and bigint, hash differently.
+    lookup_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    joined = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(
+        lookup.withColumn(_KEY_HASH, F.xxhash64(*lookup_keys)), [_KEY_HASH, *keys], how
     )
     added = [name for name in joined.columns if name != _KEY_HASH and name not in rows.columns]
     return joined.select(*rows.columns, *added)
@@ -33,7 +34,7 @@ def salted_join(
 ) -> DataFrame:
     """Inner join that attaches one bulky row per key to any number of narrow, distinct rows.
 
-    Spark judges skew by a join's input, and here it is the output that is large. So each key
+    Spark looks for skew in a join's input, and here it is the output that is large. So each key
     gets as many salts as its number of rows calls for, and its bulky row is copied to each.
     """
     salts = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))

@@ -66,8 +66,9 @@ def hot_coins(rows: DataFrame) -> Column | None:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
     share = rows.selectExpr(f"greatest(count(*) / {shuffle_partitions(spark)}, {min_rows})")
-    hot = rows.groupBy("coin_id").count().where(F.col("count") > share.scalar()).collect()
-    return F.col("coin_id").isin([row.coin_id for row in hot]) if hot else None
+    counts = rows.groupBy("coin_id").count().dropna()
+    hot = [row.coin_id for row in counts.where(F.col("count") > share.scalar()).collect()]
+    return F.col("coin_id").isNotNull() & F.col("coin_id").isin(hot) if hot else None
 
 
 def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

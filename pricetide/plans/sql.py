@@ -1,6 +1,6 @@
 """What the fetch plans must return, stated in DuckDB SQL."""
 
-from pricetide.sources.sql import JUDGED_RESPONSES
+from pricetide.sources.sql import SCREENED_RESPONSES
 
 
 def _real_date(text: str) -> str:
@@ -95,7 +95,7 @@ SELECT coin_id, min(price_date) AS from_date, max(price_date) + 1 AS to_date,
 FROM missing GROUP BY coin_id, gap, newest"""
 
 UNANSWERED_RANGES = f"""
-WITH {RUNS}, {REQUESTS}, {JUDGED_RESPONSES},
+WITH {RUNS}, {REQUESTS}, {SCREENED_RESPONSES},
 wanted AS (
     SELECT coin_id, epoch(from_date)::BIGINT AS from_s, epoch(to_date)::BIGINT AS to_s,
         count(*) AS wanted_by
@@ -108,7 +108,7 @@ SELECT *, CASE
 FROM (
     SELECT coin_id, from_s, to_s, wanted_by, count(response_id) AS attempts,
         last(http_status ORDER BY fetched_at, response_id) AS last_status
-    FROM wanted LEFT JOIN judged USING (coin_id, from_s, to_s)
+    FROM wanted LEFT JOIN screened USING (coin_id, from_s, to_s)
     GROUP BY ALL HAVING count(response_id) = count(reason)
 )"""
 

@@ -5,7 +5,7 @@ import string
 from pricetide.jobs.sql import SILVER
 from pricetide.operators.sql import DAILY, TICKS, averaged
 from pricetide.plans.sql import RUNS
-from pricetide.sources.sql import ENTRIES, JUDGED_RESPONSES, PAIRS
+from pricetide.sources.sql import ENTRIES, SCREENED_RESPONSES, PAIRS
 
 NEWEST_ROWS = """
 SELECT (row_number() OVER (
@@ -88,12 +88,12 @@ FROM (
 GROUP BY ALL"""
 
 RUN_AUDIT = f"""
-WITH {RUNS}, {JUDGED_RESPONSES},
+WITH {RUNS}, {SCREENED_RESPONSES},
 counted AS (
     SELECT run_id, len(coins)::INT AS listed,
-        (SELECT count(DISTINCT coin_id) FROM judged j
+        (SELECT count(DISTINCT coin_id) FROM screened j
             WHERE j.run_id = r.run_id AND j.coin_id IN r.coins AND reason IS NULL)::INT AS answered,
-        (SELECT count(DISTINCT coin_id) FROM judged j
+        (SELECT count(DISTINCT coin_id) FROM screened j
             WHERE j.run_id = r.run_id AND j.coin_id IN r.coins)::INT AS called
     FROM runs r WHERE run_day IS NOT NULL AND coins IS NOT NULL
 )
@@ -109,8 +109,8 @@ FROM load_runs LEFT JOIN counted USING (run_id)"""
 FETCH_OVERLAP = f"""
 WITH {PAIRS},
 events AS (
-    SELECT fetched_at, 'response' AS kind FROM judged
-    UNION ALL SELECT fetched_at, 'bad' FROM judged WHERE reason IS NOT NULL
+    SELECT fetched_at, 'response' AS kind FROM screened
+    UNION ALL SELECT fetched_at, 'bad' FROM screened WHERE reason IS NOT NULL
     UNION ALL SELECT fetched_at, 'pair' FROM pairs
     UNION ALL SELECT min(fetched_at), 'new' FROM pairs GROUP BY coin_id, epoch_ms
 )
@@ -213,7 +213,7 @@ SELECT response_id, run_id, coin_id, from_s - epoch(from_date)::BIGINT AS from_s
     to_s - epoch(to_date)::BIGINT AS to_shift_s,
     CASE WHEN count(reason) = 0 THEN (count(*) FILTER (
         epoch_ms NOT BETWEEN epoch_ms(from_date) AND epoch_ms(to_date)))::INT END AS stray_pairs
-FROM run_coins JOIN judged USING (run_id, coin_id) LEFT JOIN pairs USING (response_id, coin_id)
+FROM run_coins JOIN screened USING (run_id, coin_id) LEFT JOIN pairs USING (response_id, coin_id)
 WHERE from_shift_s <> 0 OR to_shift_s <> 0 GROUP BY ALL"""
 
 AVERAGE_DISTORTION = f"""

@@ -1,10 +1,10 @@
 """What payload decoding must return, stated in DuckDB SQL."""
 
-JUDGED_RESPONSES = """
+SCREENED_RESPONSES = """
 documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM price_responses
 ),
-judged AS (
+screened AS (
     SELECT *, CASE
         WHEN coalesce(body, '') = '' THEN 'no_body'
         WHEN doc IS NULL THEN 'malformed'
@@ -17,8 +17,8 @@ judged AS (
     FROM documents
 )"""
 
-PAIRS = f"""{JUDGED_RESPONSES},
-good AS (SELECT * FROM judged WHERE reason IS NULL),
+PAIRS = f"""{SCREENED_RESPONSES},
+good AS (SELECT * FROM screened WHERE reason IS NULL),
 pairs AS (
     SELECT * EXCLUDE (pair),
         (pair ->> 0)::BIGINT AS epoch_ms,

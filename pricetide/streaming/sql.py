@@ -2,7 +2,7 @@
 
 from pricetide.operators.sql import SIGNALS
 from pricetide.plans.sql import RUNS
-from pricetide.sources.sql import JUDGED_RESPONSES
+from pricetide.sources.sql import SCREENED_RESPONSES
 
 
 def _first_timely(condition: str) -> str:
@@ -61,9 +61,9 @@ FROM (
 WHERE silent_ms > 3 * 3600000"""
 
 UNANSWERED_REQUESTS = f"""
-WITH {RUNS}, {JUDGED_RESPONSES}
+WITH {RUNS}, {SCREENED_RESPONSES}
 SELECT r.run_id, r.coin_id, started_at, count(response_id)::INT AS attempt_count
 FROM run_coins r
-LEFT JOIN judged j ON r.run_id = j.run_id AND r.coin_id = j.coin_id
+LEFT JOIN screened j ON r.run_id = j.run_id AND r.coin_id = j.coin_id
     AND epoch_us(fetched_at) - epoch_us(started_at) BETWEEN 0 AND 3600000000
 GROUP BY ALL HAVING count(response_id) = count(reason)"""

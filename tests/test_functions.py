@@ -58,7 +58,7 @@ def test_times_are_utc_in_any_session(spark):
         assert evaluate(spark, next_boundary_ms("x", HOUR_MS), boundaries, "bigint") == boundaries
 
 
-def judge_in_python(body: str | None) -> tuple[list | None, str | None]:
+def read_in_python(body: str | None) -> tuple[list | None, str | None]:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
@@ -76,13 +76,13 @@ def judge_in_python(body: str | None) -> tuple[list | None, str | None]:
     return None, "bad_pair"
 
 
-def assert_judged_like_python(spark, bodies: list) -> None:
-    judged = frame(spark, "body string", [(body,) for body in bodies]).withColumn(
+def assert_read_like_python(spark, bodies: list) -> None:
+    parsed = frame(spark, "body string", [(body,) for body in bodies]).withColumn(
         "pairs", price_pairs("body")
     )
-    judged = judged.withColumn("reason", F.when(F.col("pairs").isNull(), reject_reason("body")))
-    for body, *verdict in rows_of(judged):
-        assert tuple(verdict) == judge_in_python(body), body
+    parsed = parsed.withColumn("reason", F.when(F.col("pairs").isNull(), reject_reason("body")))
+    for body, *outcome in rows_of(parsed):
+        assert tuple(outcome) == read_in_python(body), body
 
 
 def test_price_bodies_are_taken_whole_or_not_at_all(spark):
@@ -96,7 +96,7 @@ def test_price_bodies_are_taken_whole_or_not_at_all(spark):
     bodies += ['{"Prices":[]}', '{"prices":null}', '{"prices":"[]"}', '{"prices":{}}']
     bodies += ['{"a":{"prices":[]}}', '{"volumes":[[1.5,"e"]],"prices":[[1,2]]}']
     bodies += ['\n{ "pr\\u0069ces" : [ [ 1 , 2 ] ] }\n', '{"prices":[],"damage":1,"items":2}']
-    assert_judged_like_python(spark, bodies)
+    assert_read_like_python(spark, bodies)
 
 
 _NUMBERS = st.integers(-(10**14), 10**14) | st.floats(-1e12, 1e12)
@@ -117,7 +117,7 @@ _BODIES = st.builds(
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(_BODIES, min_size=25, max_size=25))
 def test_generated_price_bodies(spark, bodies):
-    assert_judged_like_python(spark, bodies)
+    assert_read_like_python(spark, bodies)
 
 
 def test_catalog_entries_are_objects_with_a_text_id(spark):

@@ -20,6 +20,7 @@ from tests.support import assert_matches_sql, at, day, frame, ms, write_datasets
 
 KEY = ["coin_id", "price_date"]
 FORECASTS = ["forecast", "forecast_low", "forecast_high"]
+ORDERED_FORECASTS = "0 < forecast_low <= forecast <= forecast_high < inf"
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -153,16 +154,12 @@ def odd_dir(request, tmp_path_factory) -> str:
     ("query", "statement", "outputs", "condition"),
     [
         (queries.crossover_forecast, sql.HELD_OUT_SIDES, 1, "0 <= probability <= 1"),
-        (
-            queries.next_day_price_forecast,
-            sql.HELD_OUT_PRICES,
-            3,
-            "0 < forecast_low <= forecast <= forecast_high < inf",
-        ),
+        (queries.next_day_price_forecast, sql.HELD_OUT_PRICES, 3, ORDERED_FORECASTS),
+        (queries.next_day_outlook, sql.DAYS_AFTER_LATEST_PRICES, 3, ORDERED_FORECASTS),
         (queries.coin_clusters, sql.COIN_PROFILES, 1, "0 <= cluster_no <= 4"),
         (queries.tick_anomaly_model, sql.SCORED_TICKS, 3, "0 <= anomaly_score < inf"),
     ],
-    ids=["crossovers", "prices", "clusters", "anomalies"],
+    ids=["crossovers", "prices", "outlook", "clusters", "anomalies"],
 )
 def test_every_due_row_gets_a_valid_output(spark, odd_dir, query, statement, outputs, condition):
     result = query(spark, odd_dir).toArrow()

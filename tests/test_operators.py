@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide.analytics.watchlists import correlations
 from pricetide.operators.components import coin_groups
-from pricetide.operators.joins import salted_join
+from pricetide.operators.joins import lookup_join, salted_join
 from pricetide.operators.median import exact_median
 from pricetide.operators.series import hot_coins, over_rows, over_ticks
 from pricetide.operators.similarity import band_shape, connecting_links, similar_pairs
@@ -29,12 +29,14 @@ def test_ticks_of_a_hot_coin_see_across_short_and_missing_days(spread_out):
     rng = random.Random(1)
     hours = itertools.accumulate(rng.choices([1, 1, 1, 30, 100], k=150))
     hot = [("hot", ms(hour), float(place + 1)) for place, hour in enumerate(hours)]
-    points = frame(spread_out, PRICE_POINTS, [(*row, at(0)) for row in [*hot, ("cold", 0, 9.0)]])
+    others = [("cold", 0, 9.0), (None, 0, 9.0)]
+    points = frame(spread_out, PRICE_POINTS, [(*row, at(0)) for row in hot + others])
     assert points.where(hot_coins(points)).count() == len(hot)
 
     prices = [price for *_, price in hot]
     expected = [(*row, prices[max(place - 4, 0) : place + 3]) for place, row in enumerate(hot)]
-    assert_rows(over_ticks(points, surroundings, 4, 2), [*expected, ("cold", 0, 9.0, [9.0])])
+    expected += [(*row, [9.0]) for row in others]
+    assert_rows(over_ticks(points, surroundings, 4, 2), expected)
 
 
 def test_a_flood_of_one_row_is_shared_among_tasks(spread_out, monkeypatch):
@@ -63,6 +65,13 @@ def test_elapsed_averages_stay_exact_after_a_huge_spike(spark):
     assert_rows(with_elapsed_averages(rows, [2]), expected)
 
 
+def test_a_lookup_join_matches_keys_of_different_widths(spark):
+    rows = frame(spark, "note string, key int", [("a", 1), ("b", 2), ("c", None)])
+    lookup = frame(spark, "key bigint, value string", [(1, "one"), (2**40, "big"), (None, "none")])
+    joined = lookup_join(rows, lookup, ["key"], "left")
+    assert_rows(joined, [("a", 1, "one"), ("b", 2, None), ("c", None, None)])
+
+
 def test_a_salted_join_spreads_the_output_of_a_hot_key(spark):
     rows = [("hot", number) for number in range(2_000)] + [("cold", 0), ("unmatched", 0)]
     bulky = frame(spark, "key string, value string", [("hot", "HOT"), ("cold", "COLD"), ("x", "")])
