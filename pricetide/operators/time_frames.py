@@ -24,6 +24,7 @@ def with_elapsed_averages(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame
     parts = (
         timed.withColumn("length", F.explode(F.lit([0, *lengths])))
         .selectExpr("coin_id", "day + length AS day", "clock_ms", "length", "price", "1L AS ticks")
+        .where(F.col("day") <= ticks.agg(slot_no("max(epoch_ms)", DAY_MS)).scalar())
         .unionByName(_whole_days(timed, lengths))
     )
 
