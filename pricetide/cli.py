@@ -24,6 +24,7 @@ from pricetide.sources.catalog_pages import find_coin_ids
 from pricetide.sources.lake import Lake
 from pricetide.streaming import alerts, loading, summaries
 from pricetide.streaming import queries as stream_queries
+from pricetide.streaming.base import StreamJob
 from pricetide.streaming.unanswered import UnansweredRequests
 
 log = logging.getLogger(__name__)
@@ -162,7 +163,7 @@ def run_stream(args: argparse.Namespace) -> None:
     job_type, *tables = STREAMS[args.job]
     home = f"{lake.root}/streams/{args.job}"
     job = job_type(lake.spark, args.inbox, home, *(lake[table] for table in tables))
-    job.start(args.every).awaitTermination()
+    _run_job(job, args.every)
 
 
 def watch_requests(args: argparse.Namespace) -> None:
@@ -172,7 +173,14 @@ def watch_requests(args: argparse.Namespace) -> None:
     job = UnansweredRequests(lake.spark, args.runs, home, args.responses)
     if args.complete_until:
         job.declare_complete(args.complete_until)
-    job.start(args.every).awaitTermination()
+    _run_job(job, args.every)
+
+
+def _run_job(job: StreamJob, every: str | None) -> None:
+    if every:
+        job.start(every).awaitTermination()
+    else:
+        job.catch_up()
 
 
 def _lake(args: argparse.Namespace) -> Lake:

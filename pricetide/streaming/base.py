@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and writing a batch so it can be replayed."""
 
+import logging
 from abc import ABC, abstractmethod
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pricetide.session import (
 from pricetide.sources.tables import no_rows
 from pricetide.workspace import cached
 
+log = logging.getLogger(__name__)
+
 _FILES_PER_BATCH = 20_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,7 +72,11 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        query = self.start()
+        query.awaitTermination()
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("Files reached %s out of order; %d keys came too late", self.inbox, dropped)
 
     def arrivals(self, schema: str, inbox: str | None = None) -> DataFrame:
         """The Parquet files in and below the job's inbox, or another, as a stream."""

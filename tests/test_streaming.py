@@ -115,6 +115,28 @@ def test_deduplication_sets_rows_aside_and_forgets_old_keys(spark, folders):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_files_far_out_of_order_are_warned_about(spark, folders, caplog):
+    job = TickDeduplication(spark, *folders)
+    for hour in (500, 501):
+        deliver(job, [("a", ms(hour), 1.0, at(hour))])
+    frame(spark, schemas.PRICE_POINTS, [("a", ms(0), 1.0, at(0))]).write.parquet(f"{job.inbox}/old")
+    job.catch_up()
+    assert "1 keys came too late" in caplog.text
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, folders):
+    job = DailyCandles(spark, *folders)
+    deliver(job, [("a", ms(0), 2.0, at(0))])
+    query = job.start(every="100 milliseconds")
+    try:
+        later = frame(spark, schemas.PRICE_POINTS, [("a", ms(1), 3.0, at(1))])
+        later.coalesce(1).write.parquet(job.inbox, "append")
+        query.processAllAvailable()
+        assert_rows(job.result(), [("a", day(1), 2.0, 3.0, 2.0, 3.0, 2)])
+    finally:
+        query.stop()
+
+
 def test_bad_bodies_are_quarantined(spark, folders):
     job = ResponseIngest(spark, *folders)
     assert job.result().isEmpty()
