@@ -36,9 +36,11 @@ def add_late_prices(prices: DataFrame, silver: Table) -> DataFrame:
         touched.withColumn("is_new", F.lit(False))
     )
     frame_has_new = F.max("is_new").over(by_date().rowsBetween(-LONG_PRECEDING, 0))
+    repeats_date = F.col("price_date") == F.lag("price_date").over(by_date())
+    refuse = F.raise_error("Silver has several rows for a coin and date; refresh it in full.")
     changes = (
         with_daily_averages(series)
-        .withColumn("affected", frame_has_new)
+        .withColumn("affected", F.when(repeats_date, refuse).otherwise(frame_has_new))
         .where("affected")
         .selectExpr("* EXCEPT (is_new, affected)", "if(is_new, 'inserted', 'updated') change_type")
     )

@@ -156,6 +156,15 @@ def test_late_prices_leave_silver_as_a_full_refresh_would(spark, lake):
     assert_rows(lake["silver"].read(), rows_of(refreshed))
 
 
+def test_late_prices_are_refused_for_a_silver_table_that_is_not_daily(spark, lake):
+    lake.fill(bronze=frame(spark, schemas.DATED_PRICES, [(day(2), 1.0, "a"), (day(2), 3.0, "a")]))
+    before = rows_of(silver.refresh_silver(lake["bronze"], lake["silver"]))
+    late = frame(spark, schemas.DATED_PRICES, [(day(1), 2.0, "a")])
+    with pytest.raises(Exception, match="refresh it in full"):
+        silver.add_late_prices(late, lake["silver"])
+    assert_rows(lake["silver"].read(), before)
+
+
 def test_history_replaces_a_named_table_with_the_latest_good_answers(spark, lake):
     name, bounds = unused_table_name("history"), (ms(0) // 1000, ms(48) // 1000)
     spark.range(3).write.saveAsTable(name)
