@@ -43,7 +43,7 @@ def over_ticks(
 def over_rows(
     rows: DataFrame, order: Sequence[str], columns: WindowColumns, before: int = 0, after: int = 0
 ) -> DataFrame:
-    """Rows with window columns in any order per coin; rows that tie on it must be identical.
+    """Rows with window columns by ``order`` per coin; rows that tie on it must be identical.
 
     Nothing bounds how many rows share a date or even all their values, so a hot coin's blocks
     are ranges of about equal size, and identical rows are numbered to let a range end among them.

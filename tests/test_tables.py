@@ -5,6 +5,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricetide.operators.merge import DAY_KEY, insert_missing, upsert
@@ -122,3 +124,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+_BATCHES = st.lists(
+    st.tuples(st.sampled_from([day(1), day(40)]), st.none() | st.floats(0, 9), st.text("aA")),
+    max_size=8,
+)
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(_BATCHES, _BATCHES)
+def test_merging_twice_equals_merging_once_and_alters_no_stored_row(spark, stored, batch):
+    warehouse = Lake.scratch(spark).fill(warehouse=frame(spark, DATED_PRICES, stored))["warehouse"]
+    taken = {(date, coin) for date, _, coin in stored}
+    expected = stored + [row for row in batch if (row[0], row[2]) not in taken]
+    for _ in range(2):
+        insert_missing(warehouse, frame(spark, DATED_PRICES, batch), DAY_KEY)
+        assert_rows(warehouse.read(), expected)
