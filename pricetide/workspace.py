@@ -5,14 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.folders import locate
-from pricetide.session import on_one_machine
+from pricetide.session import on_one_machine, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A written table ends the lineage, so the shuffles that led to it will not be read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,10 +49,40 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and return a plan that only reads them back."""
-    spark = rows.sparkSession
-    folder = f"{working_folder(spark, purpose)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_reread(rows, working_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Intermediate tables of one piece of work, removed as soon as its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """As :func:`materialize`, for rows that nothing reads after the block."""
+        self._folders.append(working_folder(self._spark, purpose))
+        return _write_and_reread(rows, self._folders[-1])
+
+    def release(self, keep_newest: int = 0) -> None:
+        """Remove the tables made so far, except the newest ones."""
+        while len(self._folders) > keep_newest:
+            file_system, location = locate(self._spark, self._folders.pop(0))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
