@@ -6,13 +6,18 @@ no step gathers a component or a node's neighbours in one place.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.joins import lookup_join
-from pricetide.workspace import materialize, ship_library
+from pricetide.workspace import Scratch, ship_library
+
+_BATCHES_AT_ONCE = 25
 
 
 def coin_groups(coins: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,28 +25,46 @@ def coin_groups(coins: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``coin_a`` and ``coin_b``. A group is named after its lowest id.
     """
-    stars = _stars(links)
+    stars = component_stars(links.select("coin_a", "coin_b"))
     sizes = stars.groupBy(F.expr("low AS group_id")).agg(F.expr("count(*) + 1 AS group_size"))
     members = coins.join(stars.selectExpr("high AS coin_id", "low"), "coin_id", "left")
     members = members.selectExpr("coin_id", "coalesce(low, coin_id) AS group_id")
     return lookup_join(members, sizes, ["group_id"], "left").fillna({"group_size": 1})
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Edges ``high, low`` that tie every linked id directly to the lowest id of its component."""
+def component_stars(links: DataFrame) -> DataFrame:
+    """Edges ``high, low`` that tie every linked id directly to the lowest id of its component.
+
+    ``links`` has two columns of ids of one type. The lowest id itself gets no row.
+    """
     ship_library()
+    passes = Scratch(links.sparkSession)
     edges = (
-        links.where("coin_a <> coin_b")
-        .selectExpr("greatest(coin_a, coin_b) AS high", "least(coin_a, coin_b) AS low")
+        links.toDF("one", "other")
+        .where("one <> other")
+        .selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
         .distinct()
     )
     while True:
-        edges = materialize(edges.mapInPandas(_collapse_batches, edges.schema), "links")
+        edges = passes.materialize(edges.mapInArrow(_collapse_batches, edges.schema), "links")
+        passes.release(keep_newest=1)
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
+def join_trees(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Update each position's lowest connected position for further pairs of positions."""
+    while True:
+        apart = roots[first] != roots[second]
+        if not apart.any():
+            return roots
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
@@ -73,20 +96,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each batch of edges into stars that connect the same nodes, which saves passes."""
-    for batch in batches:
-        parents: dict[str, str] = {}
-        for edge in zip(batch["high"], batch["low"]):
-            low, high = sorted(_root(parents, node) for node in edge)
-            if low != high:
-                parents[high] = low
-        nodes = list(parents)
-        yield pd.DataFrame({"high": nodes, "low": [_root(parents, node) for node in nodes]})
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the edges at hand into stars that connect the same nodes, which saves passes."""
+    for several in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.concat_batches(several)
+        nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+        high, low = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+        roots = join_trees(np.arange(len(nodes)), high, low)
+        linked = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(linked), "low": nodes.take(roots[linked])})

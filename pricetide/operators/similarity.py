@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.components import join_trees
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.vectors import Tile, compare_in_tiles, dense_matrix
 from pricetide.workspace import materialize, ship_library
@@ -85,7 +86,7 @@ def connecting_links(
     def link(tile: Tile) -> Iterator[dict]:
         roots = np.arange(len(tile.values))
         for first, second, _ in _similar_positions(tile, threshold):
-            roots = _join_trees(roots, first, second)
+            roots = join_trees(roots, first, second)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"coin_a": tile.coin_ids(roots[linked]), "coin_b": tile.coin_ids(linked)}
 
@@ -200,15 +201,3 @@ def _outlines(units: np.ndarray) -> np.ndarray:
     stretches = np.array_split(units[:, ~kept], _OUTLINE_STRETCHES, axis=1)
     lengths = (np.linalg.norm(stretch, axis=1) for stretch in stretches)
     return np.column_stack([units[:, kept], *lengths]).astype(np.float32)
-
-
-def _join_trees(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Update each position's lowest connected position for further pairs."""
-    while True:
-        apart = roots[first] != roots[second]
-        if not apart.any():
-            return roots
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
