@@ -67,8 +67,11 @@ class Tally(ABC):
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield self._answer(batches)
 
+        # In a fixed order, a shard that is computed again after a loss gives the same answers.
         return (
             blocks.map(send, sent, notes)
+            .repartition("shard")
+            .sortWithinPartitions("shard", "block")
             .groupBy("shard")
             .applyInArrow(answer, "block bigint, first bigint, counts binary")
             .withColumn("tally", F.lit(type(self).__name__))
@@ -141,11 +144,10 @@ class CountMinSketch(Tally):
 
     def _add_up(self, encoded: np.ndarray, counts: np.ndarray) -> np.ndarray:
         keys = encoded.view(np.uint32).astype(np.uint64)
-        # Only the distinct keys decide the width, so it does not matter in which order they came.
-        width = self.CELLS_PER_KEY * np.count_nonzero(changes(np.sort(keys)))
+        width = self.CELLS_PER_KEY * len(keys)
         estimates = np.full(len(keys), np.inf)
         for row in range(self.DEPTH):
-            cells = ((scramble(keys, row) >> 32) * int(width) >> 32).astype(np.int64)
+            cells = ((scramble(keys, row) >> 32) * width >> 32).astype(np.int64)
             np.minimum(estimates, np.bincount(cells, counts)[cells], out=estimates)
         return estimates
 

@@ -31,10 +31,13 @@ class Words(NamedTuple):
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def spellings(self) -> np.ndarray:
+        """The distinct words as ``bytes`` objects."""
+        return self.vocabulary.to_numpy(zero_copy_only=False)
+
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word, the same in every batch."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in distinct]
+        hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in self.spellings()]
         return np.array(hashes, np.uint64)[self.codes]
 
     def totals(self, amounts: np.ndarray) -> np.ndarray:

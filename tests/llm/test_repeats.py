@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 from collections.abc import Sequence
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -16,7 +15,7 @@ from pricetide.llm.repeated_passages import remove_repeated_passages
 from pricetide.llm.suffix_array import suffix_array
 from pricetide.llm.tallies import CountMinSketch, ExactTally
 from pricetide.llm.words import split_words
-from tests.llm.corpora import by_id, documents, overlapping_texts, prose, words_of
+from tests.llm.corpora import by_id, documents, overlapping_texts, prose, spans_of, words_of
 from tests.support import frame, rows_of
 
 
@@ -32,11 +31,6 @@ def covered_by_repeats(sequences: Sequence[Sequence], width: int) -> list[list[b
     return result
 
 
-def spans_of(covered: list[bool]) -> list[dict]:
-    runs = [list(run) for gone, run in groupby(range(len(covered)), covered.__getitem__) if gone]
-    return [{"start": run[0], "end": run[-1] + 1} for run in runs]
-
-
 @pytest.mark.parametrize("width", [1, 6, 35])
 def test_passages_match_brute_force(tiny_blocks, width):
     texts = overlapping_texts(width)
