@@ -7,8 +7,21 @@ Where an operator returns whole texts, its query reports their digests instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.llm.decontamination import find_contamination
+from pricetide.llm.fertility import apply_fertility_rules
+from pricetide.llm.html_text import extract_visible_text
+from pricetide.llm.jaccard_join import jaccard_groups
+from pricetide.llm.mixing import cycling_weights, mix_sources
+from pricetide.llm.quality_classifier import fit_quality_model
 from pricetide.llm.repeated_bytes import remove_repeated_bytes
 from pricetide.llm.repeated_passages import remove_repeated_passages
+from pricetide.llm.secret_scan import fit_secret_scanner
+from pricetide.llm.starter_findings import starter_findings
+from pricetide.llm.warc_reader import list_packages, read_records, record_ranges
+from pricetide.llm.warc_writer import write_packages
+from pricetide.workspace import working_folder
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +50,77 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links are a Jaccard similarity of 0.75 on 5-word shingles."""
+    return jaccard_groups(_texts(spark, data_dir)).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of which benchmark items."""
+    benchmark = read_dataset(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and token measures, and whether they are those of usable prose."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return apply_fertility_rules(docs, language_column="lang").drop("text", "lang")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A third of the labels is held out of the fit."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    labels = read_dataset(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(docs, labels.where(~held_out), metadata=["n_chars"])
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidate credentials with their scores, and how many are taken as real."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text", "source")
+    scanned = fit_secret_scanner(starter_findings(spark)).scan(docs, path_column="source")
+    return scanned.selectExpr(
+        "doc_id",
+        "size(findings) AS n_candidates",
+        "n_secrets",
+        "findings",
+        "sha2(redacted_text, 256) AS redacted_sha256",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of sources weighing 5, 2 and 1 in turn."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return mix_sources(docs, cycling_weights(*SOURCE_WEIGHTS)).documents()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, with its layout."""
+    pages = read_dataset(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_visible_text(pages).drop("html")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, read back from the ZIP-packaged WARC archives that it is written to."""
+    folder = working_folder(spark, "archives")
+    write_packages(read_dataset(spark, data_dir, "pages"), folder)
+    return read_records(record_ranges(list_packages(spark, folder))).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "intact",
+    )
