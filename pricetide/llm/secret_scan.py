@@ -36,6 +36,8 @@ DICTIONARY = tuple(
 SECRET_WORDS = "auth bearer credential key pass pwd secret token".split()
 HARMLESS_WORDS = "checksum commit digest etag hash integrity md5 order public sha uuid".split()
 SAMPLE_WORDS = "demo dummy example fake fixture mock placeholder sample test tutorial".split()
+# How widely used kinds of keys and tokens begin.
+KEY_PREFIXES = "AIza AKIA ASIA eyJ ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split()
 
 _CANDIDATE = "|".join(
     [
@@ -109,7 +111,7 @@ def fit_secret_scanner(
     dictionary: Sequence[str] = DICTIONARY,
     max_examples: int = MAX_EXAMPLES,
     trees: int = 25,
-    depth: int = 9,
+    depth: int = 10,
     seed: int = 0,
 ) -> SecretScanner:
     """Learn from findings ``value, before, after, path`` whose ``label`` is 1 for a real secret.
@@ -164,10 +166,13 @@ def _with_candidates(rows: DataFrame, path_column: str | None) -> DataFrame:
     path = F.nvl(path_column, F.lit("")) if path_column else F.lit("")
 
     def in_context(value: Column, i: Column) -> Column:
+        # A long variable name is a candidate too, and must still count as the next one's context.
+        before = F.concat_ws("", F.get("_values", i - 1), F.get("_gaps", i))
+        after = F.concat_ws("", F.get("_gaps", i + 1), F.get("_values", i + 1))
         return F.struct(
             value.alias("value"),
-            F.right(F.get("_gaps", i), F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(F.get("_gaps", i + 1), F.lit(_CONTEXT_CHARS)).alias("after"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.left(after, F.lit(_CONTEXT_CHARS)).alias("after"),
             path.alias("path"),
         )
 
@@ -213,11 +218,13 @@ def _features(found: Column, dictionary: Sequence[str]) -> Column:
         share("[0-9a-fA-F]"),
         share("[^0-9a-zA-Z]"),
         share(any_of(dictionary)),
+        value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
         found["path"].rlike(sample_word),
         found["path"].rlike(r"(?i)\benv\b|conf|credential|secret|setting"),
         just_before(SECRET_WORDS),
         just_before(HARMLESS_WORDS),
         found["before"].rlike(r"""[=:]\s*["']?$"""),
-        F.concat_ws(" ", found["before"], found["after"]).rlike(sample_word),
+        found["before"].rlike(rf"{sample_word}\w*+\W*+$")
+        | found["after"].rlike(rf"^\W*(?:#|//).*{sample_word}"),
     ]
     return F.array(*(feature.cast("double") for feature in features))

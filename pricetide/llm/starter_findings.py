@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.secret_scan import DICTIONARY
+from pricetide.llm.secret_scan import DICTIONARY, KEY_PREFIXES
 
 # The text before and after a value, by what it suggests. A bar marks the value's place.
 _SETTINGS = {
@@ -50,7 +50,7 @@ _PATHS = ["", "web", "forum/post", "src/main.py", "deploy/.env", "app/config.yam
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/tutorial.md", "examples/client.js"]
 
 
-def starter_findings(spark: SparkSession, each: int = 60) -> DataFrame:
+def starter_findings(spark: SparkSession, each: int = 100) -> DataFrame:
     """``value, before, after, path, label``, with ``each`` findings per shape and setting."""
     shapes = _shapes()
     cases = list(product(shapes, _SETTINGS))
@@ -89,19 +89,21 @@ def _shapes() -> dict[str, Column]:
     def joined(*parts: Column | str) -> Column:
         return F.concat(*(F.lit(part) for part in parts))
 
+    mask = F.repeat(_choice("mask", list("xX0*")), 16 + _number("length", 24))
     groups = "^(.{8})(.{4})(.{4})(.{4})(.{12}).*"
     phrase = F.call_function("concat_ws", _choice("separator", ["_", "-", "/", ""]), *words)
     return {
         "hex": F.left(hexadecimal, _choice("length", [32, 40, 64])),
         "mixed": some(mixed, 16, 30),
         "base64": joined(some(base64, 22, 86), _choice("padding", ["=", "=="])),
-        "prefixed": joined(_choice("prefix", ["key_live_", "tok-", "pat_"]), some(mixed, 28, 48)),
+        "prefixed": joined(_choice("prefix", KEY_PREFIXES), some(mixed, 28, 48)),
         "capitals": joined("AKIA", F.upper(some(mixed, 16, 16))),
         "signed": joined("eyJ", some(mixed, 17, 33), ".eyJ", mixed, ".", F.right(mixed, F.lit(43))),
         "password": joined(some(mixed, 7, 12), _choice("mark", list("!#$%&*@")), some(digits, 0, 2)),
         "uuid": F.regexp_replace(hexadecimal, groups, "$1-$2-$3-$4-$5"),
         "number": some(digits, 16, 24),
-        "masked": F.repeat(_choice("mask", list("xX0*")), 16 + _number("length", 24)),
+        "masked": mask,
+        "masked key": joined(_choice("prefix", KEY_PREFIXES), mask),
         "phrase": phrase,
         "constant": F.upper(phrase),
         "identifier": joined(words[0], *map(F.initcap, words[1:]), some(digits, 0, 2)),
