@@ -225,6 +225,6 @@ def _features(found: Column, dictionary: Sequence[str]) -> Column:
         just_before(HARMLESS_WORDS),
         found["before"].rlike(r"""[=:]\s*["']?$"""),
         found["before"].rlike(rf"{sample_word}\w*+\W*+$")
-        | found["after"].rlike(rf"^\W*(?:#|//).*{sample_word}"),
+        | found["after"].rlike(rf"^\W*\s(?:#|//)[\w ]*{sample_word}"),
     ]
     return F.array(*(feature.cast("double") for feature in features))
