@@ -1,5 +1,7 @@
 """All-or-nothing readers for the JSON bodies that the price service sends."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,27 +11,33 @@ CATALOG_ENTRY_SCHEMA = "struct<id: variant, symbol: string, name: string>"
 _JSON_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxNumLen', '2147483647',
     'columnNameOfCorruptRecord', 'damage')"""
-# Times are read as doubles, which hold every integer below this one exactly.
-_EXACT_INTEGER_LIMIT = 2**53
+# Doubles hold every integer below this one exactly.
+_EXACT_IN_DOUBLE = 2**53
 # Matches a body in which no list starts with a value that has a fraction or an exponent.
 _LISTS_START_WHOLE = r"^(?:[^\[]*\[(?>[^,.eE\[]*)(?![.eE]))*+[^\[]*\z"
+# The keys around a body in its envelope. They are drawn at random, so no body can imitate them.
+_OPENING, _CLOSING = secrets.token_hex(12), secrets.token_hex(12)
 
 
 def _documents(text: str, schema: str) -> str:
     """SQL for an array of the JSON value in ``text``, empty unless all of it fits ``schema``.
 
     On its own, ``from_json`` overlooks anything after the first value and returns the readable
-    part of a damaged one. Parsing the text inside an envelope exposes both.
+    part of a damaged one. Parsing the text inside an envelope exposes both. Text that breaks out
+    of its place either adds a key to the envelope or loses one.
     """
     return f"""flatten(transform(
         array(from_json(
-            concat('{{"items":[', {text}, '],"complete":true}}'),
-            'items array<{schema}>, complete boolean, damage string',
+            concat('{{"parts":{{"{_OPENING}":[', {text}, '],"{_CLOSING}":[]}}}}'),
+            'parts map<string, array<{schema}>>, damage string',
             {_JSON_OPTIONS})),
         envelope -> if(
-            envelope.complete AND envelope.damage IS NULL AND size(envelope.items) = 1,
-            envelope.items,
+            envelope.damage IS NULL
+                AND map_keys(envelope.parts) = array('{_OPENING}', '{_CLOSING}')
+                AND size(envelope.parts['{_OPENING}']) = 1,
+            envelope.parts['{_OPENING}'],
             array())))"""
 
 
@@ -38,22 +46,25 @@ def _document(text: str, schema: str) -> str:
 
 
 def price_pairs(body: str) -> Column:
-    """The ``[epoch_ms, price]`` pairs of a price body, or null if anything in it is wrong.
+    """The ``epoch_ms, price`` pairs of a price body, or null if anything in it is wrong.
 
     A body is good when it is a JSON object whose ``prices`` list holds nothing but pairs of an
-    integer and a number or null. Doubles cannot tell ``1.0`` from ``1``, so the rare body that
-    may spell a time that way is read a second time, as text.
+    integer and a number or null. A time too large for ``bigint``, or a price too large for
+    ``double``, becomes null. Doubles cannot tell ``1.0`` from ``1`` and round huge integers, so
+    the rare body that may have such a time is read a second time, as text.
     """
     as_text = _document(body, "struct<prices: array<array<string>>>")
-    return F.expr(f"""get(filter(
-        {_documents(body, PRICE_BODY_SCHEMA)},
-        doc -> forall(doc.prices, pair ->
-                size(pair) = 2
-                AND abs(get(pair, 0)) < {_EXACT_INTEGER_LIMIT}
-                AND abs(get(pair, 1)) IS DISTINCT FROM double('inf'))
-            AND ({body} RLIKE r'{_LISTS_START_WHOLE}'
-                OR forall({as_text}.prices, pair -> get(pair, 0) RLIKE '^-?[0-9]+$'))
-        ), 0).prices""")
+    price = "if(abs(pair[1]) < double('inf'), pair[1], NULL) AS price"
+    return F.expr(f"""get(transform(
+        filter({_documents(body, PRICE_BODY_SCHEMA)}, doc -> doc.prices IS NOT NULL),
+        doc -> CASE
+            WHEN forall(doc.prices, pair -> size(pair) = 2 AND abs(get(pair, 0)) < {_EXACT_IN_DOUBLE})
+                AND {body} RLIKE r'{_LISTS_START_WHOLE}'
+            THEN transform(doc.prices, pair -> struct(bigint(pair[0]) AS epoch_ms, {price}))
+            WHEN forall({as_text}.prices, pair -> size(pair) = 2 AND get(pair, 0) RLIKE '^-?[0-9]+$')
+            THEN zip_with({as_text}.prices, doc.prices,
+                (texts, pair) -> struct(try_cast(texts[0] AS bigint) AS epoch_ms, {price}))
+        END), 0)""")
 
 
 def reject_reason(body: str) -> Column:
@@ -69,13 +80,16 @@ def catalog_items(body: str) -> Column:
     """The items of a coin list page, or null unless the whole body is a JSON array.
 
     An array with items other than objects does not fit the declared schema. It is read again
-    item by item, and those items become null.
+    item by item, and those items become null. A text item can look just like an object then, but
+    not in a copy of the page without escapes, where it has no quotes.
     """
+    without_escapes = rf"regexp_replace({body}, r'\\.', '')"
     return F.expr(f"""coalesce(
         {_document(body, f"array<{CATALOG_ENTRY_SCHEMA}>")},
-        transform(
-            {_document(body, "array<variant>")},
-            item -> try_variant_get(item, '$', '{CATALOG_ENTRY_SCHEMA}')))""")
+        zip_with(
+            {_document(body, "array<string>")},
+            {_document(without_escapes, "array<string>")},
+            (item, bare) -> if(bare LIKE '{{%"%', {_document("item", CATALOG_ENTRY_SCHEMA)}, NULL)))""")
 
 
 def entry_id(item: str) -> Column:

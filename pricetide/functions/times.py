@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 DAY_S = 86_400
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+# The first and the last millisecond of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def slot_no(epoch_ms: str, slot_ms: int) -> Column:

@@ -54,7 +54,7 @@ def fetch_overlap(responses: DataFrame) -> DataFrame:
         "explode_outer(array_prepend(pairs, NULL)) AS pair",
     )
     merged = entries.groupBy(
-        F.expr("bigint(pair[0]) AS epoch_ms"),
+        F.expr("pair.epoch_ms AS epoch_ms"),
         "coin_id",
         F.expr("if(pair IS NULL, hour, NULL) AS response_hour"),
     ).agg(
@@ -84,7 +84,7 @@ def shifted_bounds(runs: DataFrame, responses: DataFrame) -> DataFrame:
     shifted = calls.where("from_s <> planned_from_s OR to_s <> planned_to_s")
     # Few calls are shifted, so bodies are joined in and parsed only for those.
     with_bodies = shifted.join(responses.select("response_id", "body"), "response_id")
-    outside = "pair[0] < planned_from_s * 1000 OR pair[0] > planned_to_s * 1000"
+    outside = "(pair.epoch_ms BETWEEN planned_from_s * 1000 AND planned_to_s * 1000) IS NOT TRUE"
     return parse_responses(with_bodies).selectExpr(
         "response_id",
         "run_id",

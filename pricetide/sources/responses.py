@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.payloads import price_pairs, reject_reason
-from pricetide.functions.times import utc_date
+from pricetide.functions.times import CALENDAR_MS, utc_date
 
 DECODED_COLUMNS = ("response_id", "pair_no", "coin_id", "epoch_ms", "price_date", "price")
 
@@ -18,16 +18,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def price_rows(parsed: DataFrame) -> DataFrame:
-    """One row per pair, with ``pair_no``, ``epoch_ms``, ``price`` and ``price_date`` added."""
+    """One row per pair, with ``pair_no``, ``epoch_ms``, ``price`` and ``price_date`` added.
+
+    A time outside the years 1 to 9999 has no date.
+    """
+    has_date = F.col("epoch_ms").between(*CALENDAR_MS)
     return (
         parsed.selectExpr("*", "posexplode(pairs) AS (position, pair)")
-        .selectExpr(
-            "* EXCEPT (pairs, position, pair)",
-            "position + 1 AS pair_no",
-            "bigint(pair[0]) AS epoch_ms",
-            "pair[1] AS price",
-        )
-        .withColumn("price_date", utc_date("epoch_ms"))
+        .selectExpr("* EXCEPT (pairs, position, pair)", "position + 1 AS pair_no", "pair.*")
+        .withColumn("price_date", F.when(has_date, utc_date("epoch_ms")))
     )
 
 

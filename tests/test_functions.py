@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import sys
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from pricetide.functions.times import midnight_s, next_boundary_ms, utc_date
 from pricetide.schemas import CATALOG_PAGES
 from pricetide.session import session_settings
 from pricetide.sources.catalog_pages import catalog_entries
+from pricetide.sources.responses import decode_responses
 from tests.support import DAY_MS, HOUR_MS, assert_rows, day, frame, ms, rows_of
 
 
@@ -58,6 +60,11 @@ def test_times_are_utc_in_any_session(spark):
         assert evaluate(spark, next_boundary_ms("x", HOUR_MS), boundaries, "bigint") == boundaries
 
 
+def as_stored(time: int, price: float | None) -> dict:
+    finite = price is not None and abs(price) <= sys.float_info.max
+    return {"epoch_ms": time if -(2**63) <= time < 2**63 else None, "price": price if finite else None}
+
+
 def read_in_python(body: str | None) -> tuple[list | None, str | None]:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
@@ -72,7 +79,7 @@ def read_in_python(body: str | None) -> tuple[list | None, str | None]:
         return None, "no_prices"
     shapes = ([int, int], [int, float], [int, type(None)])
     if all(isinstance(pair, list) and [*map(type, pair)] in shapes for pair in document["prices"]):
-        return document["prices"], None
+        return [as_stored(*pair) for pair in document["prices"]], None
     return None, "bad_pair"
 
 
@@ -99,6 +106,28 @@ def test_price_bodies_are_taken_whole_or_not_at_all(spark):
     assert_read_like_python(spark, bodies)
 
 
+def test_no_body_can_break_out_of_its_envelope(spark):
+    endings = ['],"x":[0', '],"complete":true}junk', "]}}", ']},"x":{"y":[0', '],"x":[]}}']
+    endings += [']},"parts":{"x":[{"prices":[]}', '],"items":[{"prices":[]}', ',"x":1']
+    assert_read_like_python(spark, ['{"prices":[[1,2]]}' + ending for ending in endings])
+
+
+def test_the_size_of_a_number_drops_neither_pair_nor_body(spark):
+    last_ms, huge = 253_402_300_799_999, "9" * 1500
+    cases = {
+        f"[{ms(0)},1.5]": (ms(0), day(1), 1.5),
+        "[1717200000000000001,2]": (1_717_200_000_000_000_001, None, 2.0),
+        f"[{last_ms},1e999]": (last_ms, datetime.date.max, None),
+        f"[{last_ms + 1},-{huge}]": (last_ms + 1, None, None),
+        f"[{-(2**63)},3]": (-(2**63), None, 3.0),
+        f"[{2**63},4]": (None, None, 4.0),
+        f"[{huge},5]": (None, None, 5.0),
+    }
+    response = (1, "a", f'{{"prices":[{",".join(cases)}]}}')
+    decoded = decode_responses(frame(spark, "response_id int, coin_id string, body string", [response]))
+    assert_rows(decoded.select("epoch_ms", "price_date", "price"), cases.values())
+
+
 _NUMBERS = st.integers(-(10**14), 10**14) | st.floats(-1e12, 1e12)
 _VALUES = st.recursive(
     st.none() | st.booleans() | _NUMBERS | st.text('[]1.e,"', max_size=4),
@@ -125,12 +154,14 @@ def test_catalog_entries_are_objects_with_a_text_id(spark):
         '[{"id":"a","name":"\\u00c9 ","extra":{"id":"x"}},{"id":"b","symbol":null},{"name":"n"}]',
         '[5,null,"{\\"id\\":\\"x\\"}",[{"id":"x"}],{"id":7},{"ID":"x"},{"id":"c","symbol":"s"}]',
         '[{"id":"x","id":"d"}]',
+        '[1,{"id":"e\\"","x":{"k":1,"k":2}},{"id":{"k":1,"k":2}},"{\\u0022id\\u0022:1}"]',
         "[]",
     ]
     unreadable = ['{"id":"x"}', '[{"id":"x"},{"id"', '[{"id":"x"}] x', "null", "", None]
+    unreadable += ['[{"id":"x"}]],"x":[0', '[1,{"id":"x\\q"}]']
     pages = frame(spark, CATALOG_PAGES, [(0, day(1), body) for body in readable + unreadable])
     assert_rows(
         catalog_entries(pages).select("coin_id", "symbol", "coin_name"),
-        [("a", None, "É "), ("b", None, None), ("c", "s", None), ("d", None, None)],
+        [("a", None, "É "), ("c", "s", None), *((coin, None, None) for coin in ("b", "d", 'e"'))],
     )
     assert_rows(pages.where(catalog_items("body").isNull()).select("body"), zip(unreadable))
