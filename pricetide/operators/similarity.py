@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.components import join_trees
 from pricetide.operators.joins import lookup_join
-from pricetide.operators.vectors import Tile, compare_in_tiles, dense_matrix
+from pricetide.operators.vectors import Tile, compare_blocks, compare_in_tiles, dense_matrix
 from pricetide.workspace import materialize, ship_library
 
 # Coins times days in a block. The two blocks of a tile then take about 100 MB as a matrix.
 BLOCK_CELLS = 6_000_000
 # Hash buckets aim at this size: comparing within one costs about as much as shuffling it.
 BUCKET_COINS = 2_000
-# Up to this many coins, multiplying all blocks is cheaper than hashing with near certainty.
-EXHAUSTIVE_COINS = 2_000_000
-NEGLIGIBLE_MISS_RATE = 1e-15
+# At most this many directions get a cell, and so many series are gathered to choose them.
+MOST_CELLS = 512
 
 _BUCKET = ("band", "bucket")
 _BAND_BITS = range(3, 25)
 _PRODUCT_ROWS = 256
+_OPEN_CELL = MOST_CELLS
+_ANGLE_SLACK = 1e-6
 _OUTLINE_STRETCHES = 16
 # Well above the rounding error of a single-precision product of unit vectors.
 _OUTLINE_SLACK = 1e-3
@@ -70,17 +71,12 @@ def similar_pairs(
 
 
 def connecting_links(
-    vectors: DataFrame,
-    threshold: float,
-    block_cells: int = BLOCK_CELLS,
-    exhaustive_coins: float = EXHAUSTIVE_COINS,
+    vectors: DataFrame, threshold: float, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
-    """Links ``coin_a, coin_b`` that connect the same coins as all similar pairs would.
+    """Links ``coin_a, coin_b`` that connect exactly the coins that all similar pairs would.
 
-    A tile reports at most one link per coin, however many of its coins are alike. No index can
-    rule out pairs of long, noisy series for certain, so up to ``exhaustive_coins`` every block
-    meets every other. Beyond that, series are hashed so many times over that the chance of
-    missing a link is :data:`NEGLIGIBLE_MISS_RATE`, and the work no longer grows with the square.
+    Identical series are linked at once and searched as one. The others meet in the tiles of their
+    :func:`cell_members`, and a tile reports at most one link per coin, however many are alike.
     """
 
     def link(tile: Tile) -> Iterator[dict]:
@@ -90,14 +86,60 @@ def connecting_links(
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         yield {"coin_a": tile.coin_ids(roots[linked]), "coin_b": tile.coin_ids(linked)}
 
-    market, schema = _measure(vectors, block_cells), "coin_a string, coin_b string"
-    if market.coins > exhaustive_coins:
-        members = _bucket_members(vectors, market, threshold, NEGLIGIBLE_MISS_RATE)
-        return compare_in_tiles(members.drop("buckets"), _BUCKET, link, schema)
+    distinct = vectors.groupBy("days", "values").agg(F.expr("min(coin_id) AS coin_id"))
+    distinct = materialize(distinct, "distinct-series")
+    copies = vectors.join(distinct, "coin_id", "left_anti").withColumnRenamed("coin_id", "coin_b")
+    identical = lookup_join(copies, distinct, ["days", "values"])
+
+    days = distinct.select(F.explode("days")).distinct().count()
+    block_coins = max(block_cells // max(days, 1), 1)
+    members = materialize(cell_members(distinct, threshold), "cell-members")
+    blocks = members.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(resident) / {block_coins}) AS own"),
+        F.expr(f"ceil(count_if(NOT resident) / {block_coins}) AS visiting"),
+    )
+    # Blocks of residents come first and meet all blocks. Blocks of visitors meet only those.
+    blocks = lookup_join(members, blocks.where("own > 0"), ["cell"]).selectExpr(
+        *members.columns,
+        "if(resident, 0, own) + pmod(xxhash64(coin_id), if(resident, own, visiting)) AS block",
+        "if(resident, own + visiting, own) AS partners",
+    )
+    similar = compare_blocks(blocks, ["cell"], link, "coin_a string, coin_b string")
+    return similar.union(identical.select("coin_id", "coin_b"))
+
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    block_count = max(math.ceil(market.coins / market.block_coins), math.isqrt(2 * cores))
-    return compare_in_tiles(vectors.withColumn("block_count", F.lit(block_count)), [], link, schema)
+def cell_members(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each series in the ``cell`` where it is ``resident``, and in those that it has to visit.
+
+    A cell holds the series that are similar to its centre, one of a sample of the series. By the
+    triangle inequality for angles, whatever is similar to a resident lies within twice the
+    threshold's angle of the centre, so only such series visit, and only from later cells. The
+    series near no centre share one last cell. No exact bound can part those, so the work within
+    it grows with the square of their number.
+    """
+    ship_library()
+    sample = vectors.orderBy(F.xxhash64("coin_id")).limit(MOST_CELLS).toArrow()
+    centre_days, centres, _ = dense_matrix(sample)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    # A cell pays off only if it is crowded, as it is when the sample has a second series for it.
+    alike = centres @ centres.T >= threshold
+    centres = centres[(alike.sum(axis=1) > 1) & ~np.tril(alike, -1).any(axis=1)]
+    reach = math.cos(min(2 * math.acos(threshold) + _ANGLE_SLACK, math.pi))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.append(np.arange(len(centres)), _OPEN_CELL)
+        for batch in batches:
+            days, values, _ = dense_matrix(batch)
+            _, own, theirs = np.intersect1d(days, centre_days, return_indices=True)
+            cosines = values[:, own] @ centres[:, theirs].T / np.linalg.norm(values, axis=1)[:, None]
+            cosines = np.column_stack([cosines, np.full(len(batch), threshold)])
+            homes = numbers[cosines.argmax(axis=1)]
+            for number, closeness in zip(numbers, cosines.T):
+                chosen = np.flatnonzero((closeness >= reach) & (homes >= number))
+                members = batch.take(chosen).append_column("cell", np.full(len(chosen), number))
+                yield members.append_column("resident", homes[chosen] == number)
+
+    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell bigint, resident boolean")
 
 
 def band_shape(coins: int, usual: float, threshold: float, miss_rate: float) -> tuple[int, int]:

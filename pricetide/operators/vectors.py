@@ -39,6 +39,7 @@ def daily_vectors(rows: DataFrame, value: str) -> DataFrame:
     return (
         rows.groupBy("coin_id")
         .agg(F.expr(f"collect_list(struct(unix_date(price_date) AS day, {value} AS value)) AS v"))
+        .withColumn("v", F.sort_array("v"))
         .selectExpr("coin_id", "v.day AS days", "v.value AS values")
     )
 
@@ -51,9 +52,26 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Run ``compare`` on every tile of every group; any two series of a group share one tile.
 
-    ``vectors`` carries its group's ``block_count``. ``compare`` yields mappings from the column
-    names in ``schema`` to arrays, and pairs only the first block with the second. In a tile on
-    the diagonal, every series is in both.
+    ``vectors`` carries its group's ``block_count``. See :func:`compare_blocks` for ``compare``.
+    """
+    blocks = vectors.selectExpr(
+        "* EXCEPT (block_count)",
+        "pmod(xxhash64(coin_id), block_count) AS block",
+        "block_count AS partners",
+    )
+    return compare_blocks(blocks, group, compare, schema)
+
+
+def compare_blocks(
+    vectors: DataFrame,
+    group: Sequence[str],
+    compare: Callable[[Tile], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on the tiles of each ``block`` with its group's first ``partners`` blocks.
+
+    ``compare`` yields mappings from the column names in ``schema`` to arrays, and pairs only the
+    first block with the second. In a tile on the diagonal, every series is in both.
     """
     ship_library()
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -63,11 +81,7 @@ def compare_in_tiles(
             yield from pa.table(part, schema=result_schema).to_batches()
 
     return (
-        vectors.selectExpr(
-            "* EXCEPT (block_count)",
-            "pmod(xxhash64(coin_id), block_count) AS block",
-            "explode(sequence(0, block_count - 1)) AS partner",
-        )
+        vectors.selectExpr("* EXCEPT (partners)", "explode(sequence(0, partners - 1)) AS partner")
         .selectExpr(
             "* EXCEPT (partner)",
             "least(block, partner) AS first_block",

@@ -13,7 +13,7 @@ from pricetide.operators.components import coin_groups
 from pricetide.operators.joins import lookup_join, salted_join
 from pricetide.operators.median import exact_median
 from pricetide.operators.series import hot_coins, over_rows, over_ticks
-from pricetide.operators.similarity import band_shape, connecting_links, similar_pairs
+from pricetide.operators.similarity import band_shape, cell_members, connecting_links, similar_pairs
 from pricetide.operators.time_frames import with_elapsed_averages
 from pricetide.schemas import DATED_PRICES, PRICE_POINTS
 from tests.support import DAY_MS, assert_rows, at, day, frame, ms, rows_of
@@ -142,12 +142,16 @@ def test_connecting_links_give_the_groups_of_all_similar_pairs(spread_out, marke
     assert len(links) < len(true_pairs) / 3
 
 
-def test_a_market_too_large_to_multiply_out_gets_the_same_groups(spark, market, monkeypatch):
-    monkeypatch.setattr("pricetide.operators.similarity.BUCKET_COINS", 10)
+def test_cells_part_most_coins_of_a_clustered_market_but_no_similar_pair(spark, market):
     rows, true_pairs = market
-    links = rows_of(connecting_links(frame(spark, VECTORS, rows), 0.9, exhaustive_coins=0))
-    coins = [row[0] for row in rows]
-    assert groups_by_search(coins, links) == groups_by_search(coins, true_pairs)
+    members = cell_members(frame(spark, VECTORS, rows), 0.9).select("coin_id", "cell", "resident")
+    meeting = {
+        tuple(sorted([one[0], other[0]]))
+        for one, other in itertools.combinations(rows_of(members), 2)
+        if one[1] == other[1] and (one[2] or other[2])
+    }
+    assert meeting >= true_pairs.keys()
+    assert len(meeting) < 0.15 * len(rows) * (len(rows) - 1) / 2
 
 
 def test_hashing_work_grows_far_slower_than_the_market():
