@@ -4,47 +4,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.functions.aggregates import opening_tick
 from pricetide.functions.times import HOUR_MS, slot_no, utc_date
 from pricetide.operators.averages import LONG_PRECEDING, side, signal, with_daily_averages
 from pricetide.operators.prices import by_date, usable_points
 from pricetide.streaming.base import Progress, RollingJob
-from pricetide.streaming.feed import TIMELY_MS, first_open_date, timely
+from pricetide.streaming.feed import TIMELY_MS, RollingTickJob, first_open_date, untimely_reason
 
 LONGEST_NORMAL_SILENCE_MS = 3 * HOUR_MS
 
 
-class CrossoverAlerts(RollingJob):
+class CrossoverAlerts(RollingTickJob):
     """BUY and SELL alerts from each day's first price.
 
     Per coin it carries the days that can still change, the twenty before them that their
     averages need, and the side that the coin held on those.
     """
 
-    output_mode = "update"
     result_schema = (
         "coin_id string, price_date date, price double, moving_avg_5 double, "
         "moving_avg_20 double, signal string"
     )
-    carry_schema = "coin_id string, price_date date, price double, settled boolean, held_side int"
-
-    def stream(self) -> DataFrame:
-        return (
-            timely(usable_points(self.arrivals(schemas.PRICE_POINTS)))
-            .groupBy("coin_id", F.window("tick_time", "1 day"))
-            .agg(opening_tick().alias("tick"))
-            .withColumn("price_date", utc_date("unix_millis(window.start)"))
-            .select("coin_id", "price_date", "tick.price")
-        )
+    carry_schema = (
+        "coin_id string, price_date date, epoch_ms bigint, price double, settled boolean, "
+        "held_side int"
+    )
 
     def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
+        opening = F.expr("min(epoch_ms) AS epoch_ms"), F.expr("min_by(price, epoch_ms) AS price")
         days = (
-            batch.withColumnRenamed("price", "new_price")
+            batch.groupBy("coin_id", utc_date("epoch_ms").alias("price_date"))
+            .agg(*opening)
             .unionByName(carried, allowMissingColumns=True)
             .repartition("coin_id")
             .groupBy("coin_id", "price_date")
             .agg(
-                F.expr("coalesce(max(new_price), max(price)) AS price"),
+                *opening,
                 F.expr("bool_or(settled IS TRUE) AS settled"),
                 F.expr("max(held_side) AS held_side"),
             )
@@ -79,7 +73,8 @@ class FeedOutages(RollingJob):
     carry_schema = "coin_id string, first_seen_ms bigint, last_seen_ms bigint"
 
     def stream(self) -> DataFrame:
-        return timely(usable_points(self.arrivals(schemas.PRICE_POINTS)))
+        points = usable_points(self.arrivals(schemas.PRICE_POINTS))
+        return points.where(untimely_reason(newest_ms=None).isNull())
 
     def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         # No silence fits inside a slot of its own length, so a slot's two ends say enough.

@@ -1,6 +1,5 @@
 """What all streaming jobs share: starting, resuming, and writing a batch so it can be replayed."""
 
-import logging
 from abc import ABC, abstractmethod
 from functools import partial
 from typing import NamedTuple
@@ -20,11 +19,7 @@ from pricetide.session import (
 from pricetide.sources.tables import no_rows
 from pricetide.workspace import cached
 
-log = logging.getLogger(__name__)
-
 _FILES_PER_BATCH = 20_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -35,8 +30,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Whether state grows with the feed. It is then kept off the heap, unless the session chooses.
-    has_large_state = False
     # Whether the order of files is of no concern, so that a backlog can be cut anywhere.
     takes_any_order = False
 
@@ -72,11 +65,7 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, then stop."""
-        query = self.start()
-        query.awaitTermination()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("Files reached %s out of order; %d keys came too late", self.inbox, dropped)
+        self.start().awaitTermination()
 
     def arrivals(self, schema: str, inbox: str | None = None) -> DataFrame:
         """The Parquet files in and below the job's inbox, or another, as a stream."""
@@ -96,16 +85,21 @@ class StreamJob(ABC):
             return no_rows(self.spark, columns)
         return self.spark.read.schema(columns).parquet(path).select(*columns.names)
 
+    def carried(self, spark: SparkSession, output: str, schema: str, batch_id: int) -> DataFrame:
+        """What the batch before this one wrote to part ``batch_id % 2`` of an output.
+
+        The two parts take turns, so a repeated batch still finds its input unchanged.
+        """
+        if batch_id == 0:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(f"{self.home}/{output}/part={(batch_id - 1) % 2}")
+
     def _stream_settings(self) -> dict[str, str]:
-        # Watermarks only expire state here and release no rows, which can wait for more data.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if self.has_large_state and not self.spark.conf.get(_STATE_STORE, None):
-            settings[_STATE_STORE] = _ROCKSDB
-        if on_one_machine(self.spark):
-            # Every state partition writes files in every batch, and Spark cannot merge them.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(self.spark), cores))
-        return settings
+        if not on_one_machine(self.spark):
+            return {}
+        # Every state partition writes files in every batch, and Spark cannot merge them.
+        cores = self.spark.sparkContext.defaultParallelism
+        return {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(self.spark), cores))}
 
 
 class Progress(NamedTuple):
@@ -136,14 +130,8 @@ class RollingJob(StreamJob):
         """Derive the results and the next carry from the combined rows."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Two carry slots take turns, so a repeated batch still finds its input unchanged.
         spark = batch.sparkSession
-        if batch_id == 0:
-            carried = no_rows(spark, self.carry_schema)
-        else:
-            last_slot = f"{self.home}/carry/part={(batch_id - 1) % 2}"
-            carried = spark.read.schema(self.carry_schema).parquet(last_slot)
-
+        carried = self.carried(spark, "carry", self.carry_schema, batch_id)
         columns = StructType.fromDDL(self.result_schema).names
         with cached(self.advance(carried, batch)) as current:
             final, carry, provisional = self.divide(current)

@@ -3,36 +3,41 @@
 Feed files must arrive in the order of ``fetched_at``, with rows of one fetch time together.
 A row is timely if it was fetched within four days of its own time. Once the stream has shown a
 time, no timely row can therefore be more than four days older, and state for such times can go.
+Rows that turn up behind that point all the same are set aside as ``out_of_order``.
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide import schemas
 from pricetide.functions.aggregates import first_by
 from pricetide.functions.times import DAY_MS
+from pricetide.operators.merge import TICK_KEY
+from pricetide.operators.prices import usable_points
+from pricetide.session import run_together
+from pricetide.streaming.base import RollingJob, StreamJob
+from pricetide.workspace import cached
 
 TIMELY_DAYS = 4
 TIMELY_MS = TIMELY_DAYS * DAY_MS
+SEEN_SCHEMA = "epoch_ms bigint, coin_id string"
 
 
-def untimely_reason() -> Column:
-    """``no_time``, ``early`` or ``late``; null for a timely row."""
+def untimely_reason(newest_ms: int | None) -> Column:
+    """``no_time``, ``early``, ``late`` or ``out_of_order``, given the newest time seen so far."""
     fetched_ms_rounded_up = "unix_millis(fetched_at + INTERVAL 999 MICROSECONDS)"
-    return F.expr(f"""CASE
+    own_reason = F.expr(f"""CASE
         WHEN epoch_ms IS NULL THEN 'no_time'
         WHEN epoch_ms > unix_millis(fetched_at) THEN 'early'
         WHEN epoch_ms < {fetched_ms_rounded_up} - {TIMELY_MS} THEN 'late' END""")
+    return F.coalesce(own_reason, F.when(~_still_open(newest_ms), "out_of_order"))
 
 
-def timely(points: DataFrame) -> DataFrame:
-    """The timely rows, with ``tick_time`` as watermarked event time."""
-    return (
-        points.where(untimely_reason().isNull())
-        .withColumn("tick_time", F.timestamp_millis("epoch_ms"))
-        .withWatermark("tick_time", f"{TIMELY_DAYS} days")
-    )
+def _still_open(newest_ms: int | None) -> Column:
+    return F.col("epoch_ms") >= F.lit(newest_ms).cast("bigint") - TIMELY_MS
 
 
 def first_open_date(rows: DataFrame, date_column: str) -> datetime.date | None:
@@ -40,22 +45,52 @@ def first_open_date(rows: DataFrame, date_column: str) -> datetime.date | None:
     return rows.agg(F.date_sub(F.max(date_column), TIMELY_DAYS)).first()[0]
 
 
-def first_seen(points: DataFrame) -> DataFrame:
-    """Each timely coin and instant once, in the batch that first brings it. Use update mode.
+class TickJob(StreamJob):
+    """A stream that takes each timely coin and instant once, in the batch that first brings it.
 
-    ``dropDuplicates`` would keep an arbitrary one of a batch's rows. An aggregation picks the
-    earliest fetch and its lowest price, and the batch's timestamp tells new keys from repeats.
+    Its only memory is a table of the keys of the last four days, which each batch writes anew.
+    Older keys never enter it, so it is no larger after a long backlog than after one hour.
     """
-    return (
-        timely(points)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("tick_time", "coin_id")
-        .agg(
-            first_by("fetched_at", "price IS NULL", "price").alias("first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .selectExpr(
-            "coin_id", "unix_millis(tick_time) AS epoch_ms", "first.price", "first.fetched_at"
+
+    def stream(self) -> DataFrame:
+        return self.arrivals(schemas.PRICE_POINTS)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that were not timely or came out of order, each with its ``reason``."""
+        return self.read_output("set-aside", f"{schemas.PRICE_POINTS}, reason string")
+
+    def take_new_ticks(
+        self, batch: DataFrame, batch_id: int, write: Callable[[DataFrame], None]
+    ) -> None:
+        """Hand ``write`` the batch's unseen ticks: the earliest fetch, and its lowest price."""
+        spark = batch.sparkSession
+        seen = self.carried(spark, "seen", SEEN_SCHEMA, batch_id)
+        rows = batch.withColumn("reason", untimely_reason(_newest_ms(seen)))
+        new = (
+            rows.where("reason IS NULL")
+            .groupBy(*TICK_KEY)
+            .agg(first_by("fetched_at", "price IS NULL", "price").alias("first"))
+            .join(seen, list(TICK_KEY), "left_anti")
+            .select("coin_id", "epoch_ms", "first.price", "first.fetched_at")
         )
-    )
+        with cached(new):
+            keys = seen.unionByName(new.select(*TICK_KEY))
+            open_keys = keys.where(_still_open(_newest_ms(keys))).hint("rebalance")
+            run_together(
+                spark,
+                lambda: write(new),
+                lambda: self.write_part("seen", batch_id % 2, open_keys),
+                lambda: self.write_part("set-aside", batch_id, rows.where("reason IS NOT NULL")),
+            )
+
+
+class RollingTickJob(TickJob, RollingJob):
+    """A :class:`RollingJob` whose batches are the new ticks with a positive price."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        roll_on = super().write_batch
+        self.take_new_ticks(usable_points(batch), batch_id, lambda ticks: roll_on(ticks, batch_id))
+
+
+def _newest_ms(keys: DataFrame) -> int | None:
+    return keys.agg(F.max("epoch_ms")).first()[0]

@@ -13,7 +13,7 @@ from pricetide.sources.datasets import spread_responses
 from pricetide.sources.responses import DECODED_COLUMNS, parse_responses, price_rows, rejected
 from pricetide.sources.tables import Table, no_rows
 from pricetide.streaming.base import StreamJob
-from pricetide.streaming.feed import first_seen, untimely_reason
+from pricetide.streaming.feed import TickJob
 from pricetide.workspace import cached
 
 
@@ -42,29 +42,17 @@ class ResponseIngest(StreamJob):
         return self.read_output("quarantine", f"{schemas.PRICE_RESPONSES}, reason string")
 
 
-class TickDeduplication(StreamJob):
+class TickDeduplication(TickJob):
     """Appends the first price seen for each coin and instant, and sets untimely rows aside."""
 
-    output_mode = "update"
-    has_large_state = True
-
-    def stream(self) -> DataFrame:
-        points = self.arrivals(schemas.PRICE_POINTS)
-        kept = first_seen(points).withColumn("price_date", utc_date("epoch_ms"))
-        untimely = points.withColumn("reason", untimely_reason()).where("reason IS NOT NULL")
-        return kept.unionByName(untimely, allowMissingColumns=True)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        routed = batch.selectExpr("*", "reason IS NULL AS kept", f"{batch_id} AS part")
-        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("kept", "part").parquet(f"{self.home}/rows")
+        def append(ticks: DataFrame) -> None:
+            self.write_part("ticks", batch_id, ticks.withColumn("price_date", utc_date("epoch_ms")))
 
-    def result(self) -> DataFrame:
-        return self.read_output("rows/kept=true", schemas.STREAMED_TICKS)
+        self.take_new_ticks(batch, batch_id, append)
 
-    def set_aside(self) -> DataFrame:
-        """The rows that were late, early or without a time, each with its ``reason``."""
-        return self.read_output("rows/kept=false", f"{schemas.PRICE_POINTS}, reason string")
+    def result(self) -> DataFrame:
+        return self.read_output("ticks", schemas.STREAMED_TICKS)
 
 
 class TableJob(StreamJob):

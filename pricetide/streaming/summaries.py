@@ -3,30 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide import schemas
 from pricetide.functions.times import utc_date
 from pricetide.operators.candles import merge_candles, tick_candles
-from pricetide.operators.prices import usable_points
-from pricetide.streaming.base import Progress, RollingJob
-from pricetide.streaming.feed import first_open_date, first_seen
+from pricetide.streaming.base import Progress
+from pricetide.streaming.feed import RollingTickJob, first_open_date
 
 WINDOW_DAYS = 5
 
 
-class DailyCandles(RollingJob):
+class DailyCandles(RollingTickJob):
     """Each coin's daily open, high, low and close."""
 
-    output_mode = "update"
-    has_large_state = True
     result_schema = (
         "coin_id string, price_date date, open_price double, high_price double, "
         "low_price double, close_price double, tick_count bigint"
     )
     carry_schema = f"{result_schema}, open_ms bigint, close_ms bigint, price_sum double"
 
-    def stream(self) -> DataFrame:
-        return first_seen(usable_points(self.arrivals(schemas.PRICE_POINTS)))
-
     def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         return merge_candles(tick_candles(batch).unionByName(carried), "coin_id", "price_date")
 
@@ -36,19 +29,14 @@ class DailyCandles(RollingJob):
         return Progress(final=current.where(~is_open), carry=still_open, provisional=still_open)
 
 
-class SlidingAverage(RollingJob):
+class SlidingAverage(RollingTickJob):
     """Each coin's mean price over five dates, for windows that start on every date."""
 
-    output_mode = "update"
-    has_large_state = True
     result_schema = (
         "coin_id string, first_date date, last_date date, tick_count bigint, mean_price double"
     )
     carry_schema = "coin_id string, first_date date, tick_count bigint, price_sum double"
 
-    def stream(self) -> DataFrame:
-        return first_seen(usable_points(self.arrivals(schemas.PRICE_POINTS)))
-
     def advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         # Whole days are dealt out to their windows, rather than each tick five times.
         starts = f"sequence(date_sub(price_date, {WINDOW_DAYS - 1}), price_date)"

@@ -1,6 +1,8 @@
 """Streams under other batch boundaries, crashes and late rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from pricetide.sources.datasets import Datasets
 from pricetide.sources.lake import Lake
 from pricetide.streaming import sql
 from pricetide.streaming.alerts import CrossoverAlerts, FeedOutages
+from pricetide.streaming.feed import SEEN_SCHEMA
 from pricetide.streaming.loading import (
     LatestPrice,
     ResponseIngest,
@@ -32,6 +35,7 @@ STATEMENTS = {
     WarehouseMerge: sql.FILLED_WAREHOUSE,
     LatestPrice: sql.LATEST_PRICES,
     ResponseIngest: source_sql.DECODED_PRICES,
+    UnansweredRequests: sql.UNANSWERED_REQUESTS,
 }
 
 
@@ -67,8 +71,23 @@ def crash_once_after_writing(job, batch_to_repeat: int) -> list[int]:
 def crashed_runs(spark, tmp_path_factory):
     data = Datasets(spark, write_awkward_datasets(tmp_path_factory.mktemp("awkward"), seed=11))
 
+    def run_with_two_inboxes(root):
+        job = UnansweredRequests(spark, f"{root}/runs", f"{root}/home", f"{root}/responses")
+        written = crash_once_after_writing(job, batch_to_repeat=1)
+        replay(
+            job,
+            Recording(data.runs, "started_at", job.inbox),
+            Recording(data.responses, "fetched_at", job.responses_inbox),
+            deliveries=5,
+            at_end=lambda last: job.declare_complete(last + timedelta(hours=2)),
+        )
+        assert written[:3] == [0, 1, 1]
+        return job.result()
+
     def run(job_type):
         lake, tables = Lake.scratch(spark), []
+        if job_type is UnansweredRequests:
+            return run_with_two_inboxes(lake.root)
         if job_type is WarehouseMerge:
             tables = [lake.fill(warehouse=data.warehouse)["warehouse"]]
         elif job_type is LatestPrice:
@@ -93,9 +112,7 @@ def test_more_batches_and_a_repeated_one_change_nothing(crashed_runs, job_type):
 
 def deliver(job, rows, schema: str = schemas.PRICE_POINTS):
     frame(job.spark, schema, rows).write.mode("append").parquet(job.inbox)
-    query = job.start()
-    query.awaitTermination()
-    return query
+    job.catch_up()
 
 
 @pytest.fixture
@@ -108,20 +125,37 @@ def test_deduplication_sets_rows_aside_and_forgets_old_keys(spark, folders):
     deliver(TickDeduplication(spark, *folders), [("a", ms(0), 5.0, at(1)), *untimely])
     job = TickDeduplication(spark, *folders)
     deliver(job, [("a", ms(0), 4.0, at(96)), ("a", ms(200), 6.0, at(200))])
-    query = deliver(job, [("a", ms(200), 3.0, at(201))])
+    deliver(job, [("a", ms(200), 3.0, at(201))])
 
     assert_rows(job.result().select("price"), [(5.0,), (6.0,)])
     assert_rows(job.set_aside().select("reason"), [("no_time",), ("early",), ("late",)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_rows(job.carried(spark, "seen", SEEN_SCHEMA, batch_id=3), [(ms(200), "a")])
 
 
-def test_files_far_out_of_order_are_warned_about(spark, folders, caplog):
-    job = TickDeduplication(spark, *folders)
-    for hour in (500, 501):
-        deliver(job, [("a", ms(hour), 1.0, at(hour))])
-    frame(spark, schemas.PRICE_POINTS, [("a", ms(0), 1.0, at(0))]).write.parquet(f"{job.inbox}/old")
-    job.catch_up()
-    assert "1 keys came too late" in caplog.text
+@pytest.mark.parametrize("backlog_hours", [500, 1000])
+def test_what_is_remembered_does_not_grow_with_the_backlog(spark, folders, backlog_hours):
+    job = DailyCandles(spark, *folders)
+    deliver(job, [("a", ms(hour), 1.0, at(hour)) for hour in range(backlog_hours)])
+    assert job.result().groupBy().sum("tick_count").first()[0] == backlog_hours
+    assert job.read_output("seen", SEEN_SCHEMA).count() == 97
+    assert not Path(job.home, "checkpoint", "state").exists()
+
+
+@pytest.mark.parametrize(
+    ("job_type", "every"),
+    [(TickDeduplication, None), (SlidingAverage, "1 second"), (CrossoverAlerts, "1 second")],
+)
+def test_rows_from_files_far_out_of_order_are_set_aside(spark, folders, job_type, every):
+    job, stray = job_type(spark, *folders), ("a", ms(404) - 1, 1.0, at(404))
+    deliver(job, [("a", ms(500), 1.0, at(500))])
+    just_in_time = ("a", ms(404), 1.0, at(404))
+    frame(spark, schemas.PRICE_POINTS, [stray, just_in_time]).write.parquet(f"{job.inbox}/old")
+    query = job.start(every)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.set_aside(), [(*stray, "out_of_order")])
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, folders):
