@@ -9,6 +9,8 @@ from pricetide.operators.series import over_ticks
 from pricetide.workspace import materialize
 
 ANOMALY_SCORE = 8.0
+# The score of a price of zero or less, which no market move can explain.
+IMPOSSIBLE_SCORE = 1e15
 
 _SIDE_TICKS = 3
 # A coin's own step size outweighs the market's once it has made this many moves.
@@ -25,6 +27,9 @@ def score_ticks(points: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
     error stands apart from both. The score is that excursion, less any swing that the whole
     market made in the same hour, in units of the step that the coin has been seen to make over
     such a time gap. A series' first and last tick have only one side to be compared with.
+
+    Prices of zero or less take no part in the model. Each comes back once, flagged, with
+    :data:`IMPOSSIBLE_SCORE` and no ``plausible_price``.
     """
     observed = materialize(_excursions(points), "tick-excursions")
     with_model = lookup_join(
@@ -34,7 +39,7 @@ def score_ticks(points: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
         "left",
     )
     unexplained = "least(abs(excursion), abs(excursion - market_swing))"
-    return with_model.selectExpr(
+    scored = with_model.selectExpr(
         "coin_id",
         "epoch_ms",
         "price",
@@ -42,6 +47,13 @@ def score_ticks(points: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFram
         f"{unexplained} / (hourly_step * sqrt(gap_hours)) AS anomaly_score",
         f"anomaly_score > {threshold!r}D AS is_anomaly",
     )
+    impossible = (
+        points.where("epoch_ms IS NOT NULL AND price <= 0")
+        .select("coin_id", "epoch_ms", "price")
+        .distinct()
+        .withColumns({"anomaly_score": F.lit(IMPOSSIBLE_SCORE), "is_anomaly": F.lit(True)})
+    )
+    return scored.unionByName(impossible, allowMissingColumns=True)
 
 
 def _excursions(points: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Clusters of coins that behave alike: pegged, calm, trending or wild."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pricetide.analytics.trend import with_drawdown
 from pricetide.operators.prices import by_date
 from pricetide.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 5
 MIN_DAYS = 21
 _STARTS = 3
@@ -51,4 +55,6 @@ def cluster_coins(daily: DataFrame, clusters: int = CLUSTERS, seed: int = 1) ->
         model = k_means.setSeed(seed + start).fit(points)
         if all(model.summary.clusterSizes):
             break
+    else:
+        log.warning("The profiles fill fewer than the %d clusters that were asked for", clusters)
     return model.transform(points).drop("features")

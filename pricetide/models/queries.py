@@ -48,6 +48,6 @@ def tick_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick with a score for being a feed error.
 
     Unlike a fixed screen, it learns how far each coin normally moves, and excuses moves that last
-    or that the whole market shares.
+    or that the whole market shares. Prices of zero or less are always flagged.
     """
     return score_ticks(Datasets(spark, data_dir).points)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.models import queries, sql
-from pricetide.models.anomalies import score_ticks
+from pricetide.models.anomalies import IMPOSSIBLE_SCORE, score_ticks
 from pricetide.models.clusters import cluster_coins
 from pricetide.models.crossovers import forecast_crossovers
 from pricetide.models.next_day import forecast_prices
@@ -16,7 +16,16 @@ from pricetide.operators.prices import daily_prices
 from pricetide.schemas import DATED_PRICES, PRICE_POINTS
 from pricetide.sources.datasets import Datasets
 from tests.awkward_data import write_awkward_datasets
-from tests.support import assert_matches_sql, at, day, frame, ms, write_datasets
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    day,
+    frame,
+    ms,
+    rows_of,
+    write_datasets,
+)
 
 KEY = ["coin_id", "price_date"]
 FORECASTS = ["forecast", "forecast_low", "forecast_high"]
@@ -165,3 +174,14 @@ def test_every_due_row_gets_a_valid_output(spark, odd_dir, query, statement, out
     result = query(spark, odd_dir).toArrow()
     assert_matches_sql(result.select(result.column_names[:-outputs]), statement, odd_dir)
     assert result.to_pandas().eval(condition).all()
+
+
+def test_impossible_prices_are_flagged_and_leave_the_other_scores_alone(spark):
+    sound = [("a", ms(hour), 10.0 + hour % 3, at(hour)) for hour in range(20)]
+    impossible = [("a", ms(5), 0.0, at(0)), ("a", ms(7.5), -3.0, at(8)), ("b", ms(0), 0.0, at(0))]
+    unusable = [("a", None, 0.0, at(0)), ("a", ms(30), None, at(30))]
+    flagged = [(*row[:3], None, IMPOSSIBLE_SCORE, True) for row in impossible]
+    assert_rows(
+        score_ticks(frame(spark, PRICE_POINTS, sound + impossible * 2 + unusable)),
+        rows_of(score_ticks(frame(spark, PRICE_POINTS, sound))) + flagged,
+    )
