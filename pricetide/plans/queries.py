@@ -56,6 +56,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a watchlist was not loaded, and whether the lookback made up for them.
 
-    ``unrecovered_days`` counts the dates of a pause that the next run no longer asked for.
+    ``unrecovered_days`` counts the dates of a pause that no later run asked for. A watchlist that
+    has stopped running has a pause without a ``resumed_at``.
     """
     return runs.skipped_hours(Datasets(spark, data_dir).runs)

@@ -54,26 +54,37 @@ def watchlist_members(runs: DataFrame) -> DataFrame:
 
 
 def skipped_hours(runs: DataFrame) -> DataFrame:
-    """The pauses in each watchlist's hourly schedule, and how many dates no run then asked for.
+    """The pauses in each watchlist's hourly schedule, and how many of their dates stay unloaded.
 
-    An invalid run loads nothing, so it counts as skipped.
+    An invalid run loads nothing, so it counts as skipped. A pause that has not ended has no
+    ``resumed_at``, and lasts through the newest hour in which any run started. A date of a pause
+    is recovered if any later run of the watchlist asks for it.
     """
-    hours = (
-        checked_runs(runs)
-        .where("problem IS NULL")
-        .groupBy("watchlist_id", slot_no("unix_millis(started_at)", HOUR_MS).alias("hour"))
-        .agg(F.expr(f"date_sub(min(run_day), {LOOKBACK_DAYS}) AS asked_from"))
+    runs = checked_runs(runs).withColumn("hour", slot_no("unix_millis(started_at)", HOUR_MS))
+    valid = runs.where("problem IS NULL")
+    next_hour = F.lead("hour").over(Window.partitionBy("watchlist_id").orderBy("hour"))
+    paused_dates = F.sequence(utc_date(f"start * {HOUR_MS}"), utc_date(f"end * {HOUR_MS} - 1"))
+    pauses = (
+        valid.select("watchlist_id", "hour")
+        .distinct()
+        .withColumns({"start": F.col("hour") + 1, "resumed": next_hour})
+        .withColumn("end", F.coalesce("resumed", runs.agg(F.max("hour") + 1).scalar()))
+        .where("end > start")
+        .withColumn("date", F.explode(paused_dates))
+    )
+    asked_dates = F.sequence(F.date_sub("run_day", LOOKBACK_DAYS), "run_day")
+    asked = (
+        valid.withColumn("date", F.explode(asked_dates))
+        .groupBy("watchlist_id", "date")
+        .agg(F.expr("max(hour) AS last_asked"))
     )
-    last_hour = F.lag("hour").over(Window.partitionBy("watchlist_id").orderBy("hour"))
     return (
-        hours.withColumn("last_hour", last_hour)
-        .where("hour > last_hour + 1")
-        .withColumn("paused_on", utc_date(f"(last_hour + 1) * {HOUR_MS}"))
-        .selectExpr(
+        pauses.join(asked, ["watchlist_id", "date"], "left")
+        .groupBy(
             "watchlist_id",
-            f"timestamp_millis((last_hour + 1) * {HOUR_MS}) AS paused_at",
-            f"timestamp_millis(hour * {HOUR_MS}) AS resumed_at",
-            "int(hour - last_hour - 1) AS skipped_hours",
-            "greatest(datediff(asked_from, paused_on), 0) AS unrecovered_days",
+            F.expr(f"timestamp_millis(start * {HOUR_MS}) AS paused_at"),
+            F.expr(f"timestamp_millis(resumed * {HOUR_MS}) AS resumed_at"),
+            F.expr("int(end - start) AS skipped_hours"),
         )
+        .agg(F.expr("int(count_if(last_asked IS NULL OR last_asked < end)) AS unrecovered_days"))
     )

@@ -114,12 +114,22 @@ FROM (
 
 SKIPPED_HOURS = f"""
 WITH {RUNS},
-hours AS (
-    SELECT watchlist_id, floor(epoch(started_at) / 3600)::BIGINT AS hour, min(run_day) AS run_day
-    FROM runs WHERE run_day IS NOT NULL AND coins IS NOT NULL GROUP BY ALL
+timed AS (SELECT *, floor(epoch(started_at) / 3600)::BIGINT AS hour FROM runs),
+valid AS (FROM timed WHERE run_day IS NOT NULL AND coins IS NOT NULL),
+due AS (
+    SELECT watchlist_id, unnest(range(min(hour), (SELECT max(hour) + 1 FROM timed))) AS hour
+    FROM valid GROUP BY watchlist_id
+),
+skipped AS (
+    SELECT *, epoch_ms(hour * 3600000)::DATE AS day, (
+        SELECT min(v.hour) FROM valid v WHERE v.watchlist_id = due.watchlist_id AND v.hour > due.hour
+    ) AS resumed
+    FROM due ANTI JOIN valid USING (watchlist_id, hour)
 )
-SELECT a.watchlist_id, to_timestamp((a.hour + 1) * 3600) AS paused_at,
-    to_timestamp(b.hour * 3600) AS resumed_at, (b.hour - a.hour - 1)::INT AS skipped_hours,
-    greatest(b.run_day - 2 - epoch_ms((a.hour + 1) * 3600000)::DATE, 0)::INT AS unrecovered_days
-FROM hours a ASOF JOIN hours b ON a.watchlist_id = b.watchlist_id AND a.hour < b.hour
-WHERE b.hour > a.hour + 1"""
+SELECT watchlist_id, to_timestamp(min(hour) * 3600) AS paused_at,
+    to_timestamp(resumed * 3600) AS resumed_at, count(*)::INT AS skipped_hours,
+    (count(DISTINCT day) FILTER (NOT EXISTS (
+        FROM valid v WHERE v.watchlist_id = s.watchlist_id AND v.hour > s.hour
+            AND s.day BETWEEN v.run_day - 2 AND v.run_day
+    )))::INT AS unrecovered_days
+FROM skipped s GROUP BY watchlist_id, resumed"""
