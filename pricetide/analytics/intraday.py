@@ -17,7 +17,7 @@ from pricetide.functions.times import (
     slot_no,
 )
 from pricetide.operators.candles import CANDLE_PRICES, merge_candles, tick_candles
-from pricetide.operators.joins import lookup_join
+from pricetide.operators.joins import lookup_join, only_coins_of
 from pricetide.operators.prices import ticks, usable_points
 from pricetide.operators.time_frames import with_elapsed_averages
 
@@ -72,7 +72,9 @@ def hourly_grid(points: DataFrame) -> DataFrame:
 def prices_at_day_start(checks: DataFrame, points: DataFrame) -> DataFrame:
     """Each outside quote with the tick in force at the start of its date, and their ratio."""
     instants = checks.withColumn("grid_ms", midnight_ms("price_date"))
-    quotes = _standing_quotes(points, DAY_MS)
+    bounds = instants.agg(F.min("grid_ms") - QUOTE_LIFE_MS, F.max("grid_ms")).first()
+    in_bounds = points.where(F.col("epoch_ms").between(*bounds))
+    quotes = _standing_quotes(only_coins_of(in_bounds, checks), DAY_MS)
     return lookup_join(instants, quotes, ["coin_id", "grid_ms"], "left").selectExpr(
         "check_id", "coin_id", "price_date", "tick_ms", "price", "quoted_price / price quote_ratio"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.session import shuffle_partitions
 
 _KEY_HASH = "_key_hash"
+_LISTED_COINS = 1_000
 
 
 def lookup_join(
@@ -29,6 +30,15 @@ def lookup_join(
     return joined.select(*rows.columns, *added)
 
 
+def only_coins_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``coin_id`` is also in ``wanted``. A few ids become a filter of the scan."""
+    coins = wanted.select("coin_id").dropna().distinct()
+    listed = [row.coin_id for row in coins.take(_LISTED_COINS + 1)]
+    if len(listed) <= _LISTED_COINS:
+        return rows.where(F.col("coin_id").isin(listed))
+    return lookup_join(rows, coins, ["coin_id"], "left_semi")
+
+
 def salted_join(
     rows: DataFrame, bulky: DataFrame, key: str, rows_per_salt: int = 1_000
 ) -> DataFrame:

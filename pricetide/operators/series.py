@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import DAY_MS, slot_no
-from pricetide.operators.prices import ticks
+from pricetide.operators.prices import ticks, usable_points
 from pricetide.session import shuffle_partitions
 from pricetide.workspace import materialize
 
@@ -32,7 +32,7 @@ def over_ticks(
 ) -> DataFrame:
     """The feed's ticks with window columns in time order. A hot coin's blocks are its days."""
     hot = hot_coins(points)
-    whole = ticks(points.where(~hot) if hot is not None else points)
+    whole = _sorted_ticks(points.where(~hot) if hot is not None else points)
     whole = whole.withColumns(columns(Window.partitionBy("coin_id").orderBy("epoch_ms")))
     if hot is None:
         return whole
@@ -81,6 +81,17 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(numbered, "blocks")
 
 
+def _sorted_ticks(points: DataFrame) -> DataFrame:
+    """The ticks, picked in the one shuffle and sort that a window over each coin needs anyway."""
+    arrival = Window.partitionBy("coin_id").orderBy("epoch_ms", "fetched_at", "price")
+    return (
+        usable_points(points)
+        .withColumn("repeats", F.lag("epoch_ms").over(arrival).eqNullSafe(F.col("epoch_ms")))
+        .where("NOT repeats")
+        .select("coin_id", "epoch_ms", "price")
+    )
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Number identical rows in ``_copy``, sharing the work on a flood of one row among tasks."""
     chunks = (

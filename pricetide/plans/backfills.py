@@ -42,23 +42,28 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return checked.where("problem IS NOT NULL").select(*requests.columns, "problem")
 
 
+def screened_requests(
+    requests: DataFrame, catalog: DataFrame | None, history_days: int | None
+) -> DataFrame:
+    """As :func:`checked_requests`, with the further problems ``too_old`` and ``unknown_coin``.
+
+    They are looked for only if the service has a limit, and if there is a catalog.
+    """
+    checked = checked_requests(requests)
+    if catalog is None:
+        checked = checked.withColumn("listed", F.lit(True))
+    else:
+        listed = catalog.selectExpr("coin_id", "true AS listed")
+        checked = lookup_join(checked, listed, ["coin_id"], "left")
+    age = F.datediff(utc_date("unix_millis(requested_at)"), "from_day")
+    hopeless = F.when(age > history_days, "too_old").when(F.isnull("listed"), "unknown_coin")
+    return checked.withColumn("problem", F.coalesce("problem", hopeless)).drop("listed")
+
+
 def review_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each request a ``status`` that says whether a call for it could succeed."""
-    listed = catalog.selectExpr("coin_id", "true AS listed")
-    return (
-        lookup_join(checked_requests(requests), listed, ["coin_id"], "left")
-        .withColumn("requested_on", utc_date("unix_millis(requested_at)"))
-        .selectExpr(
-            "request_id",
-            "coin_id",
-            "from_s",
-            "to_s",
-            f"""CASE
-                WHEN problem IS NOT NULL THEN problem
-                WHEN datediff(requested_on, from_day) > {SERVED_HISTORY_DAYS} THEN 'too_old'
-                WHEN listed IS NULL THEN 'unknown_coin'
-                ELSE 'ok' END AS status""",
-        )
+    return screened_requests(requests, catalog, SERVED_HISTORY_DAYS).selectExpr(
+        "request_id", "coin_id", "from_s", "to_s", "nvl(problem, 'ok') AS status"
     )
 
 
@@ -92,8 +97,9 @@ def requested_points(requests: DataFrame, points: DataFrame) -> DataFrame:
     ranges = coalesce_requests(requests).groupBy("coin_id").agg(
         F.collect_list(bounds).alias("ranges")
     )
+    overall = valid_requests(requests).agg(F.min(bounds["first"]), F.max(bounds["last"])).first()
     return (
-        lookup_join(points.where("epoch_ms IS NOT NULL"), ranges, ["coin_id"])
+        lookup_join(points.where(F.col("epoch_ms").between(*overall)), ranges, ["coin_id"])
         .where("exists(ranges, span -> epoch_ms >= span.first AND epoch_ms <= span.last)")
         .drop("ranges")
     )
