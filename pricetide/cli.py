@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.analytics import queries as analytics_queries
@@ -107,6 +108,19 @@ def load_history(args: argparse.Namespace) -> None:
     history.overwrite_history(lake, responses, args.from_date, args.to_date, args.table)
 
 
+def average_coin(args: argparse.Namespace) -> None:
+    """Find the coins with a name, store their prices as a named table and show their averages."""
+    lake = _lake(args)
+    pages = lake["catalog_pages"].read()
+    args.coins = sorted({row.coin_id for row in find_coin_ids(pages, args.name).toLocalIterator()})
+    if not args.coins:
+        raise SystemExit(f"No coin is named {args.name}.")
+    _, responses = _fetch_range(lake, args)
+    history.average_by_name(
+        lake, pages, responses, args.name, args.from_date, args.to_date, args.table
+    ).orderBy(F.desc("price_date"), "coin_id").show()
+
+
 def backfill(args: argparse.Namespace) -> None:
     """Fetch a date range, add the days that bronze lacks and rebuild silver."""
     lake = _lake(args)
@@ -135,12 +149,15 @@ def compact_bronze(args: argparse.Namespace) -> None:
 
 
 def load_hour(args: argparse.Namespace) -> None:
-    """Fetch a watchlist's lookback range and merge it. Fails if no coin at all was answered."""
+    """Fetch a watchlist's lookback range and load it. Fails if no coin at all was answered."""
     lake, now = _lake(args), datetime.datetime.now(datetime.UTC)
     run = (args.run_id or _id_from_clock(), 0, now, args.run_date, args.coin_list)
     runs = lake.spark.createDataFrame([run], schemas.LOAD_RUNS)
-    responses = fetch.fetch_prices(lake, args.config.price_service(), runs=runs)
-    if args.into == "warehouse":
+    service = args.config.price_service()
+    responses = fetch.fetch_prices(lake, service, runs=runs, retry_refused=args.retry_refused)
+    if args.into == "silver":
+        hourly.load_to_silver(lake, runs, responses)
+    elif args.into == "warehouse":
         hourly.load_by_date(lake, runs, responses)
     elif args.into == "hourly_ticks":
         hourly.load_by_time(lake, runs, responses)
@@ -153,7 +170,7 @@ def load_hour(args: argparse.Namespace) -> None:
 
 
 def recover(args: argparse.Namespace) -> None:
-    """Merge what stopped runs left in landing into the warehouse, without repeats."""
+    """Merge what stopped runs left in landing into the stores it was meant for, without repeats."""
     hourly.recover(_lake(args))
 
 
@@ -235,11 +252,15 @@ def _parser() -> argparse.ArgumentParser:
     command(find_coin)("name")
 
     history_option, backfill_option = command(load_history), command(backfill)
+    average_option = command(average_coin)
+    average_option("name")
     for option in (history_option, backfill_option):
         option("coins", nargs="+", metavar="coin_id")
+    for option in (history_option, backfill_option, average_option):
         option("--from", dest="from_date", type=_date, required=True)
         option("--to", dest="to_date", type=_date, required=True)
-    history_option("--table", required=True)
+    for option in (history_option, average_option):
+        option("--table", required=True)
     backfill_option("--append", action="store_true", help="only append, keeping every price")
 
     command(refresh_silver)("--source", choices=("bronze", "warehouse"), default="bronze")
@@ -250,7 +271,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-date", required=True, help="such as 2024-10-01")
     option("--coin-list", required=True, help="such as \"['first-id', 'second-id']\"")
     option("--run-id", type=int, help="repeat an earlier id to fetch only what it still lacks")
-    option("--into", choices=("warehouse", "hourly_ticks", "corrected_ticks"), default="warehouse")
+    option("--retry-refused", action="store_true", help="also repeat the calls that were refused")
+    stores = ("warehouse", "silver", "hourly_ticks", "corrected_ticks")
+    option("--into", choices=stores, default="warehouse", help="silver goes through the warehouse")
     command(recover)
 
     stream_option, watch_option = command(run_stream), command(watch_requests)

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,20 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def matching_paths(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The entries of a folder whose names start with a prefix; none if it is missing."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = locate(spark, f"{escaped}/{prefix}*")
+    return [entry.getPath().toString() for entry in file_system.globStatus(pattern) or ()]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a name of its own."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 
 from pricetide.jobs.intake import set_aside
-from pricetide.sources.catalog_pages import listings, newest_entries, unreadable_pages
+from pricetide.sources.catalog_pages import (
+    catalog_entries,
+    current_pages,
+    listings,
+    unreadable_pages,
+)
 from pricetide.sources.lake import Lake
 
 
 def load_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
-    """The coins of the newest snapshot, one row each. Unreadable pages are reported and skipped."""
-    set_aside(lake, "unreadable_pages", unreadable_pages(pages), "page_id")
-    return listings(newest_entries(pages))
+    """The coins of the newest snapshot, one row each. Its unreadable pages are reported."""
+    current = current_pages(pages)
+    set_aside(lake, "unreadable_pages", unreadable_pages(current), "page_id")
+    return listings(catalog_entries(current))
 
 
 def compare_catalogs(stored: DataFrame, listed: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
 from pricetide.jobs.intake import good_responses
-from pricetide.operators.merge import TICK_KEY
+from pricetide.operators.merge import TICK_KEY, upsert
 from pricetide.operators.prices import usable_points
 from pricetide.sources.lake import Lake
 from pricetide.sources.responses import price_rows
+from pricetide.workspace import Scratch
 
 
 def latest_versions(points: DataFrame) -> DataFrame:
@@ -31,27 +32,34 @@ def apply_corrections(lake: Lake, responses: DataFrame) -> DataFrame:
     """Upsert the responses' prices into the store and return it.
 
     A stored row gives way only to one fetched strictly later, so applying the same responses
-    again changes nothing. ``change_type`` records the last change to a row's price.
+    again changes nothing. ``change_type`` records the last change to a row's price. Only the days
+    in which a stored row gives way are rewritten, and new rows are appended.
     """
     store = lake["corrected_ticks"]
-    with good_responses(lake, responses) as good:
-        offers = latest_versions(price_rows(good))
+    with Scratch(lake.spark) as scratch:
+        with good_responses(lake, responses) as good:
+            changes = scratch.materialize(latest_versions(price_rows(good)), "offers")
+        inserts = changes.withColumn("change_type", F.lit("inserted"))
         if store.exists():
-            store.rewrite(_with_offers(store.read_partitions_of(offers), offers))
-        else:
-            store.append(offers.withColumn("change_type", F.lit("inserted")))
+            changes = _accepted(changes, store.read_around(changes, "epoch_ms"))
+            changes = scratch.materialize(changes, "tick-changes")
+            inserts = changes.where("is_new").drop("is_new")
+            upsert(store, changes.where("NOT is_new").drop("is_new"), TICK_KEY)
+        store.append(inserts)
     return store.read()
 
 
-def _with_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    offers = offers.withColumnsRenamed({"price": "offered_price", "fetched_at": "offered_at"})
-    return stored.join(offers, list(TICK_KEY), "full").selectExpr(
-        "coin_id",
-        "epoch_ms",
-        "if(fetched_at IS NULL OR offered_at > fetched_at, offered_price, price) AS price",
-        "greatest(fetched_at, offered_at) AS fetched_at",
-        """CASE
-            WHEN fetched_at IS NULL THEN 'inserted'
-            WHEN offered_at > fetched_at AND offered_price <> price THEN 'corrected'
-            ELSE change_type END AS change_type""",
+def _accepted(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    stored = stored.withColumnsRenamed({"price": "stored_price", "fetched_at": "stored_at"})
+    return (
+        offers.join(stored, list(TICK_KEY), "left")
+        .where("stored_at IS NULL OR fetched_at > stored_at")
+        .selectExpr(
+            *offers.columns,
+            """CASE
+                WHEN stored_at IS NULL THEN 'inserted'
+                WHEN price <> stored_price THEN 'corrected'
+                ELSE change_type END AS change_type""",
+            "stored_at IS NULL AS is_new",
+        )
     )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide import schemas
-from pricetide.jobs.intake import report_invalid_requests, report_invalid_runs
+from pricetide.jobs.intake import report_invalid_runs, set_aside
 from pricetide.operators.joins import lookup_join, salted_join
 from pricetide.operators.merge import without_stored_keys
-from pricetide.plans.backfills import valid_requests
+from pricetide.plans.backfills import screened_requests
+from pricetide.plans.retries import is_refusal
 from pricetide.plans.runs import run_requests
 from pricetide.sources.lake import Lake
 from pricetide.sources.live import coin_list_page
@@ -24,7 +25,7 @@ from pricetide.sources.price_service import (
 )
 from pricetide.sources.responses import parse_responses
 from pricetide.sources.tables import Table, no_rows
-from pricetide.workspace import materialize
+from pricetide.workspace import Scratch, materialize
 
 # About how long the job fetches before it lands what it has.
 WAVE_S = 600
@@ -54,13 +55,16 @@ def fetch_prices(
     service: PriceService,
     runs: DataFrame | None = None,
     requests: DataFrame | None = None,
+    retry_refused: bool = False,
 ) -> DataFrame:
     """Land a response for each coin of the valid runs and requests; return all that they have.
 
     A call with a good landed response is not made again, so a rerun fetches only what failed.
+    Nor is one that the service has refused, unless ``retry_refused`` says so. Requests that reach
+    back too far, or whose coin the lake's catalog does not know, are reported instead of made.
     """
     responses = lake["responses"]
-    calls = materialize(_wanted_calls(lake, runs, requests), "calls")
+    calls = materialize(_wanted_calls(lake, service, runs, requests), "calls")
 
     # Ids rise over time, so their range lets the scan skip nearly all earlier responses.
     run_ids, request_ids = calls.selectExpr(
@@ -74,9 +78,9 @@ def fetch_prices(
 
     pending = calls.withColumn("resource", price_range_resource())
     if responses.exists():
-        answered = parse_responses(landed()).where("pairs IS NOT NULL")
-        pending = without_stored_keys(pending, answered, _CALL_KEY)
-    _land_answers(responses, materialize(pending, "pending-calls"), service)
+        settled = F.isnotnull("pairs") | is_refusal("http_status") & F.lit(not retry_refused)
+        pending = without_stored_keys(pending, parse_responses(landed()).where(settled), _CALL_KEY)
+    _land_answers(responses, pending, service)
     return landed().drop("caller")
 
 
@@ -87,30 +91,42 @@ def fetch_coin_list(lake: Lake, service: PriceService, snapshot_date: datetime.d
     return pages.read()
 
 
-def _wanted_calls(lake: Lake, runs: DataFrame | None, requests: DataFrame | None) -> DataFrame:
+def _wanted_calls(
+    lake: Lake, service: PriceService, runs: DataFrame | None, requests: DataFrame | None
+) -> DataFrame:
     calls = no_rows(lake.spark, schemas.PRICE_RESPONSES)
     if runs is not None:
         report_invalid_runs(lake, runs)
         calls = calls.unionByName(run_requests(runs), allowMissingColumns=True)
     if requests is not None:
-        report_invalid_requests(lake, requests)
-        calls = calls.unionByName(valid_requests(requests), allowMissingColumns=True)
+        catalog = lake["catalog"].read() if lake["catalog"].exists() else None
+        screened = screened_requests(requests, catalog, service.history_days)
+        hopeless = screened.where("problem IS NOT NULL").select(*requests.columns, "problem")
+        set_aside(lake, "invalid_requests", hopeless, "request_id")
+        wanted = screened.where("problem IS NULL").select("request_id", "coin_id", "from_s", "to_s")
+        calls = calls.unionByName(wanted, allowMissingColumns=True)
     columns = ("run_id", "request_id", "coin_id", "from_s", "to_s")
     return calls.selectExpr(*columns, f"{_CALLER} AS caller")
 
 
 def _land_answers(responses: Table, calls: DataFrame, service: PriceService) -> None:
-    """Make the calls in waves and land each before the next, so that a stop loses little."""
-    columns = StructType.fromDDL(schemas.PRICE_RESPONSES).names
-    # Watchlists overlap, so many calls ask the same question. The service hears it once.
-    questions = calls.select("resource").distinct()
-    waves = max(math.ceil(questions.count() / (service.calls_per_second * WAVE_S)), 1)
-    for wave in range(waves):
-        asked = questions.where(f"pmod(xxhash64(resource), {waves}) = {wave}")
-        answers = materialize(call_service(asked, service), "answers")
-        response_id = F.monotonically_increasing_id() + _next_id(responses, "response_id")
-        answered = salted_join(calls, answers, "resource").withColumn("response_id", response_id)
-        responses.append(answered.select(*columns))
+    """Make the calls in waves and land each before the next, so that a stop loses little.
+
+    The calls are numbered and written down by wave once, so each wave reads only its own.
+    """
+    spark, columns = calls.sparkSession, StructType.fromDDL(schemas.PRICE_RESPONSES).names
+    response_id = F.monotonically_increasing_id() + _next_id(responses, "response_id")
+    with Scratch(spark) as plan:
+        calls = plan.materialize(calls.withColumn("response_id", response_id), "pending-calls")
+        # Watchlists overlap, so many calls ask the same question. The service hears it once.
+        questions = calls.select("resource").distinct().count()
+        waves = max(math.ceil(questions / (service.calls_per_second * WAVE_S)), 1)
+        wave_no = F.expr(f"pmod(xxhash64(resource), {waves})")
+        for wave in plan.materialize_parts(calls, wave_no, waves, "waves"):
+            with Scratch(spark) as scratch:
+                asked = wave.select("resource").distinct()
+                answers = scratch.materialize(call_service(asked, service), "answers")
+                responses.append(salted_join(wave, answers, "resource").select(*columns))
 
 
 def _next_id(table: Table, column: str) -> int:

@@ -2,15 +2,20 @@
 
 import calendar
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.jobs.intake import good_responses, one_response_per
+from pricetide.jobs.intake import good_responses, one_response_per, set_aside
 from pricetide.operators.averages import SHORT_PRECEDING, with_row_averages
-from pricetide.operators.joins import lookup_join
+from pricetide.operators.joins import lookup_join, only_coins_of
+from pricetide.sources.catalog_pages import find_coin_ids
 from pricetide.sources.lake import Lake
 from pricetide.sources.responses import price_rows
+from pricetide.workspace import cached
+
+log = logging.getLogger(__name__)
 
 
 def overwrite_history(
@@ -19,26 +24,63 @@ def overwrite_history(
     from_date: datetime.date,
     to_date: datetime.date,
     table_name: str,
+    coins: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace a named table with each coin's latest good answer for exactly this range."""
+    """Replace a named table with each coin's latest good answer for exactly this range.
+
+    If ``coins`` are given, only they are loaded, and those without such an answer are reported.
+    """
     from_s, to_s = (calendar.timegm(day.timetuple()) for day in (from_date, to_date))
     history = lake.with_named("history", table_name)["history"]
-    with good_responses(lake, responses.where(f"from_s = {from_s} AND to_s = {to_s}")) as good:
+    answers = responses.where(f"from_s = {from_s} AND to_s = {to_s}")
+    with good_responses(lake, answers if coins is None else only_coins_of(answers, coins)) as good:
+        if coins is not None:
+            unanswered = coins.join(good, "coin_id", "left_anti").select(
+                "coin_id", F.lit(from_date).alias("from_date"), F.lit(to_date).alias("to_date")
+            )
+            set_aside(lake, "unanswered_coins", unanswered, *unanswered.columns)
         latest = one_response_per(good, ["coin_id"], F.desc("fetched_at"), F.desc("response_id"))
         history.overwrite(price_rows(latest).select("price_date", "price", "coin_id"))
     return history.read()
 
 
+def average_by_name(
+    lake: Lake,
+    pages: DataFrame,
+    responses: DataFrame,
+    name: str,
+    from_date: datetime.date,
+    to_date: datetime.date,
+    table_name: str,
+) -> DataFrame:
+    """Store the history of the coins with a display name, and add their short moving averages.
+
+    Coins that share the name keep separate averages. A name without a coin is warned about, and
+    leaves the table empty.
+    """
+    with cached(find_coin_ids(pages, name).distinct()) as coins:
+        if coins.isEmpty():
+            log.warning("The newest coin list has no coin named %r", name)
+        overwrite_history(lake, responses, from_date, to_date, table_name, coins)
+    return _averaged_table(lake.spark, table_name).select(
+        "coin_id", F.lit(name).alias("coin_name"), "price_date", "price", "moving_avg"
+    )
+
+
 def labelled_history(spark: SparkSession, table_name: str, catalog: DataFrame) -> DataFrame:
     """A named price table with each coin's display name and short moving average.
 
     The label is only for display. Series stay keyed by id, since coins can share a name.
     """
-    history = spark.sql(
-        "SELECT price_date, price, coin_id FROM IDENTIFIER(:name)", args={"name": table_name}
-    )
-    averaged = with_row_averages(history, {"moving_avg": SHORT_PRECEDING})
+    averaged = _averaged_table(spark, table_name)
     names = catalog.select("coin_id", "coin_name")
     return lookup_join(averaged, names, ["coin_id"], "left").selectExpr(
         "price_date", "price", "coin_id", "coalesce(coin_name, coin_id) AS coin_label", "moving_avg"
     )
+
+
+def _averaged_table(spark: SparkSession, table_name: str) -> DataFrame:
+    history = spark.sql(
+        "SELECT price_date, price, coin_id FROM IDENTIFIER(:name)", args={"name": table_name}
+    )
+    return with_row_averages(history, {"moving_avg": SHORT_PRECEDING})

@@ -1,7 +1,8 @@
 """The hourly load: land each run's lookback range, merge it into a store, empty landing.
 
 Any number of runs is loaded in one pass. Letting the earliest run win each key gives the same
-store as loading the runs one after another.
+store as loading the runs one after another. Landed rows name their ``target`` store, so that what
+a stopped load leaves behind still reaches it. Older rows without one go to the warehouse.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pricetide.functions.times import utc_date
 from pricetide.jobs.intake import first_answer_prices, good_responses, report_invalid_runs
 from pricetide.jobs.silver import refresh_daily_silver
 from pricetide.operators.joins import lookup_join
-from pricetide.operators.merge import DAY_KEY, TICK_KEY, insert_missing, missing_from
+from pricetide.operators.merge import DAY_KEY, TICK_KEY, append_keyed, insert_missing, missing_from
 from pricetide.plans.runs import run_requests
 from pricetide.sources.lake import Lake
 from pricetide.sources.tables import Table
@@ -22,7 +23,9 @@ _CALL_KEY = ("run_id", "coin_id")
 _LANDED_COLUMNS = ("run_id", "started_at", "epoch_ms", "price_date", "price", "coin_id")
 
 
-def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
+def land_runs(
+    lake: Lake, runs: DataFrame, responses: DataFrame, target: str = "warehouse"
+) -> DataFrame:
     """Append each listed coin's first good answer to landing; return landing.
 
     ``runs`` holds ``run_date`` and ``coin_list`` as text. Answers that a stopped attempt left in
@@ -31,7 +34,8 @@ def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
     report_invalid_runs(lake, runs)
     with good_responses(lake, responses.where("run_id IS NOT NULL")) as good:
         prices = first_answer_prices(run_requests(runs), good, _CALL_KEY)
-        insert_missing(lake["landing"], prices.select(*_LANDED_COLUMNS), _CALL_KEY)
+        landed = prices.select(*_LANDED_COLUMNS, F.lit(target).alias("target"))
+        insert_missing(lake["landing"], landed, [*_CALL_KEY, "target"])
     return lake["landing"].read()
 
 
@@ -51,7 +55,7 @@ def load_by_date(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
     A date keeps the prices of the first run that brought any, so its later hours are lost.
     :func:`load_by_time` keeps them.
     """
-    landed = land_runs(lake, runs, responses)
+    landed = _land_for("warehouse", lake, runs, responses)
     winners = (
         landed.groupBy(*DAY_KEY)
         .agg(first_by("started_at", "run_id").alias("run"))
@@ -59,21 +63,22 @@ def load_by_date(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
     )
     new_keys = missing_from(lake["warehouse"], winners, DAY_KEY, one_per_key=True)
     rows = lookup_join(landed, materialize(new_keys, "new-keys"), [*DAY_KEY, "run_id"], "left_semi")
-    lake["warehouse"].append(rows.select("price_date", "price", "coin_id"))
+    append_keyed(lake["warehouse"], rows.select("price_date", "price", "coin_id"), DAY_KEY)
     lake["landing"].truncate()
     return lake["warehouse"].read()
 
 
+def load_to_silver(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Run the cycle keyed on coin and date, then rebuild silver from the warehouse; return silver.
+
+    Every stage can be repeated without effect, so after a stop the job is simply run again.
+    """
+    return refresh_daily_silver(load_by_date(lake, runs, responses), lake["silver"])
+
+
 def load_by_time(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Run the whole cycle keyed on coin and time, storing each price once; return the store."""
-    ticks = (
-        land_runs(lake, runs, responses)
-        .groupBy(*TICK_KEY)
-        .agg(first_by("started_at", "run_id", "price IS NULL", "price").alias("first"))
-        .withColumn("price_date", utc_date("epoch_ms"))
-        .select("coin_id", "epoch_ms", "price_date", "first.price", "first.run_id")
-    )
-    insert_missing(lake["hourly_ticks"], ticks, TICK_KEY, one_per_key=True)
+    _merge_ticks(lake, _land_for("hourly_ticks", lake, runs, responses))
     lake["landing"].truncate()
     return lake["hourly_ticks"].read()
 
@@ -84,21 +89,43 @@ def merge_leftovers(lake: Lake) -> None:
     Rows without a date match no stored key and would be inserted on every attempt, so they go to
     a quarantine instead.
     """
-    leftovers = lake["landing"].read().select("price_date", "price", "coin_id").distinct()
+    lake["landing"].prepare()
+    landed, is_tick = lake["landing"].read(), F.expr("target <=> 'hourly_ticks'")
+    if not landed.where(is_tick).isEmpty():
+        _merge_ticks(lake, landed.where(is_tick))
+    leftovers = landed.where(~is_tick).select("price_date", "price", "coin_id").distinct()
     has_date = F.col("price_date").isNotNull()
     quarantine, undated = lake["undated_prices"], leftovers.where(~has_date)
     quarantine.append(undated.subtract(quarantine.read()) if quarantine.exists() else undated)
     insert_missing(lake["warehouse"], leftovers.where(has_date), DAY_KEY)
 
 
-def recover(lake: Lake) -> DataFrame:
-    """Finish stopped runs; return the warehouse. It may itself be stopped and restarted."""
+def recover(lake: Lake) -> None:
+    """Finish stopped runs, each into its own store. It may itself be stopped and restarted."""
     if lake["landing"].exists():
         merge_leftovers(lake)
         lake["landing"].truncate()
-    return lake["warehouse"].read()
 
 
 def merge_and_refresh(lake: Lake) -> DataFrame:
     """Merge landing, then rebuild silver from the warehouse's daily prices; return silver."""
     return refresh_daily_silver(merge_landing(lake["landing"], lake["warehouse"]), lake["silver"])
+
+
+def _land_for(target: str, lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Land the runs, after recovering any rows that are not of this kind of load."""
+    landing = lake["landing"]
+    landing.prepare()
+    if landing.exists() and not landing.read().where(~F.col("target").eqNullSafe(target)).isEmpty():
+        recover(lake)
+    return land_runs(lake, runs, responses, target)
+
+
+def _merge_ticks(lake: Lake, landed: DataFrame) -> None:
+    ticks = (
+        landed.groupBy(*TICK_KEY)
+        .agg(first_by("started_at", "run_id", "price IS NULL", "price").alias("first"))
+        .withColumn("price_date", utc_date("epoch_ms"))
+        .select("coin_id", "epoch_ms", "price_date", "first.price", "first.run_id")
+    )
+    insert_missing(lake["hourly_ticks"], ticks, TICK_KEY, one_per_key=True)

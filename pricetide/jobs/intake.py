@@ -18,9 +18,9 @@ from pricetide.workspace import cached
 log = logging.getLogger(__name__)
 
 
-def set_aside(lake: Lake, table: str, rows: DataFrame, key: str) -> None:
+def set_aside(lake: Lake, table: str, rows: DataFrame, *keys: str) -> None:
     """Record rows that cannot be loaded, once each, for someone to look at."""
-    insert_missing(lake[table], rows, [key])
+    insert_missing(lake[table], rows, keys)
     if log.isEnabledFor(logging.INFO):
         log.info("%d rows are set aside in %s", lake[table].read().count(), lake[table])
 

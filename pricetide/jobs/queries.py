@@ -8,8 +8,18 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.defaults import FROM_DATE, TO_DATE
-from pricetide.jobs import bronze, catalog, corrections, fetch, history, hourly, intake, silver
+from pricetide.defaults import FROM_DATE, LEAD_COIN_NAME, TO_DATE
+from pricetide.jobs import (
+    bronze,
+    catalog,
+    connector,
+    corrections,
+    fetch,
+    history,
+    hourly,
+    intake,
+    silver,
+)
 from pricetide.sources.datasets import Datasets
 from pricetide.sources.lake import Lake, unused_table_name
 
@@ -81,6 +91,23 @@ def labelled_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.catalog.dropTempView(name)
 
 
+def coin_name_to_moving_avg(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = LEAD_COIN_NAME,
+    from_date: datetime.date = FROM_DATE,
+    to_date: datetime.date = TO_DATE,
+) -> DataFrame:
+    """The prices and short moving average of each coin with a display name.
+
+    It finds the ids, stores their history for the range as a named table, and averages that table.
+    """
+    data, table = Datasets(spark, data_dir), unused_table_name("history")
+    return history.average_by_name(
+        Lake.scratch(spark), data.catalog_pages, data.responses, name, from_date, to_date, table
+    )
+
+
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the answers to all backfill requests are appended.
 
@@ -108,7 +135,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated backfills pile up identical rows, which crowd real days out of the moving averages.
     Rows that differ in any way all stay.
     """
-    lake = Lake.scratch(spark).with_named("bronze").fill(bronze=Datasets(spark, data_dir).bronze)
+    lake = Lake.scratch(spark).fill(bronze=Datasets(spark, data_dir).bronze)
     return bronze.compact(lake["bronze"])
 
 
@@ -174,6 +201,29 @@ def hourly_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.load_by_date(lake, data.runs, data.responses)
 
 
+def hourly_load_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the whole hourly job: landing, the merge on coin and date, and the averages.
+
+    The warehouse is reduced to daily prices before they are averaged. Running the job twice gives
+    the same silver as running it once.
+    """
+    data = Datasets(spark, data_dir)
+    lake = Lake.scratch(spark).fill(warehouse=data.warehouse)
+    refreshed = hourly.load_to_silver(lake, data.runs, data.responses)
+    return refreshed.select("coin_id", "price_date", "price", "moving_avg_5", "moving_avg_20")
+
+
+def connector_warehouse_load(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
+    """A new database table after the warehouse, bronze and landing are merged into it in turn.
+
+    Each load adds the coin dates that the table lacks. ``url`` is a JDBC URL. Without one, the
+    table lives in the memory of this process, which only a local session can use.
+    """
+    data, options = Datasets(spark, data_dir), {"url": url or connector.trial_database(spark)}
+    lake, table = Lake.scratch(spark).fill(landing=data.landing), unused_table_name("warehouse")
+    return connector.load_warehouse(lake, "jdbc", options, table, [data.warehouse, data.bronze])
+
+
 def hourly_tick_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new tick store after all hourly runs, merged on coin and time.
 
@@ -192,7 +242,8 @@ def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = _landing_and_warehouse(spark, data_dir)
     hourly.merge_leftovers(lake)
-    return hourly.recover(lake)
+    hourly.recover(lake)
+    return lake["warehouse"].read()
 
 
 def price_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Maintain silver: prices with their short and long moving averages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.averages import LONG_PRECEDING, with_daily_averages, with_row_averages
-from pricetide.operators.joins import lookup_join
-from pricetide.operators.merge import DAY_KEY, upsert, without_stored_keys
+from pricetide.operators.joins import lookup_join, only_coins_of
+from pricetide.operators.merge import DAY_KEY, missing_from, upsert
 from pricetide.operators.prices import by_date, daily_prices
 from pricetide.sources.tables import Table
-from pricetide.workspace import materialize
+from pricetide.workspace import cached, materialize
 
 
 def refresh_silver(source: Table, silver: Table) -> DataFrame:
@@ -26,12 +26,13 @@ def refresh_daily_silver(prices: DataFrame, silver: Table) -> DataFrame:
 def add_late_prices(prices: DataFrame, silver: Table) -> DataFrame:
     """Add the coin dates that a daily silver table lacks, and return the rows written.
 
-    A new price moves the averages of the rows whose frames reach it. Only those rows are
-    replaced, and only the partitions that hold them are rewritten.
+    A new price moves the averages of the rows whose frames reach it. Only the coins with a new
+    price are averaged, from twenty rows before the first. Only the rows that change are replaced,
+    and only the partitions that hold them are rewritten.
     """
-    stored = silver.read().select(*DAY_KEY, "price")
-    new = without_stored_keys(daily_prices(prices), stored, DAY_KEY, one_per_key=True)
-    touched = lookup_join(stored, prices.select("coin_id").distinct(), ["coin_id"], "left_semi")
+    with cached(daily_prices(prices)) as daily:
+        new = materialize(missing_from(silver, daily, DAY_KEY, one_per_key=True), "late-prices")
+    touched = _rows_in_reach(silver.read().select(*DAY_KEY, "price"), new)
     series = new.withColumn("is_new", F.lit(True)).unionByName(
         touched.withColumn("is_new", F.lit(False))
     )
@@ -47,3 +48,13 @@ def add_late_prices(prices: DataFrame, silver: Table) -> DataFrame:
     changes = materialize(changes, "silver-changes")
     upsert(silver, changes.drop("change_type"), DAY_KEY)
     return changes
+
+
+def _rows_in_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows of the coins in ``new``, from one long frame before their first new day."""
+    first_days = new.groupBy("coin_id").agg(F.expr("min(price_date) AS first_new"))
+    rows = lookup_join(only_coins_of(stored, new), first_days, ["coin_id"])
+    # All later rows tie for the first rank, so one pass keeps them and the nearest earlier ones.
+    distance = F.expr("greatest(datediff(first_new, price_date), 0)")
+    rank = F.dense_rank().over(Window.partitionBy("coin_id").orderBy(distance))
+    return rows.withColumn("rank", rank).where(f"rank <= {LONG_PRECEDING + 1}").select(*stored.columns)

@@ -2,7 +2,7 @@
 
 from pricetide.operators.sql import DAILY, averaged, daily_prices
 from pricetide.plans.sql import REQUESTS, RUNS
-from pricetide.sources.sql import ENTRIES, SCREENED_RESPONSES, PAIRS
+from pricetide.sources.sql import ENTRIES, IDS_OF_LEAD_COIN_NAME, PAIRS, SCREENED_RESPONSES
 
 _ROW_ORDER = "price_date NULLS FIRST, price NULLS FIRST"
 _WITHIN_BOUNDS = "epoch_ms BETWEEN epoch_ms(from_date) AND epoch_ms(to_date)"
@@ -59,6 +59,12 @@ SELECT price_date, price, coin_id, coalesce(coin_name, coin_id) AS coin_label,
     moving_avg_5 AS moving_avg
 FROM averaged LEFT JOIN coin_catalog USING (coin_id)"""
 
+LEAD_COIN_NAME_AVERAGES = f"""
+WITH history AS (FROM ({RANGE_HISTORY}) WHERE coin_id IN ({IDS_OF_LEAD_COIN_NAME})),
+{averaged("history", _ROW_ORDER)}
+SELECT coin_id, 'Quorlin' AS coin_name, price_date, price, moving_avg_5 AS moving_avg
+FROM averaged"""
+
 BACKFILLED_BRONZE = f"""
 WITH {REQUESTS}, {PAIRS}
 SELECT price_date, price, coin_id FROM bronze_prices
@@ -125,6 +131,20 @@ UNION ALL
 SELECT price_date, price, coin_id FROM landed ANTI JOIN warehouse_prices USING (coin_id, price_date)
 QUALIFY rank() OVER (PARTITION BY coin_id, price_date ORDER BY started_at, run_id) = 1"""
 
+SILVER_AFTER_RUNS = f"""
+WITH {daily_prices(f"({WAREHOUSE_AFTER_RUNS})")}, {averaged("daily")}
+SELECT * EXCLUDE (place) FROM averaged"""
+
+ALL_STORES_MERGED = f"""
+WITH backfilled AS (
+    {_STORED}
+    UNION ALL BY NAME
+    FROM bronze_prices ANTI JOIN warehouse_prices USING (coin_id, price_date)
+)
+FROM backfilled
+UNION ALL BY NAME
+FROM landing_prices ANTI JOIN backfilled USING (coin_id, price_date)"""
+
 TICKS_AFTER_RUNS = f"""
 WITH {_LANDED}
 SELECT coin_id, epoch_ms, price_date, price, run_id FROM landed

@@ -1,7 +1,8 @@
 """Keyed writes for table formats that have no ``MERGE`` statement.
 
 In a partitioned table, the keys must determine the partition. Only the partitions that a batch
-falls into are read, so the cost follows the batch and not the table's history.
+falls into are read, and in any table only the batch's range of dates, times or ids. So the cost
+follows the batch and not the table's history.
 
 Pass ``one_per_key`` for rows that were aggregated by the keys. They cannot be skewed, so the
 join can reuse that aggregation's shuffle.
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pricetide.operators.joins import lookup_join
 from pricetide.sources.tables import Table
+from pricetide.workspace import Scratch, cached
 
 DAY_KEY = ("coin_id", "price_date")
 TICK_KEY = ("epoch_ms", "coin_id")
@@ -35,16 +37,34 @@ def missing_from(
     table: Table, rows: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
 ) -> DataFrame:
     """The rows whose key a table lacks; all of them if the table does not exist yet."""
+    table.prepare()
     if not table.exists():
         return rows
-    return without_stored_keys(rows, table.read_partitions_of(rows), keys, one_per_key=one_per_key)
+    stored = _stored_around(table, rows, keys)
+    return without_stored_keys(rows, stored, keys, one_per_key=one_per_key)
 
 
 def insert_missing(
     table: Table, rows: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
 ) -> None:
     """Append the rows whose key the table lacks, creating it if needed. Stored rows stay as is."""
-    table.append(missing_from(table, rows, keys, one_per_key=one_per_key))
+    if not table.exists():
+        table.append(rows)
+        return
+    with cached(rows):
+        append_keyed(table, missing_from(table, rows, keys, one_per_key=one_per_key), keys)
+
+
+def append_keyed(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append rows so that a stop leaves each key with all of its rows or none.
+
+    Files are committed together. A connector commits task by task, so each key goes to one task,
+    and the rows are fixed first in case they were computed from the table itself.
+    """
+    with Scratch(table.spark) as scratch:
+        if table.is_connector:
+            rows = scratch.materialize(rows, "inserts").repartition(*keys)
+        table.append(rows)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -55,5 +75,10 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     if not table.exists():
         table.append(changes)
         return
-    kept = without_stored_keys(table.read_partitions_of(changes), changes, keys, one_per_key=True)
+    kept = without_stored_keys(table.read_around(changes, None), changes, keys, one_per_key=True)
     table.rewrite(kept.unionByName(changes))
+
+
+def _stored_around(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ordered = (key for key in keys if dict(rows.dtypes)[key] in ("date", "bigint"))
+    return table.read_around(rows, next(ordered, None))

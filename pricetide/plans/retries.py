@@ -1,6 +1,6 @@
 """Which calls still need to be made after the loads have run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.plans.backfills import valid_requests
@@ -11,6 +11,11 @@ from pricetide.sources.responses import parse_responses
 _RANGE = ("coin_id", "from_s", "to_s")
 
 
+def is_refusal(status: str) -> Column:
+    """Whether an HTTP status says that asking again is of no use."""
+    return F.col(status).between(400, 499) & ~F.col(status).isin(*TRANSIENT_CLIENT_ERRORS)
+
+
 def unanswered_ranges(runs: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The coin ranges that are wanted and that nobody has got a good response for.
 
@@ -21,8 +26,7 @@ def unanswered_ranges(runs: DataFrame, requests: DataFrame, responses: DataFrame
     attempts = parse_responses(responses).selectExpr(
         *_RANGE, "pairs IS NOT NULL AS good", "struct(fetched_at, response_id, http_status) attempt"
     )
-    status = F.col("last_status")
-    refused = status.between(400, 499) & ~status.isin(*TRANSIENT_CLIENT_ERRORS)
+    refused = is_refusal("last_status")
     action = F.when(F.col("attempts") == 0, "fetch").when(refused, "give_up").otherwise("retry")
     return (
         wanted.unionByName(attempts, allowMissingColumns=True)

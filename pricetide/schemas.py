@@ -16,6 +16,7 @@ CATALOG_PAGES = "page_id bigint, snapshot_date date, body string"
 COIN_CATALOG = "coin_id string, symbol string, coin_name string"
 KNOWN_PRICES = "check_id bigint, coin_id string, price_date date, quoted_price double"
 
+LANDING = f"run_id bigint, started_at timestamp, epoch_ms bigint, {DATED_PRICES}, target string"
 SILVER = f"{DATED_PRICES}, moving_avg_5 double, moving_avg_20 double"
 DECODED_PRICES = (
     "response_id bigint, pair_no int, coin_id string, epoch_ms bigint, price_date date, "

@@ -23,17 +23,15 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(catalog_items("body").isNull())
 
 
-def newest_entries(pages: DataFrame) -> DataFrame:
-    """The entries of the newest snapshot that has any.
+def current_pages(pages: DataFrame) -> DataFrame:
+    """The pages of the newest snapshot that has an entry, and of any later one.
 
     That is nearly always the newest snapshot of all, and then older pages are never parsed.
     """
     newest = pages.agg(F.max("snapshot_date")).first()[0]
-    entries = catalog_entries(pages.where(F.col("snapshot_date") == newest))
-    if entries.isEmpty():
+    if catalog_entries(pages.where(F.col("snapshot_date") == newest)).isEmpty():
         newest = catalog_entries(pages).agg(F.max("snapshot_date")).first()[0]
-        entries = catalog_entries(pages.where(F.col("snapshot_date") == newest))
-    return entries
+    return pages.where(F.col("snapshot_date") >= newest) if newest else pages
 
 
 def listings(entries: DataFrame) -> DataFrame:
@@ -47,4 +45,5 @@ def listings(entries: DataFrame) -> DataFrame:
 
 def find_coin_ids(pages: DataFrame, name: str) -> DataFrame:
     """The id of each current entry with exactly this display name; there may be none or many."""
-    return newest_entries(pages).where(F.col("coin_name") == name).select("coin_id")
+    entries = catalog_entries(current_pages(pages))
+    return entries.where(F.col("coin_name") == name).select("coin_id")

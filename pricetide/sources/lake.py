@@ -8,17 +8,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
-from pricetide.functions.times import DAY_MS
+from pricetide.functions.times import CALENDAR_MS, DAY_MS
 from pricetide.session import run_together
-from pricetide.sources.tables import Partitioning, Table
+from pricetide.sources.tables import Partitioning, Table, open_table
 from pricetide.workspace import new_folder
 
 BY_MONTH = Partitioning("price_month", "date", "trunc(price_date, 'month')")
-BY_WEEK = Partitioning(
-    "price_week",
-    "date",
-    f"trunc(date_from_unix_date(try_cast(floor(epoch_ms / {DAY_MS}) AS int)), 'week')",
-)
+_TICK_DATE = f"""date_from_unix_date(int(
+    if(epoch_ms BETWEEN {CALENDAR_MS[0]} AND {CALENDAR_MS[1]}, floor(epoch_ms / {DAY_MS}), NULL)))"""
+BY_DAY = Partitioning("price_day", "date", _TICK_DATE)
+BY_WEEK = Partitioning("price_week", "date", f"trunc({_TICK_DATE}, 'week')")
 BY_COIN_BUCKET = Partitioning("coin_bucket", "int", "pmod(hash(coin_id), 8)")
 
 LAYOUTS: dict[str, dict[str, Any]] = {
@@ -31,16 +30,17 @@ LAYOUTS: dict[str, dict[str, Any]] = {
     "history": {},
     "bronze": {"schema": schemas.DATED_PRICES, "partitioning": BY_MONTH},
     "silver": {"schema": schemas.SILVER, "partitioning": BY_MONTH},
-    "landing": {},
+    "landing": {"schema": schemas.LANDING},
     "warehouse": {"schema": schemas.DATED_PRICES, "partitioning": BY_MONTH},
     "hourly_ticks": {"schema": schemas.HOURLY_TICKS, "partitioning": BY_WEEK},
-    "corrected_ticks": {"schema": schemas.CORRECTED_TICKS, "partitioning": BY_WEEK},
+    "corrected_ticks": {"schema": schemas.CORRECTED_TICKS, "partitioning": BY_DAY},
     "current_prices": {"schema": schemas.PRICE_POINTS, "partitioning": BY_COIN_BUCKET},
     "invalid_runs": {},
     "invalid_requests": {},
     "rejected_responses": {},
     "unreadable_pages": {},
     "undated_prices": {},
+    "unanswered_coins": {},
 }
 
 
@@ -48,6 +48,8 @@ class Lake:
     """Hands out each table of :data:`LAYOUTS` as a Parquet folder under ``root``.
 
     ``overrides`` maps a table to its own :class:`Table` arguments, for one that lives elsewhere.
+    What they leave out stays as in the layout. Only its folder partitions are not imposed on
+    catalog tables and connectors, which have layouts of their own.
     """
 
     def __init__(
@@ -69,15 +71,22 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def __getitem__(self, table: str) -> Table:
-        if table in self._overrides:
-            return Table(self.spark, **self._overrides[table])
-        return Table(self.spark, path=f"{self.root}/{table}", **LAYOUTS[table])
+        settings, layout = self._overrides.get(table, {}), LAYOUTS[table]
+        if "name" in settings or "options" in settings and "path" not in settings:
+            layout = {"schema": layout.get("schema")}
+        else:
+            layout = {"path": f"{self.root}/{table}", **layout}
+        return open_table(self.spark, **{**layout, **settings})
+
+    def with_table(self, table: str, **settings: Any) -> "Lake":
+        """This lake with one table moved to where the :class:`Table` arguments say."""
+        return Lake(self.spark, self.root, {**self._overrides, table: settings})
 
     def with_named(self, table: str, name: str | None = None) -> "Lake":
         """This lake with one table moved to the catalog, under ``name`` or an unused name."""
         name = name or unused_table_name(table)
         settings = {"path": f"{self.root}/{table}.{name}", **self._overrides.get(table, {})}
-        return Lake(self.spark, self.root, {**self._overrides, table: {**settings, "name": name}})
+        return self.with_table(table, **{**settings, "name": name})
 
     def fill(self, **tables: DataFrame) -> "Lake":
         """Overwrite tables with the rows given for them, and return this lake."""

@@ -55,7 +55,8 @@ class PriceService:
     """Where the service is and how hard it may be pressed.
 
     ``calls_per_second`` is the limit for the whole job, retries included; each of the
-    ``connections`` tasks keeps to its share of it.
+    ``connections`` tasks keeps to its share of it. ``history_days`` is how far back the service
+    answers, if there is a limit.
     """
 
     base_url: str
@@ -66,6 +67,7 @@ class PriceService:
     attempts: int = 4
     first_backoff_s: float = 2.0
     longest_backoff_s: float = 120.0
+    history_days: int | None = None
     transport: Callable[[str, Mapping[str, str], float], Reply] = http_get
 
     def __post_init__(self) -> None:

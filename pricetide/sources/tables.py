@@ -1,21 +1,36 @@
 """One handle for a stored table, whether it is a catalog name, a folder or a connector."""
 
 import json
+import math
+import operator
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.folders import holds_data, path_exists
+from pricetide.folders import (
+    holds_data,
+    make_folder,
+    matching_paths,
+    move_folder,
+    path_exists,
+    remove_own_folder,
+)
 from pricetide.session import session_settings
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Ends the location of a table that has been rewritten.
 _VERSION_SUFFIX = re.compile(r"(\.v[0-9a-f]{32})?/?$")
+# Starts the name of the hidden folder in which a table's new partitions wait to be swapped in.
+_STAGED = "_rewrite-"
+_MOST_RANGES = 16
+_DATABASE_CONNECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -48,35 +63,66 @@ class Table:
     def __str__(self) -> str:
         return self.name or self.path or f"a {self.format} table"
 
+    @property
+    def is_connector(self) -> bool:
+        """Whether the table is reached only through its format and options."""
+        return not self.name and self.path is None
+
     def exists(self) -> bool:
-        """Whether the table can be read. A connector's table is taken to exist."""
+        """Whether the table can be read. A connector cannot be asked, so see :meth:`prepare`."""
         if self.name:
             return self.spark.catalog.tableExists(self.name)
-        if self.path is None:
+        if self.is_connector:
             return True
         if self.schema:
             return path_exists(self.spark, self.path)
         return holds_data(self.spark, self.path)
 
+    def prepare(self) -> None:
+        """Make the declared columns readable, without touching a stored row.
+
+        A connector's table is created if it is missing, and an older catalog table gains the
+        columns that it lacks. Folders need neither.
+        """
+        if self.schema and self.is_connector:
+            self.append(no_rows(self.spark, self.schema))
+        elif self.schema and self.name and self.exists():
+            self._add_columns_of(no_rows(self.spark, self.schema))
+
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
-        return self._without_partition(self._scan())
+        return self._without_partition(self._current())
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in just those partitions that ``rows`` would be written to."""
-        if not self.partitioning:
+    def read_around(self, rows: DataFrame, key: str | None) -> DataFrame:
+        """At least the stored rows that share their partition and ``key`` with one of ``rows``.
+
+        ``key`` is a date or number column. Its ranges in ``rows`` are pushed into the scan, so
+        files, row groups and a connector's rows outside them are not read.
+        """
+        if not key and not self.partitioning:
             return self.read()
-        # There are only as many values as the table has folders.
-        touched = rows.selectExpr(f"{self.partitioning.expression} AS value").distinct()
-        values = [row[0] for row in touched.selectExpr("string(value)").collect()]
-        partition = F.col(self.partitioning.column).cast("string")
-        wanted = partition.isin([value for value in values if value is not None])
-        if None in values:
-            wanted |= partition.isNull()
-        return self._without_partition(self._scan().where(wanted))
+        folder = self.partitioning.expression if self.partitioning else "NULL"
+        month = f"trunc({key}, 'month')" if dict(rows.dtypes).get(key) == "date" else "date(NULL)"
+        # This is no larger than the calendar and the table's list of folders.
+        months = (
+            rows.groupBy(F.expr(f"unix_date({month})"))
+            .agg(
+                F.expr(f"array(string(min({key or 0})), string(max({key or 0}))) AS bounds"),
+                F.expr(f"collect_set(array(string({folder}))) AS folders"),
+            )
+            .collect()
+        )
+        stored = self._current()
+        if self.partitioning:
+            stored = stored.where(self._in_folders([f for row in months for (f,) in row.folders]))
+        if key:
+            keyed = sorted(row for row in months if row.bounds[0] is not None)
+            stored = stored.where(_within(key, [row.bounds for row in keyed]))
+        return self._without_partition(stored)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
+        self._finish_stopped_swap()
         self._save(self._writer(rows).mode("append"))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -101,25 +147,71 @@ class Table:
     def rewrite(self, rows: DataFrame) -> None:
         """Replace stored rows with ``rows``, which may be computed from this very table.
 
-        Nothing is replaced until every new file is written. A partitioned table then swaps the
-        partitions that ``rows`` fall into and keeps the others. Any other table is pointed at
-        the new files in one catalog update, and its old files stay behind as a fallback.
+        Nothing is replaced until every new row is written. A partitioned table then swaps the
+        partitions that ``rows`` fall into and keeps the others. If that is stopped halfway, reads
+        take those partitions from the written copy, and the next write finishes the swap. Any
+        other table is pointed at the new files in one catalog update, and its old files stay
+        behind as a fallback.
         """
-        if self.partitioning and self.name:
-            self._insert_overwrite(rows, "dynamic")
-        elif self.partitioning:
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            self._save(writer.mode("overwrite"))
+        if self.partitioning:
+            self._finish_stopped_swap()
+            staged = f"{self._folder()}/{_STAGED}{uuid.uuid4().hex}"
+            rows.write.parquet(f"{staged}/rows")
+            make_folder(self.spark, f"{staged}/complete")
+            self._swap_in(staged)
+            remove_own_folder(self.spark, staged)
         elif self.name:
             location = _VERSION_SUFFIX.sub(f".v{uuid.uuid4().hex}", self._location(), count=1)
             self._writer(rows).save(location)
-            if added := rows.drop(*self._scan().columns).schema.toNullable():
-                self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
+            self._add_columns_of(rows)
             self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location=location)
             self.spark.catalog.refreshTable(self.name)
         else:
             raise ValueError("Only a named or partitioned table can be rewritten safely.")
 
+    def _swap_in(self, staged: str) -> None:
+        self._replace_partitions(self.spark.read.parquet(f"{staged}/rows"))
+        move_folder(self.spark, f"{staged}/complete", f"{staged}/swapped")
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        if self.name:
+            self._insert_overwrite(rows, "dynamic")
+        else:
+            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+            self._save(writer.mode("overwrite"))
+
+    def _stopped_swap(self) -> str | None:
+        if not self.partitioning or not self.exists():
+            return None
+        staged = matching_paths(self.spark, self._folder(), _STAGED)
+        return next((path for path in staged if path_exists(self.spark, f"{path}/complete")), None)
+
+    def _finish_stopped_swap(self) -> None:
+        # The copy stays, as plans that were made before this moment still read it.
+        if staged := self._stopped_swap():
+            self._swap_in(staged)
+
+    def _current(self) -> DataFrame:
+        staged = self._stopped_swap()
+        if not staged:
+            return self._scan()
+        waiting = self._with_partition(self.spark.read.parquet(f"{staged}/rows"))
+        folders = waiting.selectExpr(f"string({self.partitioning.column})").distinct().collect()
+        unaffected = self._scan().where(~self._in_folders([row[0] for row in folders]))
+        return unaffected.unionByName(waiting)
+
+    def _in_folders(self, values: Sequence[str | None]) -> Column:
+        partition = F.col(self.partitioning.column).cast("string")
+        listed = partition.isin(list({value for value in values if value is not None}))
+        return partition.isNull() | listed if None in values else partition.isNotNull() & listed
+
+    def _add_columns_of(self, rows: DataFrame) -> None:
+        if added := rows.drop(*self._scan().columns).schema.toNullable():
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
+
+    def _folder(self) -> str:
+        return self._location() if self.name else self.path or self.options["path"]
+
     def _scan(self) -> DataFrame:
         if self.name:
             return self.spark.table(self.name)
@@ -170,6 +262,48 @@ class Table:
         return self.spark.sql(statement, args={"name": self.name, **arguments})
 
 
+class DatabaseTable(Table):
+    """A table behind Spark's JDBC connector, named by the options ``url`` and ``dbtable``.
+
+    Only ranges of dates and numbers are left to the database. Texts are compared in Spark, so the
+    database's rules for case and trailing spaces do not matter.
+    """
+
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.format(self.format).options(**self.options)
+        rows = reader.load()
+        dates = [name for name, kind in rows.dtypes if kind == "date"]
+        if not dates or "partitionColumn" in self.options:
+            return rows
+        first, last = self._range_of(dates[0])
+        if first is None:
+            return rows
+        tasks = self.options.get("numPartitions", _DATABASE_CONNECTIONS)
+        return reader.load(
+            partitionColumn=dates[0], lowerBound=first, upperBound=last, numPartitions=tasks
+        )
+
+    def _range_of(self, column: str) -> tuple[str | None, str | None]:
+        """The lowest and highest value as the database finds them, to split reads among tasks."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        quoted, table = dialect.quoteIdentifier(column), self.options["dbtable"]
+        query = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
+        bounds = self.spark.read.load(format=self.format, **{**self.options, "dbtable": query})
+        return tuple(bounds.selectExpr("string(low)", "string(high)").first())
+
+
+def open_table(spark: SparkSession, **settings) -> Table:
+    """The kind of :class:`Table` that suits these arguments."""
+    return (DatabaseTable if settings.get("format") == "jdbc" else Table)(spark, **settings)
+
+
+def _within(column: str, ranges: Sequence[Sequence[str]]) -> Column:
+    """A test that lets sorted, separate ranges through. Many are joined into a few."""
+    groups = batched(ranges, max(math.ceil(len(ranges) / _MOST_RANGES), 1))
+    tests = (F.col(column).between(group[0][0], group[-1][1]) for group in groups)
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()

@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pricetide.folders import locate
+from pricetide.folders import locate, make_folder, remove_own_folder
 from pricetide.session import on_one_machine, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -70,12 +70,22 @@ class Scratch:
         self._folders.append(working_folder(self._spark, purpose))
         return _write_and_reread(rows, self._folders[-1])
 
+    def materialize_parts(
+        self, rows: DataFrame, part: Column, parts: int, purpose: str
+    ) -> Iterator[DataFrame]:
+        """Write rows once by their ``part`` number from 0, and read each part on its own."""
+        folder = working_folder(self._spark, purpose)
+        self._folders.append(folder)
+        numbered = rows.withColumn("part", part).hint("rebalance", "part")
+        numbered.write.partitionBy("part").parquet(folder, mode="append")
+        for number in range(parts):
+            make_folder(self._spark, f"{folder}/part={number}")
+            yield self._spark.read.schema(rows.schema).parquet(f"{folder}/part={number}")
+
     def release(self, keep_newest: int = 0) -> None:
         """Remove the tables made so far, except the newest ones."""
         while len(self._folders) > keep_newest:
-            file_system, location = locate(self._spark, self._folders.pop(0))
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            remove_own_folder(self._spark, self._folders.pop(0))
 
 
 def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:

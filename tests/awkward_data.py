@@ -147,6 +147,8 @@ def _pages(rng: random.Random) -> list[tuple]:
             ]
             items += rng.sample(strays, rng.choice([0, 0, 2]))
             pages.append((day(snapshot), json.dumps(items, ensure_ascii=rng.random() < 0.5)))
+    namesakes = [{"id": coin, "name": "Quorlin"} for coin in ("quorlin", "alpha ", "alpha ", "c1")]
+    pages.append((day(29), json.dumps(namesakes)))
     for snapshot in (8, 15, 36):
         pages += [(day(snapshot), body) for body in (None, "[]", '[{"id":"cut"},{', '{"id":"c1"}')]
     return [(page_id, *page) for page_id, page in enumerate(pages)]

@@ -40,6 +40,9 @@ STATED_QUERIES = {
     jobs.hourly_tick_load: jobs_sql.TICKS_AFTER_RUNS,
     jobs.hourly_load_restart: jobs_sql.RECOVERED_WAREHOUSE,
     jobs.price_correction_upsert: jobs_sql.CORRECTED_TICKS,
+    jobs.coin_name_to_moving_avg: jobs_sql.LEAD_COIN_NAME_AVERAGES,
+    jobs.hourly_load_to_silver: jobs_sql.SILVER_AFTER_RUNS,
+    jobs.connector_warehouse_load: jobs_sql.ALL_STORES_MERGED,
     analytics.crossover_signals: analytics_sql.CROSSOVERS,
     analytics.latest_stance: analytics_sql.LATEST_STANCE,
     analytics.chart_series: analytics_sql.CHART_SERIES,

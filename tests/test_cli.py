@@ -88,6 +88,15 @@ def test_an_hourly_run_reaches_silver(run, lake):
     assert_rows(lake["silver"].read(), [(day(n), 2.0, "a", 2.0, 2.0) for n in (1, 2, 3, 4)])
 
 
+def test_a_name_leads_to_its_averages(run, capsys):
+    wanted = ("--from", "2024-06-01", "--to", "2024-06-02", "--table", unused_table_name("history"))
+    run("update-catalog")
+    run("average-coin", "Coin A", *wanted)
+    assert re.search(r"a\|\s+Coin A\|2024-06-02\|\s+2.0\|\s+2.0\|", capsys.readouterr().out)
+    with pytest.raises(SystemExit, match="No coin"):
+        run("average-coin", "Coin B", *wanted)
+
+
 def test_leftovers_are_recovered_and_added_to_silver(run, lake, spark):
     first, second = (frame(spark, schemas.DATED_PRICES, [(day(n), n, "a")] * 2) for n in (1, 3))
     lake.fill(bronze=first, landing=second)
@@ -95,6 +104,10 @@ def test_leftovers_are_recovered_and_added_to_silver(run, lake, spark):
         run(command)
     assert_rows(lake["silver"].read(), [(day(1), 1.0, "a", 1.0, 1.0), (day(3), 3.0, "a", 2.0, 2.0)])
 
+    run("load-hour", "--run-date", "2024-06-04", "--coin-list", "['a']", "--into", "silver")
+    prices = lake["silver"].read().select("price_date", "price")
+    assert_rows(prices, [(day(2), 2.0), (day(3), 3.0), (day(4), 2.0), (day(5), 2.0)])
+
 
 def test_an_invalid_run_fails_the_command(run):
     with pytest.raises(SystemExit, match="invalid"):

@@ -1,12 +1,14 @@
 """What the jobs leave in their tables, also when they are stopped or run twice."""
 
 import json
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql.types import StructType
 
 from pricetide import schemas
-from pricetide.jobs import bronze, catalog, corrections, history, hourly, silver
+from pricetide.jobs import bronze, catalog, connector, corrections, history, hourly, silver
 from pricetide.operators.averages import with_daily_averages
 from pricetide.sources.lake import unused_table_name
 from pricetide.sources.tables import Table
@@ -94,7 +96,7 @@ def test_landing_is_kept_when_the_merge_fails(spark, lake):
         hourly.merge_landing(lake["landing"], lake["warehouse"])
     assert_rows(hourly.merge_landing(lake["landing"], lake["warehouse"]), landed)
     assert lake["landing"].read().isEmpty()
-    assert lake["landing"].read().columns == ["price_date", "price", "coin_id"]
+    assert lake["landing"].read().schema == StructType.fromDDL(schemas.LANDING)
 
 
 def test_recovery_stores_and_quarantines_each_row_once(spark, lake):
@@ -102,11 +104,62 @@ def test_recovery_stores_and_quarantines_each_row_once(spark, lake):
     lake.fill(landing=frame(spark, schemas.DATED_PRICES, (dated + undated) * 3))
     with stop_at("truncate", lake["landing"]), pytest.raises(Stopped):
         hourly.recover(lake)
-    assert_rows(hourly.recover(lake), dated)
+    hourly.recover(lake)
+    assert_rows(lake["warehouse"].read(), dated)
     assert_rows(lake["undated_prices"].read(), undated)
     assert lake["landing"].read().isEmpty()
 
 
+@pytest.mark.parametrize(("named", "recover_first"), [(False, True), (False, False), (True, True)])
+def test_a_landing_table_with_only_three_columns_does_not_break_the_next_load(
+    spark, lake, hourly_runs, named, recover_first
+):
+    lake = lake.with_named("landing") if named else lake
+    lake.fill(landing=frame(spark, schemas.DATED_PRICES, [(day(9), 1.0, "a")] * 2))
+    if recover_first:
+        hourly.recover(lake)
+    assert rows_per_day(hourly.load_by_date(lake, *hourly_runs)) == [24, 24, 1, 1, 1]
+
+
+@pytest.mark.parametrize("next_step", ["recover", "daily load"])
+def test_a_stopped_tick_load_still_reaches_the_tick_store(lake, hourly_runs, next_step):
+    with stop_at("append", lake["hourly_ticks"]), pytest.raises(Stopped):
+        hourly.load_by_time(lake, *hourly_runs)
+    if next_step == "recover":
+        hourly.recover(lake)
+    else:
+        hourly.load_by_date(lake, *(table.limit(0) for table in hourly_runs))
+    assert rows_per_day(lake["hourly_ticks"].read()) == [24, 24, 24, 24]
+    assert lake["warehouse"].read().isEmpty() and lake["landing"].read().isEmpty()
+
+
+def test_the_hourly_job_reaches_the_same_silver_after_a_stop_at_every_stage(lake, hourly_runs):
+    for method, table in (("append", "warehouse"), ("truncate", "landing"), ("overwrite", "silver")):
+        with stop_at(method, lake[table]), pytest.raises(Stopped):
+            hourly.load_to_silver(lake, *hourly_runs)
+    result = hourly.load_to_silver(lake, *hourly_runs).select("price", "moving_avg_5")
+    assert_rows(result, [(1.0, 1.0), (25.0, 13.0), (49.0, 25.0), (73.0, 37.0)])
+
+
+def test_a_database_target_is_created_once_and_compares_ids_exactly(spark, lake):
+    options = {"url": connector.trial_database(spark)}
+    first = [(day(1), 5e-324, "a"), (day(1), 5e-324, "a"), (day(400), None, "é😀" * 20_000)]
+    others = [(day(1), 0.1 + 0.2, coin) for coin in ("A", "a ", "")] + [(None, -1.0, "a")]
+    loads = [frame(spark, schemas.DATED_PRICES, first)]
+    assert_rows(connector.load_warehouse(lake, "jdbc", options, "prices", loads), first)
+
+    lake.fill(landing=frame(spark, schemas.DATED_PRICES, [(day(1), 9.0, "a"), *others]))
+    assert_rows(connector.load_warehouse(lake, "jdbc", options, "prices", loads), first + others)
+    assert lake["landing"].read().isEmpty()
+
+
+def test_the_hourly_load_can_merge_into_a_database(spark, lake, hourly_runs):
+    options = {"url": connector.trial_database(spark), "dbtable": "prices"}
+    lake = lake.with_table("warehouse", format="jdbc", options=options)
+    for _ in range(2):
+        assert rows_per_day(hourly.load_by_date(lake, *hourly_runs)) == [24, 24, 1, 1]
+
+
 @pytest.fixture
 def backfill(spark):
     requests = [(1, "a", "2024-6-1", "2024-6-2", at(0)), (2, "a", "2024-6-2", "2024-6-1", at(0))]
@@ -181,6 +234,37 @@ def test_history_replaces_a_named_table_with_the_latest_good_answers(spark, lake
     assert_rows(lake["rejected_responses"].read().select("response_id"), [(3,)])
 
 
+def test_a_name_leads_to_averages_and_what_is_missing_is_reported(spark, lake, caplog):
+    entries = [{"id": coin, "name": "Other" if coin == "d" else "Twin"} for coin in "abcd"]
+    pages = frame(spark, schemas.CATALOG_PAGES, [(1, day(1), json.dumps(entries))])
+    bounds, table = (ms(0) // 1000, ms(48) // 1000), unused_table_name("history")
+    answers = [
+        response(number, coin, [[ms(0), 1.0], [ms(24), 1.0 + 2 * number]], bounds=bounds)
+        for number, coin in enumerate("abd", 1)
+    ]
+    responses = frame(spark, schemas.PRICE_RESPONSES, answers)
+
+    def averages(name):
+        return history.average_by_name(lake, pages, responses, name, day(1), day(3), table)
+
+    expected = [("a", 1.0), ("a", 2.0), ("b", 1.0), ("b", 3.0)]
+    assert_rows(averages("Twin").select("coin_id", "moving_avg"), expected)
+    assert averages("twin").isEmpty() and "no coin named 'twin'" in caplog.text
+    assert_rows(lake["unanswered_coins"].read(), [("c", day(1), day(3))])
+
+
+def test_a_correction_rewrites_only_its_own_day(spark, lake):
+    points = [("a", ms(hour), 1.0, at(99)) for hour in (0, 24, 48)]
+    corrections.start_store(lake, frame(spark, schemas.PRICE_POINTS, points))
+    files = set(Path(lake["corrected_ticks"].path).rglob("*.parquet"))
+    responses = [
+        response(1, "a", [[ms(0), 2.0], [ms(25), 2.0]], hour=100),
+        response(2, "a", [[ms(48), 2.0]], hour=98),
+    ]
+    corrections.apply_corrections(lake, frame(spark, schemas.PRICE_RESPONSES, responses))
+    assert {file.parent.name for file in files if not file.exists()} == {"price_day=2024-06-01"}
+
+
 def test_only_later_fetches_correct_a_price_and_only_once(spark, lake):
     points = [("a", ms(hour), 1.0, at(5)) for hour in (0, 1, 2, 999)]
     corrections.start_store(lake, frame(spark, schemas.PRICE_POINTS, points))

@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pricetide.analytics import queries as analytics
+from pricetide.jobs.connector import trial_database
+from pricetide.jobs.silver import _rows_in_reach
 from pricetide.operators.joins import lookup_join
+from pricetide.operators.merge import DAY_KEY, missing_from
+from pricetide.plans import queries as plans
 from pricetide.quality import queries as quality
+from pricetide.schemas import DATED_PRICES
 from pricetide.sources import queries as sources
+from pricetide.sources.lake import Lake
+from pricetide.workspace import materialize
+from tests.support import assert_rows, day, frame
 
 
 def plan_of(result: DataFrame) -> str:
@@ -18,6 +26,14 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def whole_plans(spark):
+    """A session that does not shorten the filters in the plans that it prints."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    return session
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -45,6 +61,41 @@ def test_bodies_are_parsed_in_one_step_of_the_plan(spark, sample_dir, query):
     assert sum("from_json" in step for step in steps) == 1
 
 
+def test_ordinary_coins_take_one_shuffle_and_one_sort_for_tick_averages(spark, sample_dir):
+    plan = plan_of(analytics.tick_moving_avg(spark, sample_dir))
+    assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
+
+
+@pytest.mark.parametrize("query", [plans.requested_range_extract, analytics.price_as_of])
+def test_time_bounds_reach_the_scan_of_the_feed(whole_plans, sample_dir, query):
+    plan = plan_of(query(whole_plans, sample_dir))
+    assert "GreaterThanOrEqual(epoch_ms" in plan and "LessThanOrEqual(epoch_ms" in plan
+
+
+@pytest.mark.parametrize("kind", ["partitioned folder", "plain folder", "database"])
+def test_a_merge_reads_only_the_dates_of_its_batch(whole_plans, kind):
+    settings = {
+        "partitioned folder": {},
+        "plain folder": {"partitioning": None},
+        "database": {"format": "jdbc", "options": {"url": trial_database(whole_plans), "dbtable": "t"}},
+    }
+    table = Lake.scratch(whole_plans).with_table("warehouse", **settings[kind])["warehouse"]
+    rows = frame(whole_plans, DATED_PRICES, [(day(n), 1.0, "a") for n in range(1, 99)])
+    table.append(rows)
+    batch = rows.where(rows.price_date.isin(day(3), day(5), day(90)))
+    plan = plan_of(missing_from(table, batch, DAY_KEY))
+    assert "GreaterThanOrEqual(price_date,2024-06-03)" in plan
+    assert table.read_around(batch, "price_date").count() == 4
+
+
+def test_one_late_price_reads_one_coin_from_one_frame_earlier(whole_plans):
+    rows = [(day(2 * n), 1.0, coin) for n in range(100) for coin in "ab"]
+    stored = materialize(frame(whole_plans, DATED_PRICES, rows), "test")
+    in_reach = _rows_in_reach(stored, frame(whole_plans, DATED_PRICES, [(day(191), 2.0, "a")]))
+    assert "EqualTo(coin_id,a)" in plan_of(in_reach)
+    assert_rows(in_reach, [(day(2 * n), 1.0, "a") for n in range(76, 100)])
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(analytics.daily_top_movers(spark, sample_dir))
 

@@ -109,6 +109,21 @@ def test_each_question_is_asked_once_and_a_rerun_asks_only_what_failed(
     assert landed.select("response_id").distinct().count() == 5
 
 
+def test_no_call_is_spent_on_what_cannot_succeed(spark, lake):
+    def transport(url, headers, timeout_s):
+        return Reply(404, '{"error":"refused"}')
+
+    service = PriceService(BASE_URL, calls_per_second=1000, history_days=30, transport=transport)
+    lake.fill(catalog=frame(spark, schemas.COIN_CATALOG, [("a", None, None)]))
+    wanted = [(1, "a", "2024-5-2"), (2, "a", "2024-5-1"), (3, "b", "2024-5-2")]
+    requests = frame(spark, schemas.BACKFILL_REQUESTS, [(*w, "2024-6-1", at(0)) for w in wanted])
+    for retry_refused, calls in ((False, 1), (False, 1), (True, 2)):
+        landed = fetch_prices(lake, service, requests=requests, retry_refused=retry_refused)
+        assert_rows(landed.select("request_id"), [(1,)] * calls)
+    reported = lake["invalid_requests"].read().select("request_id", "problem")
+    assert_rows(reported, [(2, "too_old"), (3, "unknown_coin")])
+
+
 def test_the_service_can_be_read_without_a_lake(spark):
     def transport(url, headers, timeout_s):
         if url.endswith("/coins/list"):

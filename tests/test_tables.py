@@ -3,17 +3,19 @@
 import dataclasses
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pricetide.jobs.bronze import compact
 from pricetide.operators.merge import DAY_KEY, insert_missing, upsert
 from pricetide.schemas import DATED_PRICES
 from pricetide.sources.lake import BY_MONTH, Lake, unused_table_name
 from pricetide.sources.tables import Table
-from pricetide.workspace import materialize, shared_folder
+from pricetide.workspace import Scratch, materialize, shared_folder
 from tests.support import assert_rows, day, frame
 
 ROWS = [(day(1), 100.0, "a"), (day(40), 200.0, "a"), (None, 7.0, "a")]
@@ -61,6 +63,41 @@ def test_a_rewrite_that_stops_loses_no_row(table):
     assert_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize("named", [False, True])
+def test_a_stop_in_the_middle_of_a_partition_swap_loses_no_row(spark, lake, named):
+    table = lake["bronze"]
+    if named:
+        table = Table(spark, name=unused_table_name("test"), partitioning=BY_MONTH)
+    table.append(frame(spark, DATED_PRICES, ROWS * 2))
+
+    def stop_once_june_is_deleted(*_):
+        for file in table._scan().inputFiles():
+            if "2024-06-01" in file:
+                Path(urlsplit(file).path).unlink()
+        raise InterruptedError
+
+    with mock.patch.object(Table, "_replace_partitions", stop_once_june_is_deleted):
+        with pytest.raises(InterruptedError):
+            table.rewrite(table.read().where("price <> 200").distinct())
+    assert_rows(table.read(), [*ROWS, ROWS[1]])
+
+    later = (day(2), 5.0, "a")
+    insert_missing(table, frame(spark, DATED_PRICES, [ROWS[0], later]), DAY_KEY)
+    assert_rows(table.read(), [*ROWS, ROWS[1], later])
+    assert not any("_rewrite" in file for file in table.read().inputFiles())
+
+
+def test_a_moved_table_keeps_its_schema_and_partitions(spark, tmp_path):
+    moved = {"bronze": {"path": str(tmp_path / "elsewhere")}, "landing": {"format": "json"}}
+    rows = frame(spark, DATED_PRICES, ROWS * 2)
+    lake = Lake(spark, str(tmp_path / "lake"), moved).fill(bronze=rows, landing=rows)
+    compact(lake["bronze"])
+    assert_rows(lake["bronze"].read(), ROWS)
+    assert (tmp_path / "elsewhere" / "price_month=2024-06-01").exists()
+    lake["landing"].truncate()
+    assert_rows(lake["landing"].read().select(*rows.columns), [])
+
+
 def test_a_plain_folder_is_never_rewritten_in_place(spark, tmp_path):
     table = Table(spark, path=str(tmp_path / "table"))
     table.append(frame(spark, DATED_PRICES, ROWS))
@@ -76,13 +113,13 @@ def test_other_formats_and_their_options(spark, tmp_path, file_format):
     assert_rows(table.read(), ROWS)
 
 
-@pytest.mark.parametrize("name", ["landing", "warehouse"])
+@pytest.mark.parametrize("name", ["history", "landing", "warehouse"])
 def test_a_first_write_that_fails_can_be_repeated(spark, lake, name):
     rows = frame(spark, DATED_PRICES, ROWS)
     with pytest.raises(Exception, match="stopped"):
         lake[name].append(rows.coalesce(1).withColumn("price", F.raise_error("stopped") + 1.0))
     insert_missing(lake[name], rows, DAY_KEY)
-    assert_rows(lake[name].read(), ROWS)
+    assert_rows(lake[name].read().select(*rows.columns), ROWS)
 
 
 def test_insert_only_merge(spark, lake):
@@ -118,6 +155,13 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        files = scratch.materialize(spark.range(3), "test").inputFiles()
+        assert all(Path(urlsplit(file).path).exists() for file in files)
+    assert files and not any(Path(urlsplit(file).path).exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
