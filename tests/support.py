@@ -52,8 +52,8 @@ def write_datasets(folder: Path, **rows: Iterable[Sequence]) -> str:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in schemas.DATASETS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for dataset in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(dataset)).create_view(dataset.stem)
         return database.sql(statement).to_arrow_table()
 
 
