@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from collections.abc import Sequence
 
 import numpy as np
 import pytest
@@ -15,22 +14,18 @@ from pricetide.llm.repeated_passages import remove_repeated_passages
 from pricetide.llm.suffix_array import suffix_array
 from pricetide.llm.tallies import CountMinSketch, ExactTally
 from pricetide.llm.words import split_words
-from tests.llm.corpora import by_id, documents, overlapping_texts, prose, spans_of, words_of
+from tests.llm.corpora import (
+    by_id,
+    covered_by_repeats,
+    documents,
+    overlapping_texts,
+    prose,
+    spans_of,
+    words_of,
+)
 from tests.support import frame, rows_of
 
 
-def covered_by_repeats(sequences: Sequence[Sequence], width: int) -> list[list[bool]]:
-    counts = Counter(s[i : i + width] for s in sequences for i in range(len(s) - width + 1))
-    result = []
-    for sequence in sequences:
-        covered = [False] * len(sequence)
-        for start in range(len(sequence) - width + 1):
-            if counts[sequence[start : start + width]] > 1:
-                covered[start : start + width] = [True] * width
-        result.append(covered)
-    return result
-
-
 @pytest.mark.parametrize("width", [1, 6, 35])
 def test_passages_match_brute_force(tiny_blocks, width):
     texts = overlapping_texts(width)
