@@ -58,10 +58,12 @@ def price_pairs(body: str) -> Column:
     return F.expr(f"""get(transform(
         filter({_documents(body, PRICE_BODY_SCHEMA)}, doc -> doc.prices IS NOT NULL),
         doc -> CASE
-            WHEN forall(doc.prices, pair -> size(pair) = 2 AND abs(get(pair, 0)) < {_EXACT_IN_DOUBLE})
+            WHEN forall(doc.prices, pair ->
+                    size(pair) = 2 AND abs(get(pair, 0)) < {_EXACT_IN_DOUBLE})
                 AND {body} RLIKE r'{_LISTS_START_WHOLE}'
             THEN transform(doc.prices, pair -> struct(bigint(pair[0]) AS epoch_ms, {price}))
-            WHEN forall({as_text}.prices, pair -> size(pair) = 2 AND get(pair, 0) RLIKE '^-?[0-9]+$')
+            WHEN forall({as_text}.prices, pair ->
+                size(pair) = 2 AND get(pair, 0) RLIKE '^-?[0-9]+$')
             THEN zip_with({as_text}.prices, doc.prices,
                 (texts, pair) -> struct(try_cast(texts[0] AS bigint) AS epoch_ms, {price}))
         END), 0)""")
@@ -83,13 +85,14 @@ def catalog_items(body: str) -> Column:
     item by item, and those items become null. A text item can look just like an object then, but
     not in a copy of the page without escapes, where it has no quotes.
     """
+    entry = _document("item", CATALOG_ENTRY_SCHEMA)
     without_escapes = rf"regexp_replace({body}, r'\\.', '')"
     return F.expr(f"""coalesce(
         {_document(body, f"array<{CATALOG_ENTRY_SCHEMA}>")},
         zip_with(
             {_document(body, "array<string>")},
             {_document(without_escapes, "array<string>")},
-            (item, bare) -> if(bare LIKE '{{%"%', {_document("item", CATALOG_ENTRY_SCHEMA)}, NULL)))""")
+            (item, bare) -> if(bare LIKE '{{%"%', {entry}, NULL)))""")
 
 
 def entry_id(item: str) -> Column:

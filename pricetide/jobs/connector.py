@@ -41,5 +41,7 @@ def trial_database(spark: SparkSession) -> str:
     """
     if not on_one_machine(spark) or spark.sparkContext.master.startswith("local-cluster"):
         raise RuntimeError("Give the JDBC URL of a database that all executors can reach.")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    # Left to itself, the engine writes a log file into the working directory.
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log)
     return f"jdbc:derby:memory:{unused_table_name('warehouse')};create=true"

@@ -57,4 +57,5 @@ def _rows_in_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     # All later rows tie for the first rank, so one pass keeps them and the nearest earlier ones.
     distance = F.expr("greatest(datediff(first_new, price_date), 0)")
     rank = F.dense_rank().over(Window.partitionBy("coin_id").orderBy(distance))
-    return rows.withColumn("rank", rank).where(f"rank <= {LONG_PRECEDING + 1}").select(*stored.columns)
+    in_reach = rows.withColumn("rank", rank).where(f"rank <= {LONG_PRECEDING + 1}")
+    return in_reach.select(*stored.columns)

@@ -131,7 +131,9 @@ def cell_members(vectors: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             days, values, _ = dense_matrix(batch)
             _, own, theirs = np.intersect1d(days, centre_days, return_indices=True)
-            cosines = values[:, own] @ centres[:, theirs].T / np.linalg.norm(values, axis=1)[:, None]
+            units = values / np.linalg.norm(values, axis=1, keepdims=True)
+            cosines = units[:, own] @ centres[:, theirs].T
+            # The last cell stands at the threshold, so it wins where no centre is similar.
             cosines = np.column_stack([cosines, np.full(len(batch), threshold)])
             homes = numbers[cosines.argmax(axis=1)]
             for number, closeness in zip(numbers, cosines.T):

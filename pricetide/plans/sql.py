@@ -122,7 +122,8 @@ due AS (
 ),
 skipped AS (
     SELECT *, epoch_ms(hour * 3600000)::DATE AS day, (
-        SELECT min(v.hour) FROM valid v WHERE v.watchlist_id = due.watchlist_id AND v.hour > due.hour
+        SELECT min(v.hour) FROM valid v
+        WHERE v.watchlist_id = due.watchlist_id AND v.hour > due.hour
     ) AS resumed
     FROM due ANTI JOIN valid USING (watchlist_id, hour)
 )

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def build_session(
@@ -50,7 +51,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
     Threads share a session's settings, so such blocks take turns.
     """
-    with _SETTINGS_LOCK:
+    with _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         earlier = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

@@ -14,8 +14,8 @@ from pricetide.sources.tables import Partitioning, Table, open_table
 from pricetide.workspace import new_folder
 
 BY_MONTH = Partitioning("price_month", "date", "trunc(price_date, 'month')")
-_TICK_DATE = f"""date_from_unix_date(int(
-    if(epoch_ms BETWEEN {CALENDAR_MS[0]} AND {CALENDAR_MS[1]}, floor(epoch_ms / {DAY_MS}), NULL)))"""
+_HAS_DATE = "epoch_ms BETWEEN {} AND {}".format(*CALENDAR_MS)
+_TICK_DATE = f"if({_HAS_DATE}, date_from_unix_date(int(floor(epoch_ms / {DAY_MS}))), NULL)"
 BY_DAY = Partitioning("price_day", "date", _TICK_DATE)
 BY_WEEK = Partitioning("price_week", "date", f"trunc({_TICK_DATE}, 'week')")
 BY_COIN_BUCKET = Partitioning("coin_bucket", "int", "pmod(hash(coin_id), 8)")

@@ -18,7 +18,6 @@ from pricetide.folders import (
     holds_data,
     make_folder,
     matching_paths,
-    move_folder,
     path_exists,
     remove_own_folder,
 )
@@ -171,7 +170,7 @@ class Table:
 
     def _swap_in(self, staged: str) -> None:
         self._replace_partitions(self.spark.read.parquet(f"{staged}/rows"))
-        move_folder(self.spark, f"{staged}/complete", f"{staged}/swapped")
+        make_folder(self.spark, f"{staged}/swapped")
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         if self.name:
@@ -183,8 +182,11 @@ class Table:
     def _stopped_swap(self) -> str | None:
         if not self.partitioning or not self.exists():
             return None
-        staged = matching_paths(self.spark, self._folder(), _STAGED)
-        return next((path for path in staged if path_exists(self.spark, f"{path}/complete")), None)
+        for staged in matching_paths(self.spark, self._folder(), _STAGED):
+            written = path_exists(self.spark, f"{staged}/complete")
+            if written and not path_exists(self.spark, f"{staged}/swapped"):
+                return staged
+        return None
 
     def _finish_stopped_swap(self) -> None:
         # The copy stays, as plans that were made before this moment still read it.

@@ -1,11 +1,13 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+import pickle
 import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
+from functools import cached_property
+from typing import Any, Self
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,3 +109,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def ship_library() -> None:
     """Send this library's task functions to executors as code, so they need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+class Shared:
+    """A value of bounded size that is sent to each executor once, with the code of its class."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        ship_library()
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        """The value, unpacked when a task first needs it."""
+        return pickle.loads(self._pickled.value)

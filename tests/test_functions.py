@@ -62,7 +62,8 @@ def test_times_are_utc_in_any_session(spark):
 
 def as_stored(time: int, price: float | None) -> dict:
     finite = price is not None and abs(price) <= sys.float_info.max
-    return {"epoch_ms": time if -(2**63) <= time < 2**63 else None, "price": price if finite else None}
+    fits = -(2**63) <= time < 2**63
+    return {"epoch_ms": time if fits else None, "price": price if finite else None}
 
 
 def read_in_python(body: str | None) -> tuple[list | None, str | None]:
@@ -124,8 +125,9 @@ def test_the_size_of_a_number_drops_neither_pair_nor_body(spark):
         f"[{huge},5]": (None, None, 5.0),
     }
     response = (1, "a", f'{{"prices":[{",".join(cases)}]}}')
-    decoded = decode_responses(frame(spark, "response_id int, coin_id string, body string", [response]))
-    assert_rows(decoded.select("epoch_ms", "price_date", "price"), cases.values())
+    responses = frame(spark, "response_id int, coin_id string, body string", [response])
+    decoded = decode_responses(responses).select("epoch_ms", "price_date", "price")
+    assert_rows(decoded, cases.values())
 
 
 _NUMBERS = st.integers(-(10**14), 10**14) | st.floats(-1e12, 1e12)

@@ -134,7 +134,8 @@ def test_a_stopped_tick_load_still_reaches_the_tick_store(lake, hourly_runs, nex
 
 
 def test_the_hourly_job_reaches_the_same_silver_after_a_stop_at_every_stage(lake, hourly_runs):
-    for method, table in (("append", "warehouse"), ("truncate", "landing"), ("overwrite", "silver")):
+    stages = {"warehouse": "append", "landing": "truncate", "silver": "overwrite"}
+    for table, method in stages.items():
         with stop_at(method, lake[table]), pytest.raises(Stopped):
             hourly.load_to_silver(lake, *hourly_runs)
     result = hourly.load_to_silver(lake, *hourly_runs).select("price", "moving_avg_5")

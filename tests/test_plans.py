@@ -74,10 +74,11 @@ def test_time_bounds_reach_the_scan_of_the_feed(whole_plans, sample_dir, query):
 
 @pytest.mark.parametrize("kind", ["partitioned folder", "plain folder", "database"])
 def test_a_merge_reads_only_the_dates_of_its_batch(whole_plans, kind):
+    database = {"url": trial_database(whole_plans), "dbtable": "prices"}
     settings = {
         "partitioned folder": {},
         "plain folder": {"partitioning": None},
-        "database": {"format": "jdbc", "options": {"url": trial_database(whole_plans), "dbtable": "t"}},
+        "database": {"format": "jdbc", "options": database},
     }
     table = Lake.scratch(whole_plans).with_table("warehouse", **settings[kind])["warehouse"]
     rows = frame(whole_plans, DATED_PRICES, [(day(n), 1.0, "a") for n in range(1, 99)])

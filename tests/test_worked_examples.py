@@ -72,7 +72,8 @@ def test_requested_range_extract(run):
     wanted = requests(*[("a", "2024-6-1", "2024-06-02")] * 2, ("b", "2024-6-2", "2024-6-1"))
     inside = quotes("a", {ms(0): None, ms(24): 2.0}) * 2
     outside = quotes("a", {ms(0) - 1: 1.0, ms(24) + 1: 1.0, None: 1.0}) + quotes("b", {ms(1): 1.0})
-    result = run(plans.requested_range_extract, backfill_requests=wanted, price_points=inside + outside)
+    points = inside + outside
+    result = run(plans.requested_range_extract, backfill_requests=wanted, price_points=points)
     assert_rows(result, inside)
 
 
@@ -164,7 +165,9 @@ def test_watchlist_dashboard(run):
     points = quotes("a", {ms(3): 2.0, ms(3) + 1: 9.0, ms(27): 3.0}) + quotes("z", {ms(30): 1.0})
     points += quotes("b", {ms(3): 1.0, ms(27) - 1: 5.0})
     catalog = [("a", "x", "Coin A")]
-    result = run(analytics.watchlist_dashboard, load_runs=runs, price_points=points, coin_catalog=catalog)
+    result = run(
+        analytics.watchlist_dashboard, load_runs=runs, price_points=points, coin_catalog=catalog
+    )
     expected = [
         (7, "a", "Coin A", ms(27), 3.0, 1.5, False),
         (7, "b", None, ms(27) - 1, 5.0, None, True),
@@ -176,7 +179,9 @@ def test_watchlist_dashboard(run):
 def test_bronze_warehouse_reconcile(run):
     bronze = series("a", 1000.0, 1000.0, 1.0, 0.0) + series("a", 5.0)
     warehouse = series("a", 1005.0, 1005.5, None, 1.0) + series("b", 1.0)
-    result = run(quality.bronze_warehouse_reconcile, bronze_prices=bronze, warehouse_prices=warehouse)
+    result = run(
+        quality.bronze_warehouse_reconcile, bronze_prices=bronze, warehouse_prices=warehouse
+    )
     assert_rows(result, [("a", 1, 1, 1, 1, day(2)), ("b", 0, 1, 0, 0, None)])
 
 
@@ -185,11 +190,9 @@ def test_refetch_plan(run):
     bounds = ms(0) // 1000, ms(24) // 1000
     calls = [("good", 200, '{"prices":[]}'), ("good", 500, ""), ("refused", 500, "")]
     calls += [("refused", 404, ""), ("busy", 404, ""), ("busy", 429, ""), ("silent", None, None)]
-    result = run(
-        plans.refetch_plan,
-        backfill_requests=requests(*((coin, "2024-6-1", "2024-6-2") for coin in coins)),
-        price_responses=[(n, None, 1, c, *bounds, at(n), *rest) for n, (c, *rest) in enumerate(calls)],
-    )
+    wanted = requests(*((coin, "2024-6-1", "2024-6-2") for coin in coins))
+    answers = [(n, None, 1, coin, *bounds, at(n), *rest) for n, (coin, *rest) in enumerate(calls)]
+    result = run(plans.refetch_plan, backfill_requests=wanted, price_responses=answers)
     expected = [
         ("never", *bounds, 2, 0, None, "fetch"),
         ("refused", *bounds, 1, 2, 404, "give_up"),
