@@ -20,7 +20,7 @@ CHUNK_BYTES = 2_000_000
 # What a row counts for besides its text, so that chunks of empty texts are bounded too.
 _ROW_BYTES = 64
 
-type Results = Mapping[str, object]
+Results = Mapping[str, object]
 
 
 class Passthrough:

@@ -27,7 +27,7 @@ from pricetide.llm.arrays import (
 )
 from pricetide.llm.columns import Results, annotate
 from pricetide.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
-from pricetide.workspace import Scratch, ship_library
+from pricetide.workspace import Scratch, Shared
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4_000_000
@@ -60,7 +60,6 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    ship_library()
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text <> ''").distinct()
     total_bytes = items.select(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -70,7 +69,7 @@ def find_contamination(
 
     def search(rows: DataFrame, shard: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        shared = spark.sparkContext.broadcast(_Benchmark(part.toArrow(), window_words))
+        shared = Shared(spark, _Benchmark(part.toArrow(), window_words))
         used = ["text", "hit_spans", "item_ids"]
         return annotate(rows, lambda chunk: shared.value.add_hits(chunk), results, used)
 
@@ -79,7 +78,8 @@ def find_contamination(
     for shard in range(1, shards):
         marked = search(passes.materialize(marked, "benchmark-hits"), shard)
         passes.release(keep_newest=1)
-    return marked.withColumn("item_ids", F.array_sort(F.array_compact(F.array_distinct("item_ids"))))
+    distinct_ids = F.array_compact(F.array_distinct("item_ids"))
+    return marked.withColumn("item_ids", F.array_sort(distinct_ids))
 
 
 def _split(texts: pa.Array | pa.ChunkedArray) -> Words:
@@ -201,7 +201,8 @@ class _Benchmark:
             equal[due] = pc.equal(seen, wanted).to_numpy(zero_copy_only=False)
         return _Candidates(starts[equal], patterns[equal])
 
-    def _items_found(self, texts: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _items_found(self, texts: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct pairs of a text and an item that holds a pattern found in it."""
         texts, patterns = np.divmod(np.unique(texts << 32 | patterns), 1 << 32)
         firsts = self._holder_bounds[patterns]
         counts = self._holder_bounds[patterns + 1] - firsts

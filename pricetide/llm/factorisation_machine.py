@@ -72,7 +72,8 @@ class FactorisationMachine(NamedTuple):
         lengths = np.diff(rows.bounds)
         slopes = sums.repeat(lengths, axis=0) - terms
         slopes[:, 0] = 1
-        slopes *= ((probabilities - labels).astype(np.float32).repeat(lengths) * rows.values)[:, None]
+        errors = (probabilities - labels).astype(np.float32)
+        slopes *= (errors.repeat(lengths) * rows.values)[:, None]
         order = np.argsort(rows.features, kind="stable")
         firsts, _ = runs(rows.features[order])
         touched = rows.features[order[firsts]]

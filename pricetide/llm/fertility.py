@@ -29,7 +29,7 @@ from pricetide.llm.arrays import (
 from pricetide.llm.columns import Results, annotate
 from pricetide.llm.vocabularies import Vocabulary, load_vocabulary
 from pricetide.llm.words import WHITE_SPACE, Words, split_words
-from pricetide.workspace import ship_library
+from pricetide.workspace import Shared
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -111,8 +111,7 @@ def apply_fertility_rules(
     Every row comes back once, repeated ones with equal results. A null or empty text measures
     zero, has no script and fails. A null language is not listed. No documents give no rows.
     """
-    ship_library()
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
+    vocabulary = Shared(docs.sparkSession, load_vocabulary(vocabulary_path))
     measured = annotate(docs, lambda chunk: _measure(chunk["text"], vocabulary.value), _MEASURES)
 
     keys = [language_column, "script"] if language_column else ["script"]

@@ -136,7 +136,9 @@ class _Layout:
             declared.update(_DECLARATION.findall(attributes["style"].lower()))
         return None if declared.get("display") == "none" else declared
 
-    def _shown(self, parent: Element, style: _Style) -> Iterator[tuple[Element | str, dict, _Style]]:
+    def _shown(
+        self, parent: Element, style: _Style
+    ) -> Iterator[tuple[Element | str, dict, _Style]]:
         """The displayed children of an element, each with its own properties and its style."""
         folded = parent.tag == "details" and "open" not in parent.attributes
         for child in parent.children:

@@ -207,10 +207,13 @@ def _links(
     if count_links:
         hosts = visits.groupBy("set_id").agg(F.collect_list("host").alias("hosts"))
         tiles = _open_tiles(visits.withColumn("settled", F.lit(False)), trie_sets)
-        return scratch.materialize(_search(tiles, contents.join(hosts, "set_id"), threshold), "links")
+        every_link = _search(tiles, contents.join(hosts, "set_id"), threshold)
+        return scratch.materialize(every_link, "links")
 
     contents = contents.withColumn("hosts", F.expr("cast(array() AS array<bigint>)"))
-    first = scratch.materialize(_search(_pivot_tiles(visits, trie_sets), contents, threshold), "links")
+    tiles = _pivot_tiles(visits, trie_sets)
+    first = scratch.materialize(_search(tiles, contents, threshold), "links")
+    # The visitors in a host's largest group so far are settled.
     cores = first.groupBy("host", "root").count().groupBy("host")
     cores = cores.agg(F.expr("max(struct(count, root)).root AS root"))
     settled = lookup_join(first, cores, ["host", "root"]).select("host", "set_id").distinct()
@@ -288,7 +291,9 @@ def _search(tiles: DataFrame, contents: DataFrame, threshold: Fraction) -> DataF
     )
 
 
-def _label_rows(rows: DataFrame, sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+def _label_rows(
+    rows: DataFrame, sets: DataFrame, links: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Carry the components of the sets over to their documents."""
     stars = component_stars(links.select("set_id", "root")).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))

@@ -19,7 +19,7 @@ from pricetide.llm.arrays import bounds_of, flat_bytes, list_array, owners_of, r
 from pricetide.llm.columns import Passthrough, Results, annotate
 from pricetide.llm.factorisation_machine import FactorisationMachine, SparseRows
 from pricetide.llm.words import Words, split_words
-from pricetide.workspace import ship_library
+from pricetide.workspace import Shared
 
 MAX_EXAMPLES = 10_000
 FEATURE_BITS = 16
@@ -53,8 +53,7 @@ class QualityModel:
         Every row comes back once, repeated ones with equal scores. A null text scores as an empty
         one, and null metadata is a value of its own. Texts of any length are read in full.
         """
-        ship_library()
-        machine = docs.sparkSession.sparkContext.broadcast(self.machine)
+        machine = Shared(docs.sparkSession, self.machine)
         table = Passthrough(docs, ["text", *self.metadata], ["score"])
         scored = annotate(
             _with_metadata_hashes(table.rows, self.metadata),
@@ -103,8 +102,8 @@ def fit_quality_model(
         pc.list_flatten(table["values"]).to_numpy(),
         bounds_of(pc.list_value_length(table["features"]).to_numpy()),
     )
-    features = _STRUCTURE_FEATURES + (1 << FEATURE_BITS)
-    machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), features, rank, epochs, seed)
+    features, targets = _STRUCTURE_FEATURES + (1 << FEATURE_BITS), table["label"].to_numpy()
+    machine = FactorisationMachine.fit(rows, targets, features, rank, epochs, seed)
     return QualityModel(machine, metadata)
 
 

@@ -102,8 +102,8 @@ class SecretScanner:
 
 def candidates_to_label(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """One row ``doc_id, value, before, after, path`` per candidate, to be given a ``label``."""
-    used = ["doc_id", "text", *filter(None, [path_column])]
-    return _with_candidates(docs.select(*used), path_column).select("doc_id", F.inline("_candidates"))
+    used = docs.select("doc_id", "text", *filter(None, [path_column]))
+    return _with_candidates(used, path_column).select("doc_id", F.inline("_candidates"))
 
 
 def fit_secret_scanner(

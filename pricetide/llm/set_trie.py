@@ -63,7 +63,7 @@ class SetTrie:
                 continue
             if level < self._levels:
                 branches = zip(*runs(self._bits[below, level]))
-                nodes += [(first + start, size, level, probes, overlaps) for start, size in branches]
+                nodes += [(first + at, size, level, probes, overlaps) for at, size in branches]
                 continue
             for leaf in below:
                 similar = reaches(overlaps, self._sizes[probes] + self._sizes[leaf], threshold)

@@ -11,7 +11,8 @@ def _words(text: str, pattern: str) -> str:
 
 def _windows(width: str) -> str:
     """The list of all runs of so many words, each joined by spaces."""
-    return f"[array_to_string(words[i:i + {width} - 1], ' ') FOR i IN range(1, len(words) - {width} + 2)]"
+    starts = f"range(1, len(words) - {width} + 2)"
+    return f"[array_to_string(words[i:i + {width} - 1], ' ') FOR i IN {starts}]"
 
 
 WITHOUT_REPEATED_PASSAGES = f"""

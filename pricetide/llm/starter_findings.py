@@ -89,7 +89,7 @@ def _shapes() -> dict[str, Column]:
     def joined(*parts: Column | str) -> Column:
         return F.concat(*(F.lit(part) for part in parts))
 
-    mask = F.repeat(_choice("mask", list("xX0*")), 16 + _number("length", 24))
+    mask = F.repeat(_choice("mask", "xX0*"), 16 + _number("length", 24))
     groups = "^(.{8})(.{4})(.{4})(.{4})(.{12}).*"
     phrase = F.call_function("concat_ws", _choice("separator", ["_", "-", "/", ""]), *words)
     return {
@@ -99,7 +99,7 @@ def _shapes() -> dict[str, Column]:
         "prefixed": joined(_choice("prefix", KEY_PREFIXES), some(mixed, 28, 48)),
         "capitals": joined("AKIA", F.upper(some(mixed, 16, 16))),
         "signed": joined("eyJ", some(mixed, 17, 33), ".eyJ", mixed, ".", F.right(mixed, F.lit(43))),
-        "password": joined(some(mixed, 7, 12), _choice("mark", list("!#$%&*@")), some(digits, 0, 2)),
+        "password": joined(some(mixed, 7, 12), _choice("mark", "!#$%&*@"), some(digits, 0, 2)),
         "uuid": F.regexp_replace(hexadecimal, groups, "$1-$2-$3-$4-$5"),
         "number": some(digits, 16, 24),
         "masked": mask,

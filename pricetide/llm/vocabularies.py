@@ -69,7 +69,7 @@ class RankVocabulary:
         return [self._encoding.encode_ordinary(" " + word) for word in words]
 
 
-type Vocabulary = PieceVocabulary | RankVocabulary
+Vocabulary = PieceVocabulary | RankVocabulary
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:

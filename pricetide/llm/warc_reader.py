@@ -186,7 +186,8 @@ def _ranges_in(file: pa.NativeFile) -> Iterator[_Range]:
             name = basename(entry["filename"])
             archives.pop(name, None)
             offset, length = starts[name] + int(entry["offset"]), int(entry["length"])
-            yield _Range(offset, length, _bare(entry.get("digest")), entry.get("mime") == REVISIT_MIME)
+            is_revisit = entry.get("mime") == REVISIT_MIME
+            yield _Range(offset, length, _bare(entry.get("digest")), is_revisit)
     for name, archive in archives.items():
         yield from _walk(file, starts[name], starts[name] + archive.stored_bytes)
 

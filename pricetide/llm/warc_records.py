@@ -35,7 +35,8 @@ class Record(NamedTuple):
         """The uncompressed record. Fields without a value are left out."""
         fields = {**self.fields, "Content-Length": len(self.block)}
         lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-        return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, self.block, BLANK_LINE])
+        header = "\r\n".join(["WARC/1.1", *lines]).encode()
+        return b"".join([header, BLANK_LINE, self.block, BLANK_LINE])
 
     def payload(self) -> bytes:
         """The block of a parsed record, without the HTTP header if it has one."""

@@ -37,7 +37,9 @@ REVISIT_MIME = "warc/revisit"
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _COMPRESSION_LEVEL = 3
 

@@ -29,6 +29,10 @@ def resource(number: int, payload: bytes, kind: str = "resource", stated: bytes
     return Record(fields, payload).serialise()
 
 
+def gzip_members(*contents: bytes) -> bytes:
+    return b"".join(map(gzip.compress, contents))
+
+
 def test_round_trip_with_revisits(spread_out, tmp_path):
     tricky, long_page = "é\r\n\r\nWARC/1.1\r\nPK\x05\x06\x00", prose(random.Random(9), 400_000)
     cases = [
@@ -80,14 +84,21 @@ def test_foreign_packages_with_other_indexes_or_none(spark, tmp_path):
     ]
     lines = [f"urn 2024 {json.dumps(entry)}\n".encode() for entry in entries]
     with zipfile.ZipFile(tmp_path / "with index.wacz", "w") as package:
-        package.writestr("indexes/1.cdx.gz", gzip.compress(b'!meta {"a": 1}\n') + gzip.compress(lines[0]))
+        package.writestr("indexes/1.cdx.gz", gzip_members(b'!meta {"a": 1}\n', lines[0]))
         package.writestr("indexes/2.cdxj", lines[1], zipfile.ZIP_DEFLATED)
         package.writestr("archive/a.warc.gz", b"".join(indexed))
     with zipfile.ZipFile(tmp_path / "without.zip", "w") as package:
-        package.writestr("b.warc", resource(3, b"", "revisit", noise) + resource(4, b"", "revisit", b"?"))
-        package.writestr("c.warc.gz", gzip.compress(resource(5, noise)) + gzip.compress(resource(6, b"six")))
-    payloads = [b"one", b"two", noise, None, noise, b"six"]
-    expected = zip([f"urn:{n}" for n in range(1, 7)], payloads, [True, False, True, None, True, True])
+        revisits = resource(3, b"", "revisit", noise) + resource(4, b"", "revisit", b"?")
+        package.writestr("b.warc", revisits)
+        package.writestr("c.warc.gz", gzip_members(resource(5, noise), resource(6, b"six")))
+    expected = [
+        ("urn:1", b"one", True),
+        ("urn:2", b"two", False),
+        ("urn:3", noise, True),
+        ("urn:4", None, None),
+        ("urn:5", noise, True),
+        ("urn:6", b"six", True),
+    ]
     assert_rows(read_back(spark, tmp_path).select("url", "payload", "intact"), expected)
 
 
@@ -102,7 +113,8 @@ def test_directories_locate_every_member(tmp_path, monkeypatch, zip64_from):
     data = (tmp_path / "a.zip").read_bytes()
     assert (b"PK\x06\x06" in data) == (zip64_from < 1000)
     file = pa.BufferReader(data)
-    assert {m.name: file.read_at(m.stored_bytes, m.data_offset(file)) for m in members(file)} == contents
+    found = {m.name: file.read_at(m.stored_bytes, m.data_offset(file)) for m in members(file)}
+    assert found == contents
     for damaged in (b"", data[:-70], data.replace(b"PK\x01\x02", b"PK??")):
         with pytest.raises(ValueError, match="ZIP directory"):
             list(members(pa.BufferReader(damaged)))

@@ -29,15 +29,16 @@ def brute_force(text: str | None, items: list[tuple], width: int) -> dict:
             if words[start : start + length] in holders:
                 hit[start : start + length] = [True] * length
                 found |= holders[words[start : start + length]]
-    item_ids = sorted(found - {None})
-    return {"n_words": len(words), "n_hit": sum(hit), "hit_spans": spans_of(hit), "item_ids": item_ids}
+    counts = {"n_words": len(words), "n_hit": sum(hit)}
+    return {**counts, "hit_spans": spans_of(hit), "item_ids": sorted(found - {None})}
 
 
 @pytest.mark.parametrize(("width", "shard_bytes"), [(10, 4_000_000), (10, 900), (3, 4_000_000)])
 def test_hits_match_brute_force(spark, width, shard_bytes):
     chance = random.Random(width)
     passages = [prose(chance, length) for length in (1, 2, 3, 4, 7, 9, 10, 11, 30, 30, 60, 200)]
-    items = [*enumerate([*passages, passages[8], "ha " * 12, *ODD_TEXTS]), (None, "no id"), (3, "x y")]
+    items = [*enumerate([*passages, passages[8], "ha " * 12, *ODD_TEXTS])]
+    items += [(None, "no id"), (3, "x y")]
     texts = [
         *(f"{prose(chance, chance.randrange(9))}, {passage.upper()}!" for passage in passages),
         *(f"{passage} {prose(chance, 3)}".replace(" ", "-_") for passage in passages),
@@ -45,7 +46,8 @@ def test_hits_match_brute_force(spark, width, shard_bytes):
         f"{prose(chance, 30_000)} {passages[-1]}",
         *["ha " * 400, "No id", "X; y", *ODD_TEXTS],
     ]
-    result = find_contamination(documents(spark, texts), frame(spark, ITEMS, items), width, shard_bytes)
+    benchmark = frame(spark, ITEMS, items)
+    result = find_contamination(documents(spark, texts), benchmark, width, shard_bytes)
     for row, text in zip(by_id(result), texts, strict=True):
         assert row == {"doc_id": row["doc_id"], "text": text, **brute_force(text, items, width)}
 

@@ -30,6 +30,7 @@ def counted(text: str | None, vocabulary) -> dict:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     uses = Counter(windows)
+    repeated = {i + j for i, window in enumerate(windows) if uses[window] > 1 for j in range(8)}
     tokens = Counter(token for pieces in vocabulary.encode(words) for token in pieces)
     total = max(tokens.total(), 1)
     return {
@@ -37,7 +38,7 @@ def counted(text: str | None, vocabulary) -> dict:
         "word_chars": len("".join(words)),
         "n_symbols": sum(char in "#*$%&|<>" for char in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + j for i, w in enumerate(windows) if uses[w] > 1 for j in range(8)}),
+        "n_repeat_words": len(repeated),
         "n_tokens": tokens.total(),
         "chars_per_token": len("".join(words)) / total,
         "fallback_share": sum(n for t, n in tokens.items() if vocabulary.is_fallback[t]) / total,
@@ -83,6 +84,7 @@ def test_base_rules_at_their_limits(spark):
 
 
 def test_a_language_band_comes_before_the_script_band(spark):
-    docs = frame(spark, "text string, lang string", [(PROSE["Latin"], x) for x in ("en", "xx", None)])
+    rows = [(PROSE["Latin"], language) for language in ("en", "xx", None)]
+    docs = frame(spark, "text string, lang string", rows)
     result = apply_fertility_rules(docs, None, {**DEFAULT_BANDS, "xx": Band(1, 2, 0)}, "lang")
     assert_rows(result.select("lang", "kept"), [("en", True), ("xx", False), (None, True)])

@@ -14,7 +14,7 @@ LAYOUTS = {
     "<div>a</div><div><div>b</div></div>c<br>d<br><br>e<hr>f": "a\nb\nc\nd\n\ne\n\nf",
     "<ul><li>a<li>b<ul><li>c<br>d</ul><li></ul>e": "- a\n- b\n  - c\n    d\n\ne",
     "<ol start=9><li>a<li hidden>x<li><p>b<p>c<li value=2>d</ol>": "9. a\n10. b\n\n    c\n2. d",
-    "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said</blockquote>": "term\n  sense\nnext\n\n  said",
+    "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said": "term\n  sense\nnext\n\n  said",
     "a<pre>\n x  &lt;\n\n  y</pre>b": "a\n\n x  <\n\n  y\n\nb",
     "<span style='display:block'>a</span><div style=display:inline>b</div>c": "a\nbc",
     "&copy; &amp &#x41;&nbsp;1 < 2 <a title='x>y'>link</a>": "© & A\xa01 < 2 link",
@@ -56,7 +56,7 @@ def test_hidden_content_is_left_out(html):
 TAGS = "a b br blockquote caption dd div h1 li ol p pre table tbody td th tr ul".split()
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=500, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")])))
 def test_no_nesting_of_visible_tags_loses_or_repeats_a_word(tags):
     html = "".join(f"{tag} w{number} " for number, tag in enumerate(tags))

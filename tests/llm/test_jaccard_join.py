@@ -13,7 +13,7 @@ from pricetide.llm.arrays import bounds_of
 from pricetide.llm.jaccard_join import jaccard_groups
 from pricetide.llm.set_trie import SetTrie, bit_rows
 from tests.llm.corpora import by_id, documents, edited, overlapping_texts, prose, words_of
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -82,7 +82,7 @@ def test_each_group_has_one_leader_despite_equal_and_missing_ids(spark):
     rows = [(7, "x y"), (7, "x y"), (None, "x y"), (7, "z"), (None, "v"), (None, "v")]
     result = jaccard_groups(frame(spark, "doc_id bigint, text string", rows))
     leaders = result.where("is_leader").select("doc_id", "text", "component_id", "component_size")
-    assert Counter(rows_of(leaders)) == Counter([(7, "x y", 7, 3), (7, "z", 7, 1), (None, "v", None, 2)])
+    assert_rows(leaders, [(7, "x y", 7, 3), (7, "z", 7, 1), (None, "v", None, 2)])
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
@@ -104,7 +104,8 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 def test_the_tree_finds_each_similar_pair_once(seed):
     chance, threshold = random.Random(seed), Fraction(3, 4)
     bases = [chance.sample(range(3000), chance.randrange(1, 900)) for _ in range(4)]
-    sets = [{x for x in chance.choice(bases) if chance.random() < keep} | {0} for keep in [0.87, 1] * 20]
+    shares = [0.87, 1] * 20
+    sets = [{x for x in chance.choice(bases) if chance.random() < share} | {0} for share in shares]
     elements = np.array([element for members in sets for element in sorted(members)])
     sizes = np.array([len(members) for members in sets])
     trie = SetTrie(bit_rows(elements, bounds_of(sizes)), sizes, np.arange(25))
@@ -113,5 +114,5 @@ def test_the_tree_finds_each_similar_pair_once(seed):
         for leaf, probes in trie.matches(np.arange(len(sets)), threshold)
         for probe in probes
     ]
-    pairs = combinations(range(len(sets)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if a < 25 and similar(sets[a], sets[b], threshold)]
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a < 25]
+    assert sorted(found) == [(a, b) for a, b in pairs if similar(sets[a], sets[b], threshold)]

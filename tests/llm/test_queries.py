@@ -2,9 +2,13 @@
 
 import base64
 import hashlib
+import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,7 +55,7 @@ def test_quality_scores_are_right_on_labels_that_they_never_saw(spark, sample_di
     labels = column_by_id(sample_dir, "labels", "quality")
     scores = by_id(queries.quality_scores(spark, sample_dir))
     held_out = {row["doc_id"]: row["predicted"] for row in scores if row["held_out"]}
-    assert set(held_out) == {r["doc_id"] for r in scores if zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1}
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in scores)
     outcomes = Counter((labels[k], held_out[k]) for k in held_out.keys() & labels.keys())
     assert all(outcomes[label, label] >= 9 * outcomes[label, 1 - label] for label in (0, 1))
 
@@ -82,7 +86,8 @@ def test_archived_pages_come_back_intact(spark, sample_dir):
         (page_id, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), True)
         for page_id, data in pages.items()
     ]
-    assert_rows(queries.archived_pages(spark, sample_dir).drop("record_type", "refers_to"), expected)
+    records = queries.archived_pages(spark, sample_dir)
+    assert_rows(records.drop("record_type", "refers_to"), expected)
 
 
 def test_the_command_line_saves_the_texts_of_pages(spark, sample_dir, tmp_path):
@@ -95,6 +100,21 @@ def test_the_command_line_saves_the_texts_of_pages(spark, sample_dir, tmp_path):
     assert not pages
 
 
+def test_executors_need_not_have_the_library_installed(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from pricetide.llm.__main__ import QUERIES
+from pricetide.session import build_session
+settings = {{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.sql.shuffle.partitions": "2"}}
+spark = build_session("local[2]", settings)
+for name in QUERIES.keys() - {{"secret_findings", "source_mix"}}:
+    assert len(QUERIES[name](spark, {str(Path(sample_dir).with_name("sf0.001"))!r}).toArrow())
+"""
+    environment = {**os.environ, "PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     def ids_by_statement(texts: dict, statement: str, condition: str) -> set:
         table = pa.table({"doc_id": [*texts], "text": [*texts.values()]})
@@ -109,11 +129,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
         kept.append(dict(rows_of(docs.select("doc_id", "text"))))
     good, distinct, clean, redacted = kept
 
-    assert_rows(queries.fertility_verdicts(spark, sample_dir).where("kept").select("doc_id"), zip(good))
+    verdicts = queries.fertility_verdicts(spark, sample_dir)
+    assert_rows(verdicts.where("kept").select("doc_id"), zip(good))
     assert good.keys() > distinct.keys() > clean.keys() == redacted.keys()
     assert distinct.keys() == ids_by_statement(good, sql.SIMILARITY_COMPONENTS, "is_leader")
     assert clean.keys() == ids_by_statement(distinct, sql.BENCHMARK_HITS, "NOT contaminated")
-    assert all((redacted[k] != text) == bool(PLANTED_TOKEN.search(text)) for k, text in clean.items())
+    for doc_id, text in clean.items():
+        assert (redacted[doc_id] != text) == bool(PLANTED_TOKEN.search(text))
     assert docs.where("n_chars <> length(text)").isEmpty()
 
     parts = corpus_pipeline.run(spark, sample_dir).toArrow().to_pylist()

@@ -43,7 +43,7 @@ def test_kept_text_keeps_its_layout(spark):
     assert [row["kept_text"] for row in result] == ["Title\n\nEnd.\n", "  ", ""]
 
 
-@pytest.mark.parametrize(("width", "batch_bytes"), [(200, 1_000_000), (200, 900), (21, 60), (8, 99)])
+@pytest.mark.parametrize(("width", "batch_bytes"), [(200, 10**6), (200, 900), (21, 60), (8, 99)])
 def test_bytes_match_brute_force_whatever_the_batch_size(tiny_blocks, width, batch_bytes):
     long_text = prose(random.Random(1), 20_000)
     texts = [*overlapping_texts(width), long_text, long_text[56_000:70_000]]
@@ -74,8 +74,11 @@ def test_rows_with_equal_or_missing_ids_are_separate_documents(spark, remove):
     assert Counter(rows_of(removed)) == Counter((*row, row[1] == copied) for row in rows)
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.binary(max_size=9) | st.text("ab").map(str.encode), st.integers(1, 30))))
+_PIECES = st.binary(max_size=9) | st.text("ab").map(str.encode)
+
+
+@settings(deadline=None, max_examples=200, database=None, derandomize=True)
+@given(st.lists(st.tuples(_PIECES, st.integers(1, 30))))
 def test_suffix_array_sorts_all_suffixes(pieces):
     data = b"".join(piece * times for piece, times in pieces)
     expected = sorted(range(len(data)), key=lambda start: data[start:])
