@@ -9,6 +9,7 @@ from pricetide.jobs.intake import (
     first_answer_prices,
     good_responses,
     report_invalid_requests,
+    responses_to,
 )
 from pricetide.jobs.silver import refresh_silver
 from pricetide.operators.merge import DAY_KEY, insert_missing
@@ -26,7 +27,7 @@ def append_backfill(lake: Lake, requests: DataFrame, responses: DataFrame) -> Da
     This is a plain append, so running it again repeats the rows.
     """
     report_invalid_requests(lake, requests)
-    with good_responses(lake, responses.where("request_id IS NOT NULL")) as good:
+    with good_responses(lake, responses_to(requests, "request_id", responses)) as good:
         prices = first_answer_prices(valid_requests(requests), good, _REQUEST_KEY)
         lake["bronze"].append(prices.select("price_date", "price", "coin_id"))
     return lake["bronze"].read()
@@ -35,7 +36,7 @@ def append_backfill(lake: Lake, requests: DataFrame, responses: DataFrame) -> Da
 def backfill_unseen_days(lake: Lake, requests: DataFrame, responses: DataFrame) -> None:
     """Add the earliest answered price of each requested coin and date that bronze lacks."""
     report_invalid_requests(lake, requests)
-    with good_responses(lake, responses.where("request_id IS NOT NULL")) as good:
+    with good_responses(lake, responses_to(requests, "request_id", responses)) as good:
         days = (
             all_answer_prices(valid_requests(requests), good, _REQUEST_KEY)
             .where("price IS NOT NULL")

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
 from pricetide.functions.times import utc_date
-from pricetide.jobs.intake import first_answer_prices, good_responses, report_invalid_runs
+from pricetide.jobs.intake import (
+    first_answer_prices,
+    good_responses,
+    report_invalid_runs,
+    responses_to,
+)
 from pricetide.jobs.silver import refresh_daily_silver
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.merge import DAY_KEY, TICK_KEY, append_keyed, insert_missing, missing_from
@@ -32,7 +37,7 @@ def land_runs(
     landing are not landed again.
     """
     report_invalid_runs(lake, runs)
-    with good_responses(lake, responses.where("run_id IS NOT NULL")) as good:
+    with good_responses(lake, responses_to(runs, "run_id", responses)) as good:
         prices = first_answer_prices(run_requests(runs), good, _CALL_KEY)
         landed = prices.select(*_LANDED_COLUMNS, F.lit(target).alias("target"))
         insert_missing(lake["landing"], landed, [*_CALL_KEY, "target"])

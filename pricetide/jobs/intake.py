@@ -41,6 +41,11 @@ def screen_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     return lake["rejected_responses"].read()
 
 
+def responses_to(callers: DataFrame, key: str, responses: DataFrame) -> DataFrame:
+    """The responses of just these runs or requests, so that no others are parsed and held."""
+    return lookup_join(responses, callers.select(key), [key], "left_semi")
+
+
 @contextmanager
 def good_responses(lake: Lake, responses: DataFrame) -> Iterator[DataFrame]:
     """Quarantine the responses with bad bodies and lend out the others, parsing each just once."""

@@ -37,7 +37,7 @@ def build_session(
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs locally rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
