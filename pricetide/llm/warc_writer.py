@@ -42,6 +42,8 @@ _HTTP_HEADER = (
 )
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _COMPRESSION_LEVEL = 3
+# A package's index is sorted in memory.
+_MOST_RECORDS = 250_000
 
 
 def write_packages(
@@ -98,7 +100,7 @@ def write_packages(
 
 
 def _write_package(uri: str, pages: Iterator[dict], time: datetime, package_bytes: int) -> int:
-    """Take pages until the archive has that size, and return how many it holds."""
+    """Take pages until the archive is full, and return how many it holds."""
     file_system, path = resolve(uri)
     date, stamp = f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y%m%d%H%M%S}"
     index, offset = [], 0
@@ -109,7 +111,7 @@ def _write_package(uri: str, pages: Iterator[dict], time: datetime, package_byte
                 packed = zlib.compress(record.serialise(), _COMPRESSION_LEVEL, GZIP_WINDOW)
                 index.append(_index_line(record, stamp, offset, len(packed)))
                 offset += archive.write(packed)
-                if offset >= package_bytes:
+                if offset >= package_bytes or len(index) == _MOST_RECORDS:
                     break
         package.writestr(_INDEX, "".join(sorted(index)))
         resources = [{"path": m.filename, "bytes": m.file_size} for m in package.infolist()]
