@@ -35,6 +35,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
+MOST_BANDS = 200
 
 
 class Band(NamedTuple):
@@ -80,7 +81,7 @@ _SCRIPT_RANGES = {
     "Hangul": [(0xAC00, 0xD7FF)],
 }
 _SCRIPTS = [None, *_SCRIPT_RANGES]
-_VARIETY_TOKENS = 256
+_VARIETY = "try_divide(token_entropy, log2(least(n_tokens, 256)))"
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     script string, n_tokens bigint, chars_per_token double, fallback_share double,
@@ -125,11 +126,37 @@ def apply_fertility_rules(
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
+def calibrate_bands(
+    measured: DataFrame, key: str = "script", spreads: float = 3.0
+) -> dict[str, Band]:
+    """Bands for another vocabulary or corpus, from a result of :func:`apply_fertility_rules`.
+
+    For each value of ``key``, a band reaches so many interquartile ranges beyond the quartiles of
+    all its texts that pass the base rules. The :data:`MOST_BANDS` most common values get one.
+    """
+    # The least range of each measure keeps a band from closing up where all texts agree.
+    least_ranges = {"chars_per_token": 0.1, "fallback_share": 0.01, _VARIETY: 0.01}
+    quartiles = (F.percentile_approx(F.expr(measure), [0.25, 0.75]) for measure in least_ranges)
+    groups = (
+        measured.where(~F.col("base_failed") & F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.array(*quartiles), F.count("*").alias("texts"))
+        .orderBy(F.desc("texts"), key)
+    )
+    bands = {}
+    for name, pairs, _ in groups.take(MOST_BANDS):
+        lower, upper = np.transpose(pairs)
+        margins = spreads * np.maximum(upper - lower, list(least_ranges.values()))
+        lowest, highest = (lower - margins).tolist(), (upper + margins).tolist()
+        bands[name] = Band(lowest[0], highest[0], highest[1], lowest[2])
+    return bands
+
+
 def _within(band: Band) -> Column:
     return F.expr(
         f"""chars_per_token BETWEEN {band.min_chars_per_token} AND {band.max_chars_per_token}
         AND fallback_share <= {band.max_fallback_share}
-        AND token_entropy >= {band.min_variety} * log2(least(n_tokens, {_VARIETY_TOKENS}))
+        AND {_VARIETY} >= {band.min_variety}
         AND n_symbols <= {band.max_symbols_per_token} * n_tokens"""
     )
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from pricetide.llm.fertility import DEFAULT_BANDS, Band, apply_fertility_rules
+from pricetide.llm.fertility import DEFAULT_BANDS, Band, apply_fertility_rules, calibrate_bands
 from pricetide.llm.vocabularies import FOLDER_VARIABLE, load_vocabulary
 from tests.llm.corpora import by_id, documents, overlapping_texts, prose, words_of
 from tests.support import assert_rows, frame
@@ -88,3 +88,13 @@ def test_a_language_band_comes_before_the_script_band(spark):
     docs = frame(spark, "text string, lang string", rows)
     result = apply_fertility_rules(docs, None, {**DEFAULT_BANDS, "xx": Band(1, 2, 0)}, "lang")
     assert_rows(result.select("lang", "kept"), [("en", True), ("xx", False), (None, True)])
+
+
+def test_calibrated_bands_reject_what_is_unusual_for_its_language(spark):
+    chance, english = random.Random(6), PROSE["Latin"].split()
+    usual = [(" ".join(chance.sample(english, 28)), "en") for _ in range(30)]
+    usual += [(prose(chance, 60), "xx") for _ in range(30)]
+    mislabelled = [(PROSE["Latin"], "xx"), (prose(chance, 60), "en")]
+    docs = frame(spark, "text string, lang string", [*usual, *mislabelled, (None, None)])
+    bands = calibrate_bands(apply_fertility_rules(docs), "lang")
+    assert_rows(apply_fertility_rules(docs, None, bands, "lang").where("kept")[docs.columns], usual)
