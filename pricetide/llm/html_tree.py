@@ -17,6 +17,7 @@ BLOCKS = HEADINGS.union(
     figure footer form header hgroup hr legend li main nav p pre section summary table
     xmp""".split(),
 )
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 
 # Like browsers, the tree gets no deeper than this. Deeper elements follow their parents instead.
@@ -121,6 +122,10 @@ class Page:
             self._start(tag)
         if tag in HEADINGS:
             self._close(HEADINGS, _SCOPE)
+        elif tag in FORMATTING:
+            # Such a tag ends only its own element, so a block that overlaps it stays whole.
+            if depth := self._nearest({tag}, _SCOPE):
+                self._open_tags[self._open.pop(depth).tag] -= 1
         elif self._open_tags[tag]:
             self._close({tag}, _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else _SCOPE)
 

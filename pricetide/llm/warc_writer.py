@@ -138,8 +138,8 @@ def _record(page: dict, date: str) -> Record:
     header = _HTTP_HEADER % len(page["payload"])
     if not is_revisit:
         return Record(fields, header + page["payload"])
-    reference = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(page["original_id"])}
-    return Record(fields | reference, header)
+    pointer = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(page["original_id"])}
+    return Record(fields | pointer, header)
 
 
 def _index_line(record: Record, stamp: str, offset: int, length: int) -> str:

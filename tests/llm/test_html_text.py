@@ -18,6 +18,7 @@ LAYOUTS = {
     "a<pre>\n x  &lt;\n\n  y</pre>b": "a\n\n x  <\n\n  y\n\nb",
     "<span style='display:block'>a</span><div style=display:inline>b</div>c": "a\nbc",
     "&copy; &amp &#x41;&nbsp;1 < 2 <a title='x>y'>link</a>": "© & A\xa01 < 2 link",
+    "<b><p>one</b> two</p><a hidden><p>x</a></p>three": "one two\n\nthree",
     "<H2>a</h3>b</p>c</br>d</div>e<a href='": "a\n\nb\n\nc\nde",
 }
 TABLES = {
