@@ -177,11 +177,13 @@ def _targets(
 
 def _slots(sources: DataFrame) -> DataFrame:
     """Every ``slot`` of the run, with the source and the ``block`` of it that fill the slot."""
-    count = sources.select(F.sum("blocks")).first()[0] or 0
-    points, width = max(count, 1), math.isqrt(count) + 1
+    count, n_sources = sources.selectExpr("nvl(sum(blocks), 0)", "count(*)").first()
+    points, pile = max(count, 1), math.isqrt(count) + 1
+    # Points find their source through cells of the grid, which hold about one source each.
+    width = min(pile, count // max(n_sources, 1) + 1)
     point = f"bigint(cast(id AS decimal(19, 0)) * {golden_stride(points)} % {points})"
     slots = sources.sparkSession.range(count).selectExpr(
-        "id AS slot", f"id DIV {width} AS pile", f"{point} AS point", f"{point} DIV {width} AS cell"
+        "id AS slot", f"id DIV {pile} AS pile", f"{point} AS point", f"{point} DIV {width} AS cell"
     )
     cells = f"sequence(first_point DIV {width}, (first_point + blocks - 1) DIV {width})"
     shares = sources.where("blocks > 0").selectExpr(
