@@ -3,19 +3,21 @@
 One suffix array of a whole corpus fits no machine, so windows are first dealt out by content. The
 *anchor* of a window is its stretch of a fixed, shorter length with the lowest hash. Equal windows
 have equal anchors, and neighbouring windows mostly share theirs, so a text falls into *segments*
-of windows with one anchor. Segments whose anchor occurs only once are left alone. The distinct
-others are shuffled by anchor into batches, and in the suffix array of a batch equal windows are
-neighbours.
+of windows with one anchor. Segments whose anchor occurs only once are left alone, and equal ones
+are counted by a 128-bit digest. The distinct segments are then shuffled by anchor into batches,
+and in the suffix array of a batch equal windows are neighbours.
 
 An anchor with too many distinct segments for one batch, such as a stock phrase in ever new
 surroundings, has those segments dealt out again by longer anchors, up to the whole window.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,48 +86,69 @@ def _find_repeats(
 ) -> DataFrame:
     """Notes ``block, start, end`` whose byte ranges cover exactly the repeated windows."""
     anchor_length, *longer_anchors = anchor_lengths
+    places = scratch.materialize(_suspect_segments(blocks, window, anchor_length), "segments")
+    # Under an anchor as long as the window there are few different segments, so none is crowded.
+    segments = _distinct_segments(places, batch_bytes if longer_anchors else math.inf)
+    segments = scratch.materialize(segments, "distinct-segments")
+
+    whole = F.expr("array(struct(0L AS start, size AS end)) AS removed_spans")
+    undecided = _with_bytes(blocks, segments.where("undecided AND NOT crowded"))
+    repeats = _repeats_within_anchors(undecided, window, batch_bytes).unionByName(
+        segments.where("NOT undecided").select("digest", whole)
+    )
+    crowd = segments.where("undecided AND crowded")
+    if not crowd.isEmpty():
+        # Two copies of a segment show as much as any greater number.
+        copy = F.expr("explode(sequence(1, least(copies, 2))) AS copy")
+        crowd = Blocks.write(_with_bytes(blocks, crowd).select("digest", "text", copy), scratch)
+        notes = _find_repeats(crowd, window, longer_anchors, batch_bytes, scratch)
+        spans = crowd.annotate(_remove, StructType.fromDDL(_RESULTS), notes)
+        repeats = repeats.unionByName(spans.where("copy = 1").select("digest", "removed_spans"))
+    return (
+        lookup_join(places.select("digest", "block", "origin"), repeats, ["digest"])
+        .selectExpr("block", "origin", "inline(removed_spans)")
+        .selectExpr("block", "origin + start AS start", "origin + end AS end")
+    )
+
+
+def _suspect_segments(blocks: Blocks, window: int, anchor_length: int) -> DataFrame:
+    """Where the segments lie whose anchor may occur more than once."""
     sketch = CountMinSketch(blocks, ceiling=2, blocks_per_shard=(window - anchor_length) // 8 + 1)
 
     def anchors(block: Block) -> np.ndarray:
         return _Anchors(block, window, anchor_length).hashes[:, None]
 
-    def suspect_segments(block: Block) -> Results:
+    def suspects(block: Block) -> Results:
         found = _Anchors(block, window, anchor_length)
         return found.segments(sketch.look_up(found.hashes[:, None], block.notes) > 1)
 
-    cut = "anchor bigint, text binary, block bigint, origin bigint"
-    segments = blocks.map(suspect_segments, cut, sketch.count(blocks, anchors))
-    segments = segments.selectExpr("*", "unhex(md5(text)) AS digest", "length(text) AS size")
-    segments = scratch.materialize(segments, "segments")
-
-    ordinary, repeats_in_crowds = segments, []
-    if longer_anchors:
-        sizes = segments.select("anchor", "digest", "size").distinct().groupBy("anchor")
-        crowded = sizes.agg(F.sum("size").alias("size")).where(F.col("size") > batch_bytes)
-        crowded = scratch.materialize(crowded.select("anchor"), "crowded-anchors")
-        if not crowded.isEmpty():
-            ordinary = lookup_join(segments, crowded, ["anchor"], "left_anti")
-            crowd = _distinct(lookup_join(segments, crowded, ["anchor"], "left_semi"))
-            # Two copies of a segment show as much as any greater number.
-            crowd = crowd.withColumn("copy", F.expr("explode(sequence(1, least(copies, 2)))"))
-            crowd = Blocks.write(crowd.select("digest", "text"), scratch)
-            notes = _find_repeats(crowd, window, longer_anchors, batch_bytes, scratch)
-            spans = crowd.annotate(_remove, StructType.fromDDL(_RESULTS), notes)
-            repeats_in_crowds = [spans.select("digest", "removed_spans")]
-
-    repeats = _repeats_within_anchors(_distinct(ordinary), window, batch_bytes)
-    for more in repeats_in_crowds:
-        repeats = repeats.unionByName(more)
-    return (
-        lookup_join(segments.select("digest", "block", "origin"), repeats, ["digest"])
-        .selectExpr("block", "origin", "inline(removed_spans)")
-        .selectExpr("block", "origin + start AS start", "origin + end AS end")
+    schema = "anchor bigint, digest binary, size bigint, block bigint, origin bigint"
+    return blocks.map(suspects, schema, sketch.count(blocks, anchors))
+
+
+def _distinct_segments(places: DataFrame, crowd_bytes: float) -> DataFrame:
+    """One place of each segment, its number of ``copies``, and what is known of its anchor.
+
+    A segment with a copy is repeated whole, so an anchor is ``undecided`` only if one has none.
+    """
+    segments = places.groupBy("anchor", "digest", "size").agg(
+        F.expr("count(*) AS copies"), F.expr("min(struct(block, origin)) AS place")
     )
+    anchors = segments.groupBy("anchor").agg(
+        F.expr("min(copies) = 1 AS undecided"), (F.sum("size") > crowd_bytes).alias("crowded")
+    )
+    return lookup_join(segments, anchors, ["anchor"]).selectExpr("* EXCEPT (place)", "place.*")
+
 
+def _with_bytes(blocks: Blocks, segments: DataFrame) -> DataFrame:
+    def cut(block: Block) -> Results:
+        data, _ = flat_bytes(block.rows["text"])
+        notes = block.notes
+        places = zip(notes["origin"].to_pylist(), notes["size"].to_pylist())
+        texts = [data[origin : origin + size].tobytes() for origin, size in places]
+        return {name: notes[name] for name in ("anchor", "digest", "copies")} | {"text": texts}
 
-def _distinct(segments: DataFrame) -> DataFrame:
-    counted = segments.groupBy("anchor", "text").agg(F.expr("count(*) AS copies"))
-    return counted.withColumn("digest", F.expr("unhex(md5(text))"))
+    return blocks.map(cut, "anchor bigint, digest binary, copies bigint, text binary", segments)
 
 
 def _remove(block: Block) -> Results:
@@ -168,7 +191,7 @@ class _Anchors:
         self.hashes = hashes[owners_of(starts, self._starts)]
 
     def segments(self, chosen: np.ndarray) -> Results:
-        """The bytes under the chosen runs. In periodic text, runs with one anchor are joined."""
+        """The segments of the chosen runs. In periodic text, runs with one anchor are joined."""
         hashes, starts, ends = self.hashes[chosen], self._starts[chosen], self._ends[chosen]
         first = changes(hashes)
         first[1:] |= starts[1:] != ends[:-1]
@@ -178,10 +201,11 @@ class _Anchors:
         parts = (ends - starts + most - 1) // most
         origins = starts.repeat(parts) + most * ranges(np.zeros_like(parts), parts)
         limits = np.minimum(origins + most, ends.repeat(parts)) + self._window - 1
-        content = self._data.tobytes()
+        content, places = self._data.data, zip(origins.tolist(), limits.tolist())
         return {
             "anchor": hashes.repeat(parts).view(np.int64),
-            "text": [content[start:end] for start, end in zip(origins.tolist(), limits.tolist())],
+            "digest": [xxhash.xxh3_128_digest(content[start:end]) for start, end in places],
+            "size": limits - origins,
             "block": np.full(len(origins), self._block),
             "origin": origins,
         }
@@ -208,7 +232,7 @@ def _repeats_within_anchors(segments: DataFrame, window: int, batch_bytes: int)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_anchors(batches, batch_bytes):
             repeats = _repeated_windows(batch, window)
-            found = pa.record_batch({"digest": batch["digest"], "removed_spans": repeats.to_arrow()})
+            found = batch.select(["digest"]).append_column("removed_spans", repeats.to_arrow())
             yield found.filter(repeats.sizes() > 0)
 
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
