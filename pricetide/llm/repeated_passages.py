@@ -22,6 +22,7 @@ from pricetide.llm.blocks import Block, Blocks
 from pricetide.llm.columns import Passthrough, Results
 from pricetide.llm.tallies import CountMinSketch, ExactTally
 from pricetide.llm.words import Words, split_words
+from pricetide.workspace import materialize
 
 WINDOW_WORDS = 35
 
@@ -77,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
             "kept_text": _without_words(block.rows["text"], words, removed),
         }
 
-    estimates = sketch.count(blocks, all_windows)
+    estimates = materialize(sketch.count(blocks, all_windows), "window-estimates")
     counts = exact.count(blocks, lambda block: suspects(block)[2], estimates)
     return table.restore(blocks.annotate(remove, results, estimates.unionByName(counts)))
 
