@@ -46,7 +46,8 @@ WINDOW_BYTES = 200
 BATCH_BYTES = 1_000_000
 
 _RESULTS = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS_TYPE}, kept_bytes binary"
-_MOST_WINDOWS_PER_SEGMENT = 1024
+# Periodic text is cut into segments of ordinary size, most of which are then copies of each other.
+_MOST_WINDOWS_PER_SEGMENT = 144
 _HASHED_AT_ONCE = 1 << 16
 _WORD_BYTES = 8
 
@@ -230,7 +231,9 @@ def _repeats_within_anchors(segments: DataFrame, window: int, batch_bytes: int)
     """The ``removed_spans`` of every segment that has any, by its ``digest``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_anchors(batches, batch_bytes):
+        for anchors in _whole_anchors(batches, batch_bytes):
+            # Suffix sorting takes fewer steps when similar segments do not lie side by side.
+            batch = anchors.sort_by("digest")
             repeats = _repeated_windows(batch, window)
             found = batch.select(["digest"]).append_column("removed_spans", repeats.to_arrow())
             yield found.filter(repeats.sizes() > 0)
@@ -257,8 +260,11 @@ def _repeated_windows(segments: pa.RecordBatch, window: int) -> Spans:
     """The windows that equal a neighbour in suffix order, or whose segment has several copies."""
     data, bounds = flat_bytes(segments["text"])
     starts = window_starts(bounds, window)
+    owners = owners_of(bounds, starts)
+    # A zero after each segment ends its Lyndon prefixes, so that periodic ones close in one step.
+    data, places = np.insert(data, bounds[1:], 0), starts + owners
     copies = np.zeros(len(data), np.uint8)
-    copies[starts] = np.minimum(segments["copies"].to_numpy(), 2)[owners_of(bounds, starts)]
+    copies[places] = np.minimum(segments["copies"].to_numpy(), 2)[owners]
     ranked = suffix_array(data)
     ranked = ranked[copies[ranked] > 0].astype(np.int64)
 
@@ -266,5 +272,5 @@ def _repeated_windows(segments: pa.RecordBatch, window: int) -> Spans:
     for offset in (*range(0, window - _WORD_BYTES, _WORD_BYTES), window - _WORD_BYTES):
         equal = equal[words[ranked[equal] + offset] == words[ranked[equal + 1] + offset]]
     copies[ranked[equal]] = copies[ranked[equal + 1]] = 2
-    repeated = np.flatnonzero(copies > 1)
+    repeated = starts[copies[places] > 1]
     return Spans.covering(repeated, repeated + window, bounds)
