@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.columns import Passthrough
+from pricetide.workspace import cached
 
 MAX_EXAMPLES = 50_000
 REDACTION = "[SECRET]"
@@ -126,14 +127,15 @@ def fit_secret_scanner(
         .orderBy(F.xxhash64(F.lit(seed), "found", "label"))
         .limit(max_examples)
     )
-    if tuple(examples.select(F.min("label"), F.max("label")).first()) != (0, 1):
-        raise ValueError("Learning needs findings labelled 0 and findings labelled 1.")
     features = array_to_vector(_features(F.col("found"), dictionary)).alias("features")
     # A branch ends when none of the features drawn for it helps, so it draws half of them.
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
     )
-    fitted = forest.fit(examples.select(features, "label"))
+    with cached(examples.select(features, "label")) as described:
+        if tuple(described.select(F.min("label"), F.max("label")).first()) != (0, 1):
+            raise ValueError("Learning needs findings labelled 0 and findings labelled 1.")
+        fitted = forest.fit(described)
     descriptions = (iter(tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
     return SecretScanner(tuple(map(_tree_sql, descriptions)), tuple(dictionary))
 
