@@ -53,20 +53,19 @@ def price_pairs(body: str) -> Column:
     ``double``, becomes null. Doubles cannot tell ``1.0`` from ``1`` and round huge integers, so
     the rare body that may have such a time is read a second time, as text.
     """
-    as_text = _document(body, "struct<prices: array<array<string>>>")
+    as_text = f"""filter(
+        {_documents(body, "struct<prices: array<array<string>>>")},
+        read -> forall(read.prices, pair -> size(pair) = 2 AND get(pair, 0) RLIKE '^-?[0-9]+$'))"""
     price = "if(abs(pair[1]) < double('inf'), pair[1], NULL) AS price"
     return F.expr(f"""get(transform(
         filter({_documents(body, PRICE_BODY_SCHEMA)}, doc -> doc.prices IS NOT NULL),
-        doc -> CASE
-            WHEN forall(doc.prices, pair ->
-                    size(pair) = 2 AND abs(get(pair, 0)) < {_EXACT_IN_DOUBLE})
-                AND {body} RLIKE r'{_LISTS_START_WHOLE}'
-            THEN transform(doc.prices, pair -> struct(bigint(pair[0]) AS epoch_ms, {price}))
-            WHEN forall({as_text}.prices, pair ->
-                size(pair) = 2 AND get(pair, 0) RLIKE '^-?[0-9]+$')
-            THEN zip_with({as_text}.prices, doc.prices,
-                (texts, pair) -> struct(try_cast(texts[0] AS bigint) AS epoch_ms, {price}))
-        END), 0)""")
+        doc -> if(
+            forall(doc.prices, pair -> size(pair) = 2 AND abs(get(pair, 0)) < {_EXACT_IN_DOUBLE})
+                AND {body} RLIKE r'{_LISTS_START_WHOLE}',
+            transform(doc.prices, pair -> struct(bigint(pair[0]) AS epoch_ms, {price})),
+            zip_with(get({as_text}, 0).prices, doc.prices,
+                (texts, pair) -> struct(try_cast(texts[0] AS bigint) AS epoch_ms, {price})))
+        ), 0)""")
 
 
 def reject_reason(body: str) -> Column:

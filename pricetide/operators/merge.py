@@ -5,10 +5,11 @@ falls into are read, and in any table only the batch's range of dates, times or
 follows the batch and not the table's history.
 
 Pass ``one_per_key`` for rows that were aggregated by the keys. They cannot be skewed, so the
-join can reuse that aggregation's shuffle.
+join can reuse that aggregation's shuffle, and they are kept so that it runs only once.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -48,10 +49,8 @@ def insert_missing(
     table: Table, rows: DataFrame, keys: Sequence[str], *, one_per_key: bool = False
 ) -> None:
     """Append the rows whose key the table lacks, creating it if needed. Stored rows stay as is."""
-    if not table.exists():
-        table.append(rows)
-        return
-    with cached(rows):
+    # The rows are read once for their bounds and once more to be written.
+    with cached(rows) if one_per_key and table.exists() else nullcontext():
         append_keyed(table, missing_from(table, rows, keys, one_per_key=one_per_key), keys)
 
 
