@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.words import WORD_PATTERN
 from pricetide.operators.joins import lookup_join
-from pricetide.workspace import materialize
+from pricetide.workspace import Scratch, materialize
 
 BLOCK_WORDS = 2_048
 MAX_EPOCHS = 3
@@ -28,8 +28,8 @@ _COPIES_AT_ONCE = 10_000
 
 def cycling_weights(*weights: float) -> Column:
     """Weights dealt out in turn to the sources, in code point order with the null source last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), turn % len(weights))
+    turn = (F.col("source_rank") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), turn)
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0) -> Column:
@@ -94,11 +94,13 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times the words of the documents ``doc_id, source, text``.
 
-    ``weight`` is evaluated on a table of each ``source`` and its ``source_size`` in words. Sources
-    split the words by weight, but none gets more than ``max_epochs`` times its size, and the excess
-    is split among the others in the same way. A source gives its target rounded to a whole word, so
-    only its last block is short, and only the last document in it can be cut off. The plan depends
-    on the rows and the seed, not on their order or partitioning.
+    ``weight`` is evaluated on a table of each ``source``, its ``source_size`` in words and its
+    ``source_rank`` from 0, in code point order with the null source last. Sources split the words
+    by weight, but none gets more than ``max_epochs`` times its size, and the excess is split among
+    the others in the same way. A source gives its target rounded to a whole word, so only its last
+    block is short, and only the last document in it can be cut off. The plan depends on the rows
+    and the seed, not on their order or partitioning. No task needs all the sources, so there may be
+    as many of them as documents.
 
     Null and empty texts have no words and are never taken. The null source is a source. A null,
     zero or negative weight gives nothing. Repeated rows and null ids are documents like any other.
@@ -107,7 +109,9 @@ def mix_sources(
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("The share cannot be negative, and epochs and blocks start at 1.")
     rows = materialize(_sized_rows(docs), "document-sizes")
-    sources = materialize(_targets(rows, weight, share, max_epochs, block_words), "source-targets")
+    with Scratch(docs.sparkSession) as scratch:
+        sources = _weighed_sources(rows, weight, max_epochs, scratch)
+        sources = materialize(_with_targets(sources, share, block_words), "source-targets")
     pieces = _block_pieces(rows, sources, block_words, seed)
     return Mix(docs, rows, sources, pieces.join(_slots(sources), ["source_key", "block"]))
 
@@ -149,30 +153,64 @@ def _sized_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def _targets(
-    rows: DataFrame, weight: Column, share: float, max_epochs: int, block_words: int
+def _weighed_sources(
+    rows: DataFrame, weight: Column, max_epochs: int, scratch: Scratch
 ) -> DataFrame:
-    """Each source's ``target``, and the range of grid points that its ``blocks`` take."""
+    """Each source's ``weight``, the ``most`` words it can give, and its ``shelf`` of names."""
     sources = (
         rows.groupBy("source_key", "source")
         .agg(F.expr("sum(size) AS source_size"), F.expr("ceil(sqrt(count(*))) AS piles"))
+        .repartitionByRange(F.asc_nulls_last("source"))
+        .withColumn("shelf", F.spark_partition_id())
+    )
+    # Ranges are drawn from a sample, so they are fixed before anything reads them twice.
+    sources = scratch.materialize(sources, "source-sizes")
+    weighed = (
+        _with_earlier_sum(sources, "source_rank", F.lit(1))
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("most", F.expr(f"if(weight > 0, {max_epochs} * source_size, 0)"))
     )
-    # As the words per unit of weight rise, sources fill up in this order. Each row tries out that
-    # those before it are full, and the true level is the highest of these tries.
-    level = f"""try_divide(
-        {float(share)}D * sum(source_size) OVER ()
-            - (sum(most) OVER (ORDER BY try_divide(most, weight), source_key) - most),
-        sum(weight) OVER (ORDER BY try_divide(most, weight) DESC, source_key DESC))"""
-    return (
-        sources.withColumn("level", F.expr(level))
-        .withColumn("target", F.expr("least(double(most), weight * nvl(max(level) OVER (), 0))"))
+    return scratch.materialize(weighed, "source-weights")
+
+
+def _with_targets(sources: DataFrame, share: float, block_words: int) -> DataFrame:
+    """Each source's ``target``, and the range of grid points that its ``blocks`` take."""
+    unlimited = F.col("weight") * _words_per_weight(sources, share)
+    sources = (
+        sources.withColumn("target", F.least(F.col("most").cast("double"), unlimited))
         .withColumn("quota", F.expr("bigint(round(target))"))
         .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-        .withColumn("first_point", F.expr("sum(blocks) OVER (ORDER BY source_key) - blocks"))
-        .drop("source", "weight", "most", "level")
     )
+    return _with_earlier_sum(sources, "first_point", F.col("blocks")).select(
+        "source_key", "source_size", "piles", "target", "quota", "blocks", "first_point"
+    )
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """What a unit of weight gets once the excess of all full sources is shared out.
+
+    Each pass is one step of Newton's method on a concave function, so a few are enough.
+    """
+    level = 0.0
+    while True:
+        full = f"most <= weight * {level}D"
+        # Decimals add up to the same sum in any order.
+        words, given, open_weight = sources.selectExpr(
+            "sum(source_size)",
+            f"sum(if({full}, most, 0))",
+            f"double(sum(cast(if({full}, 0, weight) AS decimal(38, 20))))",
+        ).first()
+        if not open_weight or (higher := (share * words - given) / open_weight) <= level:
+            return level
+        level = higher
+
+
+def _with_earlier_sum(sources: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the sum of ``value`` over the sources with lower names, a shelf at a time."""
+    shelves = sources.groupBy("shelf").agg(F.sum(value).alias(name))
+    shelves = shelves.withColumn(name, F.expr(f"sum({name}) OVER (ORDER BY shelf) - {name}"))
+    within = F.sum(value).over(Window.partitionBy("shelf").orderBy(F.asc_nulls_last("source")))
+    return sources.join(shelves, "shelf").withColumn(name, F.col(name) + within - value)
 
 
 def _slots(sources: DataFrame) -> DataFrame:

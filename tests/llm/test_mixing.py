@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -30,6 +31,29 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
         assert_rows(result, expected)
 
 
+def test_many_sources_on_many_shelves_get_the_targets_of_plain_resharing(spread_out):
+    chance = random.Random(3)
+    names = [*sorted(f"{chance.choice('aBé😀')}{number}" for number in range(400)), None]
+    sizes = {name: int(chance.paretovariate(0.9)) - 1 for name in names}
+    weights, targets = dict(zip(names, cycle([5, 2, 1]))), {}
+    while weights:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        name = min(weights, key=lambda name: sizes[name] / weights[name])
+        targets[name] = min(3.0 * sizes[name], level * weights.pop(name))
+
+    docs = frame(spread_out, DOCS, [(1, name, "w " * size) for name, size in sizes.items()])
+    mix = mix_sources(docs, cycling_weights(5, 2, 1), block_words=16)
+    assert_rows(mix.documents().select("source", "target"), targets.items())
+    slots = sorted(slot for (slot,) in rows_of(mix.schedule().select("slot").distinct()))
+    assert slots == list(range(len(slots)))
+
+
+def test_a_mix_larger_than_all_epochs_takes_every_source_in_full(spark):
+    docs = frame(spark, DOCS, [(1, "a", "x y"), (2, "b", "z")])
+    result = mix_sources(docs, cycling_weights(0.1, 0.7), share=50).documents()
+    assert_rows(result.select("source", "target", "taken"), [("a", 6.0, 6), ("b", 3.0, 3)])
+
+
 def test_blocks_are_full_evenly_spread_and_hold_the_right_words(spread_out):
     rows = uneven_sources()
     mix = mix_sources(frame(spread_out, DOCS, rows), cycling_weights(5, 2, 1), block_words=32)
