@@ -1,10 +1,11 @@
 """Finding and redacting leaked credentials, with a random forest against false alarms.
 
-A wide pattern proposes candidates: long unbroken tokens and assigned values. Most of those are
-checksums, identifiers or placeholders. A forest, learned from labelled findings, tells them from
-secrets by their length, character transitions and dictionary coverage, the path of the document
-and the neighbouring words. The forest becomes one SQL expression, so a scan is a projection that
-runs wholly in the JVM and shuffles nothing.
+A wide pattern proposes candidates: long unbroken tokens, assigned values, the passwords of URLs and
+the bodies of key files. Most of those are checksums, identifiers, certificates or placeholders. A
+forest, learned from labelled findings, tells them from secrets by their length, character
+transitions and dictionary coverage, the path of the document and the neighbouring words. The forest
+becomes one SQL expression, so a scan is a projection that runs wholly in the JVM and shuffles
+nothing.
 """
 
 import re
@@ -34,19 +35,28 @@ DICTIONARY = tuple(
     value version view word xxx your""".split()
 )
 # Words that name a secret, name something harmless, or mark a mere illustration.
-SECRET_WORDS = "auth bearer credential key pass pwd secret token".split()
+SECRET_WORDS = """accesskey apikey auth authorization authtoken bearer credential key pass
+    passphrase passwd password pgpassword pwd secret secretkey token""".split()
 HARMLESS_WORDS = "checksum commit digest etag hash integrity md5 order public sha uuid".split()
 SAMPLE_WORDS = "demo dummy example fake fixture mock placeholder sample test tutorial".split()
 # How widely used kinds of keys and tokens begin.
 KEY_PREFIXES = "AIza AKIA ASIA eyJ ghp_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split()
 
-_CANDIDATE = "|".join(
-    [
-        r"""(?<=[=:]["']|[=:] ["'])[^\s"']{8,}+(?=["'])""",
-        r"(?<![\w+/-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}",
-    ]
-)
+_URL_LOGIN = r"://[^\s:/@]{0,32}:"
+# A key file inside JSON has its line breaks escaped, and one inside YAML is indented.
+_LINE_BREAK = r"(?:\r?\n *+|\\n)"
+_CANDIDATE_KINDS = {
+    "quoted value": r"""(?<=[=:]["']|[=:] ["'])[^\s"']{8,}+(?=["'])""",
+    "key file": rf"""(?<=[A-Z]-----)(?={_LINE_BREAK}++[a-zA-Z0-9+/]{{16}})
+        (?:{_LINE_BREAK}++[a-zA-Z0-9+/=]++(?=[\r\n\\"'-]|\z))++""",
+    "password of a URL": rf"(?<=:)(?<={_URL_LOGIN})[^\s/@]{{4,}}+(?=@)",
+    "bare password": r"""(?<=[=:]|[=:] )(?<=(?i:pass|passphrase|passwd|password|pwd) ?[=:] ?)
+        (?:[^\s"',;&]|&(?!\w++=)){8,}+""",
+    "signed token": r"(?<![+/-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "long token": r"(?<![+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}",
+}
+# No candidate starts within a word, and testing that first spares most places the other tests.
+_CANDIDATE = re.sub(r"\n *", "", rf"(?<!\w)(?:{'|'.join(_CANDIDATE_KINDS.values())})")
 _CHARACTER_RUN = r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 _CONTEXT_CHARS = 40
 _OFFSET_STRIDE = 256
@@ -206,11 +216,15 @@ def _features(found: Column, dictionary: Sequence[str]) -> Column:
     def any_of(words: Sequence[str]) -> str:
         return f"(?i:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
 
+    def whole_word(words: Sequence[str]) -> str:
+        # A word may be part of a name in snake or camel case, but not of a longer word.
+        edge = r"(?:(?<![a-zA-Z])|(?![a-zA-Z])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
+        return f"{edge}{any_of(words)}[sS]?{edge}"
+
     def just_before(words: Sequence[str]) -> Column:
-        return found["before"].rlike(rf"{any_of(words)}\w*+(?: is)?\W*+$")
+        return found["before"].rlike(rf"{whole_word(words)}\w*+(?: is)?\W*+$")
 
-    # A word may be part of a name in snake or camel case, but not of a longer word.
-    sample_word = rf"(?:(?<![a-zA-Z])|(?=[A-Z])){any_of(SAMPLE_WORDS)}s?(?![a-z])"
+    sample_word = whole_word(SAMPLE_WORDS)
     features = [
         length,
         (F.regexp_count(value, F.lit(_CHARACTER_RUN)) - 1) / length,
@@ -220,11 +234,13 @@ def _features(found: Column, dictionary: Sequence[str]) -> Column:
         share("[0-9a-fA-F]"),
         share("[^0-9a-zA-Z]"),
         share(any_of(dictionary)),
+        value.rlike("[a-zA-Z]") & value.rlike("[0-9]"),
         value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
         found["path"].rlike(sample_word),
         found["path"].rlike(r"(?i)\benv\b|conf|credential|secret|setting"),
-        just_before(SECRET_WORDS),
-        just_before(HARMLESS_WORDS),
+        value.rlike(r"^[$%<{]|[)\]>}]$"),
+        just_before(SECRET_WORDS) | found["before"].rlike(f"(?:{_URL_LOGIN}|KEY BLOCK-----)$"),
+        just_before(HARMLESS_WORDS) | found["before"].rlike("PUBLIC KEY(?: BLOCK)?-----$"),
         found["before"].rlike(r"""[=:]\s*["']?$"""),
         found["before"].rlike(rf"{sample_word}\w*+\W*+$")
         | found["after"].rlike(rf"^\W*\s(?:#|//)[\w ]*{sample_word}"),

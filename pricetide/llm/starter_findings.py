@@ -25,6 +25,9 @@ _SETTINGS = {
         "log in with the token | and",
         "my password is | so",
         "?user=7&apiKey=|&page=2",
+        "DB_PASSWORD=|\n",
+        "postgres://app:|@db.example/main",
+        "-----BEGIN PRIVATE KEY-----|\n-----END PRIVATE KEY-----",
     ],
     "harmless": [
         "fixed in commit | by",
@@ -35,17 +38,22 @@ _SETTINGS = {
         "your order | has",
         "uuid = '|'",
         "has the hash |.",
+        'public_key = "|"',
+        "-----BEGIN PUBLIC KEY-----|\n-----END PUBLIC KEY-----",
     ],
     "neutral": ["as was said of | in the", "see | for more", "\n|\n", "(|), which", "|"],
     "assigned": ['name = "|"', 'class="|">', "title: '|'", '"id": "|",', "mode=|&x=1"],
     "illustration": ['example_key = "|"', "fakeToken = '|'", 'password = "|"  # only a dummy'],
 }
 # The shapes that are secrets in each setting. Any other shape there is a false alarm.
+_TELLING_SHAPES = {"prefixed", "capitals", "signed"}
+_RANDOM_SHAPES = {"hex", "short hex", "mixed", "base64", "lines", "password", "passcode", "uuid"}
 _SECRET_SHAPES = {
-    "credential": {"hex", "mixed", "base64", "prefixed", "capitals", "signed", "password", "uuid"},
-    "neutral": {"prefixed", "capitals", "signed"},
-    "assigned": {"prefixed", "capitals", "signed"},
+    "credential": _TELLING_SHAPES | _RANDOM_SHAPES,
+    "neutral": _TELLING_SHAPES,
+    "assigned": _TELLING_SHAPES,
 }
+_VARIABLES = ["$%s", "${%s}", "{{%s}}", "<%s>", "%%%s%%"]
 _PATHS = ["", "web", "forum/post", "src/main.py", "deploy/.env", "app/config.yaml", "notes.txt"]
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/tutorial.md", "examples/client.js"]
 
@@ -67,7 +75,7 @@ def starter_findings(spark: SparkSession, each: int = 100) -> DataFrame:
     frame = F.coalesce(*frames)
     path = F.when(F.col("in_sample_file"), _choice("path", _SAMPLE_PATHS))
     # Tests and tutorials make up their passwords, but a full key there has still leaked.
-    made_up = F.col("in_sample_file") & (F.col("shape") == "password")
+    made_up = F.col("in_sample_file") & F.col("shape").isin("password", "passcode")
     return rows.select(
         value.alias("value"),
         F.substring_index(frame, "|", 1).alias("before"),
@@ -89,22 +97,28 @@ def _shapes() -> dict[str, Column]:
     def joined(*parts: Column | str) -> Column:
         return F.concat(*(F.lit(part) for part in parts))
 
-    mask = F.repeat(_choice("mask", "xX0*"), 16 + _number("length", 24))
+    mask = F.repeat(_choice("mask", "xX0*"), 8 + _number("length", 32))
     groups = "^(.{8})(.{4})(.{4})(.{4})(.{12}).*"
     phrase = F.call_function("concat_ws", _choice("separator", ["_", "-", "/", ""]), *words)
     return {
         "hex": F.left(hexadecimal, _choice("length", [32, 40, 64])),
+        "short hex": some(hexadecimal, 12, 31),
         "mixed": some(mixed, 16, 30),
+        "lines": F.repeat(joined("\n", F.left(base64, F.lit(64))), 1 + _number("lines", 8)),
         "base64": joined(some(base64, 22, 86), _choice("padding", ["=", "=="])),
         "prefixed": joined(_choice("prefix", KEY_PREFIXES), some(mixed, 28, 48)),
         "capitals": joined("AKIA", F.upper(some(mixed, 16, 16))),
         "signed": joined("eyJ", some(mixed, 17, 33), ".eyJ", mixed, ".", F.right(mixed, F.lit(43))),
         "password": joined(some(mixed, 7, 12), _choice("mark", "!#$%&*@"), some(digits, 0, 2)),
+        "passcode": joined(some(mixed, 7, 13), F.left(digits, 1 + _number("digits", 3))),
         "uuid": F.regexp_replace(hexadecimal, groups, "$1-$2-$3-$4-$5"),
         "number": some(digits, 16, 24),
         "masked": mask,
         "masked key": joined(_choice("prefix", KEY_PREFIXES), mask),
         "phrase": phrase,
+        "word": joined(words[0], words[1], _choice("mark", ["", "", ".", "!"])),
+        "variable": F.printf(_choice("syntax", _VARIABLES), F.upper(F.concat_ws("_", *words[:2]))),
+        "call": joined(words[0], ".", words[1], _choice("arguments", ["", "(", "()", "[0]"])),
         "constant": F.upper(phrase),
         "identifier": joined(words[0], *map(F.initcap, words[1:]), some(digits, 0, 2)),
         "shouted word": F.upper(some(F.translate(mixed, "0123456789", ""), 16, 30)),
