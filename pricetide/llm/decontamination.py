@@ -30,7 +30,8 @@ from pricetide.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from pricetide.workspace import Scratch, Shared
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4_000_000
+# The search tables take about ten times the bytes of their benchmark text.
+SHARD_BYTES = 16_000_000
 
 _BLOCK_WORDS = 2
 _STRIPE_WORDS = 128
@@ -110,7 +111,7 @@ class _ShiftTable:
             self._shifts[self._suffix_slots(hashes, starts - shift)] = shift
         keys = self._bucket_keys(hashes, starts)
         order = np.argsort(keys)
-        self._keys, self._patterns = keys[order], patterns[order]
+        self._keys, self._patterns = keys[order], patterns[order].astype(np.int32)
 
     def _suffix_slots(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The table slot of the block that ends each window."""
@@ -150,19 +151,21 @@ class _Benchmark:
         spelled = np.full((len(starts), window_words), -1, np.int32)
         for offset in range(window_words):
             spelled[offset < lengths, offset] = words.codes[starts[offset < lengths] + offset]
-        self._spelled, firsts, patterns = np.unique(
-            spelled, axis=0, return_index=True, return_inverse=True
-        )
-        self._vocabulary, self._lengths = words.vocabulary, lengths[firsts]
+        windows = spelled.view(f"V{window_words * spelled.itemsize}").ravel()
+        _, firsts, patterns = np.unique(windows, return_index=True, return_inverse=True)
+        # Windows overlap, so a pattern is kept as a place in the items' words and not as a copy.
+        self._vocabulary, self._codes = words.vocabulary, words.codes.astype(np.int32)
+        self._starts = starts[firsts].astype(np.int32)
+        self._lengths = lengths[firsts].astype(np.int32)
         self._item_ids = items["item_id"].combine_chunks()
-        self._holders = owners_of(words.bounds, starts)[np.argsort(patterns)]
+        self._holders = owners_of(words.bounds, starts)[np.argsort(patterns)].astype(np.int32)
         self._holder_bounds = bounds_of(np.bincount(patterns))
 
         # The shortest pattern limits every shift, so much shorter ones get tables of their own.
         hashes, magnitudes = words.hashes(), np.log2(self._lengths).astype(int)
         alike = (np.flatnonzero(magnitudes == magnitude) for magnitude in np.unique(magnitudes))
         self._tables = [
-            _ShiftTable(hashes, starts[firsts[some]], some, int(self._lengths[some].min()))
+            _ShiftTable(hashes, self._starts[some], some, int(self._lengths[some].min()))
             for some in alike
         ]
 
@@ -194,10 +197,10 @@ class _Benchmark:
         starts, patterns = map(np.concatenate, zip(*found))
         lengths = self._lengths[patterns]
         equal = starts + lengths <= words.bounds[owners_of(words.bounds, starts) + 1]
-        for offset in range(self._spelled.shape[1]):
+        for offset in range(lengths.max(initial=0)):
             due = np.flatnonzero(equal & (offset < lengths))
             seen = words.vocabulary.take(words.codes[starts[due] + offset])
-            wanted = self._vocabulary.take(self._spelled[patterns[due], offset])
+            wanted = self._vocabulary.take(self._codes[self._starts[patterns[due]] + offset])
             equal[due] = pc.equal(seen, wanted).to_numpy(zero_copy_only=False)
         return _Candidates(starts[equal], patterns[equal])
 
