@@ -70,19 +70,28 @@ class Mix:
         parts = self._pieces.groupBy("row_id").agg(
             F.expr("collect_list(struct(slot, position, epoch, first_word, n_words)) AS parts")
         )
-        texts = self._docs.select("text").distinct().select(_digest(), "text")
         spaced_words = F.regexp_extract_all("text", F.lit(WORD_PATTERN + r"[\x20\x09-\x0D]*"), 0)
         cut = """inline(transform(parts, part -> struct(
             part, array_join(slice(words, int(part.first_word) + 1, int(part.n_words)), '') AS text
         )))"""
         return (
-            lookup_join(parts.join(self._rows, "row_id"), texts, ["digest"])
+            self._with_text(parts.join(self._rows, "row_id"))
             .select("doc_id", "source", "parts", spaced_words.alias("words"))
             .select("doc_id", "source", F.expr(cut).alias("part", "text"))
             .select("doc_id", "source", "part.*", "text")
             .select(*self.schedule().columns, "text")
         )
 
+    def _with_text(self, rows: DataFrame) -> DataFrame:
+        """A row takes the text of its own document. Only repeated rows must first agree on one."""
+        texts = self._docs.select(_digest(), "text")
+        single = lookup_join(texts, rows.where("NOT repeated"), ["digest"])
+        repeated = self._rows.where("copy = 1").select("digest")
+        if repeated.isEmpty():
+            return single
+        shared = lookup_join(texts, repeated, ["digest"], "left_semi").distinct()
+        return single.unionByName(lookup_join(rows.where("repeated"), shared, ["digest"]))
+
 
 def mix_sources(
     docs: DataFrame,
@@ -135,19 +144,19 @@ def golden_stride(slots: int) -> int:
 
 
 def _digest() -> Column:
-    return F.expr("unhex(md5(text)) AS digest")
+    return F.expr("unhex(md5(to_json(struct(doc_id, source, md5(text))))) AS digest")
 
 
 def _sized_rows(docs: DataFrame) -> DataFrame:
     """A narrow row per document. Equal rows are numbered by ``copy``, to be shuffled apart."""
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint")
     narrow = docs.select("doc_id", "source", _digest(), size.alias("size"))
-    last_copy = f"least(first_copy + {_COPIES_AT_ONCE}, count) - 1"
+    copies = f"sequence(first_copy, least(first_copy + {_COPIES_AT_ONCE}, count) - 1)"
     return (
         narrow.groupBy(*narrow.columns)
         .count()
         .withColumn("first_copy", F.expr(f"explode(sequence(0, count - 1, {_COPIES_AT_ONCE}))"))
-        .selectExpr(*narrow.columns, f"explode(sequence(first_copy, {last_copy})) AS copy")
+        .selectExpr(*narrow.columns, "count > 1 AS repeated", f"explode({copies}) AS copy")
         .withColumn("source_key", F.expr("nvl(concat(':', source), '')"))
         .withColumn("row_id", F.monotonically_increasing_id())
     )

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.llm.mixing import cycling_weights, golden_stride, mix_sources, named_weights
 from tests.llm.corpora import ODD_TEXTS, prose, words_of
@@ -97,6 +98,12 @@ def test_repeated_rows_null_ids_and_unweighted_sources(spark):
     assert_rows(result.select("doc_id", "target", "taken"), expected)
 
 
+def test_every_copy_of_a_text_or_of_a_whole_row_gets_its_words_once(spread_out):
+    rows = [(1, "a", "x y")] * 3 + [(2, "a", "x y"), (1, "a", "z")] + [(None, None, "x y")] * 2
+    mix = mix_sources(frame(spread_out, DOCS, rows), F.col("source_size"))
+    assert_rows(mix.texts().select("doc_id", "source", "text"), rows)
+
+
 @pytest.mark.parametrize("slots", [1, 2, 3, 10, 210, 1024, 30_030])
 def test_the_golden_stride_visits_every_point(slots):
     stride = golden_stride(slots)
