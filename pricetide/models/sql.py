@@ -38,4 +38,9 @@ FROM (
 )
 GROUP BY ALL HAVING count(*) >= 21"""
 
-SCORED_TICKS = f"WITH {TICKS} SELECT coin_id, epoch_ms, price FROM ticks"
+SCORED_TICKS = f"""
+WITH {TICKS}
+SELECT coin_id, epoch_ms, price FROM ticks
+UNION ALL
+SELECT DISTINCT coin_id, epoch_ms, price FROM price_points
+WHERE epoch_ms IS NOT NULL AND price <= 0"""
