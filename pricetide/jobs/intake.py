@@ -12,8 +12,7 @@ from pricetide.operators.merge import insert_missing
 from pricetide.plans.backfills import invalid_requests
 from pricetide.plans.runs import invalid_runs
 from pricetide.sources.lake import Lake
-from pricetide.sources.responses import parse_responses, price_rows, rejected
-from pricetide.workspace import cached
+from pricetide.sources.responses import parse_responses, parsed_once, price_rows, rejected
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,7 @@ def responses_to(callers: DataFrame, key: str, responses: DataFrame) -> DataFram
 @contextmanager
 def good_responses(lake: Lake, responses: DataFrame) -> Iterator[DataFrame]:
     """Quarantine the responses with bad bodies and lend out the others, parsing each just once."""
-    with cached(parse_responses(responses)) as parsed:
+    with parsed_once(responses) as parsed:
         set_aside(lake, "rejected_responses", rejected(parsed), "response_id")
         yield parsed.where("pairs IS NOT NULL").drop("body")
 

@@ -1,10 +1,14 @@
 """From raw price responses to price rows and rejects."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.payloads import price_pairs, reject_reason
 from pricetide.functions.times import CALENDAR_MS, utc_date
+from pricetide.workspace import Scratch
 
 DECODED_COLUMNS = ("response_id", "pair_no", "coin_id", "epoch_ms", "price_date", "price")
 
@@ -17,6 +21,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.expr("if(pairs IS NULL, body, NULL)"))
 
 
+@contextmanager
+def parsed_once(responses: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`parse_responses`, for a block in which several actions read the result.
+
+    It waits in a scratch table, which is compressed and read in splits of bounded size. A cache
+    would hold all pairs of a scan task as one block, many times as large as the task's files.
+    """
+    with Scratch(responses.sparkSession) as scratch:
+        yield scratch.materialize(parse_responses(responses), "parsed-responses")
+
+
 def price_rows(parsed: DataFrame) -> DataFrame:
     """One row per pair, with ``pair_no``, ``epoch_ms``, ``price`` and ``price_date`` added.
 
