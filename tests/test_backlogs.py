@@ -68,3 +68,9 @@ def test_the_load_by_date_caches_no_backlog(spark, lake, runs):
         assert_rows(hourly.load_by_date(lake, runs, backlog(spark)), DATED_PRICES)
     quarantine = lake["rejected_responses"].read()
     assert_rows(quarantine.select("response_id", "reason"), [(0, "malformed")])
+
+
+def test_the_load_to_silver_caches_no_backlog(spark, lake, runs):
+    with no_cached_pairs():
+        silver = hourly.load_to_silver(lake, runs, backlog(spark))
+    assert_rows(silver, [(day(1), 1.0, "a", 1.0, 1.0), (day(2), 25.0, "a", 13.0, 13.0)])
