@@ -74,3 +74,9 @@ def test_the_load_to_silver_caches_no_backlog(spark, lake, runs):
     with no_cached_pairs():
         silver = hourly.load_to_silver(lake, runs, backlog(spark))
     assert_rows(silver, [(day(1), 1.0, "a", 1.0, 1.0), (day(2), 25.0, "a", 13.0, 13.0)])
+
+
+def test_the_load_by_time_caches_no_backlog(spark, lake, runs):
+    with no_cached_pairs():
+        ticks = hourly.load_by_time(lake, runs, backlog(spark))
+    assert_rows(ticks, [("a", ms(hour), day(1 + hour // 24), 1.0 + hour, 1) for hour in HOURS])
