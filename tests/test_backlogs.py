@@ -80,3 +80,10 @@ def test_the_load_by_time_caches_no_backlog(spark, lake, runs):
     with no_cached_pairs():
         ticks = hourly.load_by_time(lake, runs, backlog(spark))
     assert_rows(ticks, [("a", ms(hour), day(1 + hour // 24), 1.0 + hour, 1) for hour in HOURS])
+
+
+def test_landing_caches_no_backlog_and_lands_it_once(spark, lake, runs):
+    for _ in range(2):
+        with no_cached_pairs():
+            landed = hourly.land_runs(lake, runs, backlog(spark))
+        assert_rows(landed.select("price_date", "price", "coin_id"), DATED_PRICES)
