@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.components import join_trees
 from pricetide.operators.joins import lookup_join
-from pricetide.operators.vectors import Tile, compare_blocks, compare_in_tiles, dense_matrix
+from pricetide.operators.vectors import (
+    Tile,
+    compare_blocks,
+    compare_in_tiles,
+    dense_matrix,
+    in_slices,
+)
 from pricetide.workspace import materialize, ship_library
 
 # Coins times days in a block. The two blocks of a tile then take about 100 MB as a matrix.
@@ -28,6 +34,7 @@ MOST_CELLS = 512
 _BUCKET = ("band", "bucket")
 _BAND_BITS = range(3, 25)
 _PRODUCT_ROWS = 256
+_PRODUCT_COLUMNS = 1_024
 _OPEN_CELL = MOST_CELLS
 _ANGLE_SLACK = 1e-6
 _OUTLINE_STRETCHES = 16
@@ -128,7 +135,7 @@ def cell_members(vectors: DataFrame, threshold: float) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.append(np.arange(len(centres)), _OPEN_CELL)
-        for batch in batches:
+        for batch in in_slices(batches):
             days, values, _ = dense_matrix(batch)
             _, own, theirs = np.intersect1d(days, centre_days, return_indices=True)
             units = values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -217,22 +224,34 @@ def _similar_positions(
     """Batches of the tile's similar pairs as lower position, higher position and similarity.
 
     A cheap upper bound rules out nearly all series, and only the others are multiplied in full.
+    Both sides of a product are short runs of series, so its size does not depend on the tile's.
     """
-    units = tile.values / np.linalg.norm(tile.values, axis=1, keepdims=True)
-    outlines = _outlines(units)
     firsts, seconds = np.flatnonzero(tile.in_first_block), np.flatnonzero(tile.in_second_block)
     on_diagonal = np.array_equal(firsts, seconds)
-    second_outlines = outlines[seconds]
-    for start in range(0, len(firsts), _PRODUCT_ROWS):
-        ones, skipped = firsts[start : start + _PRODUCT_ROWS], start if on_diagonal else 0
-        possible = outlines[ones] @ second_outlines[skipped:].T >= threshold - _OUTLINE_SLACK
-        ones, others = ones[possible.any(axis=1)], seconds[skipped:][possible.any(axis=0)]
-
-        cosines = units[ones] @ units[others].T
-        similar = cosines >= threshold
-        row, column = np.nonzero(similar & (ones[:, None] < others) if on_diagonal else similar)
-        one, other = ones[row], others[column]
-        yield np.minimum(one, other), np.maximum(one, other), np.minimum(cosines[row, column], 1)
+    outlined = [(run, _outlines(_units(tile.values[run]))) for run in _runs(firsts, _PRODUCT_ROWS)]
+    for second_run in _runs(seconds, _PRODUCT_COLUMNS):
+        second_units = _units(tile.values[second_run])
+        second_outlines = _outlines(second_units)
+        for first_run, first_outlines in outlined:
+            if on_diagonal and first_run[0] >= second_run[-1]:
+                break
+            possible = first_outlines @ second_outlines.T >= threshold - _OUTLINE_SLACK
+            near = possible.any(axis=0)
+            ones, others = first_run[possible.any(axis=1)], second_run[near]
+
+            cosines = _units(tile.values[ones]) @ second_units[near].T
+            similar = cosines >= threshold
+            row, column = np.nonzero(similar & (ones[:, None] < others) if on_diagonal else similar)
+            one, other, similarity = ones[row], others[column], np.minimum(cosines[row, column], 1)
+            yield np.minimum(one, other), np.maximum(one, other), similarity
+
+
+def _runs(positions: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    return (positions[start : start + length] for start in range(0, len(positions), length))
+
+
+def _units(values: np.ndarray) -> np.ndarray:
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
 def _outlines(units: np.ndarray) -> np.ndarray:

@@ -18,10 +18,17 @@ from pyspark.sql.types import StructType
 
 from pricetide.workspace import ship_library
 
+# Unpacking or reordering series takes several times their size, so it is done a part at a time.
+_SLICE_ROWS = 512
+_SLICE_DAYS = 16
+
 
 @dataclass(frozen=True)
 class Tile:
-    """The series of two blocks in coin order, as a matrix with one column per day."""
+    """The series of two blocks in coin order, as a matrix with one column per day.
+
+    ``rows`` holds their columns other than ``days`` and ``values``.
+    """
 
     rows: pa.Table
     values: np.ndarray
@@ -77,7 +84,7 @@ def compare_blocks(
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in compare(_read_tile(pa.Table.from_batches(batches))):
+        for part in compare(_read_tile(batches)):
             yield from pa.table(part, schema=result_schema).to_batches()
 
     return (
@@ -92,6 +99,13 @@ def compare_blocks(
     )
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same series in batches that are small enough for :func:`dense_matrix`."""
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield batch.slice(start, _SLICE_ROWS)
+
+
 def dense_matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The days that occur, the values with 0 on missing days, and which values are present."""
     row_of = pc.list_parent_indices(rows["days"]).to_numpy()
@@ -105,9 +119,32 @@ def dense_matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return days.to_numpy(), values, present
 
 
-def _read_tile(rows: pa.Table) -> Tile:
-    rows = rows.sort_by("coin_id")
-    _, values, present = dense_matrix(rows)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A tile's rows and matrices in arrival order. They grow in place, and no batch is kept."""
+    rows, days = [], np.zeros(0, dtype=int)
+    values, present = np.zeros((0, 0)), np.zeros((0, 0), dtype=bool)
+    for batch in in_slices(batches):
+        own_days, *parts = dense_matrix(batch)
+        if len(new_days := np.setdiff1d(own_days, days, assume_unique=True)):
+            places = np.searchsorted(days, new_days)
+            days = np.insert(days, places, new_days)
+            values, present = (np.insert(matrix, places, 0, axis=1) for matrix in (values, present))
+        start, columns = len(values), np.searchsorted(days, own_days)
+        for matrix, part in zip((values, present), parts):
+            matrix.resize((start + len(batch), len(days)), refcheck=False)
+            matrix[start:, columns] = part
+        # The columns of a batch share one buffer, which is freed only if these are copies.
+        rows.append(batch.drop_columns(["days", "values"]).take(np.arange(len(batch))))
+    return pa.Table.from_batches(rows), values, present
+
+
+def _read_tile(batches: Iterable[pa.RecordBatch]) -> Tile:
+    rows, values, present = _unpack(batches)
+    order = pc.sort_indices(rows["coin_id"]).to_numpy()
+    rows = rows.take(order)
+    for matrix in (values, present):
+        for start in range(0, matrix.shape[1], _SLICE_DAYS):
+            matrix[:, start : start + _SLICE_DAYS] = matrix[order, start : start + _SLICE_DAYS]
     block = rows["block"].to_numpy()
     return Tile(
         rows,
