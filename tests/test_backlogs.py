@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.jobs import hourly, intake
+from pricetide.jobs import corrections, hourly, intake
 from pricetide.sources.lake import Lake
 from tests.support import assert_rows, at, day, frame, ms
 from tests.test_plans import plan_of
@@ -87,3 +87,11 @@ def test_landing_caches_no_backlog_and_lands_it_once(spark, lake, runs):
         with no_cached_pairs():
             landed = hourly.land_runs(lake, runs, backlog(spark))
         assert_rows(landed.select("price_date", "price", "coin_id"), DATED_PRICES)
+
+
+def test_corrections_cache_no_backlog(spark, lake):
+    corrections.start_store(lake, frame(spark, schemas.PRICE_POINTS, [("a", ms(0), 9.0, at(1))]))
+    with no_cached_pairs():
+        store = corrections.apply_corrections(lake, backlog(spark))
+    inserted = [("a", ms(hour), 1.0 + hour, at(48), "inserted") for hour in HOURS[1:]]
+    assert_rows(store, [("a", ms(0), 1.0, at(48), "corrected"), *inserted])
