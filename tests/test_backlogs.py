@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricetide import schemas
-from pricetide.jobs import corrections, hourly, intake
+from pricetide.jobs import bronze, corrections, hourly, intake
 from pricetide.sources.lake import Lake
 from tests.support import assert_rows, at, day, frame, ms
 from tests.test_plans import plan_of
@@ -95,3 +95,15 @@ def test_corrections_cache_no_backlog(spark, lake):
         store = corrections.apply_corrections(lake, backlog(spark))
     inserted = [("a", ms(hour), 1.0 + hour, at(48), "inserted") for hour in HOURS[1:]]
     assert_rows(store, [("a", ms(0), 1.0, at(48), "corrected"), *inserted])
+
+
+@pytest.fixture
+def requests(spark) -> DataFrame:
+    return frame(spark, schemas.BACKFILL_REQUESTS, [(1, "a", "2024-06-01", "2024-06-03", at(48))])
+
+
+def test_the_backfill_to_silver_caches_no_backlog(spark, lake, requests):
+    lake.fill(bronze=frame(spark, schemas.DATED_PRICES, [(day(1), 5.0, "a")]))
+    with no_cached_pairs():
+        silver = bronze.backfill_and_refresh(lake, requests, backlog(spark))
+    assert_rows(silver, [(day(1), 5.0, "a", 5.0, 5.0), (day(2), 25.0, "a", 15.0, 15.0)])
