@@ -107,3 +107,8 @@ def test_the_backfill_to_silver_caches_no_backlog(spark, lake, requests):
     with no_cached_pairs():
         silver = bronze.backfill_and_refresh(lake, requests, backlog(spark))
     assert_rows(silver, [(day(1), 5.0, "a", 5.0, 5.0), (day(2), 25.0, "a", 15.0, 15.0)])
+
+
+def test_the_appending_backfill_caches_no_backlog(spark, lake, requests):
+    with no_cached_pairs():
+        assert_rows(bronze.append_backfill(lake, requests, backlog(spark)), DATED_PRICES)
