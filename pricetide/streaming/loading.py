@@ -10,7 +10,7 @@ from pricetide.operators.merge import DAY_KEY, insert_missing, upsert
 from pricetide.operators.prices import usable_points
 from pricetide.session import run_together
 from pricetide.sources.datasets import spread_responses
-from pricetide.sources.responses import DECODED_COLUMNS, parse_responses, price_rows, rejected
+from pricetide.sources.responses import DECODED_COLUMNS, parsed_once, price_rows, rejected
 from pricetide.sources.tables import Table, no_rows
 from pricetide.streaming.base import StreamJob
 from pricetide.streaming.feed import TickJob
@@ -26,7 +26,7 @@ class ResponseIngest(StreamJob):
         return self.arrivals(schemas.PRICE_RESPONSES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_responses(spread_responses(batch))) as parsed:
+        with parsed_once(spread_responses(batch)) as parsed:
             prices, rejects = price_rows(parsed).select(*DECODED_COLUMNS), rejected(parsed)
             run_together(
                 batch.sparkSession,

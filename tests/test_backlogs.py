@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricetide import schemas
 from pricetide.jobs import bronze, corrections, hourly, intake
 from pricetide.sources.lake import Lake
+from pricetide.streaming.loading import ResponseIngest
 from tests.support import assert_rows, at, day, frame, ms
 from tests.test_plans import plan_of
 
@@ -112,3 +113,12 @@ def test_the_backfill_to_silver_caches_no_backlog(spark, lake, requests):
 def test_the_appending_backfill_caches_no_backlog(spark, lake, requests):
     with no_cached_pairs():
         assert_rows(bronze.append_backfill(lake, requests, backlog(spark)), DATED_PRICES)
+
+
+def test_the_stream_of_responses_caches_no_backlog(spark, tmp_path):
+    job = ResponseIngest(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    backlog(spark).write.parquet(job.inbox)
+    with no_cached_pairs():
+        job.catch_up()
+    assert_rows(job.result().select("price_date", "price", "coin_id"), DATED_PRICES * ANSWERS)
+    assert_rows(job.quarantine().select("response_id", "reason"), [(0, "malformed")])
