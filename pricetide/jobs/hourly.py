@@ -17,6 +17,7 @@ from pricetide.jobs.intake import (
     responses_to,
 )
 from pricetide.jobs.silver import refresh_daily_silver
+from pricetide.jobs.sizing import shuffles_for
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.merge import DAY_KEY, TICK_KEY, append_keyed, insert_missing, missing_from
 from pricetide.plans.runs import run_requests
@@ -66,9 +67,11 @@ def load_by_date(lake: Lake, runs: DataFrame, responses: DataFrame) -> DataFrame
         .agg(first_by("started_at", "run_id").alias("run"))
         .select(*DAY_KEY, "run.run_id")
     )
-    new_keys = missing_from(lake["warehouse"], winners, DAY_KEY, one_per_key=True)
-    rows = lookup_join(landed, materialize(new_keys, "new-keys"), [*DAY_KEY, "run_id"], "left_semi")
-    append_keyed(lake["warehouse"], rows.select("price_date", "price", "coin_id"), DAY_KEY)
+    with shuffles_for(lake.spark, landed.count()):
+        new_keys = missing_from(lake["warehouse"], winners, DAY_KEY, one_per_key=True)
+        new_keys = materialize(new_keys, "new-keys")
+        rows = lookup_join(landed, new_keys, [*DAY_KEY, "run_id"], "left_semi")
+        append_keyed(lake["warehouse"], rows.select("price_date", "price", "coin_id"), DAY_KEY)
     lake["landing"].truncate()
     return lake["warehouse"].read()
 

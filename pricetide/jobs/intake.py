@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.jobs.sizing import shuffles_for
 from pricetide.operators.joins import lookup_join
 from pricetide.operators.merge import insert_missing
 from pricetide.plans.backfills import invalid_requests
@@ -47,10 +48,16 @@ def responses_to(callers: DataFrame, key: str, responses: DataFrame) -> DataFram
 
 @contextmanager
 def good_responses(lake: Lake, responses: DataFrame) -> Iterator[DataFrame]:
-    """Quarantine the responses with bad bodies and lend out the others, parsing each just once."""
+    """Quarantine the responses with bad bodies and lend out the others, parsing each just once.
+
+    Shuffles in the block are sized for the number of pairs, which the files do not reveal.
+    """
     with parsed_once(responses) as parsed:
         set_aside(lake, "rejected_responses", rejected(parsed), "response_id")
-        yield parsed.where("pairs IS NOT NULL").drop("body")
+        good = parsed.where("pairs IS NOT NULL").drop("body")
+        pairs = good.selectExpr("sum(size(pairs.epoch_ms))").first()[0]
+        with shuffles_for(good.sparkSession, pairs or 0):
+            yield good
 
 
 def one_response_per(good: DataFrame, keys: Sequence[str], *preference: Column | str) -> DataFrame:

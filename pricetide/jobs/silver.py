@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.jobs.sizing import shuffles_for
 from pricetide.operators.averages import LONG_PRECEDING, with_daily_averages, with_row_averages
 from pricetide.operators.joins import lookup_join, only_coins_of
 from pricetide.operators.merge import DAY_KEY, missing_from, upsert
@@ -19,7 +20,8 @@ def refresh_silver(source: Table, silver: Table) -> DataFrame:
 
 def refresh_daily_silver(prices: DataFrame, silver: Table) -> DataFrame:
     """Overwrite silver with one price per coin and date and its averages; return silver."""
-    silver.overwrite(with_daily_averages(daily_prices(prices)))
+    with shuffles_for(prices.sparkSession, prices.count()):
+        silver.overwrite(with_daily_averages(daily_prices(prices)))
     return silver.read()
 
 
