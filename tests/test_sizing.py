@@ -75,3 +75,12 @@ def test_every_stage_of_the_load_to_silver_is_sized_for_its_prices(narrow):
     assert_rows(silver, [(day(1), 1.0, coin, 1.0, 1.0) for coin in COINS])
     for keys in (["run_id", "coin_id"], ["coin_id", "price_date"], ["coin_id"]):
         assert partitions_by(plans, *keys) == {len(COINS)}
+
+
+def test_the_merge_of_ticks_is_sized_for_landing_with_or_without_a_store(narrow):
+    lake = Lake.scratch(narrow)
+    expected = [(coin, ms(hour), day(1), 1.0 + hour, 1) for coin in COINS for hour in HOURS]
+    for _ in range(2):
+        with written_plans() as plans:
+            assert_rows(hourly.load_by_time(lake, runs(narrow), answers(narrow)), expected)
+        assert partitions_by(plans, "epoch_ms", "coin_id") == {len(COINS)}
