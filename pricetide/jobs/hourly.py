@@ -25,7 +25,8 @@ from pricetide.sources.lake import Lake
 from pricetide.sources.tables import Table
 from pricetide.workspace import materialize
 
-_CALL_KEY = ("run_id", "coin_id")
+# The coin leads, so that its overlapping answers are landed side by side and compress well.
+_CALL_KEY = ("coin_id", "run_id")
 _LANDED_COLUMNS = ("run_id", "started_at", "epoch_ms", "price_date", "price", "coin_id")
 
 

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
 from unittest import mock
 
 import pytest
@@ -84,3 +85,21 @@ def test_the_merge_of_ticks_is_sized_for_landing_with_or_without_a_store(narrow)
         with written_plans() as plans:
             assert_rows(hourly.load_by_time(lake, runs(narrow), answers(narrow)), expected)
         assert partitions_by(plans, "epoch_ms", "coin_id") == {len(COINS)}
+
+
+def test_landing_is_sized_for_the_pairs_and_not_for_the_responses(narrow):
+    narrow.conf.set(PARTITION_ROWS_SETTING, "8")
+    with written_plans() as plans:
+        landed = hourly.land_runs(Lake.scratch(narrow), runs(narrow, "a"), answers(narrow, "a"))
+    assert_rows(landed.select("epoch_ms"), [(ms(hour),) for hour in HOURS])
+    assert partitions_by(plans, "run_id", "coin_id") == {3}
+
+
+def test_a_task_lands_the_overlapping_answers_of_a_coin_side_by_side(narrow):
+    def twice(rows: DataFrame) -> DataFrame:
+        return rows.union(rows.withColumn("run_id", rows.run_id + 1))
+
+    narrow.conf.unset(PARTITION_ROWS_SETTING)
+    landed = hourly.land_runs(Lake.scratch(narrow), twice(runs(narrow)), twice(answers(narrow)))
+    stretches = groupby(row.coin_id for row in landed.collect())
+    assert [(coin, len(list(rows))) for coin, rows in stretches] == [(coin, 48) for coin in COINS]
