@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
 from pricetide.jobs.intake import good_responses
+from pricetide.jobs.sizing import shuffles_for
 from pricetide.operators.merge import TICK_KEY, upsert
 from pricetide.operators.prices import usable_points
 from pricetide.sources.lake import Lake
@@ -25,7 +26,8 @@ def latest_versions(points: DataFrame) -> DataFrame:
 def start_store(lake: Lake, points: DataFrame) -> None:
     """Overwrite the store with the latest version of every price in the feed."""
     unchanged = latest_versions(points).withColumn("change_type", F.lit("same"))
-    lake["corrected_ticks"].overwrite(unchanged)
+    with shuffles_for(lake.spark, points.count()):
+        lake["corrected_ticks"].overwrite(unchanged)
 
 
 def apply_corrections(lake: Lake, responses: DataFrame) -> DataFrame:
@@ -41,10 +43,12 @@ def apply_corrections(lake: Lake, responses: DataFrame) -> DataFrame:
             changes = scratch.materialize(latest_versions(price_rows(good)), "offers")
         inserts = changes.withColumn("change_type", F.lit("inserted"))
         if store.exists():
-            changes = _accepted(changes, store.read_around(changes, "epoch_ms"))
-            changes = scratch.materialize(changes, "tick-changes")
-            inserts = changes.where("is_new").drop("is_new")
-            upsert(store, changes.where("NOT is_new").drop("is_new"), TICK_KEY)
+            offered_days = store.read_around(changes, None)
+            with shuffles_for(lake.spark, offered_days.count() + changes.count()):
+                changes = _accepted(changes, store.read_around(changes, "epoch_ms"))
+                changes = scratch.materialize(changes, "tick-changes")
+                inserts = changes.where("is_new").drop("is_new")
+                upsert(store, changes.where("NOT is_new").drop("is_new"), TICK_KEY)
         store.append(inserts)
     return store.read()
 

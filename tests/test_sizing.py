@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pricetide import schemas
-from pricetide.jobs import hourly
+from pricetide.jobs import corrections, hourly
 from pricetide.jobs.sizing import PARTITION_ROWS_SETTING, shuffles_for
 from pricetide.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from pricetide.sources.lake import Lake
@@ -103,3 +103,17 @@ def test_a_task_lands_the_overlapping_answers_of_a_coin_side_by_side(narrow):
     landed = hourly.land_runs(Lake.scratch(narrow), twice(runs(narrow)), twice(answers(narrow)))
     stretches = groupby(row.coin_id for row in landed.collect())
     assert [(coin, len(list(rows))) for coin, rows in stretches] == [(coin, 48) for coin in COINS]
+
+
+def test_one_coins_corrections_are_sized_for_the_stored_days_that_they_touch(narrow):
+    lake, points = Lake.scratch(narrow), [(c, ms(h), 99.0, at(0)) for c in COINS for h in HOURS]
+    with written_plans() as plans:
+        corrections.start_store(lake, frame(narrow, schemas.PRICE_POINTS, points))
+    assert partitions_by(plans, "epoch_ms", "coin_id") == {len(COINS)}
+
+    with written_plans() as plans:
+        store = corrections.apply_corrections(lake, answers(narrow, "a"))
+    corrected = [("a", ms(hour), 1.0 + hour, at(24), "corrected") for hour in HOURS]
+    assert_rows(store, corrected + [(*point, "same") for point in points if point[0] != "a"])
+    joins = [plan for plan in plans if "Join" in plan]
+    assert partitions_by(joins, "epoch_ms", "coin_id") == {len(COINS) + 1}
