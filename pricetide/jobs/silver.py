@@ -14,7 +14,9 @@ from pricetide.workspace import cached, materialize
 
 def refresh_silver(source: Table, silver: Table) -> DataFrame:
     """Overwrite silver with every row of ``source`` and its averages; return silver."""
-    silver.overwrite(with_row_averages(source.read().select("price_date", "price", "coin_id")))
+    prices = source.read().select("price_date", "price", "coin_id")
+    with shuffles_for(prices.sparkSession, prices.count()):
+        silver.overwrite(with_row_averages(prices))
     return silver.read()
 
 

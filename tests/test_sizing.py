@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pricetide import schemas
-from pricetide.jobs import corrections, hourly
+from pricetide.jobs import bronze, corrections, hourly
 from pricetide.jobs.sizing import PARTITION_ROWS_SETTING, shuffles_for
 from pricetide.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from pricetide.sources.lake import Lake
@@ -117,3 +117,13 @@ def test_one_coins_corrections_are_sized_for_the_stored_days_that_they_touch(nar
     assert_rows(store, corrected + [(*point, "same") for point in points if point[0] != "a"])
     joins = [plan for plan in plans if "Join" in plan]
     assert partitions_by(joins, "epoch_ms", "coin_id") == {len(COINS) + 1}
+
+
+def test_silver_after_a_small_backfill_is_sized_for_all_of_bronze(narrow):
+    stored = [(day(number), 1.0, coin) for coin in COINS for number in range(2, 25)]
+    lake = Lake.scratch(narrow).fill(bronze=frame(narrow, schemas.DATED_PRICES, stored))
+    request = frame(narrow, schemas.BACKFILL_REQUESTS, [(1, "a", "2024-6-1", "2024-6-2", at(24))])
+    with written_plans() as plans:
+        silver = bronze.backfill_and_refresh(lake, request, answers(narrow, "a"))
+    assert_rows(silver, [(*row, 1.0, 1.0) for row in [(day(1), 1.0, "a"), *stored]])
+    assert partitions_by(plans, "coin_id") == {len(COINS)}
