@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.payloads import price_pairs, reject_reason
 from pricetide.functions.times import CALENDAR_MS, utc_date
+from pricetide.session import session_settings
 from pricetide.workspace import Scratch
 
 DECODED_COLUMNS = ("response_id", "pair_no", "coin_id", "epoch_ms", "price_date", "price")
 
+_ROW_GROUP_SETTING = "parquet.block.size"
+# Files split only between row groups, and one of the usual size holds tens of millions of pairs.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``pairs``, which is null for a bad body. Only bad bodies keep their text."""
@@ -28,8 +33,12 @@ def parsed_once(responses: DataFrame) -> Iterator[DataFrame]:
     It waits in a scratch table, which is compressed and read in splits of bounded size. A cache
     would hold all pairs of a scan task as one block, many times as large as the task's files.
     """
-    with Scratch(responses.sparkSession) as scratch:
-        yield scratch.materialize(parse_responses(responses), "parsed-responses")
+    spark = responses.sparkSession
+    row_group_bytes = spark.conf.get(_ROW_GROUP_SETTING, str(_ROW_GROUP_BYTES))
+    with Scratch(spark) as scratch:
+        with session_settings(spark, {_ROW_GROUP_SETTING: row_group_bytes}):
+            parsed = scratch.materialize(parse_responses(responses), "parsed-responses")
+        yield parsed
 
 
 def price_rows(parsed: DataFrame) -> DataFrame:

@@ -64,6 +64,17 @@ def test_responses_parsed_by_one_task_are_read_by_many_and_then_removed(spark):
     assert files and not any(Path(urlsplit(file).path).exists() for file in files)
 
 
+def test_long_answers_of_one_task_are_shared_out_under_default_settings(spark, lake):
+    pairs = "transform(sequence(1, 1000), n -> array(xxhash64(id, n) div 4096, xxhash64(n, id)))"
+    # Made up for the test: times and prices that are noise, so that they do not compress.
+    answers = spark.range(1_000, numPartitions=1).selectExpr(
+        "id AS response_id", f"to_json(named_struct('prices', {pairs})) AS body"
+    )
+    with intake.good_responses(lake, answers) as good:
+        per_task = [count for _, count in good.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000 and max(per_task) < 1_000
+
+
 def test_the_load_by_date_caches_no_backlog(spark, lake, runs):
     with no_cached_pairs():
         assert_rows(hourly.load_by_date(lake, runs, backlog(spark)), DATED_PRICES)
