@@ -12,6 +12,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; none if it lies in a remote store."""
+    file_system, location = locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = locate(spark, path)

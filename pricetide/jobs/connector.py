@@ -4,10 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.folders import mounted_path
 from pricetide.jobs.hourly import merge_landing
 from pricetide.operators.merge import DAY_KEY, insert_missing
 from pricetide.session import on_one_machine
 from pricetide.sources.lake import Lake, unused_table_name
+from pricetide.workspace import working_folder
 
 
 def load_warehouse(
@@ -34,6 +36,17 @@ def load_warehouse(
     return merge_landing(lake["landing"], target) if lake["landing"].exists() else target.read()
 
 
+def trial_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """The connector and options of a new, empty database that lasts until the application ends.
+
+    It is a SQLite database in the shared folder, where every executor can open it. A remote store
+    cannot hold one, which leaves only :func:`trial_database`.
+    """
+    if folder := mounted_path(spark, working_folder(spark, "database")):
+        return "sqlite", {"database": f"{folder}/warehouse.db"}
+    return "jdbc", {"url": trial_database(spark)}
+
+
 def trial_database(spark: SparkSession) -> str:
     """The JDBC URL of a new, empty database in this process's memory, for trial runs.
 

@@ -217,11 +217,12 @@ def connector_warehouse_load(spark: SparkSession, data_dir: str, url: str = "")
     """A new database table after the warehouse, bronze and landing are merged into it in turn.
 
     Each load adds the coin dates that the table lacks. ``url`` is a JDBC URL. Without one, the
-    table lives in the memory of this process, which only a local session can use.
+    table lives in a SQLite database in the shared folder, which all executors must have mounted.
     """
-    data, options = Datasets(spark, data_dir), {"url": url or connector.trial_database(spark)}
+    data = Datasets(spark, data_dir)
+    kind, options = ("jdbc", {"url": url}) if url else connector.trial_target(spark)
     lake, table = Lake.scratch(spark).fill(landing=data.landing), unused_table_name("warehouse")
-    return connector.load_warehouse(lake, "jdbc", options, table, [data.warehouse, data.bronze])
+    return connector.load_warehouse(lake, kind, options, table, [data.warehouse, data.bronze])
 
 
 def hourly_tick_load(spark: SparkSession, data_dir: str) -> DataFrame:

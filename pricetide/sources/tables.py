@@ -6,7 +6,7 @@ import operator
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import batched
 
@@ -22,6 +22,7 @@ from pricetide.folders import (
     remove_own_folder,
 )
 from pricetide.session import session_settings
+from pricetide.sources.sqlite import sqlite_format
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Ends the location of a table that has been rewritten.
@@ -111,12 +112,13 @@ class Table:
             )
             .collect()
         )
-        stored = self._current()
-        if self.partitioning:
-            stored = stored.where(self._in_folders([f for row in months for (f,) in row.folders]))
         if key:
             keyed = sorted(row for row in months if row.bounds[0] is not None)
-            stored = stored.where(_within(key, [row.bounds for row in keyed]))
+            stored = self._current_within(key, _few_ranges([row.bounds for row in keyed]))
+        else:
+            stored = self._current()
+        if self.partitioning:
+            stored = stored.where(self._in_folders([f for row in months for (f,) in row.folders]))
         return self._without_partition(stored)
 
     def append(self, rows: DataFrame) -> None:
@@ -202,6 +204,10 @@ class Table:
         unaffected = self._scan().where(~self._in_folders([row[0] for row in folders]))
         return unaffected.unionByName(waiting)
 
+    def _current_within(self, column: str, ranges: Sequence[Sequence[str]]) -> DataFrame:
+        tests = (F.col(column).between(first, last) for first, last in ranges)
+        return self._current().where(reduce(operator.or_, tests, F.lit(False)))
+
     def _in_folders(self, values: Sequence[str | None]) -> Column:
         partition = F.col(self.partitioning.column).cast("string")
         listed = partition.isin(list({value for value in values if value is not None}))
@@ -294,16 +300,41 @@ class DatabaseTable(Table):
         return tuple(bounds.selectExpr("string(low)", "string(high)").first())
 
 
+class SqliteTable(Table):
+    """A table behind the SQLite connector, named by the options ``database`` and ``table``.
+
+    It needs a ``schema``, and rows can only be added to it.
+    """
+
+    def _scan(self) -> DataFrame:
+        with sqlite_format(self.spark):
+            return super()._scan()
+
+    def _current_within(self, column: str, ranges: Sequence[Sequence[str]]) -> DataFrame:
+        # Spark hands no filter with alternatives to a Python connector, so they go as options.
+        limits = {"rangeColumn": column, "ranges": json.dumps(ranges)}
+        return replace(self, options={**self.options, **limits})._current()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # In date order, a task passes once over the index, and a date's rows lie side by side.
+        dates = [name for name, kind in rows.dtypes if kind == "date"]
+        return super()._writer(rows.sortWithinPartitions(*dates) if dates else rows)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        with sqlite_format(writer._spark):
+            super()._save(writer)
+
+
 def open_table(spark: SparkSession, **settings) -> Table:
     """The kind of :class:`Table` that suits these arguments."""
-    return (DatabaseTable if settings.get("format") == "jdbc" else Table)(spark, **settings)
+    kinds = {"jdbc": DatabaseTable, "sqlite": SqliteTable}
+    return kinds.get(settings.get("format"), Table)(spark, **settings)
 
 
-def _within(column: str, ranges: Sequence[Sequence[str]]) -> Column:
-    """A test that lets sorted, separate ranges through. Many are joined into a few."""
+def _few_ranges(ranges: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
+    """Ranges that cover sorted, separate ones. Many are joined into a few."""
     groups = batched(ranges, max(math.ceil(len(ranges) / _MOST_RANGES), 1))
-    tests = (F.col(column).between(group[0][0], group[-1][1]) for group in groups)
-    return reduce(operator.or_, tests, F.lit(False))
+    return [(group[0][0], group[-1][1]) for group in groups]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
