@@ -1,6 +1,6 @@
 """A tick store in which a price fetched later replaces the stored one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetide.functions.aggregates import first_by
@@ -23,32 +23,43 @@ def latest_versions(points: DataFrame) -> DataFrame:
     )
 
 
-def start_store(lake: Lake, points: DataFrame) -> None:
-    """Overwrite the store with the latest version of every price in the feed."""
+def start_store(lake: Lake, points: DataFrame) -> int:
+    """Overwrite the store with the latest version of every price in the feed.
+
+    Returns the feed's number of rows, which the store cannot exceed.
+    """
     unchanged = latest_versions(points).withColumn("change_type", F.lit("same"))
-    with shuffles_for(lake.spark, points.count()):
+    feed_rows = points.count()
+    with shuffles_for(lake.spark, feed_rows):
         lake["corrected_ticks"].overwrite(unchanged)
+    return feed_rows
 
 
-def apply_corrections(lake: Lake, responses: DataFrame) -> DataFrame:
+def apply_corrections(
+    lake: Lake, responses: DataFrame, stored_rows: int | None = None
+) -> DataFrame:
     """Upsert the responses' prices into the store and return it.
 
     A stored row gives way only to one fetched strictly later, so applying the same responses
     again changes nothing. ``change_type`` records the last change to a row's price. Only the days
     in which a stored row gives way are rewritten, and new rows are appended.
+
+    ``stored_rows`` is an upper bound on the store's rows, and only sizes the shuffles. Without it,
+    the stored days that the responses touch are counted.
     """
-    store = lake["corrected_ticks"]
+    store, offered = lake["corrected_ticks"], Observation()
     with Scratch(lake.spark) as scratch:
         with good_responses(lake, responses) as good:
-            changes = scratch.materialize(latest_versions(price_rows(good)), "offers")
-        inserts = changes.withColumn("change_type", F.lit("inserted"))
+            offers = latest_versions(price_rows(good)).observe(offered, F.expr("count(*) AS rows"))
+            offers = scratch.materialize(offers, "offers")
+        inserts = offers.withColumn("change_type", F.lit("inserted"))
         if store.exists():
-            offered_days = store.read_around(changes, None)
-            with shuffles_for(lake.spark, offered_days.count() + changes.count()):
-                changes = _accepted(changes, store.read_around(changes, "epoch_ms"))
-                changes = scratch.materialize(changes, "tick-changes")
-                inserts = changes.where("is_new").drop("is_new")
-                upsert(store, changes.where("NOT is_new").drop("is_new"), TICK_KEY)
+            if stored_rows is None:
+                stored_rows = store.read_around(offers, None).count()
+            with shuffles_for(lake.spark, stored_rows + offered.get["rows"]):
+                changes = _accepted(offers, store.read_around(offers, "epoch_ms"))
+                inserts, updates = scratch.materialize_split(changes, "is_new", "tick-changes")
+                upsert(store, updates, TICK_KEY)
         store.append(inserts)
     return store.read()
 

@@ -254,8 +254,8 @@ def price_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     wins.
     """
     data, lake = Datasets(spark, data_dir), Lake.scratch(spark)
-    corrections.start_store(lake, data.points)
-    return corrections.apply_corrections(lake, data.responses)
+    stored_rows = corrections.start_store(lake, data.points)
+    return corrections.apply_corrections(lake, data.responses, stored_rows)
 
 
 def _landing_and_warehouse(spark: SparkSession, data_dir: str) -> Lake:

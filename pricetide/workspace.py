@@ -18,6 +18,8 @@ from pricetide.session import on_one_machine, session_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A written table ends the lineage, so the shuffles that led to it will not be read again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by folder only once it has this many files open.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,6 +86,20 @@ class Scratch:
             make_folder(self._spark, f"{folder}/part={number}")
             yield self._spark.read.schema(rows.schema).parquet(f"{folder}/part={number}")
 
+    def materialize_split(
+        self, rows: DataFrame, flag: str, purpose: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write rows once, unshuffled, and return those whose ``flag`` column is true and false.
+
+        Reading either kind opens no file of the other.
+        """
+        folder = working_folder(self._spark, purpose)
+        self._folders.append(folder)
+        with session_settings(rows.sparkSession, _FREE_SHUFFLES | _TWO_FOLDERS_UNSORTED):
+            rows.write.partitionBy(flag).parquet(folder, mode="append", compression="zstd")
+        written = self._spark.read.schema(rows.schema).parquet(folder)
+        return written.where(written[flag]).drop(flag), written.where(~written[flag]).drop(flag)
+
     def release(self, keep_newest: int = 0) -> None:
         """Remove the tables made so far, except the newest ones."""
         while len(self._folders) > keep_newest:
