Shuffle ordinary coins once in tick_time_moving_avg

Symptom: tick_time_moving_avg wrote and read 733 MB of shuffle for 0.07 GB of input.
Evidence: the feed was shuffled twice to pick the same ticks (145 MB each), the daily totals took 52 MB, and up to three copies of every tick took another 391 MB.
Fix: partition the feed by coin once, into a number of tasks that follows its rows, and make ticks, totals and copies inside those tasks. Hot coins are still shared out by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1983 -> 1738 s, shuffle 7.93 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.19 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 10597 -> 7306 s, shuffle 50.37 -> 8.39 GB, spill 1.78 -> 0.00 GB, read 12.61 -> 13.05 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 1996 -> 1737 s, shuffle 7.63 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.21 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -19,6 +19,7 @@ from pricetide.functions.times import (
 from pricetide.operators.candles import CANDLE_PRICES, merge_candles, tick_candles
 from pricetide.operators.joins import lookup_join, only_coins_of
 from pricetide.operators.prices import ticks, usable_points
+from pricetide.operators.series import deal_by_coin
 from pricetide.operators.time_frames import with_elapsed_averages
 
 # How long a quote stands in for the price when no newer one arrives.
@@ -28,8 +29,15 @@ RATE_LIFE_MS = 2 * HOUR_MS
 
 
 def elapsed_time_averages(points: DataFrame, lengths: tuple[int, ...] = (5, 20)) -> DataFrame:
-    """Every tick with the mean and the number of ticks in the last so many times 24 hours."""
-    return with_elapsed_averages(ticks(points), lengths)
+    """Every tick with the mean and the number of ticks in the last so many times 24 hours.
+
+    An ordinary coin's rows are shuffled once. Only hot coins are shared among tasks by day.
+    """
+    feed = deal_by_coin(points)
+    averages = with_elapsed_averages(ticks(feed.whole_coins), lengths, feed.last_ms)
+    if feed.hot_coins is None:
+        return averages
+    return averages.unionByName(with_elapsed_averages(ticks(feed.hot_coins), lengths, feed.last_ms))
 
 
 def candles(points: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ Callers pass a function from the ordered window to new columns, and say how many
 and ``after`` the current one those columns may look at.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.times import DAY_MS, slot_no
 from pricetide.operators.prices import ticks, usable_points
 from pricetide.session import shuffle_partitions
-from pricetide.workspace import materialize
+from pricetide.workspace import cached, materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -25,6 +27,17 @@ BLOCK = "_block"
 MIN_SPLIT_ROWS_SETTING = "spark.pricetide.minSplitRows"
 _MIN_SPLIT_ROWS = 20_000
 _COPIES_PER_CHUNK = 100_000
+# Tasks that do all the work on their coins hold each row several times, so they get fewer rows.
+_TASKS_PER_PARTITION = 4
+_MOST_TASK_ROWS = 250_000
+
+
+class DealtFeed(NamedTuple):
+    """The usable feed rows: ordinary coins partitioned by coin, and any hot ones as they came."""
+
+    whole_coins: DataFrame
+    hot_coins: DataFrame | None
+    last_ms: int | None
 
 
 def over_ticks(
@@ -71,6 +84,28 @@ def hot_coins(rows: DataFrame) -> Column | None:
     return F.col("coin_id").isNotNull() & F.col("coin_id").isin(hot) if hot else None
 
 
+def deal_by_coin(points: DataFrame) -> DealtFeed:
+    """Bring each ordinary coin's rows together, so that later steps per coin need no shuffle.
+
+    A coin is hot if it would fill more than half of an even share of the tasks. The session's
+    shuffle partitions bound the number of those, whatever the size of the data.
+    """
+    spark, usable = points.sparkSession, usable_points(points)
+    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
+    sizes = F.expr("count(*) AS rows"), F.expr("max(epoch_ms) AS last_ms")
+    with cached(usable.groupBy("coin_id").agg(*sizes)) as coins:
+        rows, last_ms = coins.selectExpr("nvl(sum(rows), 1)", "max(last_ms)").first()
+        share = math.ceil(rows / (_TASKS_PER_PARTITION * shuffle_partitions(spark)))
+        hot = coins.where(F.col("rows") > max(share // 2, min_rows)).collect()
+    tasks = math.ceil(rows / min(max(share, min_rows), _MOST_TASK_ROWS))
+    if not hot:
+        return DealtFeed(usable.repartition(tasks, "coin_id"), None, last_ms)
+    named = [row.coin_id for row in hot if row.coin_id is not None]
+    is_hot = F.col("coin_id").isNull() | F.col("coin_id").isin(named)
+    whole_coins = usable.where(~is_hot).repartition(tasks, "coin_id")
+    return DealtFeed(whole_coins, usable.where(is_hot), last_ms)
+
+
 def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a block number that rises with ``order`` and gives blocks of about equal size.
 

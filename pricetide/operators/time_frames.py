@@ -15,18 +15,28 @@ from pyspark.sql import functions as F
 from pricetide.functions.times import DAY_MS, slot_no
 
 
-def with_elapsed_averages(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Add ``avg_N_days`` and ``ticks_in_N`` per length N. A tick exactly N days old is outside."""
+def with_elapsed_averages(
+    ticks: DataFrame, lengths: Sequence[int], last_ms: int | None = None
+) -> DataFrame:
+    """Add ``avg_N_days`` and ``ticks_in_N`` per length N. A tick exactly N days old is outside.
+
+    Ticks that are partitioned by coin are not shuffled again. Pass ``last_ms``, a time that no
+    tick lies after, to save the scan that would find it.
+    """
+    newest = ticks.agg(slot_no("max(epoch_ms)", DAY_MS))
+    last_day = newest.scalar() if last_ms is None else last_ms // DAY_MS
+    # The ticks and their daily totals can share one shuffle only if both have the same filters.
     timed = ticks.withColumns(
         {"day": slot_no("epoch_ms", DAY_MS), "clock_ms": F.expr(f"pmod(epoch_ms, {DAY_MS})")}
-    )
+    ).where("day IS NOT NULL")
     # A tick appears on its own day with length 0, and on each day on which it leaves a frame.
-    parts = (
+    copies = (
         timed.withColumn("length", F.explode(F.lit([0, *lengths])))
         .selectExpr("coin_id", "day + length AS day", "clock_ms", "length", "price", "1L AS ticks")
-        .where(F.col("day") <= ticks.agg(slot_no("max(epoch_ms)", DAY_MS)).scalar())
-        .unionByName(_whole_days(timed, lengths))
+        .where(F.col("day") <= last_day)
     )
+    # Totals come first, so that a task has freed their memory before it sorts the copies.
+    parts = _whole_days(timed, lengths).unionByName(copies)
 
     one_day = Window.partitionBy("day", "coin_id").rowsBetween(Window.unboundedPreceding, 0)
     still_inside = one_day.orderBy(F.desc("clock_ms"), "length")
