@@ -65,7 +65,8 @@ class TickJob(StreamJob):
         """Hand ``write`` the batch's unseen ticks: the earliest fetch, and its lowest price."""
         spark = batch.sparkSession
         seen = self.carried(spark, "seen", SEEN_SCHEMA, batch_id)
-        rows = batch.withColumn("reason", untimely_reason(_newest_ms(seen)))
+        seen_until_ms = _newest_ms(seen) if batch_id else None
+        rows = batch.withColumn("reason", untimely_reason(seen_until_ms))
         new = (
             rows.where("reason IS NULL")
             .groupBy(*TICK_KEY)
@@ -75,7 +76,7 @@ class TickJob(StreamJob):
         )
         with cached(new):
             keys = seen.unionByName(new.select(*TICK_KEY))
-            open_keys = keys.where(_still_open(_newest_ms(keys))).hint("rebalance")
+            open_keys = keys.where(_still_open(_newest_ms(new, seen_until_ms))).hint("rebalance")
             run_together(
                 spark,
                 lambda: write(new),
@@ -92,5 +93,5 @@ class RollingTickJob(TickJob, RollingJob):
         self.take_new_ticks(usable_points(batch), batch_id, lambda ticks: roll_on(ticks, batch_id))
 
 
-def _newest_ms(keys: DataFrame) -> int | None:
-    return keys.agg(F.max("epoch_ms")).first()[0]
+def _newest_ms(keys: DataFrame, at_least: int | None = None) -> int | None:
+    return keys.agg(F.greatest(F.max("epoch_ms"), F.lit(at_least))).first()[0]

@@ -11,9 +11,13 @@ from pyspark.sql import SparkSession
 from pricetide.jobs.queries import price_correction_upsert
 from pricetide.jobs.sizing import PARTITION_ROWS_SETTING
 from pricetide.session import SHUFFLE_PARTITIONS
+from pricetide.streaming.alerts import CrossoverAlerts
+from pricetide.streaming.feed import SEEN_SCHEMA
+from pricetide.streaming.loading import TickDeduplication
 from pricetide.workspace import Scratch
 from tests.support import assert_rows, at, ms, write_datasets
 from tests.test_sizing import partitions_by, written_plans
+from tests.test_streaming import deliver
 
 
 @contextmanager
@@ -86,3 +90,36 @@ def test_a_split_is_written_unsorted_and_each_kind_is_read_alone(spark, count):
             assert_rows(thirds, [(n,) for n in range(0, count, 3)])
             assert_rows(others, [(n,) for n in range(count) if n % 3])
     assert (writing["rows_shuffled"], writing["sort_memory"], reading["rows_read"]) == (0, 0, count)
+
+
+def test_remembered_keys_are_searched_once_for_their_newest_time(spark, tmp_path):
+    job = CrossoverAlerts(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    remembered = [("a", ms(0) + n, 1.0, at(1)) for n in range(2_000)]
+    deliver(job, remembered)
+    with work_done(spark) as work:
+        deliver(job, [("a", ms(2), 1.0, at(2))])
+    # They are also read to be compared with the batch, and to be written anew.
+    assert work["rows_read"] < 3.1 * len(remembered)
+
+
+def test_odd_and_repeated_rows_are_set_aside_as_they_came(spark, tmp_path):
+    job = TickDeduplication(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    coins = ["a", None, ""]
+    timely = [(coin, ms(0), 1.0, at(1)) for coin in coins] + [("b", ms(0), None, None)]
+    untimely = [(coin, ms(0), 0.5, at(97), "late") for coin in coins]
+    untimely += [(coin, ms(0), 0.5, at(-1), "early") for coin in coins]
+    untimely += [(coin, None, None, at(1), "no_time") for coin in coins]
+    untimely += [("a", 2**63 - 1, float("nan"), at(1), "early")]
+    for _ in range(2):
+        deliver(job, [row[:4] for row in timely + untimely] * 2)
+
+    # A key with a null in it is never recognised in a later batch.
+    assert_rows(job.result().drop("price_date"), [*timely, (None, ms(0), 1.0, at(1))])
+    assert_rows(job.set_aside(), untimely * 4)
+
+
+def test_batches_without_a_new_tick_keep_the_remembered_keys(spark, tmp_path):
+    job = CrossoverAlerts(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    for points in ([("a", ms(0), 1.0, at(0))], [], [("a", None, 1.0, at(1))]):
+        deliver(job, points)
+    assert_rows(job.carried(spark, "seen", SEEN_SCHEMA, batch_id=3), [(ms(0), "a")])
